@@ -1,0 +1,89 @@
+"""The step that one task runs to boost trees on a short table.
+
+It follows Friedman, "Stochastic Gradient Boosting" (2002), with binned features and the penalised
+leaves of Chen and Guestrin (KDD 2016).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from cellgauge.ml.trees import Trees, level_nodes
+
+# A leaf's value is the sum of its residuals over its rows plus this, which shrinks small leaves.
+LEAF_PENALTY = 1.0
+_LEAST_GAIN = 1e-6
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """How many trees to grow, how deep, and on what share of the rows and features each."""
+
+    trees: int = 300
+    depth: int = 6
+    learning_rate: float = 0.05
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    bins: int = 256
+    seed: int = 42
+
+
+def grow_boosted_trees(
+    rows: np.ndarray, target: np.ndarray, settings: BoostSettings
+) -> tuple[Trees, np.ndarray]:
+    """Return the trees, and the error reduction that each tree won with each feature."""
+    random = np.random.default_rng(settings.seed)
+    count, width = rows.shape
+    cuts = np.array([_cuts(values, settings.bins) for values in rows.T])
+    binned = np.array([np.searchsorted(cut, values) for cut, values in zip(cuts, rows.T)])
+    trees, gains = Trees.unsplit(settings.trees, settings.depth), np.zeros((settings.trees, width))
+    residual = target - target.mean()
+
+    for tree in range(settings.trees):
+        drawn = random.permutation(count)[: max(1, int(settings.row_share * count))]
+        allowed = random.permutation(width)[: max(1, int(settings.feature_share * width))]
+        seen, errors = binned[np.ix_(allowed, drawn)], residual[drawn]
+        node = np.zeros(count, np.intp)
+        for level in range(settings.depth):
+            slot, cut, gain = _best_splits(seen, errors, node[drawn], 2**level, settings.bins)
+            feature, splits = allowed[slot], gain > _LEAST_GAIN
+            threshold = np.where(splits, cuts[feature, cut], np.inf)
+            trees.feature[tree, level_nodes(level)] = feature
+            trees.threshold[tree, level_nodes(level)] = threshold
+            np.add.at(gains[tree], feature[splits], gain[splits])
+            node = 2 * node + (rows[np.arange(count), feature[node]] > threshold[node])
+        sums, sizes = _histogram(node[drawn], errors, 2**settings.depth)
+        trees.leaf[tree] = settings.learning_rate * sums / (sizes + LEAF_PENALTY)
+        residual -= trees.leaf[tree, node]
+
+    trees.leaf[0] += target.mean()
+    return trees, gains
+
+
+def _cuts(values: np.ndarray, bins: int) -> np.ndarray:
+    """Thresholds half-way between neighbouring values or quantiles, padded with infinity."""
+    marks = np.unique(values)
+    if len(marks) > bins:
+        marks = np.unique(np.quantile(values, np.linspace(0, 1, bins)))
+    return np.pad((marks[:-1] + marks[1:]) / 2, (0, bins - len(marks) + 1), constant_values=np.inf)
+
+
+def _histogram(cell: np.ndarray, errors: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.bincount(cell, errors, cells), np.bincount(cell, minlength=cells)
+
+
+def _best_splits(
+    binned: np.ndarray, errors: np.ndarray, node: np.ndarray, nodes: int, bins: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node, the feature and bin to split after, and the squared error that this saves."""
+    width = len(binned)
+    cell = (node * width + np.arange(width)[:, None]) * bins + binned
+    histograms = _histogram(cell.ravel(), np.tile(errors, width), nodes * width * bins)
+    left_sum, left_size = (part.reshape(nodes, width, bins).cumsum(axis=2) for part in histograms)
+    right_sum, right_size = left_sum[..., -1:] - left_sum, left_size[..., -1:] - left_size
+    fit = left_sum**2 / (left_size + LEAF_PENALTY) + right_sum**2 / (right_size + LEAF_PENALTY)
+    gain = (fit - fit[..., -1:]).reshape(nodes, -1)
+    best = gain.argmax(axis=1)
+    return best // bins, best % bins, gain[np.arange(nodes), best]
