@@ -1,13 +1,9 @@
-"""The metrics model of the network: quality reports, each area's equipment and each day's weather."""
+"""The network's metrics model: quality reports, each area's equipment and each day's weather."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from cellgauge.metrics.model import Dimension, Fact, Metric, Relationship, SemanticModel, Table
 from cellgauge.metrics.synonyms import DIMENSION_SYNONYMS, METRIC_SYNONYMS, TABLE_SYNONYMS
-from cellgauge.metrics.view import SemanticView
-from cellgauge.operators.current import current_equipment
 
 QUALITY, EQUIPMENT, WEATHER = "network_quality", "equipment_status", "weather"
 
@@ -145,14 +141,3 @@ def network_model() -> SemanticModel:
         for name, aggregation, fact, comment in entries
     ]
     return SemanticModel([*tables, *relationships, *facts, *dimensions, *metrics])
-
-
-def network_view(
-    reports: DataFrame,
-    snapshots: DataFrame,
-    weather: DataFrame,
-    model: SemanticModel | None = None,
-) -> SemanticView:
-    """Bind the network model, or a stored version of it, to reports, snapshots and daily weather."""
-    frames = {QUALITY: reports, EQUIPMENT: current_equipment(snapshots), WEATHER: weather}
-    return SemanticView(model or network_model(), frames)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -57,11 +58,11 @@ class _Request:
 
 
 class SemanticView:
-    """A model bound to one DataFrame per table."""
+    """A model bound to its tables, each given as a function that opens it when first needed."""
 
-    def __init__(self, model: SemanticModel, frames: Mapping[str, DataFrame]):
+    def __init__(self, model: SemanticModel, tables: Mapping[str, Callable[[], DataFrame]]):
         self.model = model
-        self._frames = frames
+        self._frame = cache(lambda table: tables[table]())
 
     def query(
         self,
@@ -125,7 +126,7 @@ class SemanticView:
         for table in self.model.all(Table):
             try:
                 rows = self._fields(table.name)
-                self._frames[table.name].select(*table.key)
+                self._frame(table.name).select(*table.key)
             except AnalysisException as error:
                 raise ModelError(f"A definition of {table.name} does not resolve: {error}") from error
             for fact in self.model.all(Fact, table.name):
@@ -201,18 +202,18 @@ class SemanticView:
     def _fields(self, table: str) -> DataFrame:
         """A table's fields under names that are unique in the model, and its join keys."""
         keys = [_key(link.key).alias(link.name) for link in self.model.all(Relationship, table)]
-        return self._frames[table].select(*keys, *_expressions(self.model.all(Field, table)))
+        return self._frame(table).select(*keys, *_expressions(self.model.all(Field, table)))
 
     def _parent(self, link: Relationship, fields: Iterable[Field]) -> DataFrame:
         """The parent's share of ``fields``, with its key under the relationship's name."""
         own = [field for field in dict.fromkeys(fields) if field.table == link.parent]
         key = _key(self.model.find(Table, link.parent).key).alias(link.name)
-        return self._frames[link.parent].select(key, *_expressions(own))
+        return self._frame(link.parent).select(key, *_expressions(own))
 
     def _is_daily(self, table: str) -> bool:
         """Whether a table's key is one date, so that the calendar bounds its size."""
         key = self.model.find(Table, table).key
-        return [self._frames[table].schema[name].dataType for name in key] == [DateType()]
+        return [self._frame(table).schema[name].dataType for name in key] == [DateType()]
 
 
 def _column_of(definition: Field | Metric) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.operators import analyses
 from cellgauge.operators.analyses import CAUTION, CONGESTED, WET_DAY_MM
-from cellgauge.operators.current import current_equipment, current_profiles
+from cellgauge.operators.current import current_profiles
 from cellgauge.operators.kpis import TRAFFIC
 from cellgauge.plans.inputs import Inputs
 from cellgauge.settings import HOME_REGION
@@ -42,8 +42,7 @@ def congested_area_history(
 ) -> DataFrame:
     """The areas whose equipment is congested now, with their monthly traffic."""
     inputs = Inputs(spark, data_dir)
-    equipment = current_equipment(inputs.snapshots())
-    return plain_numbers(analyses.traffic_at_status(inputs.reports(), equipment, status))
+    return plain_numbers(analyses.traffic_at_status(inputs.reports(), inputs.equipment(), status))
 
 
 def traffic_growth_topk(
@@ -66,8 +65,7 @@ def season_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def areas_by_status(spark: SparkSession, data_dir: str, status: str = CAUTION) -> DataFrame:
     """The areas whose equipment is at caution level, highest load first."""
-    equipment = current_equipment(Inputs(spark, data_dir).snapshots())
-    return plain_numbers(analyses.by_load(equipment, status))
+    return plain_numbers(analyses.by_load(Inputs(spark, data_dir).equipment(), status))
 
 
 def area_type_trend(spark: SparkSession, data_dir: str, area_type: str = TOURIST) -> DataFrame:

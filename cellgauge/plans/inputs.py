@@ -8,8 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.functions.dates import trailing_days
-from cellgauge.metrics.network import network_view
+from cellgauge.metrics.model import SemanticModel
+from cellgauge.metrics.network import EQUIPMENT, QUALITY, WEATHER, network_model
 from cellgauge.metrics.view import SemanticView
+from cellgauge.operators.current import current_equipment
 from cellgauge.operators.features import DAILY_KPIS, daily_table
 from cellgauge.operators.weather import roll_up_weather
 from cellgauge.sources import schemas
@@ -51,6 +53,10 @@ class Inputs:
         """Holidays and events."""
         return self._read(schemas.SPECIAL_DAYS)
 
+    def equipment(self) -> DataFrame:
+        """Each area's equipment at its latest snapshot."""
+        return current_equipment(self.snapshots())
+
     def weather(self) -> DataFrame:
         """The national weather of each day."""
         return roll_up_weather(self.stations())
@@ -67,9 +73,10 @@ class Inputs:
         weather = self.weather().where(trailing_days(as_of, days, "weather_date"))
         return daily_table(reports, weather, kpis, by)
 
-    def metrics(self) -> SemanticView:
-        """The network's metrics model over these tables."""
-        return network_view(self.reports(), self.snapshots(), self.weather())
+    def metrics(self, model: SemanticModel | None = None) -> SemanticView:
+        """The network's metrics model over these tables, or a stored or extended version of it."""
+        tables = {QUALITY: self.reports, EQUIPMENT: self.equipment, WEATHER: self.weather}
+        return SemanticView(model or network_model(), tables)
 
     def _read(self, table: schemas.TableSpec) -> DataFrame:
         return read_table(self._spark, self._data_dir, table)
