@@ -12,28 +12,43 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.aggregates import error_metrics
 from cellgauge.functions.dates import split_name
-from cellgauge.ml.boosting import BoostedModel, fit_relative
+from cellgauge.ml.boosting import BoostedModel, fit_on_grid
 from cellgauge.ml.histogram_trees import BoostSettings
 from cellgauge.operators.current import AREA
-from cellgauge.operators.features import HISTORY_FEATURES, LAGS, PRIOR_WEEK_MEAN, forecast_features
+from cellgauge.operators.features import HISTORY_FEATURES, LAGS, PRIOR_WEEK_MEAN, forecast_columns
 from cellgauge.operators.kpis import TRAFFIC
-from cellgauge.operators.series import WEEK, latest_rows, rows_earlier
-from cellgauge.session import checkpointed, spread
+from cellgauge.operators.series import WEEK, rows_earlier
+from cellgauge.session import checkpointed
 
 AREA_TRAFFIC_MODEL = "area_traffic"
 
-# Relative to each area's own level, a few trees learn the weekly pattern. Every level of every tree
-# is a pass over all area-days, so few is what scales.
+# Relative to each area's own level, a few trees learn the weekly pattern; more do no better.
 AREA_BOOSTING = BoostSettings(
-    trees=8, depth=5, learning_rate=0.5, row_share=1.0, feature_share=1.0, bins=32
+    trees=6, depth=5, learning_rate=0.6, row_share=1.0, feature_share=1.0, bins=32
 )
 
+# Where trees may cut each feature. The lags are log ratios to the previous week's mean.
+_COARSE = (-0.3, -0.15, -0.05, 0.05, 0.15, 0.3)
+_FINE = (-0.4, -0.3, -0.2, -0.15, -0.1, -0.05, 0.01, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4)
+CUTS = {
+    "traffic_lag_1": _COARSE,
+    "traffic_lag_3": _COARSE,
+    "traffic_lag_7": _FINE,
+    PRIOR_WEEK_MEAN: (1, 300, 1000),
+    "day_of_week": range(6),
+    "month": range(1, 12),
+    "avg_temperature_c": (10, 25),
+    "precipitation_mm": (1, 10),
+    "wind_speed_kmh": (20,),
+}
+
 
 def fit_area_model(
     rows: DataFrame, features: Sequence[str], settings: BoostSettings = AREA_BOOSTING
 ) -> BoostedModel:
     """Fit boosted trees to how far a day's traffic lies from the area's previous week."""
-    return fit_relative(rows, features, TRAFFIC, settings, PRIOR_WEEK_MEAN, relative=tuple(LAGS))
+    grid = {name: CUTS[name] for name in features}
+    return fit_on_grid(rows, grid, TRAFFIC, settings, PRIOR_WEEK_MEAN, relative=tuple(LAGS))
 
 
 def last_week_errors(series: DataFrame) -> DataFrame:
@@ -52,30 +67,28 @@ def forecast_ahead(series: DataFrame, origin: date, days: int = WEEK) -> DataFra
     ``series`` has one traffic value per area and date. The model and the forecasts see only those
     through the origin; later ones are returned beside them as ``actual_gb``.
     """
-    history = spread(series.where(F.col("measure_date") <= origin), "area_id")
-    model = fit_area_model(checkpointed(forecast_features(history, AREA)), HISTORY_FEATURES)
-    last_week = (
-        latest_rows(history, WEEK, AREA)
-        .groupBy("area_id")
-        .agg(F.sort_array(F.collect_list(F.struct("measure_date", TRAFFIC))).alias("week"))
-        .where(F.get("week.measure_date", WEEK - 1) == origin)
-    )
+    day = F.col("measure_date")
+    week = F.array(*[rows_earlier(TRAFFIC, rows, AREA) for rows in reversed(range(WEEK))])
+    weeks = series.withColumns({**forecast_columns(AREA), "week": F.when(day == origin, week)})
+    featured = checkpointed(weeks)
+    model = fit_area_model(featured.where(day <= origin), HISTORY_FEATURES)
+    last_week = featured.where(F.get("week", 0).isNotNull())
 
     def roll(weeks: pa.Array) -> pa.Array:
         values = weeks.flatten().to_numpy().reshape(-1, WEEK)
         return pa.array(list(_roll_forward(model, values, origin, days)), pa.list_(pa.float64()))
 
-    ahead = F.arrow_udf(roll, "array<double>")(f"week.{TRAFFIC}")
+    ahead = F.arrow_udf(roll, "array<double>")("week")
     steps = last_week.select("area_id", "week", F.posexplode(ahead).alias("step", "predicted_gb"))
     horizon = F.col("step") + 1
     forecasts = steps.select(
         "area_id",
         horizon.alias("horizon"),
         F.date_add(F.lit(origin), horizon).alias("forecast_date"),
-        F.get(f"week.{TRAFFIC}", WEEK - 1).alias("origin_gb"),
+        F.get("week", WEEK - 1).alias("origin_gb"),
         "predicted_gb",
     )
-    actuals = series.where(F.col("measure_date") > origin).select(
+    actuals = featured.where(day > origin).select(
         "area_id", F.col("measure_date").alias("forecast_date"), F.col(TRAFFIC).alias("actual_gb")
     )
     return forecasts.join(actuals, ["area_id", "forecast_date"], "left").select(

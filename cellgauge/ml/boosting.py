@@ -8,7 +8,8 @@ and Spark spreads the candidate settings over tasks instead. Both ways give the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -21,11 +22,16 @@ from pyspark.sql import functions as F
 
 from cellgauge.ml.histogram_trees import BoostSettings, grow_boosted_trees
 from cellgauge.ml.trees import TREE_COLUMNS, TreeModel, Trees, as_doubles, as_matrix
-from cellgauge.session import new_folder
+from cellgauge.session import checkpointed, new_folder
 
 # The most rows that are fitted inside one task: a century of days.
 SHORT_TABLE_ROWS = 36_525
 
+_WEIGHT = "row_weight"
+_CELLS_PER_TASK = 20_000
+# A cell's mean is rounded, so that the order in which its rows were summed cannot tip a split.
+_MEAN_PLACES = 9
+
 
 @dataclass(frozen=True)
 class BoostedModel(TreeModel):
@@ -54,7 +60,7 @@ class BoostedModel(TreeModel):
 
         return rows.withColumn(name, self._column(rows, staged, pa.list_(pa.float64())))
 
-    def _on_own_scale(self, rows: np.ndarray, sums) -> np.ndarray:
+    def _on_own_scale(self, rows: np.ndarray, sums: Callable) -> np.ndarray:
         if self.level is None:
             return sums(rows)
         level = np.arcsinh(rows[:, [self.features.index(self.level)]])
@@ -75,22 +81,47 @@ def fit_boosted(
     if count == 0:
         return [_without_trees(features)] * len(candidates)
     if count > short_table_rows:
+        rows = rows.withColumn(_WEIGHT, F.lit(1.0))
         return [_fit_across_cluster(rows, features, target, settings) for settings in candidates]
     return _fit_in_tasks(rows, features, target, candidates)
 
 
-def fit_relative(
+def fit_on_grid(
     rows: DataFrame,
-    features: Sequence[str],
+    grid: Mapping[str, Sequence[float]],
     target: str,
     settings: BoostSettings,
     level: str,
     relative: Sequence[str],
 ) -> BoostedModel:
-    """Fit one model to many series across the cluster, each relative to its own ``level``."""
-    rescaled = rows.withColumns({name: F.asinh(name) - F.asinh(level) for name in (*relative, target)})
-    [model] = fit_boosted(rescaled, features, target, [settings], short_table_rows=0)
-    return replace(model, level=level, relative=tuple(relative))
+    """Fit one model to the complete rows of many series, each relative to its own ``level``.
+
+    ``grid`` gives each feature the ascending values at which trees may cut it. Under squared error,
+    all that matters of the rows in one cell of that grid is their number and their mean target. So
+    one aggregation reads the rows, and MLlib's many passes read only the cells.
+    """
+    features = list(grid)
+    rescaled = rows.dropna(subset=[*features, target]).withColumns(
+        {name: F.asinh(name) - F.asinh(level) for name in (*relative, target)}
+    )
+    bins = [
+        F.expr(" + ".join(f"int(`{name}` > {cut}d)" for cut in cuts)).alias(name)
+        for name, cuts in grid.items()
+    ]
+    summary = [F.round(F.avg(target), _MEAN_PLACES).alias(target), F.count("*").alias(_WEIGHT)]
+    cells = checkpointed(rescaled.groupBy(bins).agg(*summary))
+    tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
+    if tasks == 0:
+        return _without_trees(features)
+    in_fixed_order = cells.repartition(tasks, *features).sortWithinPartitions(features)
+    model = _fit_across_cluster(in_fixed_order, features, target, settings)
+
+    threshold = model.trees.threshold.copy()
+    for number, cuts in enumerate(grid.values()):
+        own = (model.trees.feature == number) & np.isfinite(threshold)
+        threshold[own] = np.take(cuts, threshold[own].astype(int))
+    trees = replace(model.trees, threshold=threshold)
+    return replace(model, trees=trees, level=level, relative=tuple(relative))
 
 
 def _without_trees(features: Sequence[str]) -> BoostedModel:
@@ -136,6 +167,7 @@ def _fit_across_cluster(
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     fitted = GBTRegressor(
         labelCol=target,
+        weightCol=_WEIGHT,
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,

@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cellgauge.ml.trees import TREE_COLUMNS, TreeModel, Trees, as_doubles, as_matrix, level_nodes
+from cellgauge.ml.trees import (
+    TREE_COLUMNS,
+    TreeModel,
+    Trees,
+    as_doubles,
+    as_matrix,
+    gather,
+    level_nodes,
+)
 from cellgauge.session import spread
 
 ANOMALOUS, NORMAL = -1, 1
@@ -104,10 +112,10 @@ class IsolationForest:
         def grow(dealt: pa.Table) -> pa.Table:
             dealt = dealt.sort_by([("tree", "ascending"), ("draw", "ascending")])
             numbers, starts, tree = np.unique(dealt["tree"], return_index=True, return_inverse=True)
-            drawn = np.arange(len(tree)) - starts[tree] < sample_size
-            sample = as_matrix([dealt[name] for name in features])[drawn]
+            drawn = np.flatnonzero(np.arange(len(tree)) - starts[tree] < sample_size)
+            hands = as_matrix([dealt[name] for name in features])
             random = np.random.default_rng([self.seed, numbers[0]])
-            return self._grow(sample, tree[drawn], sample_size, random).to_arrow(numbers)
+            return self._grow(hands, drawn, tree[drawn], sample_size, random).to_arrow(numbers)
 
         tasks = math.ceil(self.trees / _TREES_PER_TASK)
         dealt = self._deal(rows, count).withColumn("task", F.col("tree") % tasks)
@@ -162,25 +170,31 @@ class IsolationForest:
         size = min(self.rows_per_tree, len(rows))
         drawn = [random.choice(len(rows), size, replace=False) for _ in range(self.trees)]
         tree = np.repeat(np.arange(self.trees), size)
-        return self._grow(rows[np.concatenate(drawn)], tree, size, random)
+        return self._grow(rows, np.concatenate(drawn), tree, size, random)
 
     def _grow(
-        self, sample: np.ndarray, tree: np.ndarray, sample_size: int, random: np.random.Generator
+        self,
+        rows: np.ndarray,
+        drawn: np.ndarray,
+        tree: np.ndarray,
+        sample_size: int,
+        random: np.random.Generator,
     ) -> Trees:
-        """Grow several trees a level at a time; ``tree`` says whose sample each row is in."""
-        count, width = tree[-1] + 1, sample.shape[1]
+        """Grow several trees a level at a time; row ``drawn[i]`` is in the sample of ``tree[i]``."""
+        count, width = tree[-1] + 1, rows.shape[1]
         depth = math.ceil(math.log2(sample_size))
         trees = Trees.unsplit(count, depth)
         shuffled = random.random((count, width)).argsort(axis=1)
         allowed = shuffled[:, : max(1, int(self.feature_share * width))]
-        values = np.take_along_axis(sample, allowed[tree], axis=1).T.copy()
+        values, starts = rows.ravel(), drawn * width
         node, path_length = tree.astype(np.intp), np.zeros(count)
         for level in range(depth):
-            slot, threshold = _random_splits(values, node, count * 2**level, random)
-            feature = np.take_along_axis(allowed, slot.reshape(count, -1), axis=1)
-            trees.feature[:, level_nodes(level)] = feature
+            choices = np.repeat(allowed, 2**level, axis=0)
+            feature, threshold = _random_splits(values, starts, node, choices, random)
+            trees.feature[:, level_nodes(level)] = feature.reshape(count, -1)
             trees.threshold[:, level_nodes(level)] = threshold.reshape(count, -1)
-            node = 2 * node + (values[slot[node], np.arange(len(node))] > threshold[node])
+            goes_right = gather(values, starts + gather(feature, node)) > gather(threshold, node)
+            node = 2 * node + goes_right
             path_length = np.repeat(path_length + np.isfinite(threshold), 2)
         path_length += expected_path_length(np.bincount(node, minlength=len(path_length)))
         scale = self.trees * expected_path_length(np.array(sample_size))
@@ -196,20 +210,36 @@ def expected_path_length(size: np.ndarray) -> np.ndarray:
 
 
 def _random_splits(
-    values: np.ndarray, node: np.ndarray, nodes: int, random: np.random.Generator
+    values: np.ndarray,
+    starts: np.ndarray,
+    node: np.ndarray,
+    choices: np.ndarray,
+    random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, a random feature that varies in it and a uniform cut through its range."""
-    low, high = np.full((len(values), nodes), np.inf), np.full((len(values), nodes), -np.inf)
-    for slot, feature_values in enumerate(values):
-        np.minimum.at(low[slot], node, feature_values)
-        np.maximum.at(high[slot], node, feature_values)
-    varies = low < high
-    splits = np.flatnonzero(varies.any(axis=0))
-    chosen = (varies[:, splits] + random.random((len(values), len(splits)))).argmax(axis=0)
-    slot, threshold = np.zeros(nodes, np.intp), np.full(nodes, np.inf)
-    slot[splits] = chosen
-    threshold[splits] = random.uniform(low[chosen, splits], high[chosen, splits])
-    return slot, threshold
+    """For each node, one of its ``choices`` of feature that varies, and a uniform cut through it.
+
+    A node starts with a random choice. Only the rows of the few nodes where that is constant are
+    looked at again for the next.
+    """
+    nodes, options = choices.shape
+    feature, threshold = np.zeros(nodes, np.intp), np.full(nodes, np.inf)
+    is_open = np.bincount(node, minlength=nodes) > 1
+    first_choice = random.integers(options, size=nodes)
+    for attempt in range(options):
+        trying = np.flatnonzero(is_open)
+        feature[trying] = choices[trying, (first_choice[trying] + attempt) % options]
+        own = gather(values, starts + gather(feature, node))
+        low, high = np.full(nodes, np.inf), np.full(nodes, -np.inf)
+        np.minimum.at(low, node, own)
+        np.maximum.at(high, node, own)
+        splits = trying[low[trying] < high[trying]]
+        threshold[splits] = random.uniform(low[splits], high[splits])
+        if len(splits) == len(trying):
+            break
+        is_open[splits] = False
+        left_over = np.flatnonzero(gather(is_open, node))
+        node, starts = node[left_over], starts[left_over]
+    return feature, threshold
 
 
 def _with_verdict(scored: DataFrame) -> DataFrame:

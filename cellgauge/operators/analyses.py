@@ -27,6 +27,7 @@ from cellgauge.operators.kpis import (
 from cellgauge.operators.ranking import rank_all, top_rows
 from cellgauge.operators.series import WEEK, days_earlier
 from cellgauge.operators.weather import WEATHER_FEATURES, WEATHER_MEASURES, with_weather
+from cellgauge.session import spread
 
 # The equipment statuses "caution" and "congested". They are input, not a rule on the load.
 CAUTION, CONGESTED = "注意", "逼迫"
@@ -179,7 +180,7 @@ def national_weather_sensitivity(reports: DataFrame, weather: DataFrame) -> Data
 
 def area_weather_sensitivity(reports: DataFrame, weather: DataFrame) -> DataFrame:
     """Per area, the correlation of temperature, rain and wind with each of its daily KPIs."""
-    days = with_weather(daily_means(reports, KPIS, AREA), weather)
+    days = with_weather(spread(daily_means(reports, KPIS, AREA), *AREA), weather)
     return correlate(days, _with_kpis(WEATHER_FEATURES), AREA)
 
 
@@ -199,4 +200,5 @@ def kpi_cycles(reports: DataFrame, kpis: Sequence[str], longest: int = WEEK) ->
         for days in range(1, longest + 1)
     ]
     earlier = {pair.right: days_earlier(pair.left, pair.labels["lag_days"], AREA) for pair in pairs}
-    return correlate(daily_means(reports, kpis, AREA).withColumns(earlier), pairs, AREA)
+    days = spread(daily_means(reports, kpis, AREA), *AREA)
+    return correlate(days.withColumns(earlier), pairs, AREA)

@@ -22,9 +22,9 @@ class Pair(NamedTuple):
 def correlate(rows: DataFrame, pairs: Sequence[Pair], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and pair of columns: its labels, ``paired_days`` and ``correlation``.
 
-    Rows are unpivoted to one per pair of columns and folded again within the same task, so the
-    longer form is never shuffled. One aggregate over all pairs side by side would be too wide for
-    code generation.
+    Rows are unpivoted to one per pair of columns, since one aggregate over all pairs side by side
+    would be too wide for code generation. Pass them partitioned by group: each task then folds the
+    longer form up again, and it is never shuffled.
     """
     values = ", ".join(
         f"{number}, double(`{pair.left}`), double(`{pair.right}`)"

@@ -95,17 +95,16 @@ def training_features(
 
     They are built before the split, so the first test days keep their history. The moving average
     includes the day itself: a model on these features explains a day's traffic, and
-    ``forecast_features`` are the ones that predict it.
+    ``forecast_columns`` are the ones that predict it.
     """
     featured = _with_traffic_features(days, by, full=False)
     return featured.dropna(subset="traffic_lag_7").withColumn("split", split_name(cutoff))
 
 
-def forecast_features(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add features that use only earlier traffic to days that all have a traffic value."""
+def forecast_columns(by: Sequence[str] = ()) -> dict[str, Column]:
+    """The ``HISTORY_FEATURES``, which use only the calendar and earlier rows' traffic."""
     prior = {PRIOR_WEEK_MEAN: moving_average(TRAFFIC, WEEK, by, include_current=False)}
-    featured = days.withColumns({**traffic_lags(by), **prior, **calendar_features()})
-    return featured.dropna(subset="traffic_lag_7")
+    return {**traffic_lags(by), **prior, **calendar_features()}
 
 
 def scoring_features(days: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from cellgauge.operators.current import AREA, AREA_DAY
 from cellgauge.operators.features import (
     HISTORY_FEATURES,
     complete_days,
-    forecast_features,
+    forecast_columns,
     latest_complete_features,
     of_split,
     scoring_features,
@@ -24,7 +24,7 @@ from cellgauge.operators.series import WEEK
 from cellgauge.operators.weather import WEATHER_FEATURES
 from cellgauge.plans.inputs import Inputs
 from cellgauge.plans.modelling import Modelling
-from cellgauge.session import checkpointed, spread
+from cellgauge.session import checkpointed
 from cellgauge.settings import LOOKBACK_DAYS, REPORTING_DATE, SPLIT_DATE
 
 
@@ -93,7 +93,7 @@ def area_traffic_forecast(
     """Train one model on all areas, and predict each held-out day without seeing its traffic."""
     job = Modelling(spark, data_dir, output_dir)
     days = complete_days(job.inputs.days([TRAFFIC], AREA), (TRAFFIC, *WEATHER_FEATURES), AREA)
-    rows = checkpointed(forecast_features(spread(days, "area_id"), AREA))
+    rows = checkpointed(days.withColumns(forecast_columns(AREA)).dropna())
     model = fit_area_model(of_split(rows, TRAIN), (*HISTORY_FEATURES, *WEATHER_FEATURES))
     comment = "Boosted trees for an area's next day, relative to its previous week"
     errors = traffic.held_out_errors(model, rows)

@@ -15,11 +15,15 @@ from cellgauge.operators.current import current_equipment
 from cellgauge.operators.features import DAILY_KPIS, daily_table
 from cellgauge.operators.weather import roll_up_weather
 from cellgauge.sources import schemas
+from cellgauge.sources.loader import LoadTarget
 from cellgauge.sources.tables import read_table
 
 
 class Inputs:
-    """Lazy DataFrames over the tables, and over the roll-ups that many jobs start from."""
+    """Lazy DataFrames over the tables, and over the roll-ups that many jobs start from.
+
+    A table is what a load has stored in the folder under its name, or else ``<name>.parquet``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
@@ -79,4 +83,8 @@ class Inputs:
         return SemanticView(model or network_model(), tables)
 
     def _read(self, table: schemas.TableSpec) -> DataFrame:
-        return read_table(self._spark, self._data_dir, table)
+        loaded = LoadTarget(self._spark, self._data_dir, table)
+        if not loaded.stored.exists():
+            return read_table(self._spark, self._data_dir, table)
+        rows = loaded.rows().withColumnRenamed("landed_at", table.arrival_stamp or "landed_at")
+        return rows.select(table.schema.names)

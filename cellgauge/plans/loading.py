@@ -24,7 +24,7 @@ from cellgauge.session import new_folder, side_by_side
 from cellgauge.sources.delivery import CSV_FILES, open_delivery
 from cellgauge.sources.loader import ORIGIN, LoadTarget, load_counts, load_tables
 from cellgauge.sources.schemas import AREA_MASTER, EQUIPMENT_STATUS, NETWORK_QUALITY, TableSpec
-from cellgauge.sources.tables import BY_MONTH, StoredTable, plain_numbers
+from cellgauge.sources.tables import BY_MONTH, Partitioning, StoredTable, plain_numbers
 
 
 def stage_manifest(spark: SparkSession, delivery: str, pattern: str = CSV_FILES) -> DataFrame:
@@ -74,7 +74,7 @@ def load_previews(spark: SparkSession, delivery: str, output_dir: str | None = N
 
 def load_rejects(spark: SparkSession, delivery: str, output_dir: str | None = None) -> DataFrame:
     """Load all three tables, and return every quarantined line with its place and reason."""
-    return stack(target.quarantine.read() for target in _load_all(spark, delivery, output_dir))
+    return stack(target.rejects() for target in _load_all(spark, delivery, output_dir))
 
 
 def merge_quality_delivery(
@@ -91,7 +91,7 @@ def merge_quality_delivery(
         partial(_start, history, current_reports(Inputs(spark, data_dir).reports()), BY_MONTH),
         partial(_load, spark, delivery or data_dir, f"{output_dir}/incoming", NETWORK_QUALITY),
     )
-    latest = latest_per_key(loaded.rows.read(), AREA_DAY, ORIGIN)
+    latest = latest_per_key(loaded.rows(), AREA_DAY, ORIGIN)
     merged = merge_into(history, latest.withColumnRenamed("landed_at", "received_at"), AREA_DAY)
     return plain_numbers(merged.select(*NETWORK_QUALITY.column_names, "action"))
 
@@ -110,7 +110,7 @@ def merge_equipment_snapshot(
         partial(_start, equipment, current_equipment(Inputs(spark, data_dir).snapshots())),
         partial(_load, spark, delivery or data_dir, f"{output_dir}/incoming", EQUIPMENT_STATUS),
     )
-    latest = latest_per_key(loaded.rows.read(), AREA, ["snapshot_date", *ORIGIN])
+    latest = latest_per_key(loaded.rows(), AREA, ["snapshot_date", *ORIGIN])
     is_not_older = F.col("incoming.snapshot_date") >= F.col("previous.snapshot_date")
     merged = merge_into(equipment, latest, AREA, is_not_older)
     previous_status = F.col("previous.equipment_status").alias("previous_status")
@@ -130,13 +130,13 @@ def _load_all(spark: SparkSession, delivery: str, output_dir: str | None) -> lis
 
 
 def _loaded_rows(target: LoadTarget) -> DataFrame:
-    return plain_numbers(target.rows.read().select(target.spec.column_names))
+    return plain_numbers(target.rows().select(target.spec.column_names))
 
 
 def _previews(targets: list[LoadTarget]) -> DataFrame:
     return stack(
         target.preview().select(
-            F.lit(target.spec.name.upper()).alias("table_name"),
+            target.label,
             "file_path",
             "line_no",
             F.to_json(F.struct(*target.spec.column_names)).alias("row_json"),
@@ -145,6 +145,6 @@ def _previews(targets: list[LoadTarget]) -> DataFrame:
     )
 
 
-def _start(table: StoredTable, rows: DataFrame, partition_by: str | None = None) -> None:
+def _start(table: StoredTable, rows: DataFrame, partition_by: Partitioning | None = None) -> None:
     if not table.exists():
         table.replace(rows, partition_by)

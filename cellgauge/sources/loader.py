@@ -1,4 +1,4 @@
-"""Typed loads that carry on past bad lines and keep them in a quarantine table."""
+"""Typed loads that carry on past bad lines and keep them in quarantine."""
 
 from __future__ import annotations
 
@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
 from cellgauge.functions import csv
-from cellgauge.operators.combine import stack
+from cellgauge.operators.combine import line_up
 from cellgauge.session import side_by_side
 from cellgauge.sources.delivery import CSV_FILES, Delivery, carries, target_table
 from cellgauge.sources.schemas import DELIVERED_TABLES, ColumnSpec, TableSpec
-from cellgauge.sources.tables import StoredTable
+from cellgauge.sources.tables import Partitioning, StoredTable
 
 # Where a row came from. Loaded rows keep these, so that merges can prefer the latest delivery.
 ORIGIN = ("landed_at", "file_path", "line_no")
 PREVIEW_ROWS = 10
 
+_TYPED, _QUARANTINE = "typed", "quarantine"
+BY_OUTCOME = Partitioning(f"if(reason IS NULL, '{_TYPED}', '{_QUARANTINE}')", shuffle=False)
+
 
 def is_record() -> Column:
     """True for the lines that hold data: all but the header and the empty ones."""
@@ -28,23 +31,26 @@ def is_record() -> Column:
 
 
 def check_lines(lines: DataFrame, table: TableSpec) -> DataFrame:
-    """Read every data line into the table's typed columns, with a ``reason`` if it is bad.
+    """Read every data line into the table's typed columns.
 
-    Each line is judged alone, so an open quote cannot swallow the lines after it, and the work
-    needs no shuffle.
+    A bad line gets a ``reason`` and keeps its ``line_text``. Each line is judged alone, so an open
+    quote cannot swallow the lines after it, and the work needs no shuffle.
     """
     records = lines.where(is_record()).select(
         *ORIGIN, csv.without_carriage_return(F.col("line_text")).alias("line_text")
     )
-    # Filters are not pushed through a generator, which keeps Spark from splitting the line again
-    # for every rule that a filter on the reason mentions.
-    split = records.withColumn("fields", F.explode(F.array(csv.split_fields(F.col("line_text")))))
     texts = {
         _text_of(column): csv.field_at(F.col("fields"), position)
         for position, column in enumerate(table.columns)
     }
-    typed = split.withColumns(texts).withColumns({c.name: _typed(c) for c in table.columns})
-    return typed.select(*table.column_names, *ORIGIN, "line_text", _reason(table).alias("reason"))
+    judged = (
+        records.withColumn("fields", csv.split_fields(F.col("line_text")))
+        .withColumns(texts)
+        .withColumns({column.name: _typed(column) for column in table.columns})
+        .withColumn("reason", _reason(table))
+    )
+    bad_line = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    return judged.select(*table.column_names, *ORIGIN, "reason", bad_line)
 
 
 def _text_of(column: ColumnSpec) -> str:
@@ -74,7 +80,7 @@ def _reason(table: TableSpec) -> Column:
     missing = any_of(F.isnull(_text_of(column)) for column in table.columns if column.required)
     too_long = any_of(F.length(c.name) > c.max_length for c in table.columns if c.max_length)
     return (
-        F.when(~F.size("fields").eqNullSafe(len(table.columns)), "malformed")
+        F.when(~F.array_size("fields").eqNullSafe(len(table.columns)), "malformed")
         .when(missing, "missing_required")
         .when(unreadable(DateType), "bad_date")
         .when(too_long, "too_long")
@@ -82,38 +88,36 @@ def _reason(table: TableSpec) -> Column:
     )
 
 
-def sort_lines(lines: DataFrame, table: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Part the data lines of a table's files into typed rows and rejected lines."""
-    checked = check_lines(lines, table)
-    accepted = checked.where(F.isnull("reason")).select(*table.column_names, *ORIGIN)
-    rejected = checked.where(F.isnotnull("reason")).select(
-        "file_path", "line_no", F.lit(table.name.upper()).alias("table_name"), "reason", "line_text"
-    )
-    return accepted, rejected
-
-
 class LoadTarget:
-    """The typed table and the quarantine that one table's files are loaded into."""
+    """The typed table and the quarantine that one table's files are loaded into.
+
+    They are two partitions of one stored table. One pass over the files writes both and one step
+    publishes them, so they always account for the same lines.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, table: TableSpec):
-        self.spark = spark
         self.spec = table
-        self.rows = StoredTable(spark, f"{output_dir}/{table.name}")
-        self.quarantine = StoredTable(spark, f"{output_dir}/quarantine/{table.name}")
+        self.stored = StoredTable(spark, f"{output_dir}/{table.name}")
+        self.label = F.lit(table.name.upper()).alias("table_name")
 
     def load(self, delivery: Delivery, pattern: str = CSV_FILES) -> LoadTarget:
         """Replace both with what the delivery holds for this table."""
-        accepted, rejected = sort_lines(delivery.lines(carries(self.spec, pattern)), self.spec)
-        side_by_side(
-            self.spark,
-            partial(self.rows.replace, accepted),
-            partial(self.quarantine.replace, rejected),
-        )
+        lines = delivery.lines(carries(self.spec, pattern))
+        self.stored.replace(check_lines(lines, self.spec), BY_OUTCOME)
         return self
 
+    def rows(self) -> DataFrame:
+        """The typed table, with each row's origin."""
+        return self.stored.read([_TYPED]).select(*self.spec.column_names, *ORIGIN)
+
+    def rejects(self) -> DataFrame:
+        """The quarantined lines, each with its place and reason."""
+        quarantine = self.stored.read([_QUARANTINE])
+        return quarantine.select("file_path", "line_no", self.label, "reason", "line_text")
+
     def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """The first loaded rows, in the order of their files and lines."""
-        return self.rows.read().orderBy("file_path", "line_no").limit(rows)
+        return self.rows().orderBy("file_path", "line_no").limit(rows)
 
 
 def load_tables(
@@ -132,16 +136,14 @@ def load_counts(
     The two sides are counted separately, so a lost or doubled line shows as a difference.
     """
     table_name = target_table(pattern)
-    counts = [
+    delivered = (
         delivery.lines(table_name.isNotNull())
         .groupBy("file_path")
-        .agg(F.count_if(is_record()).alias("line_count"))
-        .select(table_name.alias("table_name"), F.lit(1).alias("file_count"), "line_count")
-    ]
-    for target in targets:
-        label = F.lit(target.spec.name.upper()).alias("table_name")
-        counts.append(target.rows.read().agg(label, F.count("*").alias("row_count")))
-        counts.append(target.quarantine.read().agg(label, F.count("*").alias("rejected_count")))
-    stacked = stack(counts)
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in stacked.columns[1:]]
-    return stacked.groupBy("table_name").agg(*totals).orderBy("table_name")
+        .agg(F.count_if(is_record()).alias("lines"))
+        .groupBy(table_name.alias("table_name"))
+        .agg(F.count("*").alias("file_count"), F.sum("lines").alias("line_count"))
+    )
+    loaded, rejected = F.count_if(F.isnull("reason")), F.count("reason")
+    counts = [loaded.alias("row_count"), rejected.alias("rejected_count")]
+    stored = [target.stored.read().agg(target.label, *counts) for target in targets]
+    return line_up([delivered, *stored], ["table_name"]).fillna(0).orderBy("table_name")

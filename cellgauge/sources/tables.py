@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +13,28 @@ from pyspark.sql.types import DecimalType, StructType
 from cellgauge.sources.schemas import TableSpec
 from cellgauge.sources.versions import Location, Versions
 
-# Fact tables are stored by month, so that a delivery rewrites only the months that it touches.
-BY_MONTH = "trunc(measure_date, 'month')"
-
 _PARTITION = "part"
 _WHOLE = "all"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
-    """Read an input table: the one that a load stored in ``data_dir``, or ``<name>.parquet``."""
-    stored = StoredTable(spark, f"{data_dir}/{table.name}")
-    if stored.exists():
-        return stored.read().select(*table.column_names, *_arrival(table))
-    return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+class Partitioning(NamedTuple):
+    """An SQL expression with few values and no nulls, by which a table is split into folders.
+
+    With ``shuffle`` each partition is gathered into few files, and one that is too large for a task
+    is split. Without it every task writes its own share of each.
+    """
+
+    expression: str
+    shuffle: bool = True
+
+
+# Fact tables are stored by month, so that a delivery rewrites only the months that it touches.
+BY_MONTH = Partitioning("trunc(measure_date, 'month')")
 
 
-def _arrival(table: TableSpec) -> list:
-    return [F.col("landed_at").alias(table.arrival_stamp)] if table.arrival_stamp else []
+def read_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+    """Read ``<name>.parquet``, a file or a folder of files, against the table's declared schema."""
+    return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
 def plain_numbers(rows: DataFrame) -> DataFrame:
@@ -75,10 +80,10 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in, whether or not they hold rows yet."""
-        expression = self._versions.current()["partition_by"]
-        if expression is None:
+        partition_by = _partitioning(self._versions.current())
+        if partition_by is None:
             return [_WHOLE]
-        values = rows.select(F.expr(expression).alias(_PARTITION)).distinct()
+        values = rows.select(F.expr(partition_by.expression).alias(_PARTITION)).distinct()
         return sorted(row[0] for row in values.select(F.col(_PARTITION).cast("string")).collect())
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
@@ -93,7 +98,7 @@ class StoredTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def create(self, schema: StructType, partition_by: str | None = None) -> StoredTable:
+    def create(self, schema: StructType, partition_by: Partitioning | None = None) -> StoredTable:
         """Start an empty table unless there is one."""
         if not self.exists():
             self._versions.publish(_empty_record(schema, partition_by))
@@ -102,13 +107,10 @@ class StoredTable:
     def replace(
         self,
         rows: DataFrame,
-        partition_by: str | None = None,
+        partition_by: Partitioning | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> StoredTable:
-        """Replace the whole table.
-
-        ``partition_by`` is an SQL expression with few values and no nulls, such as a month.
-        """
+        """Replace the whole table."""
         return self._add(_empty_record(rows.schema, partition_by), rows, notes)
 
     def replace_partitions(
@@ -135,20 +137,21 @@ class StoredTable:
         self, record: dict[str, Any], rows: DataFrame, notes: Mapping[str, Any] | None
     ) -> StoredTable:
         columns = StructType.fromJson(record["schema"]).names
-        for name, folder in self._write(rows.select(columns), record["partition_by"]).items():
+        for name, folder in self._write(rows.select(columns), _partitioning(record)).items():
             record["folders"].setdefault(name, []).append(folder)
         record["notes"].update(notes or {})
         self._versions.publish(record)
         return self
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partition_by: Partitioning | None) -> dict[str, str]:
         folder = self._versions.new_folder()
         path = self._versions.path(folder)
         if partition_by is None:
             rows.write.parquet(path)
             return {_WHOLE: folder}
-        # Rebalancing gathers each partition into few files, and splits one that is too large.
-        placed = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, F.expr(partition_by.expression))
+        if partition_by.shuffle:
+            placed = placed.hint("rebalance", _PARTITION)
         placed.write.partitionBy(_PARTITION).parquet(path)
         return {
             unquote(name.partition("=")[2]): f"{folder}/{name}"
@@ -157,5 +160,9 @@ class StoredTable:
         }
 
 
-def _empty_record(schema: StructType, partition_by: str | None) -> dict[str, Any]:
+def _partitioning(record: dict[str, Any]) -> Partitioning | None:
+    return record["partition_by"] and Partitioning(*record["partition_by"])
+
+
+def _empty_record(schema: StructType, partition_by: Partitioning | None) -> dict[str, Any]:
     return {"schema": schema.jsonValue(), "partition_by": partition_by, "folders": {}, "notes": {}}

@@ -19,7 +19,7 @@ from cellgauge.operators.kpis import TALLIES, TRAFFIC, roll_up, tally
 from cellgauge.operators.merge import fold_into
 from cellgauge.operators.series import in_date_order
 from cellgauge.session import checkpointed
-from cellgauge.sources.tables import BY_MONTH, StoredTable
+from cellgauge.sources.tables import BY_MONTH, Partitioning, StoredTable
 from cellgauge.streaming.sinks import batch_note, for_each_batch, is_applied
 
 FEATURES = (*LAGS, WEEK_MEAN)
@@ -33,7 +33,7 @@ def keep_area_features(reports: DataFrame, table: StoredTable) -> DataStreamWrit
     no_features = {name: F.lit(None).cast("double") for name in FEATURES}
     table.create(tally(reports, AREA_DAY, [TRAFFIC]).withColumns(no_features).schema, BY_MONTH)
     coverage = StoredTable(table.spark, f"{table.path}/coverage")
-    coverage.create(_day_bits(reports).schema, partition_by="year(month)")
+    coverage.create(_day_bits(reports).schema, Partitioning("year(month)"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if is_applied(table, batch_id):
@@ -55,7 +55,7 @@ def area_features(table: StoredTable) -> DataFrame:
 
 def _day_bits(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
-        "area_id", f"{BY_MONTH} AS month", "shiftleft(1, day(measure_date) - 1) AS days"
+        "area_id", f"{BY_MONTH.expression} AS month", "shiftleft(1, day(measure_date) - 1) AS days"
     )
 
 

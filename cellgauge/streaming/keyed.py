@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cellgauge.operators.current import current_reports, latest_revisions
 from cellgauge.operators.merge import fold_into
 from cellgauge.search.corpus import ATTRIBUTES, search_text
-from cellgauge.sources.tables import BY_MONTH, StoredTable
+from cellgauge.sources.tables import BY_MONTH, Partitioning, StoredTable
 from cellgauge.streaming.sinks import for_each_batch
 
 
@@ -33,7 +33,7 @@ def keep_search_corpus(
     ``searchable_areas`` leaves them out, and ``TextIndex.refresh`` takes the table as it is.
     """
     texts = revisions.select("area_id", "revision_id", "is_deleted", *ATTRIBUTES)
-    table.create(texts.schema, f"pmod(xxhash64(area_id), {buckets})")
+    table.create(texts.schema, Partitioning(f"pmod(xxhash64(area_id), {buckets})"))
     return _keep_winners(texts, table, latest_revisions)
 
 

@@ -2,48 +2,34 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellgauge.operators.combine import stack
 from cellgauge.operators.kpis import TRAFFIC
-from cellgauge.session import side_by_side
 from cellgauge.sources.delivery import CSV_FILES, carries, number_lines
-from cellgauge.sources.loader import LoadTarget, sort_lines
-from cellgauge.sources.tables import StoredTable
+from cellgauge.sources.loader import BY_OUTCOME, LoadTarget, check_lines
 from cellgauge.streaming.sinks import batch_note, for_each_batch, is_applied
 
 
 def load_arriving_files(
     feed: DataFrame, target: LoadTarget, pattern: str = CSV_FILES
 ) -> DataStreamWriter:
-    """Append the good lines of a ``delivery_feed`` to a typed table and quarantine the bad ones.
-
-    Each of the two tables records the last batch that it took, so a stop between them loses and
-    doubles nothing.
-    """
-    tables = (target.rows, target.quarantine)
+    """Append the good lines of a ``delivery_feed`` to a typed table and quarantine the bad ones."""
     unnumbered = feed.withColumn("line_no", F.lit(None).cast("bigint"))
-    for table, rows in zip(tables, sort_lines(unnumbered, target.spec)):
-        table.create(rows.schema)
-
-    def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-        if not is_applied(table, batch_id):
-            table.append(rows, batch_note(batch_id))
+    table = target.stored.create(check_lines(unnumbered, target.spec).schema, BY_OUTCOME)
 
     def load(text: DataFrame, batch_id: int) -> None:
-        parts = zip(tables, sort_lines(number_lines(text), target.spec))
-        side_by_side(target.spark, *[partial(append_once, *part, batch_id) for part in parts])
+        if not is_applied(table, batch_id):
+            table.append(check_lines(number_lines(text), target.spec), batch_note(batch_id))
 
-    return for_each_batch(feed.where(carries(target.spec, pattern)), target.rows, load)
+    return for_each_batch(feed.where(carries(target.spec, pattern)), table, load)
 
 
 def quality_files(target: LoadTarget) -> DataFrame:
     """What each file has put into the quality table and into its quarantine."""
-    lines = stack([target.rows.read(), target.quarantine.read()])
+    lines = stack([target.rows(), target.rejects()])
     return lines.groupBy("file_path").agg(
         F.count("measure_date").alias("loaded_rows"),
         F.count("reason").alias("rejected_rows"),

@@ -119,10 +119,10 @@ def test_files_are_loaded_once_however_late_and_despite_a_crash(spark, awkward_d
     assert feed.catch_up().count() == 3
 
     target = LoadTarget(spark, feed.output_dir, NETWORK_QUALITY)
-    rows = plain_numbers(target.rows.read().select(NETWORK_QUALITY.column_names))
+    rows = plain_numbers(target.rows().select(NETWORK_QUALITY.column_names))
     assert_same_rows(rows, loading.load_network_quality(spark, awkward_data))
     rejects = loading.load_rejects(spark, awkward_data).where("table_name = 'NETWORK_QUALITY'")
-    assert_same_rows(target.quarantine.read(), rejects)
+    assert_same_rows(target.rejects(), rejects)
 
 
 def test_late_reports_raise_change_and_withdraw_alerts(spark, sample_data, tmp_path):
