@@ -40,11 +40,14 @@ class Tally:
         value = f"`{self.column}`"
         if self.places is not None:
             value = f"bigint(rint(double({value}) * {self._units_per_one}))"
-        return [F.sum(F.expr(value)).alias(self._sum), F.count(self.column).alias(self._count)]
+        return [
+            F.expr(f"sum({value}) AS `{self._sum}`"),
+            F.expr(f"count(`{self.column}`) AS `{self._count}`"),
+        ]
 
     def merge(self) -> list[Column]:
         """Aggregates that add tallies up."""
-        return [F.sum(name).alias(name) for name in (self._sum, self._count)]
+        return [F.expr(f"sum(`{name}`) AS `{name}`") for name in (self._sum, self._count)]
 
     def total(self) -> Column:
         """The sum that a tally stands for; null without values."""

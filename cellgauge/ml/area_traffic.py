@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.aggregates import error_metrics
 from cellgauge.functions.dates import split_name
 from cellgauge.ml.boosting import BoostedModel, fit_on_grid
-from cellgauge.ml.histogram_trees import BoostSettings
+from cellgauge.ml.greedy_trees import BoostSettings
 from cellgauge.operators.current import AREA
 from cellgauge.operators.features import HISTORY_FEATURES, LAGS, PRIOR_WEEK_MEAN, forecast_columns
 from cellgauge.operators.kpis import TRAFFIC
@@ -23,9 +23,7 @@ from cellgauge.session import checkpointed
 AREA_TRAFFIC_MODEL = "area_traffic"
 
 # Relative to each area's own level, a few trees learn the weekly pattern; more do no better.
-AREA_BOOSTING = BoostSettings(
-    trees=6, depth=5, learning_rate=0.6, row_share=1.0, feature_share=1.0, bins=32
-)
+AREA_BOOSTING = BoostSettings(trees=6, depth=5, learning_rate=0.6, row_share=1, feature_share=1)
 
 # Where trees may cut each feature. The lags are log ratios to the previous week's mean.
 _COARSE = (-0.3, -0.15, -0.05, 0.05, 0.15, 0.3)

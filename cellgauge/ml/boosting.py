@@ -15,12 +15,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.ml.histogram_trees import BoostSettings, grow_boosted_trees
+from cellgauge.ml.greedy_trees import BoostSettings, grow_boosted_trees
 from cellgauge.ml.trees import TREE_COLUMNS, TreeModel, Trees, as_doubles, as_matrix
 from cellgauge.session import checkpointed, new_folder
 
@@ -28,6 +28,7 @@ from cellgauge.session import checkpointed, new_folder
 SHORT_TABLE_ROWS = 36_525
 
 _WEIGHT = "row_weight"
+_MAX_BINS = 64
 _CELLS_PER_TASK = 20_000
 # A cell's mean is rounded, so that the order in which its rows were summed cannot tip a split.
 _MEAN_PLACES = 9
@@ -104,12 +105,12 @@ def fit_on_grid(
     rescaled = rows.dropna(subset=[*features, target]).withColumns(
         {name: F.asinh(name) - F.asinh(level) for name in (*relative, target)}
     )
-    bins = [
-        F.expr(" + ".join(f"int(`{name}` > {cut}d)" for cut in cuts)).alias(name)
-        for name, cuts in grid.items()
-    ]
-    summary = [F.round(F.avg(target), _MEAN_PLACES).alias(target), F.count("*").alias(_WEIGHT)]
-    cells = checkpointed(rescaled.groupBy(bins).agg(*summary))
+    # A bucket includes its lower edge, whereas a value that equals a cut goes left.
+    edges = [[-np.inf, *np.nextafter(cuts, np.inf), np.inf] for cuts in grid.values()]
+    bins = [f"{name}_bin" for name in features]
+    binned = Bucketizer(splitsArray=edges, inputCols=features, outputCols=bins).transform(rescaled)
+    summary = [F.round(F.avg(target), _MEAN_PLACES), F.count("*")]
+    cells = checkpointed(binned.groupBy(bins).agg(*summary).toDF(*features, target, _WEIGHT))
     tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
     if tasks == 0:
         return _without_trees(features)
@@ -164,7 +165,9 @@ def _fit_across_cluster(
     rows: DataFrame, features: Sequence[str], target: str, settings: BoostSettings
 ) -> BoostedModel:
     folder = new_folder(rows.sparkSession, "boosted_trees")
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    # The cast also drops any metadata from which MLlib would take a feature for a category.
+    numeric = rows.select(as_doubles([*features, target, _WEIGHT]))
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(numeric)
     fitted = GBTRegressor(
         labelCol=target,
         weightCol=_WEIGHT,
@@ -173,7 +176,7 @@ def _fit_across_cluster(
         stepSize=settings.learning_rate,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=settings.bins,
+        maxBins=_MAX_BINS,
         seed=settings.seed,
     ).fit(assembled)
     trees = trees_of(rows.sparkSession, fitted, folder)
@@ -181,7 +184,7 @@ def _fit_across_cluster(
 
 
 def trees_of(spark: SparkSession, model: GBTRegressionModel, folder: str) -> Trees:
-    """The trees of an MLlib model, which shows its nodes only in the files that it saves."""
+    """The trees of an MLlib model on numeric features; only its saved files show its nodes."""
     model.write().save(folder)
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
     nodes = {(node.treeID, node.id): node for node in saved}

@@ -1,0 +1,90 @@
+"""The step that one task runs to boost trees on a short table.
+
+It follows Friedman, "Stochastic Gradient Boosting" (2002), with the exact greedy splits and the
+penalised leaves of Chen and Guestrin (KDD 2016).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from cellgauge.ml.trees import Trees, gather, level_nodes
+
+# A leaf's value is the sum of its residuals over its rows plus this, which shrinks small leaves.
+LEAF_PENALTY = 1.0
+_LEAST_GAIN = 1e-6
+
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """How many trees to grow, how deep, and on what share of the rows and features each."""
+
+    trees: int = 300
+    depth: int = 6
+    learning_rate: float = 0.05
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    seed: int = 42
+
+
+def grow_boosted_trees(
+    rows: np.ndarray, target: np.ndarray, settings: BoostSettings
+) -> tuple[Trees, np.ndarray]:
+    """Return the trees, and the error reduction that each tree won with each feature."""
+    random = np.random.default_rng(settings.seed)
+    count, width = rows.shape
+    values, starts, by_value = rows.ravel(), np.arange(count) * width, rows.T.argsort(kind="stable")
+    trees, gains = Trees.unsplit(settings.trees, settings.depth), np.zeros((settings.trees, width))
+    residual = target - target.mean()
+
+    for tree in range(settings.trees):
+        is_drawn = random.permutation(count) < max(1, int(settings.row_share * count))
+        allowed = random.permutation(width)[: max(1, int(settings.feature_share * width))]
+        queues = by_value[allowed][is_drawn[by_value[allowed]]].reshape(len(allowed), -1)
+        queue_starts = np.arange(len(allowed))[:, None] * queues.shape[1]
+        node = np.zeros(count, np.min_scalar_type(2**settings.depth))
+        for level in range(settings.depth):
+            queues = gather(queues, gather(node, queues).argsort(kind="stable") + queue_starts)
+            queued_values = gather(values, queues * width + allowed[:, None])
+            splits, slot, cut, gain = _best_splits(
+                queued_values, gather(residual, queues), node[queues[0]].astype(np.intp)
+            )
+            feature = trees.feature[tree, level_nodes(level)]
+            threshold = trees.threshold[tree, level_nodes(level)]
+            feature[splits], threshold[splits] = allowed[slot], cut
+            np.add.at(gains[tree], allowed[slot], gain)
+            node = 2 * node + (values[starts + gather(feature, node)] > gather(threshold, node))
+        sums = np.bincount(node[is_drawn], residual[is_drawn], 2**settings.depth)
+        sizes = np.bincount(node[is_drawn], minlength=2**settings.depth)
+        trees.leaf[tree] = settings.learning_rate * sums / (sizes + LEAF_PENALTY)
+        residual -= trees.leaf[tree, node]
+
+    trees.leaf[0] += target.mean()
+    return trees, gains
+
+
+def _best_splits(values: np.ndarray, errors: np.ndarray, node: np.ndarray) -> list[np.ndarray]:
+    """The nodes worth splitting, and for each its feature, threshold and the squared error saved.
+
+    ``values`` and ``errors`` have a line per feature, in which the rows are sorted by ``node`` and
+    then by that feature. Running sums then weigh every possible cut of every node at once.
+    """
+    sums, sizes = np.bincount(node, errors[0]), np.bincount(node)
+    right_sum = sums.cumsum()[node] - errors.cumsum(axis=1)
+    right_size = sizes.cumsum()[node] - np.arange(1, len(node) + 1)
+    gain = (
+        right_sum**2 / (right_size + LEAF_PENALTY)
+        + (sums[node] - right_sum) ** 2 / (sizes[node] - right_size + LEAF_PENALTY)
+        - (sums**2 / (sizes + LEAF_PENALTY))[node]
+    )
+    gain[:, :-1][values[:, :-1] == values[:, 1:]] = 0
+
+    best, top = gain.max(axis=0) * (right_size > 0), np.full(len(sizes), _LEAST_GAIN)
+    np.maximum.at(top, node, best)
+    tied = np.flatnonzero(best == top[node])
+    splits, first = np.unique(node[tied], return_index=True)
+    place = tied[first]
+    slot = gain[:, place].argmax(axis=0)
+    return [splits, slot, (values[slot, place] + values[slot, place + 1]) / 2, best[place]]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.aggregates import error_metrics, root_mean_square
 from cellgauge.functions.dates import TEST, TRAIN, in_year
 from cellgauge.ml.boosting import BoostedModel, fit_boosted
-from cellgauge.ml.histogram_trees import BoostSettings
+from cellgauge.ml.greedy_trees import BoostSettings
 from cellgauge.ml.registry import FIRST_VERSION, Metrics, ModelRegistry, ModelVersion
 from cellgauge.operators.features import TRAFFIC_FEATURES, of_split
 from cellgauge.operators.kpis import TRAFFIC

@@ -19,6 +19,9 @@ TREE_COLUMNS = "tree int, feature array<smallint>, threshold array<double>, leaf
 # The field in which a model delivers its prediction to SQL and to ``ModelVersion.run``.
 OUTPUT_FIELD = "output_feature_0"
 
+# Trees are held complete, so each level doubles their size.
+MAX_DEPTH = 14
+
 # Rows times trees that are walked together; this many stay within the processor's cache.
 _WALKS_AT_ONCE = 10_000
 
@@ -38,6 +41,8 @@ class Trees:
     @classmethod
     def unsplit(cls, count: int, depth: int) -> Trees:
         """Trees to be filled in, which send every row to their first leaf."""
+        if depth > MAX_DEPTH:
+            raise ValueError(f"Trees can be at most {MAX_DEPTH} deep")
         inner = (count, 2**depth - 1)
         return cls(np.zeros(inner, np.int16), np.full(inner, np.inf), np.zeros((count, 2**depth)))
 
@@ -106,7 +111,7 @@ def as_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
 
 def as_doubles(names: Sequence[str]) -> list[Column]:
     """Numeric or boolean columns as doubles, under their own names."""
-    return [F.col(name).cast("double").alias(name) for name in names]
+    return [F.expr(f"double(`{name}`) AS `{name}`") for name in names]
 
 
 @dataclass(frozen=True)
@@ -158,7 +163,7 @@ class TreeModel(ABC):
             return self._apply(method, columns, returns)
 
         function = F.arrow_udf(score, from_arrow_type(returns))
-        return function(*[F.col(name).cast("double") for name in self.features])
+        return function(*[F.expr(f"double(`{name}`)") for name in self.features])
 
     def _apply(self, method: Callable, columns: Sequence[pa.Array], returns: pa.DataType) -> pa.Array:
         rows = as_matrix(columns)

@@ -17,8 +17,8 @@ from cellgauge.plans.inputs import Inputs
 AREA_SKETCH_BITS = 14
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-# An estimated quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact up to that many values; beyond, its ranks are within about 0.15%.
+QUANTILE_SKETCH_SIZE = 2000
 
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +62,16 @@ def kpi_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(
             F.lit(kpi).alias("kpi"),
             F.count(kpi).alias("value_count"),
-            F.percentile_approx(
-                F.col(kpi).cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY
-            ).alias("quantiles"),
+            F.kll_sketch_agg_double(F.col(kpi).cast("double"), QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         for kpi in KPIS
     ]
     reports = Inputs(spark, data_dir).reports()
     regions = reports.groupBy("region_name").agg(F.array(*summaries).alias("summaries"))
-    named = [F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILES)]
+    sketch = F.when(F.col("value_count") > 0, F.col("sketch"))
+    quantiles = [
+        F.kll_sketch_get_quantile_double(sketch, F.lit(share)).alias(name)
+        for name, share in QUANTILES.items()
+    ]
     per_kpi = regions.select("region_name", F.inline("summaries"))
-    return per_kpi.select("region_name", "kpi", "value_count", *named)
+    return per_kpi.select("region_name", "kpi", "value_count", *quantiles)

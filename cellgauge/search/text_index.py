@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellgauge.functions.text import search_terms
-from cellgauge.operators.joins import lookup, probe_join
+from cellgauge.operators.joins import broadcast_if_small, lookup, probe_join
 from cellgauge.search.corpus import TEXT_COLUMNS, best_hits, search_corpus, search_text
 from cellgauge.session import checkpointed, spread
 from cellgauge.settings import SEARCH_HITS
@@ -45,8 +45,8 @@ class TextIndex:
 
     def build(self, source: DataFrame) -> TextIndex:
         """Index profile revisions or enriched areas, replacing any earlier index."""
-        corpus = checkpointed(spread(search_corpus(source), "area_id"))
-        self._publish(corpus, _count_terms(corpus, "area_id", search_text()))
+        corpus = checkpointed(search_corpus(source))
+        self._publish(corpus, _postings_of(corpus))
         return self
 
     def refresh(self, source: DataFrame) -> DataFrame:
@@ -56,12 +56,11 @@ class TextIndex:
         build, and a refresh that stops leaves the old index in place.
         """
         old = self._versions.current()
-        corpus = checkpointed(spread(search_corpus(source), "area_id"))
+        corpus = checkpointed(search_corpus(source))
         changes = checkpointed(_changes(self._read(old, "documents"), corpus))
-        unchanged = changes.where(F.col("change") == UNCHANGED)
-        kept = self._read(old, "postings").join(unchanged, "area_id", "semi")
-        redone = _count_terms(corpus.join(unchanged, "area_id", "anti"), "area_id", search_text())
-        self._publish(corpus, kept.unionByName(redone))
+        stale = broadcast_if_small(changes.where(F.col("change") != UNCHANGED).select("area_id"))
+        kept = self._read(old, "postings").join(stale, "area_id", "anti")
+        self._publish(corpus, kept.unionByName(_postings_of(corpus.join(stale, "area_id", "semi"))))
         return changes
 
     def search(
@@ -87,7 +86,8 @@ class TextIndex:
 
         # Only the postings of asked terms are shuffled, by area. All of an area's matches are then
         # summed in one task, which passes on no more than its best few for each request.
-        asked = self._read(index, "postings").join(weights.select("term").distinct(), "term", "semi")
+        terms = broadcast_if_small(weights.select("term"))
+        asked = self._read(index, "postings").join(terms, "term", "semi")
         postings = spread(asked, "area_id").join(
             documents.select(*dict.fromkeys(["area_id", "vector_norm", *filters])), "area_id"
         )
@@ -132,6 +132,11 @@ def _count_terms(rows: DataFrame, key: str, text: Column, *carried: Column) -> D
     return occurrences.groupBy(occurrences.columns).count()
 
 
+def _postings_of(corpus: DataFrame) -> DataFrame:
+    """Texts are spread by area before they are cut, so their terms are counted without a shuffle."""
+    return _count_terms(spread(corpus, "area_id"), "area_id", search_text())
+
+
 def _wanted(attribute: str) -> str:
     return f"wanted_{attribute}"
 

@@ -19,6 +19,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Noting the Python line of every expression costs ten calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without this, every start of a stream compiles its generated code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -77,6 +82,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def on_all_cores(scan: DataFrame, *key: str) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores; a large one is left unshuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, DecimalType
 
 from cellgauge.functions import csv
 from cellgauge.operators.combine import line_up
-from cellgauge.session import side_by_side
+from cellgauge.session import on_all_cores, side_by_side
 from cellgauge.sources.delivery import CSV_FILES, Delivery, carries, target_table
 from cellgauge.sources.schemas import DELIVERED_TABLES, ColumnSpec, TableSpec
 from cellgauge.sources.tables import Partitioning, StoredTable
@@ -102,7 +102,7 @@ class LoadTarget:
 
     def load(self, delivery: Delivery, pattern: str = CSV_FILES) -> LoadTarget:
         """Replace both with what the delivery holds for this table."""
-        lines = delivery.lines(carries(self.spec, pattern))
+        lines = on_all_cores(delivery.lines(carries(self.spec, pattern)), "file_path", "line_no")
         self.stored.replace(check_lines(lines, self.spec), BY_OUTCOME)
         return self
 

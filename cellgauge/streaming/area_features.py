@@ -18,8 +18,8 @@ from cellgauge.operators.features import LAGS, WEEK_MEAN, traffic_history
 from cellgauge.operators.kpis import TALLIES, TRAFFIC, roll_up, tally
 from cellgauge.operators.merge import fold_into
 from cellgauge.operators.series import in_date_order
-from cellgauge.session import checkpointed
-from cellgauge.sources.tables import BY_MONTH, Partitioning, StoredTable
+from cellgauge.session import checkpointed, spread
+from cellgauge.sources.tables import BY_MONTH, StoredTable
 from cellgauge.streaming.sinks import batch_note, for_each_batch, is_applied
 
 FEATURES = (*LAGS, WEEK_MEAN)
@@ -33,15 +33,15 @@ def keep_area_features(reports: DataFrame, table: StoredTable) -> DataStreamWrit
     no_features = {name: F.lit(None).cast("double") for name in FEATURES}
     table.create(tally(reports, AREA_DAY, [TRAFFIC]).withColumns(no_features).schema, BY_MONTH)
     coverage = StoredTable(table.spark, f"{table.path}/coverage")
-    coverage.create(_day_bits(reports).schema, Partitioning("year(month)"))
+    coverage.create(_day_bits(reports, 0).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if is_applied(table, batch_id):
             return
         arrivals = checkpointed(tally(batch, AREA_DAY, [TRAFFIC]))
         # Setting bits twice does no harm, so the side table is safe to update first.
-        fold_into(coverage, _day_bits(arrivals), _merge_bits)
-        months = table.partitions_of(_months_in_reach(coverage.read(), arrivals))
+        fold_into(coverage, _day_bits(arrivals, batch_id), _merge_bits)
+        months = table.partitions_of(_months_in_reach(coverage.read(), batch_id))
         revised = _revised(table.read(months), arrivals)
         table.replace_partitions(revised, months, batch_note(batch_id))
 
@@ -53,27 +53,28 @@ def area_features(table: StoredTable) -> DataFrame:
     return table.read().select(*AREA_DAY, TALLIES[TRAFFIC].mean().alias(TRAFFIC), *FEATURES)
 
 
-def _day_bits(rows: DataFrame) -> DataFrame:
+def _day_bits(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.selectExpr(
-        "area_id", f"{BY_MONTH.expression} AS month", "shiftleft(1, day(measure_date) - 1) AS days"
+        "area_id",
+        f"{BY_MONTH.expression} AS month",
+        "shiftleft(1, day(measure_date) - 1) AS days",
+        f"bigint({batch_id}) AS last_batch",
     )
 
 
 def _merge_bits(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("area_id", "month").agg(F.bit_or("days").alias("days"))
+    return rows.groupBy("area_id", "month").agg(
+        F.bit_or("days").alias("days"), F.max("last_batch").alias("last_batch")
+    )
 
 
-def _months_in_reach(coverage: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _months_in_reach(coverage: DataFrame, batch_id: int) -> DataFrame:
     """The first day of each month that is within ``REACH`` rows of one with new reports."""
-    touched = _day_bits(arrivals).select("area_id", "month", F.lit(True).alias("touched"))
     in_order = Window.partitionBy("area_id").orderBy("month")
     backwards = Window.partitionBy("area_id").orderBy(F.desc("month"))
-    months = (
-        coverage.join(touched.distinct(), ["area_id", "month"], "left")
-        .withColumn("rows_through", F.sum(F.bit_count("days")).over(in_order))
-        .withColumn("rows_before", F.col("rows_through") - F.bit_count("days"))
-    )
-    before, through, is_touched = F.col("rows_before"), F.col("rows_through"), F.col("touched")
+    months = coverage.withColumn("rows_through", F.sum(F.bit_count("days")).over(in_order))
+    through, is_touched = F.col("rows_through"), F.col("last_batch") == batch_id
+    before = through - F.bit_count("days")
     rows_since = before - F.max(F.when(is_touched, through)).over(in_order)
     rows_until = F.min(F.when(is_touched, before)).over(backwards) - through
     between = months.withColumn("rows_between", F.least(rows_since, rows_until))
@@ -84,7 +85,7 @@ def _revised(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Add the arrivals' tallies to the stored rows, and recompute the features that they reach."""
     both = stack([stored, arrivals.withColumn("touched", F.lit(True))])
     carried = {name: F.max(name) for name in ("touched", *FEATURES)}
-    days = roll_up(both, AREA_DAY, [TRAFFIC], **carried)
+    days = roll_up(spread(both, *AREA), AREA_DAY, [TRAFFIC], **carried)
     is_reached = F.max("touched").over(in_date_order(AREA).rowsBetween(-REACH, 0))
     return days.withColumn(TRAFFIC, TALLIES[TRAFFIC].mean()).withColumns(
         {

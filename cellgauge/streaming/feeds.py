@@ -14,7 +14,8 @@ _ANY_AGE = {"maxFileAge": "36525d"}
 
 def table_feed(spark: SparkSession, folder: str, table: TableSpec, **options: str) -> DataFrame:
     """The rows of arriving Parquet files. Options such as ``maxBytesPerTrigger`` size a batch."""
-    return spark.readStream.schema(table.schema).options(**_ANY_AGE | options).parquet(folder)
+    reader = spark.readStream.schema(table.schema).options(**_ANY_AGE | options)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def delivery_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:

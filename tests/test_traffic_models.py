@@ -12,13 +12,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from cellgauge.ml.boosting import BoostedModel, fit_boosted, trees_of
-from cellgauge.ml.histogram_trees import BoostSettings, grow_boosted_trees
+from cellgauge.ml.greedy_trees import BoostSettings, grow_boosted_trees
 from cellgauge.plans import forecasts
 from cellgauge.plans.features_sql import AREA_TRAFFIC_FEATURES, RECENT_FEATURES, TRAFFIC_FEATURES
 from tests.support import assert_same_rows, run_sql
 
 FEATURES = ["weekday", "season", "noise", "constant"]
-QUICK = BoostSettings(trees=12, depth=4, learning_rate=0.4, feature_share=1, bins=32)
+QUICK = BoostSettings(trees=12, depth=4, learning_rate=0.4, feature_share=1)
 
 
 @pytest.fixture(scope="module")
