@@ -6,9 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 CORRELATION_PLACES = 6
 
+# Decimals of up to this many digits are summed as 64-bit units. That leaves room for 10**15 reports
+# of a few hundred GB in one group, and ANSI mode raises rather than wrap around.
+UNIT_DIGITS = 10
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -23,6 +28,12 @@ class Tally:
     column: str
     places: int | None = None
 
+    @classmethod
+    def of(cls, column: str, data_type: DataType) -> Tally:
+        """The tally that suits a column's type."""
+        in_units = isinstance(data_type, DecimalType) and data_type.precision <= UNIT_DIGITS
+        return cls(column, data_type.scale if in_units else None)
+
     @property
     def _sum(self) -> str:
         return f"{self.column}_sum"

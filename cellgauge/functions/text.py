@@ -25,4 +25,4 @@ def joined_text(*columns: str) -> Column:
 
 def strip(text: Column) -> Column:
     """Trim spaces, ideographic spaces, tabs and line ends; ``trim`` alone takes only spaces."""
-    return F.btrim(text, F.lit(" 　\t\r\n"))
+    return F.btrim(text, F.lit(" \u3000\t\r\n"))

@@ -96,11 +96,12 @@ class Metric(Definition):
 D = TypeVar("D", bound=Definition)
 
 _KINDS = {kind.kind: kind for kind in (Table, Relationship, Fact, Dimension, Metric)}
+_LISTS = ("synonyms", "key")
 _LAYOUT = pa.schema(
     [
         ("position", pa.int32()),
         *[(name, pa.string()) for name in ("kind", "table", "name", "comment")],
-        *[(name, pa.list_(pa.string())) for name in ("synonyms", "key")],
+        *[(name, pa.list_(pa.string())) for name in _LISTS],
         *[(name, pa.string()) for name in ("parent", "expression", "aggregation", "fact")],
     ]
 )
@@ -159,9 +160,8 @@ class SemanticModel:
         definitions = []
         for row in frame.orderBy("position").collect():
             kind = _KINDS[row["kind"]]
-            values = {field.name: row[field.name] for field in fields(kind)}
-            lists = {name: tuple(value) for name, value in values.items() if isinstance(value, list)}
-            definitions.append(kind(**{**values, **lists}))
+            values = row.asDict() | {name: tuple(row[name] or ()) for name in _LISTS}
+            definitions.append(kind(**{field.name: values[field.name] for field in fields(kind)}))
         return cls(definitions)
 
     def _check(self) -> None:

@@ -28,13 +28,30 @@ from cellgauge.operators.combine import line_up, stack
 from cellgauge.operators.joins import lookup
 
 
-@dataclass(frozen=True)
-class _Aggregate:
-    """An aggregate in steps: over raw rows, over its own partial results, and its final value."""
+class _Aggregates:
+    """Metrics in steps: over raw rows, over their own partial results, and their final values."""
+
+    def __init__(self, rows: DataFrame, metrics: Sequence[Metric], count_as: str | None = None):
+        self.start: list[Column] = []
+        self.merge: list[Column] = []
+        self.values: list[Column] = []
+        for metric in metrics:
+            name = _column_of(metric)
+            if metric.aggregation in ("max", "min"):
+                extreme = [F.expr(f"{metric.aggregation}(`{name}`) AS `{name}`")]
+                self._add(name, extreme, extreme, F.col(name))
+            else:
+                tally = Tally.of(name, rows.schema[name].dataType)
+                value = tally.mean() if metric.aggregation == "avg" else tally.total()
+                self._add(name, tally.start(), tally.merge(), value)
+        if count_as:
+            counted, added = F.count("*").alias(count_as), F.sum(count_as).alias(count_as)
+            self._add(count_as, [counted], [added], F.coalesce(count_as, F.lit(0)))
 
-    start: Sequence[Column]
-    merge: Sequence[Column]
-    value: Column
+    def _add(self, name: str, start: list[Column], merge: list[Column], value: Column) -> None:
+        self.start += start
+        self.merge += merge
+        self.values.append(value.alias(name))
 
 
 @dataclass(frozen=True)
@@ -128,7 +145,7 @@ class SemanticView:
                 rows = self._fields(table.name)
                 self._frame(table.name).select(*table.key)
             except AnalysisException as error:
-                raise ModelError(f"A definition of {table.name} does not resolve: {error}") from error
+                raise ModelError(f"{table.name} does not fit its definitions: {error}") from error
             for fact in self.model.all(Fact, table.name):
                 if not isinstance(rows.schema[_column_of(fact)].dataType, NumericType):
                     raise ModelError(f"The fact {fact.full_name} is not a number")
@@ -156,16 +173,18 @@ class SemanticView:
         followed = [link for link in links if link.parent in request.tables]
         if centre == table:
             rows = self._fields(table).withColumns(inputs)
-            aggregates = _aggregates(rows, metrics, count_as)
+            aggregates = _Aggregates(rows, metrics, count_as)
             grouped = self._grouped(rows, centre, followed, request, aggregates)
         else:
+            # Find the parent keys that occur in each group, and take each of their rows once.
             link = next(link for link in links if link.parent == table)
-            members = self._grouped(self._fields(centre), centre, followed, request, keep=link.name)
+            rows = self._fields(centre)
+            keys = self._grouped(rows, centre, followed, request, _Aggregates(rows, []), link.name)
             parent = self._parent(link, facts.values())
-            rows = members.join(parent, link.name, "left").withColumns(inputs)
-            aggregates = _aggregates(rows, metrics, count_as)
-            grouped = _group(rows, request.groups, [part for a in aggregates for part in a.start])
-        return grouped.select(*request.groups, *[aggregate.value for aggregate in aggregates])
+            rows = keys.join(parent, link.name, "left").withColumns(inputs)
+            aggregates = _Aggregates(rows, metrics, count_as)
+            grouped = _group(rows, request.groups, aggregates.start)
+        return grouped.select(*request.groups, *aggregates.values)
 
     def _grouped(
         self,
@@ -173,7 +192,7 @@ class SemanticView:
         centre: str,
         links: Sequence[Relationship],
         request: _Request,
-        aggregates: Sequence[_Aggregate] = (),
+        aggregates: _Aggregates,
         keep: str | None = None,
     ) -> DataFrame:
         """Join, filter and group the central table's rows by the request's groups and ``keep``.
@@ -191,13 +210,13 @@ class SemanticView:
                 rows = request.filtered(rows, link.parent)
         at_hand = [name for name in request.groups if name in rows.columns]
         grain = [*at_hand, *kept, *(link.name for link in large)]
-        rows = _group(rows, grain, [part for a in aggregates for part in a.start])
+        rows = _group(rows, grain, aggregates.start)
         if not large:
             return rows
         for link in large:
             rows = rows.join(self._parent(link, used), link.name, "left")
             rows = request.filtered(rows, link.parent)
-        return _group(rows, [*request.groups, *kept], [part for a in aggregates for part in a.merge])
+        return _group(rows, [*request.groups, *kept], aggregates.merge)
 
     def _fields(self, table: str) -> DataFrame:
         """A table's fields under names that are unique in the model, and its join keys."""
@@ -247,24 +266,6 @@ def _condition(column: Column, test: Any) -> Column:
     return test(column) if callable(test) else column.eqNullSafe(test)
 
 
-def _aggregates(rows: DataFrame, metrics: Sequence[Metric], count_as: str | None) -> list[_Aggregate]:
-    aggregates = []
-    for metric in metrics:
-        name = _column_of(metric)
-        if metric.aggregation in ("max", "min"):
-            extreme = [(F.max if metric.aggregation == "max" else F.min)(name).alias(name)]
-            aggregates.append(_Aggregate(extreme, extreme, F.col(name)))
-            continue
-        tally = Tally(name, getattr(rows.schema[name].dataType, "scale", None))
-        value = tally.mean() if metric.aggregation == "avg" else tally.total()
-        aggregates.append(_Aggregate(tally.start(), tally.merge(), value.alias(name)))
-    if count_as:
-        counted, added = F.count("*").alias(count_as), F.sum(count_as).alias(count_as)
-        total = F.coalesce(count_as, F.lit(0)).alias(count_as)
-        aggregates.append(_Aggregate([counted], [added], total))
-    return aggregates
-
-
 def _group(rows: DataFrame, grain: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     grain = list(dict.fromkeys(grain))
     return rows.groupBy(grain).agg(*aggregates) if aggregates else rows.select(grain).distinct()

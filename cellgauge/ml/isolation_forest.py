@@ -1,7 +1,7 @@
 """Isolation forests (Liu, Ting and Zhou, "Isolation Forest", ICDM 2008).
 
 Random splits part an unusual row from the rest sooner than an ordinary one. A row's isolation score
-is ``2 ** -(mean path length / expected path length)``. The ``anomaly_score`` that is reported is the
+is ``2 ** -(mean path length / expected path length)``. The reported ``anomaly_score`` is the
 training threshold minus that, so **negative means anomalous**.
 """
 
@@ -119,9 +119,9 @@ class IsolationForest:
 
         tasks = math.ceil(self.trees / _TREES_PER_TASK)
         dealt = self._deal(rows, count).withColumn("task", F.col("tree") % tasks)
-        grown = dealt.repartitionById(tasks, "task").groupBy("task").applyInArrow(grow, TREE_COLUMNS)
-        forest = AnomalyModel(tuple(features), Trees.from_arrow(grown.toArrow()))
-        return forest.calibrated(rows, self.contamination)
+        by_task = dealt.repartitionById(tasks, "task").groupBy("task")
+        trees = Trees.from_arrow(by_task.applyInArrow(grow, TREE_COLUMNS).toArrow())
+        return AnomalyModel(tuple(features), trees).calibrated(rows, self.contamination)
 
     def score_each_series(
         self,
@@ -180,7 +180,7 @@ class IsolationForest:
         sample_size: int,
         random: np.random.Generator,
     ) -> Trees:
-        """Grow several trees a level at a time; row ``drawn[i]`` is in the sample of ``tree[i]``."""
+        """Grow trees a level at a time; row ``drawn[i]`` is in the sample of ``tree[i]``."""
         count, width = tree[-1] + 1, rows.shape[1]
         depth = math.ceil(math.log2(sample_size))
         trees = Trees.unsplit(count, depth)

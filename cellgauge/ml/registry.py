@@ -85,22 +85,28 @@ class ModelRegistry:
             raise ValueError(f"{name} already has a version {version}")
         record = self._record(name)
         entries = [*record["versions"], self._store(name, version, model, comment, metrics)]
-        self._publish(name, entries, record["default_version"] or version)
+        self._publish(record, entries, record["default_version"] or version)
 
     def replace(
         self, name: str, version: str, model: TreeModel, comment: str, metrics: Metrics
     ) -> None:
-        """Make this the model's only version, whether or not the model exists."""
-        self._publish(name, [self._store(name, version, model, comment, metrics)], version)
+        """Make this the model's only version, whether or not the model exists.
+
+        A run whose input has gone missing trains no trees, and must not wipe out a working model.
+        """
+        if not len(model.trees) and any(entry["trees"] for entry in self._record(name)["versions"]):
+            raise ValueError(f"{name} had too few rows to train on; the stored model is kept")
+        entry = self._store(name, version, model, comment, metrics)
+        self._publish(self._record(name), [entry], version)
 
     def retire(self, name: str) -> None:
         """Take a model out of the registry. Its files stay for jobs that are still using them."""
-        self._publish(name, [], None)
+        self._publish(self._record(name), [], None)
 
     def set_default(self, name: str, version: str) -> None:
         """Choose the version that answers when none is named."""
         record = self._record(name)
-        self._publish(name, record["versions"], _entry(record, version)["version"])
+        self._publish(record, record["versions"], _entry(record, version)["version"])
 
     def has(self, name: str, version: str | None = None) -> bool:
         """Whether a model is registered in the given version, or in any."""
@@ -145,21 +151,22 @@ class ModelRegistry:
             return {"model_name": name, "default_version": None, "versions": []}
         return versions.current()
 
-    def _publish(self, name: str, entries: list[dict[str, Any]], default: str | None) -> None:
-        record = {"model_name": name, "default_version": default, "versions": entries}
-        self._versions(name).publish(record)
+    def _publish(self, record: dict[str, Any], entries: list[dict], default: str | None) -> None:
+        changed = {**record, "default_version": default, "versions": entries}
+        self._versions(record["model_name"]).publish(changed)
 
     def _store(
         self, name: str, version: str, model: TreeModel, comment: str, metrics: Metrics
     ) -> dict[str, Any]:
-        shared = {field.name for field in fields(TreeModel)}
+        own = [field.name for field in fields(model) if field not in fields(TreeModel)]
         entry = {
             "version": _checked(version),
             "kind": model.kind,
+            "trees": len(model.trees),
             "features": model.features,
             "comment": comment,
             "metrics": dict(metrics),
-            "state": {f.name: getattr(model, f.name) for f in fields(model) if f.name not in shared},
+            "state": {field: getattr(model, field) for field in own},
             "folder": Versions.new_folder(),
         }
         trees = self.spark.createDataFrame(model.trees.to_arrow(), TREE_COLUMNS)

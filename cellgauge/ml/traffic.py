@@ -15,6 +15,7 @@ from cellgauge.functions.dates import TEST, TRAIN, in_year
 from cellgauge.ml.boosting import BoostedModel, fit_boosted
 from cellgauge.ml.greedy_trees import BoostSettings
 from cellgauge.ml.registry import FIRST_VERSION, Metrics, ModelRegistry, ModelVersion
+from cellgauge.operators.combine import stack
 from cellgauge.operators.features import TRAFFIC_FEATURES, of_split
 from cellgauge.operators.kpis import TRAFFIC
 from cellgauge.operators.ranking import top_rows
@@ -92,17 +93,18 @@ def forecast_in_sql(days: DataFrame, stored: ModelVersion) -> DataFrame:
 
 def loss_by_round(model: BoostedModel, rows: DataFrame) -> DataFrame:
     """Train and test RMSE of the model cut to each number of trees, from one pass over the rows."""
-    staged = model.with_staged_predictions(rows).select(
-        "split", TRAFFIC, F.posexplode("predictions").alias("position", "predicted_gb")
-    )
-    errors = {
-        split: F.when(F.col("split") == split, F.col("predicted_gb") - F.col(TRAFFIC))
-        for split in (TRAIN, TEST)
-    }
-    return staged.groupBy((F.col("position") + 1).alias("round_no")).agg(
-        *[F.count(error).alias(f"{split}_days") for split, error in errors.items()],
-        *[root_mean_square(error).alias(f"{split}_rmse") for split, error in errors.items()],
-    )
+    # A blank row of neither split keeps every number of trees in the result even without days.
+    padded = stack([model.with_staged_predictions(rows), rows.sparkSession.range(1).select()])
+    unknown = F.array_repeat(F.lit(None).cast("double"), len(model.trees) or BOOSTING.trees)
+    stages = F.posexplode(F.coalesce("predictions", unknown)).alias("position", "predicted_gb")
+    error = F.col("predicted_gb") - F.col(TRAFFIC)
+    splits = {split: F.col("split") == split for split in (TRAIN, TEST)}
+    days = [F.count_if(own).alias(f"{split}_days") for split, own in splits.items()]
+    losses = [
+        root_mean_square(F.when(own, error)).alias(f"{split}_rmse") for split, own in splits.items()
+    ]
+    staged = padded.select("split", TRAFFIC, stages)
+    return staged.groupBy((F.col("position") + 1).alias("round_no")).agg(*days, *losses)
 
 
 def feature_ranking(spark: SparkSession, model: BoostedModel) -> DataFrame:

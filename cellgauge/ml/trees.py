@@ -165,7 +165,9 @@ class TreeModel(ABC):
         function = F.arrow_udf(score, from_arrow_type(returns))
         return function(*[F.expr(f"double(`{name}`)") for name in self.features])
 
-    def _apply(self, method: Callable, columns: Sequence[pa.Array], returns: pa.DataType) -> pa.Array:
+    def _apply(
+        self, method: Callable, columns: Sequence[pa.Array], returns: pa.DataType
+    ) -> pa.Array:
         rows = as_matrix(columns)
         if not len(self.trees):
             return pa.nulls(len(rows), returns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.aggregates import Tally
 from cellgauge.sources.schemas import KPI_COLUMNS
 
-TALLIES = {column.name: Tally(column.name, column.data_type.scale) for column in KPI_COLUMNS}
+TALLIES = {column.name: Tally.of(column.name, column.data_type) for column in KPI_COLUMNS}
 KPIS = tuple(TALLIES)
 TRAFFIC = "total_traffic_gb"
 

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.ml.anomaly import ANOMALY_MODEL
-from cellgauge.ml.registry import ModelRegistry
-from cellgauge.plans.modelling import MODELS
+from cellgauge.plans.modelling import registry_at
 from cellgauge.sources.loader import LoadTarget
 from cellgauge.sources.schemas import AREA_PROFILES, NETWORK_QUALITY, STATION_WEATHER
 from cellgauge.sources.tables import StoredTable, plain_numbers
@@ -66,7 +65,7 @@ def follow_profiles(spark: SparkSession, feed_dir: str, output_dir: str) -> Data
 
 def follow_alerts(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
     """Raise, change and withdraw anomaly alerts with the stored model and daily weather."""
-    model = ModelRegistry(spark, f"{output_dir}/{MODELS}").load(ANOMALY_MODEL).model
+    model = registry_at(spark, output_dir).load(ANOMALY_MODEL).model
     weather = StoredTable(spark, f"{output_dir}/daily_weather").read()
     table = StoredTable(spark, f"{output_dir}/anomaly_alerts")
     catch_up(keep_alerts(table_feed(spark, feed_dir, NETWORK_QUALITY), weather, model, table))

@@ -16,13 +16,16 @@ from cellgauge.operators.features import DAILY_KPIS, daily_table
 from cellgauge.operators.weather import roll_up_weather
 from cellgauge.sources import schemas
 from cellgauge.sources.loader import LoadTarget
-from cellgauge.sources.tables import read_table
+from cellgauge.sources.tables import read_catalog_table, read_table
+
+CATALOG = "catalog:"
 
 
 class Inputs:
     """Lazy DataFrames over the tables, and over the roll-ups that many jobs start from.
 
     A table is what a load has stored in the folder under its name, or else ``<name>.parquet``.
+    In place of a folder, ``catalog:<database>`` names a database of the session's catalog.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -83,6 +86,8 @@ class Inputs:
         return SemanticView(model or network_model(), tables)
 
     def _read(self, table: schemas.TableSpec) -> DataFrame:
+        if self._data_dir.startswith(CATALOG):
+            return read_catalog_table(self._spark, self._data_dir.removeprefix(CATALOG), table)
         loaded = LoadTarget(self._spark, self._data_dir, table)
         if not loaded.stored.exists():
             return read_table(self._spark, self._data_dir, table)

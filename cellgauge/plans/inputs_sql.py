@@ -56,7 +56,8 @@ PROFILES = """profiles AS (
     QUALIFY revision_id = max(revision_id) OVER (PARTITION BY area_id) AND NOT is_deleted
 )"""
 
-YEAR_AND_MONTH = "year(measure_date)::INT AS measure_year, month(measure_date)::INT AS measure_month"
+YEAR_AND_MONTH = """year(measure_date)::INT AS measure_year,
+    month(measure_date)::INT AS measure_month"""
 
 KPI_MEANS = """avg(avg_download_mbps) AS avg_download_speed,
     avg(avg_upload_mbps) AS avg_upload_speed, avg(avg_latency_ms) AS avg_latency,

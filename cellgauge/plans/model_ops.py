@@ -15,7 +15,7 @@ from cellgauge.ml.registry import FIRST_VERSION, ModelRegistry
 from cellgauge.ml.traffic import TRAFFIC_MODEL
 from cellgauge.ml.trees import TreeModel
 from cellgauge.operators.features import HOLIDAY, TRAFFIC_FEATURES, of_split, with_holidays
-from cellgauge.plans.modelling import Modelling
+from cellgauge.plans.modelling import Modelling, registry_at
 from cellgauge.session import checkpointed, side_by_side
 from cellgauge.settings import REPORTING_DATE
 
@@ -31,14 +31,25 @@ def model_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = N
     _train_both(spark, job)
     first = job.registry.load(ANOMALY_MODEL)
     job.registry.replace(first.name, first.version, first.model, first.comment, first.metrics)
-    return job.registry.catalog().select(
-        "model_name",
-        "version",
-        "is_default",
-        F.array_join("features", ",").alias("features"),
-        "comment",
-        F.explode("metrics").alias("metric_name", "metric_value"),
-    )
+    return _with_metric_rows(job.registry.catalog())
+
+
+def list_models(spark: SparkSession, output_dir: str, name: str | None = None) -> DataFrame:
+    """List the registered models, or the versions of one, with their metrics. Trains nothing."""
+    return _with_metric_rows(registry_at(spark, output_dir).catalog(name))
+
+
+def set_default_version(spark: SparkSession, output_dir: str, name: str, version: str) -> DataFrame:
+    """Choose the version of a model that answers when none is named, such as to roll one back."""
+    registry_at(spark, output_dir).set_default(name, version)
+    return list_models(spark, output_dir, name)
+
+
+def score_table(
+    spark: SparkSession, table_path: str, output_dir: str, name: str, version: str | None = None
+) -> DataFrame:
+    """Add a stored model's prediction to any Parquet table that has its features."""
+    return registry_at(spark, output_dir).load(name, version).run(spark.read.parquet(table_path))
 
 
 def stored_model_parity(
@@ -92,6 +103,17 @@ def error_vs_anomaly(
     return monitoring.errors_beside_flags(forecasts, score_split(forest, days, TEST))
 
 
+def _with_metric_rows(catalog: DataFrame) -> DataFrame:
+    return catalog.select(
+        "model_name",
+        "version",
+        "is_default",
+        F.array_join("features", ",").alias("features"),
+        "comment",
+        F.explode_outer("metrics").alias("metric_name", "metric_value"),
+    )
+
+
 def _train_both(spark: SparkSession, job: Modelling) -> list[TreeModel]:
     return side_by_side(
         spark,

@@ -15,7 +15,10 @@ from cellgauge.operators.features import HOLIDAY, complete_days, training_featur
 from cellgauge.plans.inputs import Inputs
 from cellgauge.session import checkpointed, output_path
 
-MODELS = "models"
+
+def registry_at(spark: SparkSession, output_dir: str | None) -> ModelRegistry:
+    """The registry that the jobs of one output folder share."""
+    return ModelRegistry(spark, output_path(spark, output_dir, "models"))
 
 
 class Modelling:
@@ -27,7 +30,7 @@ class Modelling:
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
         self.inputs = Inputs(spark, data_dir)
-        self.registry = ModelRegistry(spark, output_path(spark, output_dir, MODELS))
+        self.registry = registry_at(spark, output_dir)
         self._keeps_models = output_dir is not None
 
     @cached_property

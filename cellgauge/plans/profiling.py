@@ -12,12 +12,13 @@ from cellgauge.operators.current import AREA, AREA_DAY
 from cellgauge.operators.kpis import KPIS
 from cellgauge.operators.series import gaps
 from cellgauge.plans.inputs import Inputs
+from cellgauge.sources.tables import plain_numbers
 
 # A theta sketch of 2**14 hashes is exact up to that many areas and within about 0.8% beyond.
 AREA_SKETCH_BITS = 14
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-# A KLL sketch of this size is exact up to that many values; beyond, its ranks are within about 0.15%.
+# A KLL sketch of this size is exact up to that many values, and beyond within about 0.15% in rank.
 QUANTILE_SKETCH_SIZE = 2000
 
 
@@ -62,11 +63,11 @@ def kpi_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(
             F.lit(kpi).alias("kpi"),
             F.count(kpi).alias("value_count"),
-            F.kll_sketch_agg_double(F.col(kpi).cast("double"), QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.kll_sketch_agg_double(kpi, QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         for kpi in KPIS
     ]
-    reports = Inputs(spark, data_dir).reports()
+    reports = plain_numbers(Inputs(spark, data_dir).reports())
     regions = reports.groupBy("region_name").agg(F.array(*summaries).alias("summaries"))
     sketch = F.when(F.col("value_count") > 0, F.col("sketch"))
     quantiles = [

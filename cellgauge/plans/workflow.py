@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.dates import TEST, TRAIN, trailing_days
 from cellgauge.ml import anomaly, traffic
-from cellgauge.ml.registry import FIRST_VERSION, ModelRegistry
+from cellgauge.ml.registry import FIRST_VERSION
 from cellgauge.ml.trees import TreeModel
 from cellgauge.operators import features
 from cellgauge.operators.combine import stack
 from cellgauge.plans.inputs import Inputs
-from cellgauge.plans.modelling import MODELS
+from cellgauge.plans.modelling import registry_at
 from cellgauge.plans.searching import build_search_index
 from cellgauge.session import new_folder, side_by_side
 from cellgauge.settings import LOOKBACK_DAYS, RECENT_DAYS, REPORTING_DATE
@@ -54,7 +54,7 @@ class Workflow:
         self._output_dir = output_dir
         self._as_of = as_of
         self._run = {"run_id": run_id or uuid.uuid4().hex, "as_of": as_of.isoformat()}
-        self._registry = ModelRegistry(spark, f"{output_dir}/{MODELS}")
+        self._registry = registry_at(spark, output_dir)
         self.jobs: dict[str, Callable[[], DataFrame]] = {
             "enrich_areas": self._enrich_areas,
             "daily_weather": self._inputs.weather,

@@ -133,7 +133,7 @@ def _count_terms(rows: DataFrame, key: str, text: Column, *carried: Column) -> D
 
 
 def _postings_of(corpus: DataFrame) -> DataFrame:
-    """Texts are spread by area before they are cut, so their terms are counted without a shuffle."""
+    """Texts are spread by area before they are cut, so terms are counted without a shuffle."""
     return _count_terms(spread(corpus, "area_id"), "area_id", search_text())
 
 

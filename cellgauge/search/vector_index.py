@@ -109,7 +109,7 @@ def _with_cell(key: str) -> str:
 
 
 def _fit_centres(vectors: DataFrame, dimensions: int, seed: int) -> np.ndarray:
-    """About as many centres as the root of the number of areas, from a sample of their directions."""
+    """As many centres as the root of the number of areas, from a sample of their directions."""
     count = vectors.count()
     cells = min(MAX_CELLS, math.isqrt(count))
     if cells < 2:

@@ -65,7 +65,9 @@ def nearest_areas(
     return best_hits(areas.mapInArrow(scan, _HIT_COLUMNS), hits)
 
 
-def tiled_hits(requests: DataFrame, areas: DataFrame, within: Sequence[str], hits: int) -> DataFrame:
+def tiled_hits(
+    requests: DataFrame, areas: DataFrame, within: Sequence[str], hits: int
+) -> DataFrame:
     """Each request's nearest areas among those that agree with it in the columns ``within``.
 
     Both sides say, in ``blocks`` and ``shards``, into how many parts the requests and the areas of

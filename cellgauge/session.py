@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line of every expression costs ten calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Without this, every start of a stream compiles its generated code afresh.

@@ -77,7 +77,10 @@ class StagedDelivery(Delivery):
 
 
 class FolderDelivery(Delivery):
-    """UTF-8 files at any depth under a folder. Large files are read by many tasks."""
+    """UTF-8 files at any depth under a folder. Large files are read by many tasks.
+
+    Spark does not see files without a single byte, or those whose name starts with ``_`` or ``.``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._text = with_origin(spark.read.options(**TEXT_OPTIONS).text(folder), folder)

@@ -49,7 +49,7 @@ def check_lines(lines: DataFrame, table: TableSpec) -> DataFrame:
         .withColumns({column.name: _typed(column) for column in table.columns})
         .withColumn("reason", _reason(table))
     )
-    bad_line = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    bad_line = F.when(F.isnotnull("reason"), F.make_valid_utf8("line_text")).alias("line_text")
     return judged.select(*table.column_names, *ORIGIN, "reason", bad_line)
 
 
@@ -79,8 +79,9 @@ def _reason(table: TableSpec) -> Column:
 
     missing = any_of(F.isnull(_text_of(column)) for column in table.columns if column.required)
     too_long = any_of(F.length(c.name) > c.max_length for c in table.columns if c.max_length)
+    is_whole = F.array_size("fields").eqNullSafe(len(table.columns)) & F.is_valid_utf8("line_text")
     return (
-        F.when(~F.array_size("fields").eqNullSafe(len(table.columns)), "malformed")
+        F.when(~is_whole, "malformed")
         .when(missing, "missing_required")
         .when(unreadable(DateType), "bad_date")
         .when(too_long, "too_long")

@@ -33,10 +33,15 @@ BY_MONTH = Partitioning("trunc(measure_date, 'month')")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
-    """Read ``<name>.parquet``, a file or a folder of files, against the table's declared schema."""
+    """Read ``<name>.parquet``, a file or a folder of files, against the declared schema."""
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
+def read_catalog_table(spark: SparkSession, database: str, table: TableSpec) -> DataFrame:
+    """Read a table from the session's catalog, with its declared columns and types."""
+    return spark.table(f"{database}.{table.name}").to(table.schema)
+
+
 def plain_numbers(rows: DataFrame) -> DataFrame:
     """Turn decimals into ``bigint`` or ``double`` for a report. Stored tables keep the decimals."""
     return rows.withColumns(

@@ -2,8 +2,8 @@
 
 A job writes its data into a new folder and then publishes a small numbered JSON record that names
 it. Readers follow the highest record. A job that stops half-way has published nothing, a reader
-that is still running keeps its files, and nothing is ever deleted. One job writes to a location at
-a time.
+that is still running keeps its files, and nothing is ever deleted. One job should write to a
+location at a time; a change that was based on an outdated record fails instead of losing the other.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ class Location:
     """A path on whichever file system the session is set up for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -36,6 +37,14 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_name(self) -> str | None:
+        """The greatest of those names, found inside the JVM however many there are."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        if not len(entries):
+            return None
+        self._jvm.java.util.Arrays.sort(entries)
+        return entries[-1].getPath().getName()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
@@ -53,7 +62,7 @@ class Location:
             stream.close()
 
     def rename(self, target: Location) -> None:
-        """Give this file a name that is not taken yet."""
+        """Give this file or folder a name that is not taken yet."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"Another job has written {target.absolute()}")
 
@@ -76,9 +85,8 @@ class Versions:
 
     def current_file(self) -> str | None:
         """The path of the newest record, if any is published."""
-        names = Location(self.spark, self.path("versions")).names()
-        records = [name for name in names if name.endswith(".json")]
-        return self.path(f"versions/{records[-1]}") if records else None
+        name = Location(self.spark, self.path("versions")).last_name()
+        return self.path(f"versions/{name}") if name and name.endswith(".json") else None
 
     def current(self) -> dict[str, Any]:
         """The newest record."""
@@ -88,9 +96,12 @@ class Versions:
         return json.loads(Location(self.spark, record).read_text())
 
     def publish(self, record: dict[str, Any]) -> None:
-        """Make ``record`` the newest one."""
-        latest = self.current_file()
-        number = int(latest.rpartition("/")[2].removesuffix(".json")) + 1 if latest else 1
-        draft = Location(self.spark, self.path(f"versions/{uuid.uuid4().hex}.draft"))
-        draft.write_text(json.dumps(record, ensure_ascii=False))
+        """Make ``record`` the newest one. If it came from ``current``, that must still be so."""
+        if "number" in record:
+            number = record["number"] + 1
+        else:
+            number = self.current()["number"] + 1 if self.current_file() else 1
+        # The leading dot sorts a draft before every record.
+        draft = Location(self.spark, self.path(f"versions/.{uuid.uuid4().hex}"))
+        draft.write_text(json.dumps({**record, "number": number}, ensure_ascii=False))
         draft.rename(Location(self.spark, self.path(f"versions/{number:010d}.json")))

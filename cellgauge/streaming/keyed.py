@@ -19,9 +19,11 @@ from cellgauge.sources.tables import BY_MONTH, Partitioning, StoredTable
 from cellgauge.streaming.sinks import for_each_batch
 
 
-def keep_current_reports(reports: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """Keep the report received last for each area and day, rewriting only the months in a batch."""
-    return _keep_winners(reports, table.create(reports.schema, BY_MONTH), current_reports)
+def keep_current_reports(
+    reports: DataFrame, table: StoredTable, partition_by: Partitioning = BY_MONTH
+) -> DataStreamWriter:
+    """Keep the report received last for each area and day, rewriting only a batch's partitions."""
+    return _keep_winners(reports, table.create(reports.schema, partition_by), current_reports)
 
 
 def keep_search_corpus(

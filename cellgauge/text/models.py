@@ -101,13 +101,17 @@ def classify(
     def model(texts: list[str]) -> Sequence:
         return classifier(texts, labels, task)
 
-    first = F.get(label_as, 0)
+    first, known = F.get(label_as, 0), [label.name for label in labels]
     answered = ask_model(rows, text, model, label_as, ArrayType(StringType()), policy)
-    return answered.withColumn(label_as, F.when(first.isin([label.name for label in labels]), first))
+    return answered.withColumn(label_as, F.when(first.isin(known), first))
 
 
 def complete(
-    rows: DataFrame, prompt: str, model: TextModel, text_as: str, policy: CallPolicy = DEFAULT_POLICY
+    rows: DataFrame,
+    prompt: str,
+    model: TextModel,
+    text_as: str,
+    policy: CallPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Add the model's completion of each prompt, without white space around it."""
     answered = ask_model(rows, prompt, model, text_as, StringType(), policy)

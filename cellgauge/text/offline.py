@@ -43,7 +43,7 @@ def hashing_embedder(texts: list[str], dimensions: int = 64) -> np.ndarray:
     """Hash each text's character pairs into signed counts, scaled to unit length."""
     vectors = np.zeros((len(texts), dimensions), np.float32)
     for vector, text in zip(vectors, texts):
-        codes = np.array([zlib.crc32((a + b).encode()) for a, b in pairwise(text.lower())], np.int64)
+        codes = np.array([zlib.crc32((a + b).encode()) for a, b in pairwise(text.lower())], int)
         np.add.at(vector, (codes >> 1) % dimensions, (codes & 1) * 2 - 1)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.maximum(lengths, 1)

@@ -76,7 +76,8 @@ def _reports(dice, days):
             if area == "B2":
                 kpis.update(call_drop_rate=0.3, total_traffic_gb=0, avg_latency_ms=None)
             names = {"area_name": dice.choice([*NAMES, None]), "region_name": dice.choice(REGIONS)}
-            rows.append(report(area, day, late_days=dice.choice([0, 1, 1, 2, 400]), **kpis, **names))
+            late_days = dice.choice([0, 1, 1, 2, 400])
+            rows.append(report(area, day, late_days=late_days, **kpis, **names))
     return [*rows, *dice.sample(rows, 100), report("ONE DAY", days[-10], 5)]
 
 
@@ -183,7 +184,7 @@ def _lines(dice):
         for path in [f"csv/{table.name}{ending}" for ending in endings]:
             body = [",".join(map(field, table.columns)) for _ in range(120)]
             header = ",".join(table.column_names)
-            texts = ["﻿" + header, *body, body[0], body[1] + ",", "short", "", "\r", header]
+            texts = ["\ufeff" + header, *body, body[0], body[1] + ",", "short", "", "\r", header]
             landed_at = datetime(2026, dice.choice([2, 3]), 4)
             rows += [
                 {

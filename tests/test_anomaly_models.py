@@ -172,7 +172,8 @@ def test_recent_days_score_as_in_the_holdout_and_in_sql(
 def test_one_forest_scores_all_area_days(spark, sample_data, output_dir):
     scored = anomalies.area_anomaly_scores(spark, sample_data, output_dir).toPandas()
     train = scored[scored.split == "train"]
-    assert not scored.duplicated(["area_id", "measure_date"]).any() and scored.notna().all(axis=None)
+    assert not scored.duplicated(["area_id", "measure_date"]).any()
+    assert scored.notna().all(axis=None)
     assert agreement(scored, train) >= 0.97
     metrics = ModelRegistry(spark, f"{output_dir}/models").load("area_anomaly").metrics
     for share in (train.is_anomaly.mean(), metrics["train_anomaly_ratio"]):

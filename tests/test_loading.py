@@ -112,6 +112,14 @@ def test_the_selection_pattern_is_a_parameter(spark, delivery_folder):
     assert tuples(taken, "file_path", "table_name") == [("csv/area_master.CSV", "AREA_MASTER")]
 
 
+def test_a_line_in_another_encoding_is_quarantined(spark, tmp_path):
+    lines = [b"header", "A,港,,".encode("shift_jis"), "B,港,,".encode()]
+    (tmp_path / "area_master.csv").write_bytes(b"\r\n".join(lines))
+    assert tuples(loading.load_area_master(spark, str(tmp_path))) == [("B", "港", None, None)]
+    rejects = loading.load_rejects(spark, str(tmp_path)).toArrow().to_pylist()
+    assert [(line["line_no"], line["reason"]) for line in rejects] == [(2, "malformed")]
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 5001)))

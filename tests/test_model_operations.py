@@ -23,7 +23,7 @@ def step_model(height):
 
 @pytest.fixture
 def registry(spark, tmp_path):
-    registry = ModelRegistry(spark, str(tmp_path))
+    registry = ModelRegistry(spark, f"{tmp_path}/models")
     registry.register("step", "v1", step_model(1), "first", {"MAE": 1.5})
     return registry
 
@@ -37,7 +37,8 @@ def test_the_default_stays_until_it_is_switched(spark, registry):
     assert answer() == ("v1", 1)
     registry.set_default("step", "v2")
     assert (answer(), answer("v1")) == (("v2", 2), ("v1", 1))
-    assert tuples(registry.catalog("step"), "version", "is_default") == [("v1", False), ("v2", True)]
+    listed = tuples(registry.catalog("step"), "version", "is_default")
+    assert listed == [("v1", False), ("v2", True)]
 
 
 def test_replacing_or_retiring_a_model_leaves_the_others(registry):
@@ -49,6 +50,21 @@ def test_replacing_or_retiring_a_model_leaves_the_others(registry):
     assert tuples(registry.catalog(), "model_name") == [("other",)]
 
 
+def test_a_model_without_trees_does_not_replace_a_working_one(registry):
+    with pytest.raises(ValueError, match="too few rows"):
+        registry.replace("step", "v1", BoostedModel(("a", "b"), Trees.unsplit(0, 0)), "empty", {})
+    assert registry.load("step").comment == "first"
+
+
+def test_a_version_is_chosen_listed_and_applied_to_a_table(spark, registry, tmp_path):
+    registry.register("step", "v2", step_model(2), "second", {})
+    listed = model_ops.set_default_version(spark, str(tmp_path), "step", "v2")
+    assert tuples(listed, "is_default", "metric_value") == [(False, 1.5), (True, None)]
+    spark.sql("SELECT 1 AS a, 1 AS b").write.parquet(f"{tmp_path}/rows")
+    scored = model_ops.score_table(spark, f"{tmp_path}/rows", str(tmp_path), "step")
+    assert tuples(scored) == [(1, 1, 2)]
+
+
 def test_wrong_names_and_versions_are_refused(spark, registry, tmp_path):
     with pytest.raises(UnknownModel):
         registry.load("absent")
@@ -149,7 +165,8 @@ def test_fresh_stored_and_sql_models_agree(spark, awkward_data):
 def test_the_holiday_version_takes_over_and_does_better_on_holidays(spark, sample_data, flow):
     scored = model_ops.switch_default_version(spark, sample_data).toPandas()
     assert set(zip(scored.phase, scored.version)) == {("before", "v1"), ("after", "v2")}
-    both = scored.query("phase == 'before'").merge(flow[1]["train_traffic_model"], on="measure_date")
+    before = scored[scored.phase == "before"]
+    both = before.merge(flow[1]["train_traffic_model"], on="measure_date")
     assert 2 * len(both) == len(scored) and list(both.predicted_gb_x) == list(both.predicted_gb_y)
     holidays = scored[scored.is_holiday]
     errors = (holidays.predicted_gb - holidays.actual_gb).abs().groupby(holidays.phase).mean()

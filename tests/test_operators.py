@@ -60,12 +60,12 @@ def test_trailing_days_include_both_ends_and_nothing_later(spark):
 
 def test_weather_is_converted_and_rounded_half_away_from_zero(spark):
     station = {"station_id": 1, "date_valid_std": DAY, "received_at": datetime(2026, 3, 1)}
-    measures = STATION_WEATHER.column_names[3:]
-    rows = [
-        {**station, "country": "JP", **dict(zip(measures, [31.1, 212, -40, 0.5, 0.25, 50, 0.1, 10]))},
-        {**station, "country": "JP", **dict(zip(measures, [32, None, 32, 0, None, 51, 0, 10]))},
-        {**station, "country": "jp", **dict.fromkeys(measures, 99)},
+    readings = [
+        ("JP", 31.1, 212, -40, 0.5, 0.25, 50, 0.1, 10),
+        ("JP", 32, None, 32, 0, None, 51, 0, 10),
+        ("jp", 99, 99, 99, 99, 99, 99, 99, 99),
     ]
+    rows = [station | dict(zip(STATION_WEATHER.column_names[2:], values)) for values in readings]
     weather = plain_numbers(roll_up_weather(frame(spark, STATION_WEATHER, rows)))
     assert tuples(weather) == [(DAY, -0.3, 100.0, -40.0, 6.4, 50.5, 0.05, 6.4, 16.1)]
 
@@ -114,5 +114,5 @@ def test_a_large_lookup_keeps_every_row_and_spreads_the_hot_key(spark, skewed, w
 
 
 def test_a_salted_probe_join_finds_each_pair_once(spark, skewed, without_broadcasts):
-    probes = spark.createDataFrame([("hub", 1), ("hub", 2), ("7", 3), (None, 4)], "key string, n int")
+    probes = spark.createDataFrame([("hub", 1), ("hub", 2), ("7", 3), (None, 4)], ["key", "n"])
     assert_same_rows(probe_join(skewed, probes, "key", "id"), skewed.join(probes, "key"))

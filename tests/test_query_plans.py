@@ -49,7 +49,7 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, tiny_data, j
         searching.search_filtered,
     ],
 )
-def test_large_results_stay_spread_out_and_inside_the_jvm(spark, tiny_data, without_broadcasts, job):
+def test_large_results_stay_spread_out_and_in_the_jvm(spark, tiny_data, without_broadcasts, job):
     plan = plan_of(job(spark, tiny_data))
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InArrow|InPandas", plan)
 

@@ -8,9 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cellgauge.operators.merge import merge_into
+from cellgauge.plans.analyses import season_impact
 from cellgauge.session import new_folder, shared_folder, side_by_side
 from cellgauge.sources.tables import BY_MONTH, StoredTable
-from tests.support import tuples
+from cellgauge.sources.versions import Versions
+from tests.support import assert_same_rows, tuples
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 5) for month in (1, 2, 3))
 
@@ -45,6 +47,17 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
     assert table.read().count() == 2 and table.notes() == {"batch": 1}
 
 
+def test_a_change_based_on_an_outdated_version_is_refused(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    for value in range(11):
+        versions.publish({"value": value})
+    seen = versions.current()
+    versions.publish({**seen, "value": "first writer"})
+    with pytest.raises(FileExistsError):
+        versions.publish({**seen, "value": "second writer"})
+    assert (seen["value"], versions.current()["value"]) == (10, "first writer")
+
+
 def test_a_merge_rewrites_only_the_months_that_it_touches(spark, table):
     table.replace(days(spark, (JANUARY, 1), (FEBRUARY, 2)), BY_MONTH)
     january, february = table.folders(["2026-01-01"]), table.folders(["2026-02-01"])
@@ -59,6 +72,14 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, table):
     assert table.folders(["2026-02-01"]) != february
 
 
+def test_inputs_can_come_from_the_catalog(spark, awkward_data):
+    reports = spark.read.parquet(f"{awkward_data}/network_quality.parquet")
+    reordered = reports.select(F.lit(1).alias("extra"), *reversed(reports.columns))
+    reordered.createOrReplaceGlobalTempView("network_quality")
+    from_catalog = season_impact(spark, "catalog:global_temp")
+    assert_same_rows(from_catalog, season_impact(spark, awkward_data))
+
+
 def test_working_folders_lie_under_the_one_that_the_session_names(spark):
     assert new_folder(spark, "job").startswith(shared_folder(spark))
     assert new_folder(spark, "job") != new_folder(spark, "job")

@@ -66,7 +66,11 @@ STREAMS = {
     "daily_weather": (following.follow_weather, STATION_WEATHER, features.daily_weather),
     "regional_kpis": (following.follow_regional_kpis, NETWORK_QUALITY, regional_kpis),
     "quality_history": (following.follow_reports, NETWORK_QUALITY, keyed_reports),
-    "area_features": (following.follow_area_features, NETWORK_QUALITY, features.area_traffic_windows),
+    "area_features": (
+        following.follow_area_features,
+        NETWORK_QUALITY,
+        features.area_traffic_windows,
+    ),
     "search_corpus": (following.follow_profiles, AREA_PROFILES, searching.build_search_index),
 }
 
@@ -87,7 +91,8 @@ def test_a_late_report_revises_rows_across_gaps_and_leaves_far_months_alone(spar
     feed = Feed(spark, tmp_path, following.follow_area_features)
     sparse = [date(2025, month, day) for month in (1, 2, 4, 6, 8, 10, 12) for day in (3, 9, 17, 28)]
     feed.land(NETWORK_QUALITY, [report("A", day, n) for n, day in enumerate(sparse)]).catch_up()
-    table, far = StoredTable(spark, f"{feed.output_dir}/area_features"), ["2025-01-01", "2025-12-01"]
+    table = StoredTable(spark, f"{feed.output_dir}/area_features")
+    far = ["2025-01-01", "2025-12-01"]
     untouched = table.folders(far)
 
     result = feed.land(NETWORK_QUALITY, [report("A", date(2025, 6, 1), 700)]).catch_up()

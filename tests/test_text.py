@@ -49,7 +49,7 @@ def test_a_callers_models_are_asked_once_per_distinct_text(spark, tmp_path):
         return [replies[text] for text in texts]
 
     def writer(prompts):
-        return [f"\n　{prompt.splitlines()[1].split()[-1]} text \n" for prompt in prompts]
+        return [f"\n\u3000{prompt.splitlines()[1].split()[-1]} text \n" for prompt in prompts]
 
     enriched = enrich(named(spark, "bay", *replies), labels, classifier, writer)
     assert tuples(enriched, "area_name", "area_type", "area_description") == [
@@ -104,9 +104,12 @@ def labelled_profiles(test_label):
     train = [(f"train {kind} {n}", text, kind) for kind, text in texts.items() for n in range(4)]
     train.append(("train wrong", texts[TOURIST], RURAL))
     others = [("blank", None, None), ("unsorted", "会議場の近く", "未分類")]
-    rows = [revision(n, a, text, area_type=kind) for n, (a, text, kind) in enumerate(train + others)]
-    held_out = revision(99, "test", "旅館が多い", area_type=test_label, created_at=datetime(2025, 7, 1))
-    return {"area_profiles": [*rows, held_out]}
+    rows = [
+        revision(number, area, text, area_type=kind)
+        for number, (area, text, kind) in enumerate(train + others)
+    ]
+    held_out = revision(99, "test", "旅館が多い", created_at=datetime(2025, 7, 1))
+    return {"area_profiles": [*rows, held_out | {"area_type": test_label}]}
 
 
 @pytest.mark.parametrize("test_label", [TOURIST, RURAL])

@@ -15,7 +15,7 @@ from cellgauge.ml.boosting import BoostedModel, fit_boosted, trees_of
 from cellgauge.ml.greedy_trees import BoostSettings, grow_boosted_trees
 from cellgauge.plans import forecasts
 from cellgauge.plans.features_sql import AREA_TRAFFIC_FEATURES, RECENT_FEATURES, TRAFFIC_FEATURES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, tuples
 
 FEATURES = ["weekday", "season", "noise", "constant"]
 QUICK = BoostSettings(trees=12, depth=4, learning_rate=0.4, feature_share=1)
@@ -27,7 +27,8 @@ def weekly(spark):
     day, random = np.arange(730), np.random.default_rng(5)
     table = pd.DataFrame({"day": day, "weekday": day % 7, "season": np.sin(day * 2 * np.pi / 365)})
     table["noise"], table["constant"] = random.normal(size=730), 1.0
-    table["traffic"] = 500 + 200 * (table.weekday > 4) + 40 * table.season + random.normal(0, 5, 730)
+    signal = 500 + 200 * (table.weekday > 4) + 40 * table.season
+    table["traffic"] = signal + random.normal(0, 5, 730)
     return spark.createDataFrame(table)
 
 
@@ -192,3 +193,8 @@ def test_no_forecast_sees_its_own_or_a_later_day(spark, tiny_data, tmp_path, job
 )
 def test_without_train_days_nothing_is_predicted(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []
+
+
+def test_without_days_the_losses_are_null(spark, empty_data):
+    losses = forecasts.traffic_loss_by_round(spark, empty_data)
+    assert tuples(losses) == [(trees, 0, 0, None, None) for trees in range(1, 301)]
