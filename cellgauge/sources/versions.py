@@ -19,8 +19,7 @@ class Location:
     """A path on whichever file system the session is set up for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -37,13 +36,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def last_name(self) -> str | None:
-        """The greatest of those names, found inside the JVM however many there are."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        if not len(entries):
-            return None
-        self._jvm.java.util.Arrays.sort(entries)
-        return entries[-1].getPath().getName()
+    def last_match(self) -> str | None:
+        """The greatest name that this path matches as a pattern; Hadoop does the sorting."""
+        matches = self._files.globStatus(self._path)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -85,8 +81,8 @@ class Versions:
 
     def current_file(self) -> str | None:
         """The path of the newest record, if any is published."""
-        name = Location(self.spark, self.path("versions")).last_name()
-        return self.path(f"versions/{name}") if name and name.endswith(".json") else None
+        name = Location(self.spark, self.path("versions/*.json")).last_match()
+        return self.path(f"versions/{name}") if name else None
 
     def current(self) -> dict[str, Any]:
         """The newest record."""
@@ -101,7 +97,6 @@ class Versions:
             number = record["number"] + 1
         else:
             number = self.current()["number"] + 1 if self.current_file() else 1
-        # The leading dot sorts a draft before every record.
-        draft = Location(self.spark, self.path(f"versions/.{uuid.uuid4().hex}"))
+        draft = Location(self.spark, self.path(f"versions/{uuid.uuid4().hex}.draft"))
         draft.write_text(json.dumps({**record, "number": number}, ensure_ascii=False))
         draft.rename(Location(self.spark, self.path(f"versions/{number:010d}.json")))

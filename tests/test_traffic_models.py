@@ -103,7 +103,8 @@ def test_the_national_model_beats_the_train_mean(held_out, features):
     assert list(held_out.error_gb) == list(errors)
     assert held_out.mae.unique() == pytest.approx([errors.mean()])
     assert held_out.rmse.unique() == pytest.approx([(errors**2).mean() ** 0.5])
-    assert errors.mean() < 0.8 * (test.total_traffic_gb - train.total_traffic_gb.mean()).abs().mean()
+    errors_of_mean = (test.total_traffic_gb - train.total_traffic_gb.mean()).abs()
+    assert errors.mean() < 0.8 * errors_of_mean.mean()
 
 
 def test_the_loss_falls_and_ends_at_the_models_error(spark, sample_data, output_dir, held_out):
