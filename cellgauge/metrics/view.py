@@ -25,7 +25,7 @@ from cellgauge.metrics.model import (
     Table,
 )
 from cellgauge.operators.combine import line_up, stack
-from cellgauge.operators.joins import lookup
+from cellgauge.operators.joins import broadcast_if_small, lookup
 
 
 class _Aggregates:
@@ -58,10 +58,15 @@ class _Aggregates:
 class _Request:
     dimensions: Sequence[Dimension]
     filters: Sequence[tuple[Field, Column]]
+    value_tables: Sequence[tuple[Field, DataFrame]]
+
+    @property
+    def fields(self) -> list[Field]:
+        return [*self.dimensions, *(field for field, _ in (*self.filters, *self.value_tables))]
 
     @property
     def tables(self) -> set[str]:
-        return {field.table for field in (*self.dimensions, *(field for field, _ in self.filters))}
+        return {field.table for field in self.fields}
 
     @property
     def groups(self) -> list[str]:
@@ -159,9 +164,14 @@ class SemanticView:
 
     def _request(self, by: Sequence[str], where: Mapping[str, Any], owners: list[str]) -> _Request:
         dimensions = dict.fromkeys(self.model.find(Dimension, name, owners) for name in by)
-        fields = [(self.model.find(Field, name, owners), test) for name, test in where.items()]
-        filters = [(field, _condition(F.col(_column_of(field)), test)) for field, test in fields]
-        return _Request(list(dimensions), filters)
+        filters, value_tables = [], []
+        for name, test in where.items():
+            field = self.model.find(Field, name, owners)
+            if isinstance(test, DataFrame):
+                value_tables.append((field, broadcast_if_small(test.toDF(_column_of(field)))))
+            else:
+                filters.append((field, _condition(F.col(_column_of(field)), test)))
+        return _Request(list(dimensions), filters, value_tables)
 
     def _table_metrics(
         self, table: str, metrics: Sequence[Metric], request: _Request, count_as: str | None
@@ -197,25 +207,27 @@ class SemanticView:
     ) -> DataFrame:
         """Join, filter and group the central table's rows by the request's groups and ``keep``.
 
-        Daily parents are broadcast to the rows. For the other parents the rows are first grouped by
-        the join key, so that the join is small and no key is hot.
+        Daily parents are broadcast to the rows. Before the rows meet another parent or a table of
+        values they are grouped by the join key, so that the join is small and no key is hot.
         """
         kept = [keep] if keep else []
         large = [link for link in links if not self._is_daily(link.parent)]
-        used = [*request.dimensions, *(field for field, _ in request.filters)]
         rows = request.filtered(rows, centre)
         for link in links:
             if link not in large:
-                rows = rows.join(F.broadcast(self._parent(link, used)), link.name, "left")
+                rows = rows.join(F.broadcast(self._parent(link, request.fields)), link.name, "left")
                 rows = request.filtered(rows, link.parent)
-        at_hand = [name for name in request.groups if name in rows.columns]
+        listed = [_column_of(field) for field, _ in request.value_tables]
+        at_hand = [name for name in (*request.groups, *listed) if name in rows.columns]
         grain = [*at_hand, *kept, *(link.name for link in large)]
         rows = _group(rows, grain, aggregates.start)
-        if not large:
+        if not large and not listed:
             return rows
         for link in large:
-            rows = rows.join(self._parent(link, used), link.name, "left")
+            rows = rows.join(self._parent(link, request.fields), link.name, "left")
             rows = request.filtered(rows, link.parent)
+        for field, values in request.value_tables:
+            rows = rows.join(values, _column_of(field), "semi")
         return _group(rows, [*request.groups, *kept], aggregates.merge)
 
     def _fields(self, table: str) -> DataFrame:
@@ -259,8 +271,6 @@ def _outputs(definitions: Sequence[Field | Metric]) -> list[Column]:
 
 
 def _condition(column: Column, test: Any) -> Column:
-    if isinstance(test, DataFrame):
-        return column.isin(test)
     if isinstance(test, (list, tuple, set)):
         return column.isin(list(test))
     return test(column) if callable(test) else column.eqNullSafe(test)

@@ -38,7 +38,7 @@ def search_corpus(source: DataFrame) -> DataFrame:
 
 def best_hits(scored: DataFrame, hits: int) -> DataFrame:
     """Each request's best areas, with ``hit_rank`` from 1; ties go to the lesser id."""
-    order = [F.round("score", SCORE_PLACES).desc(), "area_id"]
+    order = [F.rint(F.col("score") * 10**SCORE_PLACES).desc(), "area_id"]
     ranked = top_per_group(scored, ["request_id"], order, hits, "hit_rank")
     first = ["request_id", "hit_rank", "area_id", "score"]
     return ranked.select(*first, *[name for name in scored.columns if name not in first])

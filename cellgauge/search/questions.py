@@ -1,97 +1,23 @@
-"""Answering a batch of free-text questions from area search, named metrics or both.
-
-Routing goes by vocabulary and does not parse a sentence. The words of the metrics model that a
-question holds say what to compute, and whatever else it mentions says which areas to look for.
-"""
+"""Answering a batch of free-text questions from area search, named metrics or both."""
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Iterable, Mapping
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.metrics.model import Dimension, Metric, SemanticModel
 from cellgauge.metrics.network import EQUIPMENT, QUALITY
 from cellgauge.metrics.view import SemanticView
 from cellgauge.operators.combine import stack
-from cellgauge.operators.joins import broadcast_if_small, probe_join
+from cellgauge.operators.joins import probe_join
 from cellgauge.search.corpus import REQUEST_FILTERS
+from cellgauge.search.routing import BOTH, BREAKDOWNS, BY_FILTERS, BY_TEXT, route
 from cellgauge.search.text_index import TextIndex
 from cellgauge.session import checkpointed
 
-SEARCH, METRICS, BOTH, UNANSWERED = "search", "metrics", "search_then_metrics", "unanswered"
-
-# How people name a metric in passing, beside the model's own synonyms.
-EVERYDAY_WORDS = {
-    "avg_download_speed": ("下り速度", "下り通信速度", "ダウンロード速度", "通信速度", "速度低下"),
-    "avg_upload_speed": ("上り速度", "上り通信速度", "アップロード速度", "上りの詰まり"),
-    "avg_latency": ("遅延", "レイテンシ"),
-    "avg_connection_success": ("接続成功率", "接続の失敗"),
-    "avg_call_drop": ("切断率", "切断"),
-    "avg_packet_loss": ("パケットロス率", "パケットロス", "パケロス"),
-    "total_traffic": ("トラフィック量", "トラフィック", "通信量"),
-    "total_base_stations": ("基地局数",),
-    "total_capacity": ("最大容量",),
-    "avg_load": ("設備負荷率", "負荷率"),
-    "period_avg_temperature": ("気温",),
-    "period_avg_rainfall": ("降水量",),
-    "period_avg_humidity": ("湿度",),
-    "period_total_snowfall": ("降雪量",),
-    "period_avg_wind_speed": ("風速",),
-}
-
-# What an answer can be broken down by, with table and type. Questions that agree in these share one
-# metrics request, so there are at most 32 requests however many questions there are.
-BREAKDOWNS = {
-    "measure_year": (QUALITY, "int"),
-    "measure_month": (QUALITY, "int"),
-    "region_name": (QUALITY, "string"),
-    "equipment_status": (EQUIPMENT, "string"),
-}
-
-_PER = "(?:別|ごと|毎)"
-_OVER_TIME = "推移|傾向|トレンド"
-_YEAR = "([0-9]{4})年"
-_FILLER = "全国|全体|エリア|可視化|表示|分析|集計|比較"
-# Two letters in a row that are not hiragana: a noun, and not just particles and politeness.
-_SUBJECT = r"[\p{L}\p{N}&&[^\p{IsHiragana}]]{2}"
-
-
-def route(requests: DataFrame, model: SemanticModel) -> DataFrame:
-    """Add the ``metrics``, ``breakdown`` and ``years`` that a question names, and its ``route``."""
-    metric_words = {
-        word.lower(): metric.name
-        for metric in model.all(Metric)
-        for word in (metric.name, *metric.synonyms, *EVERYDAY_WORDS.get(metric.name, ()))
-    }
-    breakdown_words = {
-        word.lower(): name
-        for name, (table, _) in BREAKDOWNS.items()
-        for word in (name, *model.find(Dimension, f"{table}.{name}").synonyms)
-    }
-    metric, breakdown = _any_of(metric_words), _any_of(breakdown_words) + _PER
-    text = F.lower(F.coalesce("query_text", F.lit("")))
-    years = F.regexp_extract_all(text, F.lit(_YEAR), 1).cast("array<int>")
-    implied = F.array(
-        F.when(text.rlike(_OVER_TIME) | (F.size(years) > 0), "measure_year"),
-        F.when(text.rlike(_OVER_TIME), "measure_month"),
-    )
-    named = _meanings(text, breakdown, breakdown_words)
-    rest = F.regexp_replace(text, "|".join([metric, _YEAR, breakdown, _OVER_TIME, _FILLER]), " ")
-    understood = requests.select("request_id", "query_text", *REQUEST_FILTERS.values()).withColumns(
-        {
-            "metrics": _meanings(text, metric, metric_words),
-            "breakdown": F.sort_array(F.array_union(named, F.array_compact(implied))),
-            "years": years,
-            "has_subject": rest.rlike(_SUBJECT),
-        }
-    )
-    is_local = F.col("has_subject") | F.coalesce(*REQUEST_FILTERS.values()).isNotNull()
-    chosen = F.when(F.size("metrics") == 0, F.when(is_local, SEARCH).otherwise(UNANSWERED))
-    return understood.withColumn("route", chosen.when(is_local, BOTH).otherwise(METRICS))
+_AREA_COLUMNS = ("hit_rank", "area_id", "area_name", "area_type", "score")
+_LISTING_FILTERS = {**REQUEST_FILTERS, "equipment_status": "status_filter"}
 
 
 def answer(requests: DataFrame, index: TextIndex, view: SemanticView) -> DataFrame:
@@ -100,59 +26,58 @@ def answer(requests: DataFrame, index: TextIndex, view: SemanticView) -> DataFra
     A search gives areas; a metrics question gives national values; a question that needs both gives
     the values of each area found. Columns that do not apply are null, and a question without an
     answer keeps one row.
+
+    Questions with the same route and breakdown share one metrics request, so there are at most 32
+    such requests however many questions there are.
     """
     questions = checkpointed(route(requests, view.model))
-    areas = checkpointed(_areas_asked_about(questions, index))
-    asked = questions.select("request_id", "route", "breakdown", "years", "metrics")
-    subjects = asked.join(areas, "request_id", "left")
+    areas = checkpointed(_areas_asked_about(questions, index, view))
+    subjects = questions.join(areas, "request_id", "left")
     wanted = subjects.withColumn("metric", F.explode_outer("metrics"))
 
-    found = broadcast_if_small(areas.select("area_id"))
     shapes = questions.withColumn("metric", F.explode("metrics")).groupBy("route", "breakdown")
     answers = [_no_values(wanted)]
     for way, breakdown, metrics in shapes.agg(F.collect_set("metric")).collect():
         own = wanted.where((F.col("route") == way) & (F.col("breakdown") == F.lit(breakdown)))
-        values = _metric_values(view, sorted(metrics), breakdown, found if way == BOTH else None)
+        values = _metric_values(view, sorted(metrics), breakdown, areas if way == BOTH else None)
         answers.append(own.join(values, ["metric", "area_id"] if way == BOTH else "metric"))
 
     in_years = (F.size("years") == 0) | F.array_contains("years", F.col("measure_year"))
     key = F.struct("request_id", "area_id", "metric").alias("key")
     results = stack(answers).where(in_years).select(key, *BREAKDOWNS, "value")
     answered = wanted.select("*", key).join(results, "key", "left")
-    return answered.select(
-        "request_id", "route", "hit_rank", "area_id", "score", *BREAKDOWNS, "metric", "value"
-    )
+    return answered.select("request_id", "route", *_AREA_COLUMNS, *BREAKDOWNS, "metric", "value")
 
 
-def _any_of(words: Iterable[str]) -> str:
-    """A pattern that takes the longest of the words, so one inside another is not found twice."""
-    return f"({'|'.join(map(re.escape, sorted(words, key=len, reverse=True)))})"
+def _areas_asked_about(questions: DataFrame, index: TextIndex, view: SemanticView) -> DataFrame:
+    searched = index.search(questions.where(F.col("areas_by") == BY_TEXT), filters=REQUEST_FILTERS)
+    found = [searched.drop(*REQUEST_FILTERS)]
+    listings = questions.where(F.col("areas_by") == BY_FILTERS)
+    if not listings.isEmpty():
+        statuses = view.rows(EQUIPMENT, ["area_id", "equipment_status"])
+        found.append(_allowed_areas(listings, index.documents().join(statuses, "area_id", "full")))
+    names = index.documents().select("area_id", "area_name", "area_type")
+    return stack(found).join(names, "area_id", "left")
 
 
-def _meanings(text: Column, pattern: str, words: Mapping[str, str]) -> Column:
-    glossary = F.from_json(F.lit(json.dumps(words)), "map<string, string>")
-    found = F.regexp_extract_all(text, F.lit(pattern), 1)
-    return F.array_distinct(F.transform(found, lambda word: glossary[word]))
+def _allowed_areas(questions: DataFrame, areas: DataFrame) -> DataFrame:
+    """Every area that a question's filters allow, where a null filter allows anything.
 
-
-def _areas_asked_about(questions: DataFrame, index: TextIndex) -> DataFrame:
-    """The hits of questions with a subject. One with only filters gets every area they allow."""
-    hits = index.search(questions.where("has_subject"), filters=REQUEST_FILTERS)
-    region, kind, anything = *map(F.col, REQUEST_FILTERS), F.lit(None)
-    allowed_by = F.array(F.array(region, kind), F.array(region, anything), F.array(anything, kind))
-    areas = index.documents().select("area_id", F.explode(F.array_distinct(allowed_by)).alias("by"))
-    listings = questions.where(~F.col("has_subject") & F.col("route").isin(SEARCH, BOTH)).select(
-        "request_id", F.array(*REQUEST_FILTERS.values()).alias("by")
-    )
-    listed = probe_join(areas, listings, "by", spread_by="area_id")
-    return stack([hits.drop(*REQUEST_FILTERS), listed.drop("by")])
+    Each area is listed under every combination of filters that allows it, which makes this an
+    equi-join.
+    """
+    choices = [(F.col(attribute), F.lit(None)) for attribute in _LISTING_FILTERS]
+    allowed_by = F.array_distinct(F.array(*[F.array(*chosen) for chosen in product(*choices)]))
+    listed = areas.select("area_id", F.explode(allowed_by).alias("filters"))
+    asked = questions.select("request_id", F.array(*_LISTING_FILTERS.values()).alias("filters"))
+    return probe_join(listed, asked, "filters", spread_by="area_id").drop("filters")
 
 
 def _metric_values(
     view: SemanticView, metrics: list[str], breakdown: list[str], areas: DataFrame | None
 ) -> DataFrame:
     by = [f"{BREAKDOWNS[name][0]}.{name}" for name in breakdown]
-    where = {} if areas is None else {f"{QUALITY}.area_id": areas}
+    where = {} if areas is None else {f"{QUALITY}.area_id": areas.select("area_id")}
     wide = view.query(metrics, [*where, *by], where)
     doubles = wide.withColumns({name: F.col(name).cast("double") for name in metrics})
     return doubles.unpivot(wide.columns[: -len(metrics)], metrics, "metric", "value")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellgauge.operators.current import current_profiles
 from cellgauge.plans import searching
 from cellgauge.plans.inputs import Inputs
-from cellgauge.plans.searching_sql import SEARCH_TEXT_TOPK, SEARCH_VECTOR_TOPK
+from cellgauge.plans.searching_sql import SEARCH_FILTERED, SEARCH_TEXT_TOPK, SEARCH_VECTOR_TOPK
 from cellgauge.search.text_index import TextIndex
 from cellgauge.search.vector_index import VectorIndex
 from cellgauge.search.vectors import nearest_areas
@@ -113,7 +113,7 @@ def carrier(tmp_path_factory):
     """Two areas, and made-up questions about them."""
     tables = {
         "area_profiles": [
-            revision(1, "SEA", "海辺の旅館街", region_name="南"),
+            revision(1, "SEA", "海辺の旅館街", region_name="南海"),
             revision(2, "HILL", "山間の林道", region_name="北"),
         ],
         "network_quality": [
@@ -123,7 +123,8 @@ def carrier(tmp_path_factory):
             report("HILL", date(2025, 6, 1), 8, region_name="北"),
         ],
         "equipment_status": [
-            {"snapshot_date": date(2026, 2, 24), "area_id": "SEA", "base_station_count": 30}
+            {"snapshot_date": date(2026, 2, 24), "area_id": "SEA", "base_station_count": 30},
+            {"snapshot_date": date(2026, 2, 24), "area_id": "HILL", "equipment_status": "逼迫"},
         ],
         "station_weather": [
             {
@@ -144,6 +145,8 @@ def carrier(tmp_path_factory):
             request(7, None),
             request(8, "1999年の通信量"),
             request(9, "宇宙港の遅延"),
+            request(10, "いま設備が逼迫している所の通信量の推移"),
+            request(11, "南海地方の一覧と特徴"),
         ],
     }
     return write_tables(tmp_path_factory.mktemp("carrier"), tables)
@@ -165,9 +168,22 @@ def test_questions_are_routed_and_answered(spark, carrier):
         (7, "unanswered"),
         (8, "metrics", "total_traffic"),
         (9, "search_then_metrics", "avg_latency"),
+        (10, "search_then_metrics", "HILL", 2025, 6, "total_traffic", 8),
+        (11, "search", "SEA"),
     ]
 
 
+def test_every_request_is_answered_from_its_own_hits_and_their_reports(spark, sample_data):
+    answers = searching.answer_questions(spark, sample_data).toPandas()
+    assert answers.request_id.nunique() == run_sql(sample_data, "FROM search_requests").num_rows
+    key = ["request_id", "hit_rank", "area_id"]
+    found = answers[key].dropna().drop_duplicates()
+    assert len(found.merge(run_sql(sample_data, SEARCH_FILTERED).to_pandas(), on=key)) == len(found)
+    means = "SELECT area_id, avg(avg_latency_ms) AS latency FROM network_quality GROUP BY 1"
+    asked = answers[answers.metric == "avg_latency"].merge(run_sql(sample_data, means).to_pandas())
+    assert len(asked) > 0 and list(asked.value) == pytest.approx(list(asked.latency))
+
+
 def test_texts_alone_are_enough_to_search_by_embedding(spark, carrier):
     best = searching.search_by_model(spark, carrier).where("request_id = 1 AND hit_rank = 1")
     assert tuples(best, "area_id") == [("SEA",)]
