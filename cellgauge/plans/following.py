@@ -15,7 +15,7 @@ from cellgauge.sources.schemas import AREA_PROFILES, NETWORK_QUALITY, STATION_WE
 from cellgauge.sources.tables import StoredTable, plain_numbers
 from cellgauge.streaming.area_features import area_features, keep_area_features
 from cellgauge.streaming.daily import keep_alerts, keep_daily_weather, keep_regional_days
-from cellgauge.streaming.feeds import delivery_feed, table_feed
+from cellgauge.streaming.feeds import daily_feed, delivery_feed, table_feed
 from cellgauge.streaming.keyed import keep_current_reports, keep_search_corpus, searchable_areas
 from cellgauge.streaming.sinks import catch_up
 from cellgauge.streaming.stage_load import load_arriving_files, quality_files
@@ -31,14 +31,14 @@ def follow_delivery(spark: SparkSession, feed_dir: str, output_dir: str) -> Data
 def follow_weather(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
     """Bring the daily weather up to date with arriving station rows, late ones included."""
     table = StoredTable(spark, f"{output_dir}/daily_weather")
-    catch_up(keep_daily_weather(table_feed(spark, feed_dir, STATION_WEATHER), table))
+    catch_up(keep_daily_weather(daily_feed(spark, feed_dir, STATION_WEATHER), table))
     return plain_numbers(table.read())
 
 
 def follow_regional_kpis(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:
     """Bring each region's daily KPI means up to date with arriving reports."""
     table = StoredTable(spark, f"{output_dir}/regional_kpis")
-    catch_up(keep_regional_days(table_feed(spark, feed_dir, NETWORK_QUALITY), table))
+    catch_up(keep_regional_days(daily_feed(spark, feed_dir, NETWORK_QUALITY), table))
     return table.read()
 
 
@@ -68,5 +68,5 @@ def follow_alerts(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFr
     model = registry_at(spark, output_dir).load(ANOMALY_MODEL).model
     weather = StoredTable(spark, f"{output_dir}/daily_weather").read()
     table = StoredTable(spark, f"{output_dir}/anomaly_alerts")
-    catch_up(keep_alerts(table_feed(spark, feed_dir, NETWORK_QUALITY), weather, model, table))
+    catch_up(keep_alerts(daily_feed(spark, feed_dir, NETWORK_QUALITY), weather, model, table))
     return table.read()

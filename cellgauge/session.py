@@ -6,12 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -36,6 +39,17 @@ def build_session(master: str | None = None, conf: Mapping[str, Any] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like ``spark`` but with its own number of shuffle partitions."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application are refused here, and hold for every session anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    session.conf.set(PARTITIONS_SETTING, partitions)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -76,11 +90,14 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of work that is heavy for its size in bytes.
+    """Hash rows over a fixed number of partitions, ahead of work that is heavy for its size.
 
-    Adaptive execution sizes partitions by bytes alone and would leave most cores idle.
+    Adaptive execution sizes partitions by bytes alone and would leave most cores idle. The number
+    is the session's shuffle partitions if they have been set, and else its cores.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    spark = rows.sparkSession
+    partitions = spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(partitions), *key)
 
 
 def on_all_cores(scan: DataFrame, *key: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellgauge.session import with_partitions
 from cellgauge.sources.delivery import TEXT_OPTIONS, with_origin
 from cellgauge.sources.schemas import TableSpec
 
@@ -11,6 +12,8 @@ from cellgauge.sources.schemas import TableSpec
 # which is what a late file that was copied with its stamp looks like.
 _ANY_AGE = {"maxFileAge": "36525d"}
 
+DAILY_STATE_PARTITIONS = 4
+
 
 def table_feed(spark: SparkSession, folder: str, table: TableSpec, **options: str) -> DataFrame:
     """The rows of arriving Parquet files. Options such as ``maxBytesPerTrigger`` size a batch."""
@@ -18,6 +21,15 @@ def table_feed(spark: SparkSession, folder: str, table: TableSpec, **options: st
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def daily_feed(spark: SparkSession, folder: str, table: TableSpec, **options: str) -> DataFrame:
+    """A ``table_feed`` for the jobs that aggregate it by day.
+
+    Spark keeps one state store per shuffle partition, and commits each in every batch. A session
+    that is sized for the reports would give thousands of them to a few thousand days.
+    """
+    return table_feed(with_partitions(spark, DAILY_STATE_PARTITIONS), folder, table, **options)
+
+
 def delivery_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The lines of arriving UTF-8 CSV files at any depth, each with its file."""
     text = spark.readStream.options(**TEXT_OPTIONS | _ANY_AGE | options).text(folder)

@@ -5,11 +5,19 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.operators.merge import merge_into
 from cellgauge.plans.analyses import season_impact
-from cellgauge.session import new_folder, shared_folder, side_by_side
+from cellgauge.session import (
+    PARTITIONS_SETTING,
+    build_session,
+    new_folder,
+    shared_folder,
+    side_by_side,
+    with_partitions,
+)
 from cellgauge.sources.tables import BY_MONTH, StoredTable
 from cellgauge.sources.versions import Versions
 from tests.support import assert_same_rows, tuples
@@ -92,6 +100,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_resized_session_keeps_the_settings_and_leaves_the_callers(spark, without_broadcasts):
+    resized = with_partitions(spark, 3)
+    assert resized.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert [session.conf.get(PARTITIONS_SETTING) for session in (resized, spark)] == ["3", "8"]
+    assert build_session() is spark
+    assert SparkSession.getActiveSession().conf.get(PARTITIONS_SETTING) == "8"
+
+
 def test_side_by_side_keeps_the_order_and_passes_errors_on(spark):
     assert side_by_side(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
