@@ -5,10 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
-from typing import get_type_hints
+from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -45,6 +45,16 @@ _MODULES = (
     following,
 )
 
+
+class _Pairs(argparse.Action):
+    """Reads ``name=value`` words into a mapping."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes NAME=VALUE")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
 # How each type of parameter is read. Those of other types, such as models, are for Python callers.
 _READERS = {
     str: {"type": str},
@@ -54,6 +64,7 @@ _READERS = {
     Decimal: {"type": Decimal},
     date: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
+    Mapping[str, Any] | None: {"nargs": "+", "action": _Pairs, "metavar": "NAME=VALUE"},
 }
 
 

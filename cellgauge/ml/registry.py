@@ -21,6 +21,9 @@ Metrics = Mapping[str, float | None]
 
 FIRST_VERSION = "v1"
 
+# In the place of a version, this word asks for whichever is the default.
+DEFAULT = "default"
+
 _KINDS = {kind.kind: kind for kind in (AnomalyModel, BoostedModel)}
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _CATALOG = """
@@ -114,7 +117,7 @@ class ModelRegistry:
 
     def load(self, name: str, version: str | None = None) -> ModelVersion:
         """Read a version, or the default one."""
-        entry = _entry(self._record(name), version)
+        entry = _entry(self._record(name), version or DEFAULT)
         path = self._versions(name).path(entry["folder"])
         trees = Trees.from_arrow(self.spark.read.schema(TREE_COLUMNS).parquet(path).toArrow())
         state = {
@@ -176,14 +179,16 @@ class ModelRegistry:
 
 def _checked(name: str) -> str:
     """Names become folders and SQL functions, so they are kept to what is safe as both."""
+    if name == DEFAULT:
+        raise ValueError(f"{name!r} is reserved")
     if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} must be a letter followed by letters, digits or underscores")
     return name
 
 
-def _entry(record: dict[str, Any], version: str | None) -> dict[str, Any]:
-    wanted = version or record["default_version"]
+def _entry(record: dict[str, Any], version: str) -> dict[str, Any]:
+    wanted = record["default_version"] if version == DEFAULT else version
     for entry in record["versions"]:
         if entry["version"] == wanted:
             return entry
-    raise UnknownModel(f"{record['model_name']} {version or '(default)'} is not registered")
+    raise UnknownModel(f"{record['model_name']} has no version {version!r}")

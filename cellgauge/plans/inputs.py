@@ -17,6 +17,7 @@ from cellgauge.operators.weather import roll_up_weather
 from cellgauge.sources import schemas
 from cellgauge.sources.loader import LoadTarget
 from cellgauge.sources.tables import read_catalog_table, read_table
+from cellgauge.sources.versions import Location
 
 CATALOG = "catalog:"
 
@@ -85,6 +86,14 @@ class Inputs:
         tables = {QUALITY: self.reports, EQUIPMENT: self.equipment, WEATHER: self.weather}
         return SemanticView(model or network_model(), tables)
 
+    def has(self, table: schemas.TableSpec) -> bool:
+        """Whether there is such a table."""
+        if self._data_dir.startswith(CATALOG):
+            database = self._data_dir.removeprefix(CATALOG)
+            return self._spark.catalog.tableExists(f"{database}.{table.name}")
+        paths = (f"{self._data_dir}/{table.name}{ending}" for ending in ("", ".parquet"))
+        return any(Location(self._spark, path).exists() for path in paths)
+
     def _read(self, table: schemas.TableSpec) -> DataFrame:
         if self._data_dir.startswith(CATALOG):
             return read_catalog_table(self._spark, self._data_dir.removeprefix(CATALOG), table)

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.metrics.model import Fact, Metric
+from cellgauge.metrics.model import Fact, Metric, SemanticModel
 from cellgauge.metrics.network import EQUIPMENT, QUALITY, WEATHER, network_model
 from cellgauge.plans.inputs import Inputs
 from cellgauge.session import output_path
@@ -25,7 +25,7 @@ def define_semantic_model(
     """
     view = Inputs(spark, data_dir).metrics()
     checked = view.model.to_frame(spark).join(view.check(), ["table", "name"], "left")
-    stored = StoredTable(spark, output_path(spark, output_dir, "semantic_model")).replace(checked)
+    stored = _model_at(spark, output_dir).replace(checked)
     key = F.concat(F.lit("("), F.array_join("key", ", "), F.lit(")"))
     formula = F.coalesce(
         "expression",
@@ -60,9 +60,14 @@ def query_metrics(
     by: Sequence[str] = (),
     where: Mapping[str, Any] | None = None,
     count_as: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Serve any request for named metrics by named dimensions; synonyms serve as names."""
-    return plain_numbers(Inputs(spark, data_dir).metrics().query(metrics, by, where, count_as))
+    """Serve any request for named metrics by named dimensions; synonyms serve as names.
+
+    With ``model_dir`` the definitions are those stored there, and otherwise the built-in ones.
+    """
+    model = SemanticModel.from_frame(_model_at(spark, model_dir).read()) if model_dir else None
+    return plain_numbers(Inputs(spark, data_dir).metrics(model).query(metrics, by, where, count_as))
 
 
 def network_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +121,9 @@ def metrics_by_synonym(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_metrics(spark, data_dir, metrics, ["地方", "年"])
 
 
+def _model_at(spark: SparkSession, folder: str | None) -> StoredTable:
+    return StoredTable(spark, output_path(spark, folder, "semantic_model"))
+
+
 def _names(kind: type[Fact | Metric], table: str | None = None) -> list[str]:
     return [definition.name for definition in network_model().all(kind, table)]

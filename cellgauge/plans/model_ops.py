@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.dates import TEST
 from cellgauge.ml import monitoring, traffic
 from cellgauge.ml.anomaly import ANOMALY_MODEL, score_split, train_anomaly
-from cellgauge.ml.registry import FIRST_VERSION, ModelRegistry
+from cellgauge.ml.registry import DEFAULT, FIRST_VERSION, ModelRegistry
 from cellgauge.ml.traffic import TRAFFIC_MODEL
 from cellgauge.ml.trees import TreeModel
 from cellgauge.operators.features import HOLIDAY, TRAFFIC_FEATURES, of_split, with_holidays
@@ -46,7 +46,7 @@ def set_default_version(spark: SparkSession, output_dir: str, name: str, version
 
 
 def score_table(
-    spark: SparkSession, table_path: str, output_dir: str, name: str, version: str | None = None
+    spark: SparkSession, table_path: str, output_dir: str, name: str, version: str = DEFAULT
 ) -> DataFrame:
     """Add a stored model's prediction to any Parquet table that has its features."""
     return registry_at(spark, output_dir).load(name, version).run(spark.read.parquet(table_path))

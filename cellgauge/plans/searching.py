@@ -17,7 +17,7 @@ from cellgauge.operators.current import current_profiles
 from cellgauge.plans.inputs import Inputs
 from cellgauge.search.corpus import ATTRIBUTES, REQUEST_FILTERS, TEXT_COLUMNS, search_text
 from cellgauge.search.questions import answer
-from cellgauge.search.text_index import TextIndex
+from cellgauge.search.text_index import TextIndex, index_at
 from cellgauge.search.vector_index import VectorIndex
 from cellgauge.search.vectors import DIMENSIONS, nearest_areas
 from cellgauge.session import checkpointed, output_path
@@ -25,7 +25,6 @@ from cellgauge.text.enrich import enrich
 from cellgauge.text.models import Embedder, embed
 from cellgauge.text.offline import hashing_embedder
 
-TEXT_INDEX = "search_index"
 HIT_METRICS = ("avg_download_speed", "avg_latency", "avg_call_drop", "total_traffic")
 
 
@@ -33,7 +32,7 @@ def build_search_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build and store the text index of the current profiles, and return its documents."""
-    index = _index_at(spark, output_dir).build(Inputs(spark, data_dir).profiles())
+    index = index_at(spark, output_dir).build(Inputs(spark, data_dir).profiles())
     return index.documents().select(
         "area_id", *ATTRIBUTES, search_text().alias("search_text"), "term_count", "vector_norm"
     )
@@ -49,7 +48,7 @@ def refresh_search_index(
 
     Where there is no index yet, it is first built from the revisions before ``indexed_until``.
     """
-    profiles, index = Inputs(spark, data_dir).profiles(), _index_at(spark, output_dir)
+    profiles, index = Inputs(spark, data_dir).profiles(), index_at(spark, output_dir)
     if not index.exists():
         index.build(profiles.where(F.to_date("created_at") < indexed_until))
     changes = index.refresh(profiles)
@@ -136,10 +135,6 @@ def search_by_model(
     return nearest_areas(requests, areas, dimensions=dimensions)
 
 
-def _index_at(spark: SparkSession, folder: str | None) -> TextIndex:
-    return TextIndex(spark, output_path(spark, folder, TEXT_INDEX))
-
-
 def _ready_index(spark: SparkSession, data_dir: str, index_dir: str | None) -> TextIndex:
-    index = _index_at(spark, index_dir)
+    index = index_at(spark, index_dir)
     return index if index_dir else index.build(Inputs(spark, data_dir).profiles())

@@ -19,9 +19,10 @@ from cellgauge.operators import features
 from cellgauge.operators.combine import stack
 from cellgauge.plans.inputs import Inputs
 from cellgauge.plans.modelling import registry_at
-from cellgauge.plans.searching import build_search_index
+from cellgauge.search.text_index import index_at
 from cellgauge.session import new_folder, side_by_side
 from cellgauge.settings import LOOKBACK_DAYS, RECENT_DAYS, REPORTING_DATE
+from cellgauge.sources.schemas import AREA_PROFILES
 from cellgauge.sources.tables import StoredTable
 from cellgauge.text.enrich import enrich
 
@@ -58,7 +59,7 @@ class Workflow:
         self.jobs: dict[str, Callable[[], DataFrame]] = {
             "enrich_areas": self._enrich_areas,
             "daily_weather": self._inputs.weather,
-            "build_search_index": partial(build_search_index, spark, data_dir, output_dir),
+            "build_search_index": self._build_search_index,
             "training_days": self._training_days,
             "train_anomaly_model": self._train_anomaly_model,
             "score_anomaly_holdout": self._score_anomaly_holdout,
@@ -117,6 +118,13 @@ class Workflow:
     def _enrich_areas(self) -> DataFrame:
         return enrich(self._inputs.areas())
 
+    def _build_search_index(self) -> DataFrame:
+        """Index the edited profiles, or the enriched areas of a carrier that keeps none."""
+        has_profiles = self._inputs.has(AREA_PROFILES)
+        source = self._inputs.profiles() if has_profiles else self._read("enrich_areas")
+        documents = index_at(self._spark, self._output_dir).build(source).documents()
+        return documents.select("area_id", "revision_id", "term_count", "vector_norm")
+
     def _training_days(self) -> DataFrame:
         days = features.daily_table(self._inputs.reports(), self._read("daily_weather"))
         return features.complete_days(days)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from cellgauge.functions.text import search_terms
 from cellgauge.operators.joins import broadcast_if_small, lookup, probe_join
 from cellgauge.search.corpus import TEXT_COLUMNS, best_hits, search_corpus, search_text
-from cellgauge.session import checkpointed, spread
+from cellgauge.session import checkpointed, output_path, spread
 from cellgauge.settings import SEARCH_HITS
 from cellgauge.sources.versions import Versions
 
@@ -127,6 +127,11 @@ class TextIndex:
         return reader.parquet(self._versions.path(f"{index['folder']}/{name}"))
 
 
+def index_at(spark: SparkSession, output_dir: str | None) -> TextIndex:
+    """The text index that the jobs of one output folder share."""
+    return TextIndex(spark, output_path(spark, output_dir, "search_index"))
+
+
 def _count_terms(rows: DataFrame, key: str, text: Column, *carried: Column) -> DataFrame:
     occurrences = rows.select(key, *carried, F.explode(search_terms(text)).alias("term"))
     return occurrences.groupBy(occurrences.columns).count()

@@ -19,8 +19,9 @@ def test_options_are_typed_and_results_can_be_saved(spark, tiny_data, tmp_path):
 
 
 def test_metrics_can_be_requested_in_japanese(spark, tiny_data, capsys):
-    main(["query_metrics", tiny_data, "総通信量", "平均気温", "--by", "年"])
-    assert "period_avg_temperature" in capsys.readouterr().out
+    main(["query_metrics", tiny_data, "総通信量", "平均気温", "--by", "年", "--where", "年=2023"])
+    header, row = [line for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert "period_avg_temperature" in header and " 2023|" in row
 
 
 def test_a_wrong_name_is_reported_without_a_traceback(spark, tiny_data, capsys):

@@ -1,5 +1,8 @@
 """Every job that has a DuckDB statement returns exactly the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from cellgauge.plans import (
@@ -88,11 +91,23 @@ SIZE_CHECKED = (
 )
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_data, awkward_data, empty_data):
+    """Every job's rows on every data folder. The jobs are small, so several run at a time."""
+
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
+
+    runs = product(STATEMENTS, (sample_data, awkward_data, empty_data))
+    with ThreadPoolExecutor(6) as pool:
+        return {arguments: pool.submit(run, *arguments) for arguments in runs}
+
+
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_sql(spark, request, job, data):
+def test_job_matches_sql(results, request, job, data):
     data_dir = request.getfixturevalue(data)
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
+    assert_same_rows(results[job, data_dir].result(), run_sql(data_dir, STATEMENTS[job]))
 
 
 @pytest.mark.parametrize("job", SIZE_CHECKED)

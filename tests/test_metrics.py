@@ -17,7 +17,7 @@ from cellgauge.metrics.model import (
 )
 from cellgauge.metrics.network import EQUIPMENT, QUALITY, network_model
 from cellgauge.plans.inputs import Inputs
-from cellgauge.plans.metrics import define_semantic_model
+from cellgauge.plans.metrics import define_semantic_model, query_metrics
 from cellgauge.sources.tables import StoredTable
 from tests.support import plan_of, report, tuples, write_tables
 
@@ -140,5 +140,6 @@ def test_the_model_is_listed_stored_and_read_back(spark, star, tmp_path):
     assert listed.where("(object_kind = 'metric') = (aggregation IS NULL)").isEmpty()
     stored = StoredTable(spark, f"{tmp_path}/semantic_model").read()
     assert SemanticModel.from_frame(stored).definitions == MODEL.definitions
+    assert tuples(query_metrics(spark, star, ["総通信量"], model_dir=str(tmp_path))) == [(31,)]
     filled = dict(stored.select("name", "filled_rows").collect())
     assert (filled["traffic_fact"], filled["latency_fact"]) == (5, 0)

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -11,7 +12,10 @@ from cellgauge.ml.trees import Trees
 from cellgauge.operators.features import ANOMALY_FEATURES, TRAFFIC_FEATURES
 from cellgauge.plans import anomalies, features, forecasts, model_ops
 from cellgauge.plans.workflow import Workflow, run_all_analytics
-from tests.support import assert_same_rows, tuples
+from cellgauge.search.text_index import index_at
+from cellgauge.sources.schemas import AREA_MASTER
+from cellgauge.text.labels import TOURIST
+from tests.support import arrow_table, assert_same_rows, tuples
 
 
 def step_model(height):
@@ -118,6 +122,14 @@ def test_a_stopped_flow_resumes_and_a_repeated_one_doubles_nothing(spark, awkwar
     assert ModelRegistry(spark, f"{tmp_path}/models").catalog().count() == 2
 
 
+def test_without_profiles_the_flow_indexes_the_enriched_areas(spark, tmp_path):
+    area = {"area_id": "A", "area_name": "湾岸エリア"}
+    pq.write_table(arrow_table(AREA_MASTER, [area, area]), tmp_path / "area_master.parquet")
+    Workflow(spark, str(tmp_path), str(tmp_path)).run("enrich_areas", "build_search_index")
+    indexed = index_at(spark, str(tmp_path)).documents()
+    assert tuples(indexed, "area_id", "area_type") == [("A", TOURIST)]
+
+
 def test_the_catalog_records_what_training_measured(spark, sample_data, flow):
     catalog, results = model_ops.model_catalog(spark, sample_data).toPandas(), flow[1]
     assert len(catalog) == 5 and catalog.is_default.all() and set(catalog.version) == {"v1"}
