@@ -22,7 +22,7 @@ from cellgauge.session import checkpointed
 
 AREA_TRAFFIC_MODEL = "area_traffic"
 
-# Relative to each area's own level, a few trees learn the weekly pattern; more do no better.
+# Relative to each area's own level, a few trees learn the weekly pattern; more add little.
 AREA_BOOSTING = BoostSettings(trees=6, depth=5, learning_rate=0.6, row_share=1, feature_share=1)
 
 # Where trees may cut each feature. The lags are log ratios to the previous week's mean.

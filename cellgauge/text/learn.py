@@ -39,20 +39,21 @@ def with_label_split(
 def predict_types(labelled: DataFrame, labels: Sequence[Label] = AREA_TYPES) -> DataFrame:
     """Fit naive Bayes to the train rows' names and descriptions, and add ``predicted_type``.
 
-    Naive Bayes needs one pass over the rows and is little moved by a share of wrong labels. A term
-    counts once per text, so one very long description cannot outweigh the others. Without train
-    rows every area gets the last label.
+    Naive Bayes needs one pass over the rows and is little moved by a share of wrong labels. Its
+    complement form (Rennie et al., ICML 2003) does not favour the types that have the most labels.
+    Without train rows every area gets the last label.
     """
-    terms = F.array_distinct(search_terms(joined_text("area_name", "area_description")))
+    terms = search_terms(joined_text("area_name", "area_description"))
     rows = checkpointed(spread(labelled, "area_id"))
     is_train = F.col("split") == TRAIN
     seen = sorted(row[0] for row in rows.where(is_train).select("given_type").distinct().collect())
     if len(seen) < 2:
         return rows.withColumn("predicted_type", F.lit(seen[0] if seen else labels[-1].name))
 
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
     featured = hashing.transform(rows.withColumn("terms", terms))
     label = F.array_position(F.lit(seen), F.col("given_type")) - 1
-    model = NaiveBayes(smoothing=0.1).fit(featured.where(is_train).withColumn("label", label))
+    training = featured.where(is_train).withColumn("label", label)
+    model = NaiveBayes(modelType="complement", smoothing=0.1).fit(training)
     predicted = F.lit(seen)[F.col("prediction").cast("int")].alias("predicted_type")
     return model.transform(featured).select(*labelled.columns, predicted)
