@@ -15,10 +15,9 @@ from cellgauge.functions.dates import split_name
 from cellgauge.ml.boosting import BoostedModel, fit_on_grid
 from cellgauge.ml.greedy_trees import BoostSettings
 from cellgauge.operators.current import AREA
-from cellgauge.operators.features import HISTORY_FEATURES, LAGS, PRIOR_WEEK_MEAN, forecast_columns
+from cellgauge.operators.features import LAGS, PRIOR_WEEK_MEAN, forecast_columns
 from cellgauge.operators.kpis import TRAFFIC
 from cellgauge.operators.series import WEEK, rows_earlier
-from cellgauge.session import checkpointed
 
 AREA_TRAFFIC_MODEL = "area_traffic"
 
@@ -59,17 +58,25 @@ def last_week_errors(series: DataFrame) -> DataFrame:
     )
 
 
-def forecast_ahead(series: DataFrame, origin: date, days: int = WEEK) -> DataFrame:
-    """Forecast the ``days`` after ``origin`` for each area with a week of values that ends on it.
+def features_for_origin(series: DataFrame, origin: date) -> DataFrame:
+    """Add the history features to one traffic value per area and date.
 
-    ``series`` has one traffic value per area and date. The model and the forecasts see only those
-    through the origin; later ones are returned beside them as ``actual_gb``.
+    The row of the origin also gets ``week``, its own value after the six before it, from the same
+    sort.
     """
-    day = F.col("measure_date")
     week = F.array(*[rows_earlier(TRAFFIC, rows, AREA) for rows in reversed(range(WEEK))])
-    weeks = series.withColumns({**forecast_columns(AREA), "week": F.when(day == origin, week)})
-    featured = checkpointed(weeks)
-    model = fit_area_model(featured.where(day <= origin), HISTORY_FEATURES)
+    on_origin = F.when(F.col("measure_date") == origin, week)
+    return series.withColumns({**forecast_columns(AREA), "week": on_origin})
+
+
+def forecast_ahead(
+    model: BoostedModel, featured: DataFrame, origin: date, days: int = WEEK
+) -> DataFrame:
+    """Forecast the ``days`` after ``origin`` for each area with seven values that end on it.
+
+    ``featured`` comes from ``features_for_origin``. The forecasts use nothing after the origin;
+    later values are only returned beside them as ``actual_gb``.
+    """
     last_week = featured.where(F.get("week", 0).isNotNull())
 
     def roll(weeks: pa.Array) -> pa.Array:
@@ -86,7 +93,7 @@ def forecast_ahead(series: DataFrame, origin: date, days: int = WEEK) -> DataFra
         F.get("week", WEEK - 1).alias("origin_gb"),
         "predicted_gb",
     )
-    actuals = featured.where(day > origin).select(
+    actuals = featured.where(F.col("measure_date") > origin).select(
         "area_id", F.col("measure_date").alias("forecast_date"), F.col(TRAFFIC).alias("actual_gb")
     )
     return forecasts.join(actuals, ["area_id", "forecast_date"], "left").select(

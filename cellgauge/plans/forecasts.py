@@ -5,10 +5,16 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellgauge.functions.dates import TEST, TRAIN
 from cellgauge.ml import traffic
-from cellgauge.ml.area_traffic import AREA_TRAFFIC_MODEL, fit_area_model, forecast_ahead
+from cellgauge.ml.area_traffic import (
+    AREA_TRAFFIC_MODEL,
+    features_for_origin,
+    fit_area_model,
+    forecast_ahead,
+)
 from cellgauge.ml.registry import FIRST_VERSION
 from cellgauge.operators.current import AREA, AREA_DAY
 from cellgauge.operators.features import (
@@ -108,4 +114,6 @@ def area_week_ahead_forecast(
 ) -> DataFrame:
     """Forecast every area's traffic for the seven days after an origin, each day from the last."""
     series = daily_means(Inputs(spark, data_dir).reports(), [TRAFFIC], AREA)
-    return forecast_ahead(checkpointed(series.drop("report_count").dropna()), origin)
+    rows = checkpointed(features_for_origin(series.drop("report_count").dropna(), origin))
+    model = fit_area_model(rows.where(F.col("measure_date") <= origin), HISTORY_FEATURES)
+    return forecast_ahead(model, rows, origin)

@@ -37,8 +37,15 @@ def batch_note(batch_id: int) -> dict[str, int]:
 
 
 def is_applied(table: StoredTable, batch_id: int) -> bool:
-    """Whether the table already holds this batch."""
-    return table.notes().get(_BATCH, -1) >= batch_id
+    """Whether the table already holds this batch.
+
+    Spark repeats only the last batch. An earlier one means that the stream's checkpoint was lost,
+    and then neither skipping it nor adding it again would be right.
+    """
+    last = table.notes().get(_BATCH, -1)
+    if batch_id < last:
+        raise RuntimeError(f"{table.path} holds batch {last}, but its stream is at {batch_id}")
+    return batch_id == last
 
 
 def mirror(aggregate: DataFrame, table: StoredTable, key: Sequence[str]) -> DataStreamWriter:

@@ -21,6 +21,7 @@ from cellgauge.sources.schemas import AREA_PROFILES, NETWORK_QUALITY, STATION_WE
 from cellgauge.sources.tables import StoredTable, plain_numbers
 from cellgauge.sources.versions import Versions
 from cellgauge.streaming.daily import regional_days
+from cellgauge.streaming.sinks import batch_note, is_applied
 from tests.awkward_tables import awkward_tables
 from tests.support import arrow_table, assert_same_rows, report, tuples
 
@@ -87,6 +88,13 @@ def test_a_stream_ends_at_the_batch_result_despite_a_crash(spark, awkward_data,
     assert_same_rows(result, batch_job(spark, awkward_data).select(result.columns))
 
 
+def test_a_stream_that_has_lost_its_checkpoint_is_stopped(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path)).replace(spark.range(1), notes=batch_note(5))
+    assert is_applied(table, 5) and not is_applied(table, 6)
+    with pytest.raises(RuntimeError, match="holds batch 5"):
+        is_applied(table, 0)
+
+
 def test_a_late_report_revises_rows_across_gaps_and_leaves_far_months_alone(spark, tmp_path):
     feed = Feed(spark, tmp_path, following.follow_area_features)
     sparse = [date(2025, month, day) for month in (1, 2, 4, 6, 8, 10, 12) for day in (3, 9, 17, 28)]

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from math import asinh, sinh
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +12,10 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
-from cellgauge.ml.boosting import BoostedModel, fit_boosted, trees_of
+from cellgauge.ml.area_traffic import features_for_origin, fit_area_model, forecast_ahead
+from cellgauge.ml.boosting import BoostedModel, fit_boosted, fit_on_grid, trees_of
 from cellgauge.ml.greedy_trees import BoostSettings, grow_boosted_trees
+from cellgauge.operators.features import HISTORY_FEATURES, forecast_columns
 from cellgauge.plans import forecasts
 from cellgauge.plans.features_sql import AREA_TRAFFIC_FEATURES, RECENT_FEATURES, TRAFFIC_FEATURES
 from tests.support import assert_same_rows, run_sql, tuples
@@ -96,6 +99,34 @@ def test_a_constant_target_needs_no_split(weekly):
     assert {row.prediction for row in model.with_prediction(weekly).collect()} == {1}
 
 
+def test_fitting_on_a_grid_weighs_every_row_and_cuts_at_the_grids_values(spark):
+    ratios = [(5.0, 0.0)] * 2 + [(10.0, 0.6)] + [(10.5, 1.0)] * 3 + [(99.0, 2.0)]
+    days = [(x, size, sinh(asinh(size) + ratio)) for x, ratio in ratios for size in (0.0, 900.0)]
+    rows = spark.createDataFrame([*days, (None, 1.0, 1e9)], "x double, size double, y double")
+    stump = BoostSettings(trees=1, depth=1, row_share=1, feature_share=1)
+    model = fit_on_grid(rows, {"x": (7, 10), "size": (100,)}, "y", stump, "size", relative=())
+    scored = model.with_prediction(rows)
+    learned = scored.selectExpr("x", "round(asinh(prediction) - asinh(size), 6)").distinct()
+    assert tuples(learned) == [(None, None), (5, 0.2), (10, 0.2), (10.5, 1.25), (99, 1.25)]
+
+
+def test_each_forecast_is_the_prediction_for_the_series_extended_by_the_earlier_ones(spark, weekly):
+    origin = date(2025, 10, 29)
+    series = weekly.where("day % 11 > 0").selectExpr(
+        "explode(array('A', 'B')) AS area_id",
+        f"DATE '{origin}' + int(day - 729) AS measure_date",
+        "traffic AS total_traffic_gb",
+    )
+    series = series.where(f"area_id = 'A' OR measure_date > DATE '{origin}' - 7")
+    featured = features_for_origin(series, origin)
+    model = fit_area_model(featured, HISTORY_FEATURES)
+    ahead = forecast_ahead(model, featured, origin)["area_id", "forecast_date", "predicted_gb"]
+    extended = series.union(ahead).withColumns(forecast_columns(["area_id"]))
+    expected = model.with_prediction(extended.where(f"measure_date > '{origin}'"))
+    assert tuples(ahead, "area_id") == [("A",)] * 7
+    assert_same_rows(ahead, expected["area_id", "measure_date", "prediction"].toDF(*ahead.columns))
+
+
 def test_the_national_model_beats_the_train_mean(held_out, features):
     train, test = (features[features.split == split] for split in ("train", "test"))
     assert sorted(held_out.measure_date) == sorted(test.measure_date)
