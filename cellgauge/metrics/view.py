@@ -26,6 +26,7 @@ from cellgauge.metrics.model import (
 )
 from cellgauge.operators.combine import line_up, stack
 from cellgauge.operators.joins import broadcast_if_small, lookup
+from cellgauge.sources.tables import plain_numbers
 
 
 class _Aggregates:
@@ -56,6 +57,8 @@ class _Aggregates:
 
 @dataclass(frozen=True)
 class _Request:
+    """The groups and filters of a request, with their names resolved."""
+
     dimensions: Sequence[Dimension]
     filters: Sequence[tuple[Field, Column]]
     value_tables: Sequence[tuple[Field, DataFrame]]
@@ -122,7 +125,10 @@ class SemanticView:
         )
 
     def rows(self, table: str, names: Sequence[str]) -> DataFrame:
-        """Every row of a table with the named facts and dimensions, its own or its parents'."""
+        """Every row of a table with the named facts and dimensions, its own or its parents'.
+
+        Decimals come back as plain numbers; a parent's are converted before the join, once each.
+        """
         table = self.model.find(Table, table).name
         wanted = [self.model.find(Field, name, [table]) for name in names]
         centre, links = self.model.centre({table, *(field.table for field in wanted)})
@@ -130,12 +136,12 @@ class SemanticView:
             raise ModelError(f"A row of {table} has no single row of {centre}")
         rows = self._fields(table)
         for link in links:
-            parent = self._parent(link, wanted)
+            parent = plain_numbers(self._parent(link, wanted))
             if self._is_daily(link.parent):
                 rows = rows.join(F.broadcast(parent), link.name, "left")
             else:
                 rows = lookup(rows, parent, link.name)
-        return rows.select(_outputs(wanted))
+        return plain_numbers(rows.select(_outputs(wanted)))
 
     def check(self) -> DataFrame:
         """Resolve every definition against its table, and count the rows that fill each field.

@@ -51,22 +51,28 @@ class BoostedModel(TreeModel):
     relative: tuple[str, ...] = ()
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        return self._on_own_scale(rows, lambda seen: self.trees.total(seen)[:, None])[:, 0]
+        return self._in_target_units(self.trees.total(self._as_trees_see(rows)), rows)
 
-    def with_staged_predictions(self, rows: DataFrame, name: str = "predictions") -> DataFrame:
-        """Add an array of the predictions of the first tree, the first two, and so on."""
+    def staged(self, rows: np.ndarray) -> np.ndarray:
+        """For each row, the prediction of the first tree, of the first two, and so on."""
+        sums = self.trees.running_totals(self._as_trees_see(rows))
+        return self._in_target_units(sums.T, rows).T
 
-        def staged(matrix: np.ndarray) -> np.ndarray:
-            return self._on_own_scale(matrix, self.trees.running_totals)
+    def with_staged_predictions(self, rows: DataFrame, name: str = "predictions") -> DataFrame:
+        """Add those predictions as an array."""
+        return rows.withColumn(name, self._column(rows, self.staged, pa.list_(pa.float64())))
 
-        return rows.withColumn(name, self._column(rows, staged, pa.list_(pa.float64())))
+    def _level_of(self, rows: np.ndarray) -> np.ndarray:
+        return np.arcsinh(rows[:, self.features.index(self.level)])
 
-    def _on_own_scale(self, rows: np.ndarray, sums: Callable) -> np.ndarray:
+    def _as_trees_see(self, rows: np.ndarray) -> np.ndarray:
         if self.level is None:
-            return sums(rows)
-        level = np.arcsinh(rows[:, [self.features.index(self.level)]])
-        is_relative = np.isin(self.features, self.relative)
-        return np.sinh(level + sums(np.where(is_relative, np.arcsinh(rows) - level, rows)))
+            return rows
+        differences = np.arcsinh(rows) - self._level_of(rows)[:, None]
+        return np.where(np.isin(self.features, self.relative), differences, rows)
+
+    def _in_target_units(self, sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return sums if self.level is None else np.sinh(self._level_of(rows) + sums)
 
 
 def fit_boosted(
@@ -117,6 +123,7 @@ def fit_on_grid(
     in_fixed_order = cells.repartition(tasks, *features).sortWithinPartitions(features)
     model = _fit_across_cluster(in_fixed_order, features, target, settings)
 
+    # MLlib has split between bin numbers; put the grid's own values in their place.
     threshold = model.trees.threshold.copy()
     for number, cuts in enumerate(grid.values()):
         own = (model.trees.feature == number) & np.isfinite(threshold)

@@ -1,7 +1,8 @@
 """Jobs that catch up with a folder of arriving files, to be run as often as results are wanted.
 
 Each processes what has reached ``feed_dir`` since its last run, updates its table under
-``output_dir`` and returns that table.
+``output_dir`` and returns that table. A day's totals are those of the feed, so all of a day's rows
+must come through it.
 """
 
 from __future__ import annotations

@@ -50,7 +50,7 @@ def star_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         *("snapshot_date", "equipment_status", *_names(Fact, EQUIPMENT)),
         *("weather_date", *_names(Fact, WEATHER)),
     ]
-    return plain_numbers(Inputs(spark, data_dir).metrics().rows(QUALITY, names))
+    return Inputs(spark, data_dir).metrics().rows(QUALITY, names)
 
 
 def query_metrics(

@@ -77,13 +77,13 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute a narrow or small result once and keep it in the shared folder."""
+    """Compute a result once and keep it in the shared folder, for several later passes."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute a large result once as Parquet, so that later passes can prune and filter it."""
+    """The same as Parquet, which is slower to write but far smaller for text and vectors."""
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
