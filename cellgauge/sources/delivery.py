@@ -36,6 +36,16 @@ def target_table(pattern: str = CSV_FILES) -> Column:
     )
 
 
+def is_blank() -> Column:
+    """True where ``line_text`` holds nothing but perhaps a CR."""
+    return F.col("line_text").isin("", "\r")
+
+
+def is_record() -> Column:
+    """True for the lines that hold data: all but the header and the blank ones."""
+    return (F.col("line_no") != 1) & ~is_blank()
+
+
 class Delivery(ABC):
     """The files that one load works on."""
 
@@ -47,6 +57,10 @@ class Delivery(ABC):
     def files(self) -> DataFrame:
         """``file_path``, ``line_count``, ``size_bytes`` and ``landed_at`` of every file."""
 
+    @abstractmethod
+    def record_counts(self, selected: Column) -> DataFrame:
+        """``file_path`` and the number of ``records`` of each file that meets a condition."""
+
     def manifest(self, pattern: str = CSV_FILES) -> DataFrame:
         """List the files, whether the pattern selects each, and the table that it feeds."""
         return self.files().select(
@@ -75,6 +89,10 @@ class StagedDelivery(Delivery):
             F.max("landed_at").alias("landed_at"),
         )
 
+    def record_counts(self, selected: Column) -> DataFrame:
+        files = self.lines(selected).groupBy("file_path")
+        return files.agg(F.count_if(is_record()).alias("records"))
+
 
 class FolderDelivery(Delivery):
     """UTF-8 files at any depth under a folder. Large files are read by many tasks.
@@ -93,6 +111,13 @@ class FolderDelivery(Delivery):
             F.count("*").alias("line_count")
         )
 
+    def record_counts(self, selected: Column) -> DataFrame:
+        # The header is the first line of the first block, so the lines need not be numbered.
+        rows = self._text.where(selected).withColumn("row_id", F.monotonically_increasing_id())
+        is_filled = (~is_blank()).cast("int")
+        header = F.min_by(is_filled, F.when(F.col("block_start") == 0, F.col("row_id")))
+        return rows.groupBy("file_path").agg((F.sum(is_filled) - header).alias("records"))
+
 
 def open_delivery(spark: SparkSession, location: str) -> Delivery:
     """Open the ``stage_lines`` table at a location, or else the files that lie under it."""
@@ -103,12 +128,13 @@ def open_delivery(spark: SparkSession, location: str) -> Delivery:
 
 def with_origin(text: DataFrame, folder: str) -> DataFrame:
     """Give each line of a batch or streaming text scan its file, relative to ``folder``."""
-    root = Location(text.sparkSession, folder).absolute().rstrip("/")
-    escaped = F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    root = Location(text.sparkSession, folder).address().rstrip("/") + "/"
+    uri = F.col("_metadata.file_path")
+    relative = F.substr(uri, F.instr(uri, root) + len(root))
+    unescaped = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return text.select(
-        F.substr(absolute, F.lit(len(root) + 2)).alias("file_path"),
+        F.when(uri.contains("%"), unescaped).otherwise(relative).alias("file_path"),
         F.col("value").alias("line_text"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
         F.col("_metadata.file_size").alias("size_bytes"),

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, DecimalType
 from cellgauge.functions import csv
 from cellgauge.operators.combine import line_up
 from cellgauge.session import on_all_cores, side_by_side
-from cellgauge.sources.delivery import CSV_FILES, Delivery, carries, target_table
+from cellgauge.sources.delivery import CSV_FILES, Delivery, carries, is_record, target_table
 from cellgauge.sources.schemas import DELIVERED_TABLES, ColumnSpec, TableSpec
 from cellgauge.sources.tables import Partitioning, StoredTable
 
@@ -25,11 +25,6 @@ _TYPED, _QUARANTINE = "typed", "quarantine"
 BY_OUTCOME = Partitioning(f"if(reason IS NULL, '{_TYPED}', '{_QUARANTINE}')", shuffle=False)
 
 
-def is_record() -> Column:
-    """True for the lines that hold data: all but the header and the empty ones."""
-    return (F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r")
-
-
 def check_lines(lines: DataFrame, table: TableSpec) -> DataFrame:
     """Read every data line into the table's typed columns.
 
@@ -138,11 +133,9 @@ def load_counts(
     """
     table_name = target_table(pattern)
     delivered = (
-        delivery.lines(table_name.isNotNull())
-        .groupBy("file_path")
-        .agg(F.count_if(is_record()).alias("lines"))
+        delivery.record_counts(table_name.isNotNull())
         .groupBy(table_name.alias("table_name"))
-        .agg(F.count("*").alias("file_count"), F.sum("lines").alias("line_count"))
+        .agg(F.count("*").alias("file_count"), F.sum("records").alias("line_count"))
     )
     loaded, rejected = F.count_if(F.isnull("reason")), F.count("reason")
     counts = [loaded.alias("row_count"), rejected.alias("rejected_count")]

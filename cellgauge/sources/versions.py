@@ -26,9 +26,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
-    def absolute(self) -> str:
-        """The full path, without scheme and host."""
-        return self._files.makeQualified(self._path).toUri().getPath()
+    def address(self) -> str:
+        """The host and the full path, escaped as in a URI."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return (uri.getRawAuthority() or "") + uri.getRawPath()
 
     def names(self) -> list[str]:
         """Sorted names of the entries of this folder; none if it is missing."""
@@ -60,7 +61,7 @@ class Location:
     def rename(self, target: Location) -> None:
         """Give this file or folder a name that is not taken yet."""
         if target.exists() or not self._files.rename(self._path, target._path):
-            raise FileExistsError(f"Another job has written {target.absolute()}")
+            raise FileExistsError(f"Another job has written {target.address()}")
 
 
 class Versions:

@@ -50,7 +50,7 @@ def checked(spark):
 
 @pytest.fixture(scope="module")
 def delivery_folder(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("a delivery")
+    folder = tmp_path_factory.mktemp("a delivery 納品")
     for line in awkward_tables()["stage_lines"]:
         path = folder / line["file_path"]
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -125,8 +125,9 @@ def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 5001)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
     try:
-        lines = FolderDelivery(spark, str(tmp_path)).lines(F.lit(True))
-        rows = lines.withColumn("task", F.spark_partition_id()).collect()
+        delivery = FolderDelivery(spark, f"file://{tmp_path}/")
+        rows = delivery.lines(F.lit(True)).withColumn("task", F.spark_partition_id()).collect()
+        assert tuples(delivery.record_counts(F.lit(True))) == [("a.csv", 4999), ("b.csv", 4999)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 10_000 and len({row.task for row in rows}) > 10
