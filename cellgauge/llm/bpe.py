@@ -24,6 +24,19 @@ from cellgauge.llm.frames import whole_text, with_results
 # How byte-level tokenizers cut text into the pieces that merges stay within.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode has added since version 16. The tokenizers library does not
+# know them yet and cuts them as symbols, whereas the regex module does.
+LATE_ADDITIONS = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D "
+    "107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F "
+    "12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA "
+    "18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 "
+    "1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED "
+    "1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+_LATE = "[" + regex.sub(r"(\w+) ?", lambda point: chr(int(point[1], 16)), LATE_ADDITIONS) + "]"
+_CAREFUL_PATTERN = "(?V1)" + regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_LATE}]", PIECE_PATTERN)
+
 # Pieces up to this length are merged side by side, as rows of one array of trees.
 _BATCHED_BYTES = 64
 # Larger slices of text repeat more of their pieces, and each distinct piece is merged once.
@@ -133,7 +146,8 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> pa.ListArray:
 
 def _cut_into_pieces(texts: list[str], added: dict[str, int]) -> tuple[pa.Array, np.ndarray]:
     """All pieces in order, and how many each text has. An added token is a piece of its own."""
-    cut = regex.compile(PIECE_PATTERN).findall
+    has_late = pc.any(pc.match_substring_regex(pa.array(texts), _LATE)).as_py()
+    cut = regex.compile(_CAREFUL_PATTERN if has_late else PIECE_PATTERN).findall
     longest_first = sorted(added, key=len, reverse=True)
     isolate = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split
     per_text = []
