@@ -19,7 +19,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.llm.arrays import Texts, gram_buckets, hash_spans, offsets_of, run_sums, slices
+from cellgauge.llm.arrays import (
+    Texts,
+    gram_buckets,
+    hash_spans,
+    offsets_of,
+    ranges,
+    run_sums,
+    slices,
+)
 from cellgauge.llm.frames import whole_text, with_results
 from cellgauge.session import written
 
@@ -30,7 +38,9 @@ BUCKET_BITS, DIMENSIONS = 17, 8
 MAX_EXAMPLES = 20_000
 
 _MAX_SHARDS, _SHARD_EXAMPLES = 8, 250
-# A word that repeats the one before it takes this bucket, whichever word it is.
+# Keeps the first steps small for features that are too rare to say anything.
+_FIRST_SQUARE = 1e-5
+# A word that repeats the one before it has only this bucket, whichever word it is.
 _REPEAT_BUCKET = 0
 
 
@@ -116,7 +126,9 @@ def _features(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     is_space, words = texts.is_space(), texts.words()
     hashes = hash_spans(texts.data, words)
     buckets = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)
-    buckets[1:][(np.diff(hashes) == 0) & (np.diff(words.owners) == 0)] = _REPEAT_BUCKET
+    repeats = 1 + np.flatnonzero((np.diff(hashes) == 0) & (np.diff(words.owners) == 0))
+    buckets[repeats] = _REPEAT_BUCKET
+    is_space[ranges(words.starts[repeats], (words.ends - words.starts)[repeats])] = True
     yield buckets, np.bincount(words.owners, minlength=texts.size)
 
     size = len(texts.data)
@@ -163,8 +175,12 @@ def _descend_by_shard(
 def _descend(
     model: SubwordModel, rows: pa.Table, rates: np.ndarray, random: np.random.Generator
 ) -> None:
-    """Update the model in place, by one example for each rate."""
+    """Update the model in place, by one example for each rate.
+
+    A vector's share of a mean is tiny, so its steps are scaled by its own past gradients (AdaGrad).
+    """
     vectors, output, bias = model
+    squares = np.full(len(vectors), _FIRST_SQUARE, np.float32)
     bags, labels = list(_bags(rows["text"].combine_chunks())), rows["label"].to_numpy()
     epochs = [random.permutation(len(bags)) for _ in range(1 + len(rates) // len(bags))]
     for rate, example in zip(rates, np.concatenate(epochs)):
@@ -174,8 +190,8 @@ def _descend(
         logits = mean @ output + bias
         error = np.exp(logits - np.logaddexp.reduce(logits))
         error[labels[example]] -= 1
-        # Scaled so that the mean moves equally far, however many vectors it is spread over.
-        step = (rate * output @ error / max(shares @ shares, 1e-9)).astype(np.float32)
-        vectors[buckets] = own - shares[:, None] * step
+        slope = (output @ error).astype(np.float32)
+        squares[buckets] = seen = squares.take(buckets) + shares * shares * (slope @ slope)
+        vectors[buckets] = own - np.outer(float(rate) * shares / np.sqrt(seen), slope)
         output -= rate * np.outer(mean, error) / (1 + mean @ mean)
         bias -= rate * error / DIMENSIONS
