@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cellgauge.session import checkpointed
 
@@ -19,19 +19,22 @@ _WORD_BYTES = 8
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Measure whether rows of scalars and numeric arrays are small enough to broadcast."""
+    """Measure whether rows are small enough to broadcast."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    fixed = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("bigint")
-    size = rows.agg(F.sum(sum(map(_variable_bytes, rows.schema), fixed))).first()[0]
+    size = rows.agg(F.sum(F.lit(_bytes_of(F.struct("*"), rows.schema)))).first()[0]
     return (size or 0) <= limit
 
 
-def _variable_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, StringType):
-        return F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return F.coalesce(F.array_size(field.name), F.lit(0)) * _WORD_BYTES
-    return 0
+def _bytes_of(value: Column, data_type: DataType) -> Column | int:
+    if isinstance(data_type, (StringType, BinaryType)):
+        return _WORD_BYTES + F.zeroifnull(F.octet_length(value)).cast("bigint")
+    if isinstance(data_type, StructType):
+        return _WORD_BYTES + sum(_bytes_of(value[f.name], f.dataType) for f in data_type)
+    if isinstance(data_type, ArrayType):
+        start = F.lit(_WORD_BYTES).cast("bigint")
+        total = F.aggregate(value, start, lambda n, item: n + _bytes_of(item, data_type.elementType))
+        return F.coalesce(total, start)
+    return _WORD_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -53,35 +56,42 @@ def join_by_day(rows: DataFrame, days: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left-join a dimension of any size that has one row per key.
 
-    A small dimension is broadcast. Of a large one only the rows of hot keys are, and the other
-    keys go through a shuffle, where none is large enough to hold up a task. Spark's own skew
-    handling does not apply when a side comes straight out of an aggregation, as these do.
+    A small dimension is broadcast. Of a large one only the rows of hot keys are, or they are salted
+    if even those measure too large. The other keys go through a shuffle, where none is large enough
+    to hold up a task. Spark's own skew handling does not apply when a side comes straight out of an
+    aggregation, as these do.
     """
     if is_small(dimension):
         return rows.join(F.broadcast(dimension), key, "left")
-    frequent = rows.freqItems([key], HOT_SHARE).select(F.explode(f"{key}_freqItems").alias("hot"))
-    hot_keys = F.broadcast(checkpointed(frequent))
+    # Hot keys are listed by their hashes, which have a fixed size whatever the keys.
+    frequent = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE)
+    hot_keys = F.broadcast(checkpointed(frequent.select(F.explode("hash_freqItems").alias("hot"))))
 
     def part(side: DataFrame, how: str) -> DataFrame:
-        return side.join(hot_keys, side[key].eqNullSafe(hot_keys["hot"]), how)
+        return side.join(hot_keys, F.xxhash64(side[key]) == hot_keys["hot"], how)
 
-    hot = part(rows, "semi").join(F.broadcast(part(dimension, "semi")), key, "left")
+    hot = probe_join(part(rows, "semi"), part(dimension, "semi"), key, F.struct("*"), how="left")
     return hot.unionByName(part(rows, "anti").join(part(dimension, "anti"), key, "left"))
 
 
 def probe_join(
-    indexed: DataFrame, probes: DataFrame, key: str, spread_by: str, shards: int = 64
+    indexed: DataFrame,
+    probes: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    shards: int = 64,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join index rows to the probes of a batch of requests; both may repeat a key.
+    """Join index rows, inner or left, to the probes of a batch of requests; both may repeat a key.
 
     Probes that measure small are broadcast. Otherwise the index rows of each key are salted into
-    ``shards`` by the column ``spread_by``, and each probe is sent to every shard of its key.
+    ``shards`` by ``spread_by``, and each probe is sent to every shard of its key.
     """
     if is_small(probes):
-        return indexed.join(F.broadcast(probes), key)
+        return indexed.join(F.broadcast(probes), key, how)
     salted = indexed.withColumn("shard", F.pmod(F.hash(spread_by), F.lit(shards)))
     copies = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    return salted.join(copies, [key, "shard"]).drop("shard")
+    return salted.join(copies, [key, "shard"], how).drop("shard")
 
 
 def keep_areas(rows: DataFrame, areas: DataFrame) -> DataFrame:

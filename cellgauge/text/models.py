@@ -6,6 +6,7 @@ inside tasks, so it should open its weights or its connection on first use.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from cellgauge.operators.joins import lookup
 from cellgauge.session import spread, written
 from cellgauge.text.labels import Label
 
+logger = logging.getLogger(__name__)
+
 # Takes texts, labels and a task; gives for each text the names of the labels that fit, best first.
 Classifier = Callable[[list[str], Sequence[Label], str], Sequence[Sequence[str] | None]]
 # Gives one completion for each prompt.
@@ -54,6 +57,7 @@ class CallPolicy:
             try:
                 return model(batch)
             except Exception:
+                logger.warning("Model call %d failed; trying again", failures + 1, exc_info=True)
                 time.sleep(self.first_wait_seconds * 2**failures)
         return model(batch)
 
@@ -72,7 +76,7 @@ def ask_model(
     """Add the column ``reply``: the model's answer to the column ``text``, or null without a text.
 
     Calls are costly and need not be repeatable. So each distinct text is asked once, and the
-    replies are written to the shared folder before they are joined back to the rows.
+    replies are written to the shared folder before they are joined back by the text's digest.
     """
     arrow_type = to_arrow_type(reply_type)
 
@@ -83,8 +87,9 @@ def ask_model(
 
     texts = spread(rows.select(text).dropna().distinct(), text)
     schema = StructType().add(text, StringType()).add(reply, reply_type)
-    replies = written(texts.mapInArrow(answer, schema), "model_replies")
-    return lookup(rows, replies, text).select(*rows.columns, reply)
+    digest = F.unhex(F.sha2(text, 256)).alias("text_digest")
+    replies = written(texts.mapInArrow(answer, schema).select(digest, reply), "model_replies")
+    return lookup(rows.select("*", digest), replies, "text_digest").select(*rows.columns, reply)
 
 
 def classify(
