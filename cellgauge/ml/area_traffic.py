@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.aggregates import error_metrics
 from cellgauge.functions.dates import split_name
-from cellgauge.ml.boosting import BoostedModel, fit_on_grid
-from cellgauge.ml.greedy_trees import BoostSettings
+from cellgauge.ml.boosting import BoostedModel, BoostSettings, fit_relative
 from cellgauge.operators.current import AREA
 from cellgauge.operators.features import LAGS, PRIOR_WEEK_MEAN, forecast_columns
 from cellgauge.operators.kpis import TRAFFIC
@@ -21,31 +20,14 @@ from cellgauge.operators.series import WEEK, rows_earlier
 
 AREA_TRAFFIC_MODEL = "area_traffic"
 
-# Relative to each area's own level, a few trees learn the weekly pattern; more add little.
-AREA_BOOSTING = BoostSettings(trees=6, depth=5, learning_rate=0.6, row_share=1, feature_share=1)
-
-# Where trees may cut each feature. The lags are log ratios to the previous week's mean.
-_COARSE = (-0.3, -0.15, -0.05, 0.05, 0.15, 0.3)
-_FINE = (-0.4, -0.3, -0.2, -0.15, -0.1, -0.05, 0.01, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4)
-CUTS = {
-    "traffic_lag_1": _COARSE,
-    "traffic_lag_3": _COARSE,
-    "traffic_lag_7": _FINE,
-    PRIOR_WEEK_MEAN: (1, 300, 1000),
-    "day_of_week": range(6),
-    "month": range(1, 12),
-    "avg_temperature_c": (10, 25),
-    "precipitation_mm": (1, 10),
-    "wind_speed_kmh": (20,),
-}
+AREA_BOOSTING = BoostSettings(trees=40, depth=5, learning_rate=0.1)
 
 
 def fit_area_model(
     rows: DataFrame, features: Sequence[str], settings: BoostSettings = AREA_BOOSTING
 ) -> BoostedModel:
     """Fit boosted trees to how far a day's traffic lies from the area's previous week."""
-    grid = {name: CUTS[name] for name in features}
-    return fit_on_grid(rows, grid, TRAFFIC, settings, PRIOR_WEEK_MEAN, relative=tuple(LAGS))
+    return fit_relative(rows, features, TRAFFIC, settings, PRIOR_WEEK_MEAN, relative=tuple(LAGS))
 
 
 def last_week_errors(series: DataFrame) -> DataFrame:

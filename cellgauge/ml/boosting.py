@@ -1,37 +1,41 @@
-"""Boosted regression trees with squared error.
+"""Boosted regression trees with squared error, fitted by MLlib on all rows at every size.
 
-Tables that grow with the areas are fitted across the cluster by MLlib. MLlib runs one Spark job per
-level of every tree, which makes 1,800 jobs for 300 trees of depth 6 even on a thousand rows. A
-table that is counted to be that short, such as one row per day, is therefore fitted inside a task,
-and Spark spreads the candidate settings over tasks instead. Both ways give the same kind of model.
+MLlib cuts each feature at its quantiles and runs one Spark job for each level of every tree, so a
+fit takes about a minute for 300 trees of depth 6 even on a thousand rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.ml.greedy_trees import BoostSettings, grow_boosted_trees
-from cellgauge.ml.trees import TREE_COLUMNS, TreeModel, Trees, as_doubles, as_matrix
-from cellgauge.session import checkpointed, new_folder
+from cellgauge.ml.trees import TreeModel, Trees, as_doubles
+from cellgauge.session import checkpointed, new_folder, side_by_side
 
-# The most rows that are fitted inside one task: a century of days.
-SHORT_TABLE_ROWS = 36_525
+# The number of tasks follows from the rows alone, so a model does not depend on the cluster.
+_ROWS_PER_TASK = 50_000
 
-_WEIGHT = "row_weight"
-_MAX_BINS = 64
-_CELLS_PER_TASK = 20_000
-# A cell's mean is rounded, so that the order in which its rows were summed cannot tip a split.
-_MEAN_PLACES = 9
+
+@dataclass(frozen=True)
+class BoostSettings:
+    """How many trees to grow, how deep, and on what share of the rows and features."""
+
+    trees: int = 300
+    depth: int = 6
+    learning_rate: float = 0.05
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    seed: int = 42
+    bins: int = 64
 
 
 @dataclass(frozen=True)
@@ -76,126 +80,75 @@ class BoostedModel(TreeModel):
 
 
 def fit_boosted(
-    rows: DataFrame,
-    features: Sequence[str],
-    target: str,
-    candidates: Sequence[BoostSettings],
-    short_table_rows: int = SHORT_TABLE_ROWS,
+    rows: DataFrame, features: Sequence[str], target: str, candidates: Sequence[BoostSettings]
 ) -> list[BoostedModel]:
-    """Fit one model for each of the settings, on the rows that have all features and the target."""
-    rows = rows.select(as_doubles([*features, target])).dropna()
-    count = rows.count()
-    if count == 0:
-        return [_without_trees(features)] * len(candidates)
-    if count > short_table_rows:
-        rows = rows.withColumn(_WEIGHT, F.lit(1.0))
-        return [_fit_across_cluster(rows, features, target, settings) for settings in candidates]
-    return _fit_in_tasks(rows, features, target, candidates)
-
-
-def fit_on_grid(
+    """Fit one model for each of the settings, on the rows that have all features and the target.
+
+    Candidates that differ only in their number of trees share one fit, and the fits run side by
+    side. Rows are put in a fixed order first, so that they meet the same random draws on every run.
+    """
+    spark, columns = rows.sparkSession, [*features, target]
+    rows = rows.select(as_doubles(columns)).dropna()
+    tasks = math.ceil(rows.count() / _ROWS_PER_TASK)
+    if tasks == 0:
+        blank = BoostedModel(tuple(features), Trees.unsplit(0, 0), (0.0,) * len(features))
+        return [blank] * len(candidates)
+    ordered = rows.repartition(tasks, *columns).sortWithinPartitions(columns)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(ordered)
+    examples = checkpointed(assembled.select("features", F.col(target).alias("label")))
+
+    by_length = sorted(candidates, key=lambda settings: settings.trees)
+    longest = {replace(settings, trees=0): settings for settings in by_length}
+    fits = side_by_side(spark, *[partial(_fit, examples, full) for full in longest.values()])
+    fitted, models = dict(zip(longest, fits)), []
+    for settings in candidates:
+        trees, gains = fitted[replace(settings, trees=0)]
+        won = gains[: settings.trees].sum(axis=0)
+        shares = tuple((won / (won.sum() or 1)).tolist())
+        models.append(BoostedModel(tuple(features), trees.first(settings.trees), shares))
+    return models
+
+
+def fit_relative(
     rows: DataFrame,
-    grid: Mapping[str, Sequence[float]],
+    features: Sequence[str],
     target: str,
     settings: BoostSettings,
     level: str,
     relative: Sequence[str],
 ) -> BoostedModel:
-    """Fit one model to the complete rows of many series, each relative to its own ``level``.
-
-    ``grid`` gives each feature the ascending values at which trees may cut it. Under squared error,
-    all that matters of the rows in one cell of that grid is their number and their mean target. So
-    one aggregation reads the rows, and MLlib's many passes read only the cells.
-    """
-    features = list(grid)
-    rescaled = rows.dropna(subset=[*features, target]).withColumns(
-        {name: F.asinh(name) - F.asinh(level) for name in (*relative, target)}
-    )
-    # A bucket includes its lower edge, whereas a value that equals a cut goes left.
-    edges = [[-np.inf, *np.nextafter(cuts, np.inf), np.inf] for cuts in grid.values()]
-    bins = [f"{name}_bin" for name in features]
-    binned = Bucketizer(splitsArray=edges, inputCols=features, outputCols=bins).transform(rescaled)
-    summary = [F.round(F.avg(target), _MEAN_PLACES), F.count("*")]
-    cells = checkpointed(binned.groupBy(bins).agg(*summary).toDF(*features, target, _WEIGHT))
-    tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
-    if tasks == 0:
-        return _without_trees(features)
-    in_fixed_order = cells.repartition(tasks, *features).sortWithinPartitions(features)
-    model = _fit_across_cluster(in_fixed_order, features, target, settings)
-
-    # MLlib has split between bin numbers; put the grid's own values in their place.
-    threshold = model.trees.threshold.copy()
-    for number, cuts in enumerate(grid.values()):
-        own = (model.trees.feature == number) & np.isfinite(threshold)
-        threshold[own] = np.take(cuts, threshold[own].astype(int))
-    trees = replace(model.trees, threshold=threshold)
-    return replace(model, trees=trees, level=level, relative=tuple(relative))
-
+    """Fit one model to the complete rows of many series, each relative to its own ``level``."""
+    differences = {name: F.asinh(name) - F.asinh(level) for name in (*relative, target)}
+    [model] = fit_boosted(rows.withColumns(differences), features, target, [settings])
+    return replace(model, level=level, relative=tuple(relative))
 
-def _without_trees(features: Sequence[str]) -> BoostedModel:
-    return BoostedModel(tuple(features), Trees.unsplit(0, 0), (0.0,) * len(features))
 
-
-def _shares(gains: np.ndarray) -> tuple[float, ...]:
-    return tuple((gains / (gains.sum() or 1)).tolist())
-
-
-def _fit_in_tasks(
-    rows: DataFrame, features: Sequence[str], target: str, candidates: Sequence[BoostSettings]
-) -> list[BoostedModel]:
-    def fit(table: pa.Table) -> pa.Table:
-        number = table["candidate"][0]
-        matrix = as_matrix([table[name] for name in (*features, target)])
-        # Rows arrive in any order; sorted, they meet the same random draws on every run.
-        matrix = matrix[np.lexsort(matrix.T[::-1])]
-        trees, gains = grow_boosted_trees(matrix[:, :-1], matrix[:, -1], candidates[number.as_py()])
-        grown = trees.to_arrow().append_column("gains", pa.array(list(gains)))
-        return grown.append_column("candidate", pa.repeat(number, len(trees)))
-
-    numbers = range(len(candidates))
-    grown = (
-        rows.withColumn("candidate", F.explode(F.lit(list(numbers))))
-        .repartitionById(len(candidates), "candidate")
-        .groupBy("candidate")
-        .applyInArrow(fit, f"{TREE_COLUMNS}, gains array<double>, candidate int")
-        .toArrow()
-    )
-    models = []
-    for number in numbers:
-        own = grown.filter(pc.field("candidate") == number)
-        gains = np.sum(own["gains"].to_pylist(), axis=0)
-        models.append(BoostedModel(tuple(features), Trees.from_arrow(own), _shares(gains)))
-    return models
-
-
-def _fit_across_cluster(
-    rows: DataFrame, features: Sequence[str], target: str, settings: BoostSettings
-) -> BoostedModel:
-    folder = new_folder(rows.sparkSession, "boosted_trees")
-    # The cast also drops any metadata from which MLlib would take a feature for a category.
-    numeric = rows.select(as_doubles([*features, target, _WEIGHT]))
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(numeric)
+def _fit(examples: DataFrame, settings: BoostSettings) -> tuple[Trees, np.ndarray]:
     fitted = GBTRegressor(
-        labelCol=target,
-        weightCol=_WEIGHT,
         maxIter=settings.trees,
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=_MAX_BINS,
+        maxBins=settings.bins,
         seed=settings.seed,
-    ).fit(assembled)
-    trees = trees_of(rows.sparkSession, fitted, folder)
-    return BoostedModel(tuple(features), trees, _shares(fitted.featureImportances.toArray()))
+    ).fit(examples)
+    spark = examples.sparkSession
+    return trees_of(spark, fitted, new_folder(spark, "boosted_trees"))
+
 
+def trees_of(
+    spark: SparkSession, model: GBTRegressionModel, folder: str
+) -> tuple[Trees, np.ndarray]:
+    """The trees of an MLlib model on numeric features, and each tree's gain from each feature.
 
-def trees_of(spark: SparkSession, model: GBTRegressionModel, folder: str) -> Trees:
-    """The trees of an MLlib model on numeric features; only its saved files show its nodes."""
+    Only the model's saved files show its nodes.
+    """
     model.write().save(folder)
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
     nodes = {(node.treeID, node.id): node for node in saved}
     trees = Trees.unsplit(model.getNumTrees, model.getMaxDepth())
+    gains = np.zeros((len(trees), model.numFeatures))
     inner = trees.feature.shape[1]
     for tree, weight in enumerate(model.treeWeights):
         pending = [(0, nodes[tree, 0])]
@@ -206,8 +159,9 @@ def trees_of(spark: SparkSession, model: GBTRegressionModel, folder: str) -> Tre
             elif node.leftChild < 0:
                 pending.append((2 * place + 1, node))
             else:
+                gains[tree, node.split.featureIndex] += weight * node.gain * node.rawCount
                 trees.feature[tree, place] = node.split.featureIndex
                 trees.threshold[tree, place] = node.split.leftCategoriesOrThreshold[0]
                 pending.append((2 * place + 1, nodes[tree, node.leftChild]))
                 pending.append((2 * place + 2, nodes[tree, node.rightChild]))
-    return trees
+    return trees, gains

@@ -102,6 +102,12 @@ class ModelRegistry:
         entry = self._store(name, version, model, comment, metrics)
         self._publish(self._record(name), [entry], version)
 
+    def record_metrics(self, name: str, version: str, metrics: Metrics) -> None:
+        """Add to the metrics of a stored version."""
+        record = self._record(name)
+        _entry(record, version)["metrics"].update(metrics)
+        self._publish(record, record["versions"], record["default_version"])
+
     def retire(self, name: str) -> None:
         """Take a model out of the registry. Its files stay for jobs that are still using them."""
         self._publish(self._record(name), [], None)

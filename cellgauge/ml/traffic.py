@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.aggregates import error_metrics, root_mean_square
 from cellgauge.functions.dates import TEST, TRAIN, in_year
-from cellgauge.ml.boosting import BoostedModel, fit_boosted
-from cellgauge.ml.greedy_trees import BoostSettings
+from cellgauge.ml.boosting import BoostedModel, BoostSettings, fit_boosted
 from cellgauge.ml.registry import FIRST_VERSION, Metrics, ModelRegistry, ModelVersion
 from cellgauge.operators.combine import stack
 from cellgauge.operators.features import TRAFFIC_FEATURES, of_split
@@ -48,7 +47,12 @@ def train_traffic(rows: DataFrame, registry: ModelRegistry) -> BoostedModel:
 
 def held_out_errors(model: BoostedModel, rows: DataFrame) -> Metrics:
     """``MAE`` and ``RMSE`` over the test rows."""
-    errors = with_forecast(model, of_split(rows, TEST)).agg(*error_metrics(F.col("error_gb")))
+    return forecast_errors(with_forecast(model, of_split(rows, TEST)))
+
+
+def forecast_errors(forecasts: DataFrame) -> Metrics:
+    """``MAE`` and ``RMSE`` of rows that have their ``error_gb``."""
+    errors = forecasts.agg(*error_metrics(F.col("error_gb")))
     return {name.upper(): value for name, value in errors.first().asDict().items()}
 
 

@@ -67,6 +67,10 @@ class Trees:
     def __len__(self) -> int:
         return len(self.leaf)
 
+    def first(self, count: int) -> Trees:
+        """The first ``count`` trees."""
+        return Trees(self.feature[:count], self.threshold[:count], self.leaf[:count])
+
     def total(self, rows: np.ndarray) -> np.ndarray:
         """For each row, the sum of the leaves that it reaches."""
         return np.concatenate([leaves.sum(axis=1) for leaves in self._walk(rows)])

@@ -30,7 +30,7 @@ from cellgauge.operators.series import WEEK
 from cellgauge.operators.weather import WEATHER_FEATURES
 from cellgauge.plans.inputs import Inputs
 from cellgauge.plans.modelling import Modelling
-from cellgauge.session import checkpointed
+from cellgauge.session import written
 from cellgauge.settings import LOOKBACK_DAYS, REPORTING_DATE, SPLIT_DATE
 
 
@@ -99,14 +99,17 @@ def area_traffic_forecast(
     """Train one model on all areas, and predict each held-out day without seeing its traffic."""
     job = Modelling(spark, data_dir, output_dir)
     days = complete_days(job.inputs.days([TRAFFIC], AREA), (TRAFFIC, *WEATHER_FEATURES), AREA)
-    rows = checkpointed(days.withColumns(forecast_columns(AREA)).dropna())
+    rows = written(days.withColumns(forecast_columns(AREA)).dropna(), "area_days", "split")
     model = fit_area_model(of_split(rows, TRAIN), (*HISTORY_FEATURES, *WEATHER_FEATURES))
     comment = "Boosted trees for an area's next day, relative to its previous week"
-    errors = traffic.held_out_errors(model, rows)
-    job.registry.replace(AREA_TRAFFIC_MODEL, FIRST_VERSION, model, comment, errors)
+    job.registry.replace(AREA_TRAFFIC_MODEL, FIRST_VERSION, model, comment, {})
     stored = job.registry.load(AREA_TRAFFIC_MODEL).model
     forecasts = traffic.with_forecast(stored, stored.scorable(of_split(rows, TEST)))
-    return forecasts.select(*AREA_DAY, "actual_gb", "traffic_lag_1", "predicted_gb", "error_gb")
+    columns = (*AREA_DAY, "actual_gb", "traffic_lag_1", "predicted_gb", "error_gb")
+    forecasts = written(forecasts.select(*columns), "area_forecasts")
+    errors = traffic.forecast_errors(forecasts)
+    job.registry.record_metrics(AREA_TRAFFIC_MODEL, FIRST_VERSION, errors)
+    return forecasts
 
 
 def area_week_ahead_forecast(
@@ -114,6 +117,6 @@ def area_week_ahead_forecast(
 ) -> DataFrame:
     """Forecast every area's traffic for the seven days after an origin, each day from the last."""
     series = daily_means(Inputs(spark, data_dir).reports(), [TRAFFIC], AREA)
-    rows = checkpointed(features_for_origin(series.drop("report_count").dropna(), origin))
+    rows = written(features_for_origin(series.drop("report_count").dropna(), origin), "area_days")
     model = fit_area_model(rows.where(F.col("measure_date") <= origin), HISTORY_FEATURES)
     return forecast_ahead(model, rows, origin)

@@ -82,10 +82,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, purpose: str) -> DataFrame:
-    """The same as Parquet, which is slower to write but far smaller for text and vectors."""
+def written(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """The same as Parquet, which is slower to write but smaller, and lets later passes prune."""
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cellgauge.plans.workflow import run_all_analytics
 from cellgauge.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -46,6 +47,14 @@ def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def analytics_dir(spark, sample_data, tmp_path_factory):
+    """The results and models of the whole flow, so that the tests share one traffic fit."""
+    output_dir = str(tmp_path_factory.mktemp("analytics"))
+    run_all_analytics(spark, sample_data, output_dir)
+    return output_dir
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every table count as too large to broadcast, as it would be on a cluster."""

@@ -91,14 +91,13 @@ def test_sql_passes_features_by_position_and_nulls_through(spark, registry):
 
 
 @pytest.fixture(scope="module")
-def flow(spark, sample_data, tmp_path_factory):
-    """The output folder of a whole run, and its stored results as pandas tables."""
-    output_dir = str(tmp_path_factory.mktemp("flow"))
-    summary = run_all_analytics(spark, sample_data, output_dir).orderBy("step_no").toPandas()
-    workflow = Workflow(spark, sample_data, output_dir)
+def flow(spark, sample_data, analytics_dir):
+    """The folder of a whole run, and every job's stored result."""
+    workflow = Workflow(spark, sample_data, analytics_dir)
+    summary = workflow.summary().orderBy("step_no").toPandas()
     results = {job: workflow.result(job).read().toPandas() for job in summary.job_name}
     assert list(summary.row_count) == [len(rows) for rows in results.values()]
-    return output_dir, results
+    return analytics_dir, results
 
 
 @pytest.mark.parametrize(

@@ -13,15 +13,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from cellgauge.ml.area_traffic import features_for_origin, fit_area_model, forecast_ahead
-from cellgauge.ml.boosting import BoostedModel, fit_boosted, fit_on_grid, trees_of
-from cellgauge.ml.greedy_trees import BoostSettings, grow_boosted_trees
+from cellgauge.ml.boosting import BoostedModel, BoostSettings, fit_boosted, fit_relative, trees_of
+from cellgauge.ml.traffic import rounded_report
+from cellgauge.ml.trees import Trees
 from cellgauge.operators.features import HISTORY_FEATURES, forecast_columns
 from cellgauge.plans import forecasts
 from cellgauge.plans.features_sql import AREA_TRAFFIC_FEATURES, RECENT_FEATURES, TRAFFIC_FEATURES
+from cellgauge.plans.modelling import registry_at
+from cellgauge.sources.tables import StoredTable
 from tests.support import assert_same_rows, run_sql, tuples
 
 FEATURES = ["weekday", "season", "noise", "constant"]
 QUICK = BoostSettings(trees=12, depth=4, learning_rate=0.4, feature_share=1)
+STUMP = BoostSettings(trees=1, depth=1, row_share=1, feature_share=1)
 
 
 @pytest.fixture(scope="module")
@@ -36,13 +40,8 @@ def weekly(spark):
 
 
 @pytest.fixture(scope="module")
-def output_dir(tmp_path_factory):
-    return str(tmp_path_factory.mktemp("traffic"))
-
-
-@pytest.fixture(scope="module")
-def held_out(spark, sample_data, output_dir):
-    return forecasts.train_traffic_model(spark, sample_data, output_dir).toPandas()
+def held_out(spark, analytics_dir):
+    return StoredTable(spark, f"{analytics_dir}/train_traffic_model").read().toPandas()
 
 
 @pytest.fixture(scope="module")
@@ -50,9 +49,9 @@ def features(sample_data):
     return run_sql(sample_data, TRAFFIC_FEATURES).to_pandas()
 
 
-def with_traffic_tripled(data_dir, folder, since):
-    """A copy of the reports and the weather in which traffic is three times as high from a date."""
-    factor = f"if(measure_date >= DATE '{since}', 3, 1)"
+def with_traffic_scaled(data_dir, folder, since, times=3):
+    """A copy of the reports and the weather in which traffic is some times as high from a date."""
+    factor = f"if(measure_date >= DATE '{since}', {times}, 1)"
     changed = f"(total_traffic_gb * {factor})::DECIMAL(10, 1) AS total_traffic_gb"
     reports = run_sql(data_dir, f"SELECT * REPLACE ({changed}) FROM network_quality")
     pq.write_table(reports, folder / "network_quality.parquet")
@@ -60,18 +59,15 @@ def with_traffic_tripled(data_dir, folder, since):
     return str(folder)
 
 
-def test_one_stump_takes_the_best_split_and_shrinks_its_leaves():
-    rows, target = np.array([[1.0, 5], [2, 9], [3, 4], [4, 8]]), np.array([10.0, 40, 10, 40])
-    stump = BoostSettings(trees=1, depth=1, learning_rate=1, row_share=1, feature_share=1)
-    trees, gains = grow_boosted_trees(rows, target, stump)
-    assert (trees.feature[0, 0], trees.threshold[0, 0]) == (1, 6.5)
-    assert list(trees.total(rows)) == [15, 35, 15, 35]
-    assert list(gains[0]) == [0, 600]
+def test_one_stump_takes_the_best_split(spark):
+    rows = spark.createDataFrame([(1, 5, 10), (2, 9, 40), (3, 4, 10), (4, 8, 40)], ["a", "b", "y"])
+    [model] = fit_boosted(rows, ["a", "b"], "y", [STUMP])
+    assert (model.trees.feature[0, 0], model.trees.threshold[0, 0]) == (1, 6.5)
+    assert list(model.trees.leaf[0]) == [10, 40] and model.importances == (0, 1)
 
 
-@pytest.mark.parametrize("short_table_rows", [10_000, 0], ids=["in a task", "across the cluster"])
-def test_both_ways_of_fitting_learn_the_weekly_signal(weekly, short_table_rows):
-    [model] = fit_boosted(weekly.where("day < 500"), FEATURES, "traffic", [QUICK], short_table_rows)
+def test_boosting_learns_the_weekly_signal(weekly):
+    [model] = fit_boosted(weekly.where("day < 500"), FEATURES, "traffic", [QUICK])
     scored = model.with_prediction(weekly.where("day >= 500")).toPandas()
     assert (scored.prediction - scored.traffic).abs().mean() < 8
     assert sum(model.importances) == pytest.approx(1)
@@ -81,7 +77,7 @@ def test_both_ways_of_fitting_learn_the_weekly_signal(weekly, short_table_rows):
 def test_trees_read_from_mllib_predict_what_mllib_does(spark, weekly, tmp_path):
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(weekly)
     fitted = GBTRegressor(labelCol="traffic", maxIter=4, minInstancesPerNode=60).fit(assembled)
-    model = BoostedModel(tuple(FEATURES), trees_of(spark, fitted, f"{tmp_path}/model"))
+    model = BoostedModel(tuple(FEATURES), trees_of(spark, fitted, f"{tmp_path}/model")[0])
     both = model.with_prediction(fitted.transform(assembled).drop("features"), "ours").toPandas()
     assert list(both.ours) == pytest.approx(list(both.prediction), rel=1e-12)
 
@@ -99,12 +95,11 @@ def test_a_constant_target_needs_no_split(weekly):
     assert {row.prediction for row in model.with_prediction(weekly).collect()} == {1}
 
 
-def test_fitting_on_a_grid_weighs_every_row_and_cuts_at_the_grids_values(spark):
+def test_series_of_any_size_share_one_relative_model(spark):
     ratios = [(5.0, 0.0)] * 2 + [(10.0, 0.6)] + [(10.5, 1.0)] * 3 + [(99.0, 2.0)]
     days = [(x, size, sinh(asinh(size) + ratio)) for x, ratio in ratios for size in (0.0, 900.0)]
     rows = spark.createDataFrame([*days, (None, 1.0, 1e9)], "x double, size double, y double")
-    stump = BoostSettings(trees=1, depth=1, row_share=1, feature_share=1)
-    model = fit_on_grid(rows, {"x": (7, 10), "size": (100,)}, "y", stump, "size", relative=())
+    model = fit_relative(rows, ["x", "size"], "y", STUMP, "size", relative=())
     scored = model.with_prediction(rows)
     learned = scored.selectExpr("x", "round(asinh(prediction) - asinh(size), 6)").distinct()
     assert tuples(learned) == [(None, None), (5, 0.2), (10, 0.2), (10.5, 1.25), (99, 1.25)]
@@ -119,7 +114,7 @@ def test_each_forecast_is_the_prediction_for_the_series_extended_by_the_earlier_
     )
     series = series.where(f"area_id = 'A' OR measure_date > DATE '{origin}' - 7")
     featured = features_for_origin(series, origin)
-    model = fit_area_model(featured, HISTORY_FEATURES)
+    model = fit_area_model(featured, HISTORY_FEATURES, QUICK)
     ahead = forecast_ahead(model, featured, origin)["area_id", "forecast_date", "predicted_gb"]
     extended = series.union(ahead).withColumns(forecast_columns(["area_id"]))
     expected = model.with_prediction(extended.where(f"measure_date > '{origin}'"))
@@ -138,27 +133,28 @@ def test_the_national_model_beats_the_train_mean(held_out, features):
     assert errors.mean() < 0.8 * errors_of_mean.mean()
 
 
-def test_the_loss_falls_and_ends_at_the_models_error(spark, sample_data, output_dir, held_out):
-    losses = forecasts.traffic_loss_by_round(spark, sample_data, output_dir).toPandas()
+def test_the_loss_falls_and_ends_at_the_models_error(spark, sample_data, analytics_dir, held_out):
+    losses = forecasts.traffic_loss_by_round(spark, sample_data, analytics_dir).toPandas()
     losses = losses.set_index("round_no").sort_index()
     assert list(losses.index) == list(range(1, 301)) and set(losses.test_days) == {len(held_out)}
     assert losses.train_rmse[300] < losses.train_rmse[1] / 5
     assert losses.test_rmse[300] == pytest.approx(held_out.rmse[0])
 
 
-def test_test_days_do_not_influence_the_model(spark, sample_data, output_dir, held_out, tmp_path):
-    ranking = forecasts.traffic_feature_importance(spark, sample_data, output_dir)
-    altered = with_traffic_tripled(sample_data, tmp_path, "2025-01-01")
-    assert_same_rows(forecasts.traffic_feature_importance(spark, altered), ranking)
+def test_test_days_do_not_influence_the_model(spark, sample_data, analytics_dir, held_out, tmp_path):
+    ranking = forecasts.traffic_feature_importance(spark, sample_data, analytics_dir)
+    altered = with_traffic_scaled(sample_data, tmp_path, "2025-01-01")
+    assert forecasts.train_traffic_model(spark, altered, altered).count() == len(held_out)
+    assert_same_rows(forecasts.traffic_feature_importance(spark, altered, altered), ranking)
     shares = [row.importance for row in ranking.orderBy("importance_rank").collect()]
     assert len(shares) == 9 and shares == sorted(shares)[::-1] and sum(shares) == pytest.approx(1)
 
 
 def test_recent_days_get_the_same_predictions_by_every_path(
-    spark, sample_data, output_dir, held_out
+    spark, sample_data, analytics_dir, held_out
 ):
-    recent = forecasts.recent_forecast(spark, sample_data, output_dir).toPandas()
-    in_sql = forecasts.recent_forecast_sql(spark, sample_data, output_dir).toPandas()
+    recent = forecasts.recent_forecast(spark, sample_data, analytics_dir).toPandas()
+    in_sql = forecasts.recent_forecast_sql(spark, sample_data, analytics_dir).toPandas()
     expected = run_sql(sample_data, f"{RECENT_FEATURES} ORDER BY measure_date DESC").to_pandas()
     assert list(in_sql.measure_date) == list(expected.measure_date)
     assert list(in_sql.predicted_gb.isna()) == list(expected.iloc[:, 2:].isna().any(axis=1))
@@ -167,6 +163,16 @@ def test_recent_days_get_the_same_predictions_by_every_path(
     assert list(both.predicted_gb_x) == pytest.approx(list(both.predicted_gb_y), abs=0.005)
 
 
+def test_the_report_rounds_halves_to_even(spark):
+    trees = Trees.unsplit(1, 0)
+    trees.leaf[0] = 1.125
+    rows = [(date(2026, 1, 1), 1.375), (date(2026, 1, 2), 1.0), (date(2026, 1, 3), 2.625)]
+    days = spark.createDataFrame(rows, ["measure_date", "total_traffic_gb"])
+    report = rounded_report(BoostedModel(("total_traffic_gb",), trees), days).drop("measure_date")
+    expected = [(1.38, 1.12, 0.25, 0.62), (1.0, 1.12, 0.12, 0.62), (2.62, 1.12, 1.5, 0.62)]
+    assert report.collect() == expected
+
+
 def test_tuning_marks_the_lowest_error(spark, sample_data, features):
     grid = forecasts.tune_traffic_model(spark, sample_data).toPandas()
     years = pd.to_datetime(features.measure_date).dt.year
@@ -177,9 +183,13 @@ def test_tuning_marks_the_lowest_error(spark, sample_data, features):
     assert (grid.mae <= grid.rmse).all() and grid.rmse.nunique() == 8
 
 
-def test_area_forecasts_beat_yesterday_and_last_week(spark, sample_data):
-    predicted = forecasts.area_traffic_forecast(spark, sample_data).toPandas()
-    expected = run_sql(sample_data, AREA_TRAFFIC_FEATURES).to_pandas().query("split == 'test'")
+@pytest.mark.parametrize("times", [1, 100])
+def test_area_forecasts_beat_yesterday_and_last_week(spark, sample_data, tmp_path, times):
+    scaled = with_traffic_scaled(sample_data, tmp_path, "2000-01-01", times)
+    predicted = forecasts.area_traffic_forecast(spark, scaled, scaled).toPandas()
+    recorded = registry_at(spark, scaled).load("area_traffic").metrics
+    assert recorded["MAE"] == pytest.approx(predicted.error_gb.mean())
+    expected = run_sql(scaled, AREA_TRAFFIC_FEATURES).to_pandas().query("split == 'test'")
     both = predicted.merge(expected, on=["area_id", "measure_date"], validate="1:1")
     assert len(both) == len(predicted) == len(expected) and np.isfinite(both.predicted_gb).all()
     assert np.allclose(both.traffic_lag_1_x, both.traffic_lag_1_y)
@@ -210,7 +220,7 @@ def test_week_ahead_forecasts_beat_the_origins_value(spark, sample_data):
     ],
 )
 def test_no_forecast_sees_its_own_or_a_later_day(spark, tiny_data, tmp_path, job, day, unaffected):
-    altered = with_traffic_tripled(tiny_data, tmp_path, "2026-02-18")
+    altered = with_traffic_scaled(tiny_data, tmp_path, "2026-02-18")
     runs = [job(spark, folder).where(unaffected) for folder in (tiny_data, altered)]
     assert_same_rows(*[run.select("area_id", day, "predicted_gb") for run in runs])
 
