@@ -26,14 +26,13 @@ from cellgauge.ml.trees import (
     gather,
     level_nodes,
 )
-from cellgauge.session import spread
+from cellgauge.operators.quantiles import exact_quantile
+from cellgauge.session import checkpointed, spread
 
 ANOMALOUS, NORMAL = -1, 1
 
 # Trees that one task grows together.
 _TREES_PER_TASK = 25
-# Isolation scores lie between 0 and 1, and are counted in this many bins to find the threshold.
-_SCORE_BINS = 100_000
 
 
 @dataclass(frozen=True)
@@ -63,27 +62,12 @@ class AnomalyModel(TreeModel):
         return _with_verdict(rows.withColumn("anomaly_score", score))
 
     def calibrated(self, rows: DataFrame, contamination: float) -> AnomalyModel:
-        """This forest with the threshold that the given share of ``rows`` exceeds.
-
-        Tasks count the scores into a fixed number of bins and note each bin's ends. Unlike an exact
-        percentile that needs bounded memory, and unlike a sketch it gives the same answer on every
-        run. The threshold is exact unless its bin holds over two values, and is then within 1e-5.
-        """
+        """This forest with the exact threshold that the given share of ``rows`` exceeds."""
         scored = rows.select(self._column(rows, self.isolation, pa.float64()).alias("score"))
-        bins = (
-            scored.groupBy(F.floor(F.col("score") * _SCORE_BINS))
-            .agg(F.min("score").alias("low"), F.max("score").alias("high"), F.count("*").alias("n"))
-            .toArrow()
-            .sort_by("low")
-        )
-        low, high, size = (bins[name].to_numpy() for name in ("low", "high", "n"))
-        last_rank = size.cumsum() - 1
-        ranks = np.column_stack([last_rank - size + 1, last_rank]).ravel()
-        rank = (1 - contamination) * last_rank[-1]
-        threshold = np.interp(rank, ranks, np.column_stack([low, high]).ravel())
-        above = np.minimum(size, last_rank - math.floor(rank))[high > threshold].sum()
-        ratio = float(above / size.sum())
-        return replace(self, threshold=float(threshold), train_anomaly_ratio=ratio)
+        scored = checkpointed(scored)
+        threshold = exact_quantile(scored, "score", 1 - contamination)
+        ratio = scored.agg(F.avg((F.col("score") > threshold).cast("int"))).first()[0]
+        return replace(self, threshold=threshold, train_anomaly_ratio=ratio)
 
 
 @dataclass(frozen=True)

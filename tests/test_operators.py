@@ -14,12 +14,13 @@ from cellgauge.operators.correlation import Pair, correlate
 from cellgauge.operators.features import traffic_history
 from cellgauge.operators.joins import is_small, lookup, probe_join
 from cellgauge.operators.kpis import TRAFFIC, daily_means
+from cellgauge.operators.quantiles import exact_quantile
 from cellgauge.operators.ranking import rank_all
 from cellgauge.operators.series import days_earlier, moving_average
 from cellgauge.operators.weather import roll_up_weather
 from cellgauge.sources.schemas import NETWORK_QUALITY, STATION_WEATHER
 from cellgauge.sources.tables import plain_numbers
-from tests.support import assert_same_rows, frame, report, tuples
+from tests.support import assert_same_rows, frame, plan_of, report, tuples
 
 DAY = date(2026, 2, 24)
 
@@ -106,6 +107,7 @@ def skewed(spark):
 
 def test_a_large_lookup_keeps_every_row_and_spreads_the_hot_key(spark, skewed, without_broadcasts):
     dimension = spark.range(60_000).selectExpr("if(id = 0, 'hub', string(id)) AS key", "-id AS v")
+    spark.conf.set("spark.cellgauge.broadcastBytes", 1_000_000)
     assert not is_small(dimension)
     joined = lookup(skewed, dimension, "key")
     assert_same_rows(joined, skewed.join(dimension, "key", "left"))
@@ -116,3 +118,19 @@ def test_a_large_lookup_keeps_every_row_and_spreads_the_hot_key(spark, skewed, w
 def test_a_salted_probe_join_finds_each_pair_once(spark, skewed, without_broadcasts):
     probes = spark.createDataFrame([("hub", 1), ("hub", 2), ("7", 3), (None, 4)], ["key", "n"])
     assert_same_rows(probe_join(skewed, probes, "key", "id"), skewed.join(probes, "key"))
+
+
+@pytest.mark.parametrize("share", [0, 0.4, 0.95, 1])
+def test_a_quantile_is_exact_however_few_the_bins(spark, share):
+    values = pd.Series([0.25] * 300 + [random.Random(n).random() ** 3 for n in range(700)])
+    rows = spark.createDataFrame(values.to_frame("score"))
+    assert exact_quantile(rows, "score", share, bins=8) == pytest.approx(values.quantile(share), 1e-12)
+
+
+def test_hot_rows_that_measure_too_large_are_salted_instead_of_broadcast(spark, without_broadcasts):
+    rows = spark.range(90).selectExpr("id", "id % 3 AS key")
+    dimension = spark.range(2).selectExpr("id AS key", "array(repeat('x', 600)) AS texts")
+    spark.conf.set("spark.cellgauge.broadcastBytes", 1000)
+    joined = lookup(rows, dimension, "key")
+    assert is_small(dimension.limit(1)) and "BroadcastHashJoin LeftOuter" not in plan_of(joined)
+    assert tuples(joined, "id", F.isnull("texts")) == [(n, n % 3 == 2) for n in range(90)]
