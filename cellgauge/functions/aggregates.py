@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -70,13 +71,19 @@ class Tally:
         """The mean that a tally stands for; null without values."""
         return F.expr(f"try_divide(double(`{self._sum}`), `{self._count}` * {self._units_per_one})")
 
+    def exact_mean(self) -> Column:
+        """That mean as a decimal with enough digits to be rounded correctly afterwards."""
+        total = F.col(self._sum).cast("decimal(19,0)")
+        return F.try_divide(total, F.col(self._count) * self._units_per_one)
 
-def decimal_mean(column: str) -> Column:
+
+def decimal_mean(column: str, scaled: Callable[[Column], Column] = lambda total: total) -> Column:
     """Mean of a decimal column with enough digits to be rounded correctly afterwards.
 
-    Spark's own ``avg`` keeps only four more places, so rounding its result would round twice.
+    Spark's own ``avg`` keeps only four more places, so rounding its result would round twice. For
+    the same reason a change of unit, ``scaled``, applies to the sum and the division comes last.
     """
-    return F.try_divide(F.sum(column), F.count(column))
+    return F.try_divide(scaled(F.sum(column)), F.count(column))
 
 
 def correlation(left: Column, right: Column) -> Column:

@@ -40,11 +40,11 @@ def roll_up_weather(stations: DataFrame, country: str = COUNTRY) -> DataFrame:
         F.round(celsius(decimal_mean("avg_temperature_air_2m_f")), 1),
         F.round(celsius(F.max("max_temperature_air_2m_f")), 1),
         F.round(celsius(F.min("min_temperature_air_2m_f")), 1),
-        F.round(millimetres(decimal_mean("tot_precipitation_in")), 1),
+        F.round(decimal_mean("tot_precipitation_in", millimetres), 1),
         F.round(decimal_mean("avg_humidity_relative_2m_pct"), 1),
         F.round(decimal_mean("avg_radiation_solar_total_wpm2"), 2),
         F.round(millimetres(F.sum("tot_snowfall_in")), 1),
-        F.round(km_per_hour(decimal_mean("avg_wind_speed_10m_mph")), 1),
+        F.round(decimal_mean("avg_wind_speed_10m_mph", km_per_hour), 1),
     )
     days = stations.where(F.col("country") == country).groupBy("date_valid_std").agg(*measures)
     return days.toDF("weather_date", *WEATHER_MEASURES)
