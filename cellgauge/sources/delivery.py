@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.operators.joins import broadcast_if_small
-from cellgauge.session import checkpointed
+from cellgauge.session import checkpointed, written
+from cellgauge.sources.file_tree import FileTree, inspect_files
 from cellgauge.sources.schemas import DELIVERED_TABLES, STAGE_LINES, TableSpec
 from cellgauge.sources.tables import read_table
 from cellgauge.sources.versions import Location
@@ -22,6 +23,9 @@ CSV_FILES = r"\.csv\z"
 # Only LF ends a line: a CR inside a field must not start another record.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+# The endings by which Spark's text reader decides to decompress a file.
+_ARCHIVES = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
 
 def carries(table: TableSpec, pattern: str = CSV_FILES) -> Column:
     """True where ``file_path`` matches the pattern and the file's name starts with the table's."""
@@ -61,9 +65,18 @@ class Delivery(ABC):
     def record_counts(self, selected: Column) -> DataFrame:
         """``file_path`` and the number of ``records`` of each file that meets a condition."""
 
-    def manifest(self, pattern: str = CSV_FILES) -> DataFrame:
-        """List the files, whether the pattern selects each, and the table that it feeds."""
-        return self.files().select(
+    def manifest(self, pattern: str = CSV_FILES, arrivals: DataFrame | None = None) -> DataFrame:
+        """List the files, whether the pattern selects each, and the table that it feeds.
+
+        Copying a file changes its time. ``arrivals``, a collector's log of ``file_path`` and
+        ``landed_at``, overrules the times of the files that it names.
+        """
+        files = self.files()
+        if arrivals is not None:
+            logged = arrivals.groupBy("file_path").agg(F.max("landed_at").alias("logged_at"))
+            files = files.join(logged, "file_path", "left")
+            files = files.withColumn("landed_at", F.coalesce("logged_at", "landed_at"))
+        return files.select(
             "file_path",
             "line_count",
             "size_bytes",
@@ -95,21 +108,23 @@ class StagedDelivery(Delivery):
 
 
 class FolderDelivery(Delivery):
-    """UTF-8 files at any depth under a folder. Large files are read by many tasks.
-
-    Spark does not see files without a single byte, or those whose name starts with ``_`` or ``.``.
-    """
+    """UTF-8 files at any depth under a folder. Large files are read by many tasks."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._text = with_origin(spark.read.options(**TEXT_OPTIONS).text(folder), folder)
+        self._tree = FileTree(spark, folder)
+        self._scan = spark.read.options(**TEXT_OPTIONS).text(self._tree.pattern())
+        self._text = with_origin(self._scan, self._tree)
 
     def lines(self, selected: Column) -> DataFrame:
         return number_lines(self._text.where(selected))
 
     def files(self) -> DataFrame:
-        return self._text.groupBy("file_path", "size_bytes", "landed_at").agg(
-            F.count("*").alias("line_count")
-        )
+        """Every file of the listing. Lines are counted in the bytes as they are, also in archives."""
+        plain = self._text.where(~F.col("file_path").rlike(_ARCHIVES))
+        counts = plain.groupBy("file_path", "size_bytes", "landed_at").count()
+        scanned = checkpointed(counts.withColumnRenamed("count", "line_count"))
+        others = self._tree.listing(self._scan).join(scanned, "file_path", "anti")
+        return scanned.unionByName(inspect_files(others))
 
     def record_counts(self, selected: Column) -> DataFrame:
         # The header is the first line of the first block, so the lines need not be numbered.
@@ -126,15 +141,11 @@ def open_delivery(spark: SparkSession, location: str) -> Delivery:
     return FolderDelivery(spark, location)
 
 
-def with_origin(text: DataFrame, folder: str) -> DataFrame:
-    """Give each line of a batch or streaming text scan its file, relative to ``folder``."""
-    root = Location(text.sparkSession, folder).address().rstrip("/") + "/"
-    uri = F.col("_metadata.file_path")
-    relative = F.substr(uri, F.instr(uri, root) + len(root))
-    unescaped = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+def with_origin(text: DataFrame, tree: FileTree) -> DataFrame:
+    """Give each line of a batch or streaming text scan its file, relative to the tree's folder."""
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return text.select(
-        F.when(uri.contains("%"), unescaped).otherwise(relative).alias("file_path"),
+        tree.relative_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("value").alias("line_text"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
         F.col("_metadata.file_size").alias("size_bytes"),
@@ -145,15 +156,17 @@ def with_origin(text: DataFrame, folder: str) -> DataFrame:
 def number_lines(text: DataFrame) -> DataFrame:
     """Number the lines of each file from 1 without bringing a file together in one task.
 
-    A task reads a block of a file in order, so its row ids count the block's lines. One pass counts
-    the lines of every block, and a running sum over those counts says where each block begins.
+    A task reads a block of a file in order, so its row ids count the block's lines, and a running
+    sum over the blocks' counts says where each begins. Spark cuts the blocks anew for every scan,
+    by the cores it has just then. The files are therefore scanned once, into the shared folder.
     """
-    rows = text.withColumn("row_id", F.monotonically_increasing_id())
+    rows = written(text.withColumn("row_id", F.monotonically_increasing_id()), "lines")
     block = ["file_path", "block_start"]
     counts = rows.groupBy(block).agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
     so_far = Window.partitionBy("file_path").orderBy("block_start")
     first_line = F.sum("lines").over(so_far) - F.col("lines") + 1
     shifts = checkpointed(counts.select(*block, (first_line - F.col("first_id")).alias("shift")))
-    return rows.join(broadcast_if_small(shifts), block).select(
-        "file_path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text", "landed_at"
+    shift = F.coalesce("shift", F.raise_error(F.lit("A stored line belongs to no counted block")))
+    return rows.join(broadcast_if_small(shifts), block, "left").select(
+        "file_path", (F.col("row_id") + shift).alias("line_no"), "line_text", "landed_at"
     )

@@ -31,6 +31,19 @@ class Location:
         uri = self._files.makeQualified(self._path).toUri()
         return (uri.getRawAuthority() or "") + uri.getRawPath()
 
+    def uri(self) -> str:
+        """The full, escaped URI, which means the same place on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def count_matches(self) -> int:
+        """The number of files and folders that this path matches as a pattern."""
+        return len(self._files.globStatus(self._path) or ())
+
+    def matching_files(self) -> list[str]:
+        """The URIs of the files that this path matches as a pattern."""
+        matches = self._files.globStatus(self._path) or ()
+        return [entry.getPath().toUri().toString() for entry in matches if entry.isFile()]
+
     def names(self) -> list[str]:
         """Sorted names of the entries of this folder; none if it is missing."""
         if not self.exists():

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.session import with_partitions
 from cellgauge.sources.delivery import TEXT_OPTIONS, with_origin
+from cellgauge.sources.file_tree import FileTree
 from cellgauge.sources.schemas import TableSpec
 
 # By default Spark passes over a file whose time stamp is a week older than the newest it has seen,
@@ -14,6 +15,10 @@ _ANY_AGE = {"maxFileAge": "36525d"}
 
 DAILY_STATE_PARTITIONS = 4
 
+# A running feed finds hidden folders this far below the deepest level that it started with, and any
+# that lie deeper when it is next started.
+SPARE_LEVELS = 2
+
 
 def table_feed(spark: SparkSession, folder: str, table: TableSpec, **options: str) -> DataFrame:
     """The rows of arriving Parquet files. Options such as ``maxBytesPerTrigger`` size a batch."""
@@ -32,5 +37,6 @@ def daily_feed(spark: SparkSession, folder: str, table: TableSpec, **options: st
 
 def delivery_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The lines of arriving UTF-8 CSV files at any depth, each with its file."""
-    text = spark.readStream.options(**TEXT_OPTIONS | _ANY_AGE | options).text(folder)
-    return with_origin(text, folder)
+    tree = FileTree(spark, folder, SPARE_LEVELS)
+    text = spark.readStream.options(**TEXT_OPTIONS | _ANY_AGE | options).text(tree.pattern())
+    return with_origin(text, tree)
