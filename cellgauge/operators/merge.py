@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cellgauge.sources.tables import StoredTable
+from cellgauge.operators.joins import broadcast_if_small
+from cellgauge.session import written
+from cellgauge.sources.tables import Partitioning, StoredTable
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
+# A keyed table takes in its recent rows once they are this share of it, which spreads the cost of
+# rewriting it over that many rows. Before that, they are gathered whenever they fill this many folders.
+COMPACTION_SHARE = 0.25
+MAX_RECENT_FOLDERS = 64
+
 
 def merge_rows(
     target: DataFrame, source: DataFrame, key: Sequence[str], replaces: Column | None = None
@@ -41,16 +50,75 @@ def merge_into(
     that is repeated stores the same values again.
     """
     touched = table.partitions_of(source)
-    merged = merge_rows(table.read(touched), source, key, replaces)
+    merged = written(merge_rows(table.read(touched), source, key, replaces), "merged")
     untouched = table.read(set(table.partitions()) - set(touched))
     table.replace_partitions(merged, touched)
     return merged.unionByName(merge_rows(untouched, source.limit(0), key))
 
 
-def fold_into(
-    table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Store ``combine`` of the new rows together with the stored rows of their partitions."""
-    touched = table.partitions_of(rows)
-    if touched:
-        table.replace_partitions(combine(table.read(touched).unionByName(rows)), touched)
+class KeyedTable:
+    """A stored table with one row per key, to which an upsert writes only its own rows.
+
+    New rows wait in the side table ``recent``, and a read settles only the keys that have any.
+    ``winners`` reduces rows to one per key. It must not depend on their order or on repeats, which
+    makes it safe to stop between any two writes.
+    """
+
+    def __init__(
+        self, settled: StoredTable, key: Sequence[str], winners: Callable[[DataFrame], DataFrame]
+    ):
+        self.settled = settled
+        self.recent = StoredTable(settled.spark, f"{settled.path}/recent")
+        self._key = list(key)
+        self._winners = winners
+
+    def create(self, schema: StructType, partition_by: Partitioning | None = None) -> KeyedTable:
+        """Start an empty table unless there is one. Its partitions must follow from its key."""
+        self.settled.create(schema, partition_by)
+        self.recent.create(schema)
+        return self
+
+    def read(
+        self,
+        partitions: Collection[str] | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The winning rows, or those of the keys that ``only`` keeps, which lie in ``partitions``."""
+        if not self._waiting():
+            return only(self.settled.read(partitions))
+        # In this order, a compaction in between can only show a row twice and never hide it.
+        recent, settled = only(self.recent.read()), only(self.settled.read(partitions))
+        keys = broadcast_if_small(recent.select(self._key))
+        contested = self._winners(settled.join(keys, self._key, "semi").unionByName(recent))
+        return settled.join(keys, self._key, "anti").unionByName(contested).select(settled.columns)
+
+    def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Add rows. ``notes`` are published with them, in either ``recent`` or ``settled``."""
+        waiting = self._waiting() + rows.count()
+        if waiting > COMPACTION_SHARE * self._settled_rows():
+            self.compact(rows, notes)
+            return
+        notes = {**(notes or {}), "rows": waiting}
+        if len(self.recent.folders()) < MAX_RECENT_FOLDERS:
+            self.recent.append(self._winners(rows), notes)
+        else:
+            self.recent.replace(self._winners(self.recent.read().unionByName(rows)), notes=notes)
+
+    def compact(self, rows: DataFrame | None = None, notes: Mapping[str, Any] | None = None) -> None:
+        """Move the recent rows and ``rows`` into ``settled``, rewriting the partitions they touch."""
+        is_waiting = self._waiting() > 0
+        if is_waiting:
+            rows = self.recent.read() if rows is None else self.recent.read().unionByName(rows)
+        if rows is not None:
+            touched = self.settled.partitions_of(rows)
+            winners = self._winners(self.settled.read(touched).unionByName(rows))
+            self.settled.replace_partitions(winners, touched, notes)
+        if is_waiting:
+            self.recent.clear()
+
+    def _waiting(self) -> int:
+        return self.recent.notes().get("rows", 0)
+
+    def _settled_rows(self) -> int:
+        """Parquet keeps this count in its footers, so no column is read."""
+        return self.settled.read().count() if self.settled.partitions() else 0

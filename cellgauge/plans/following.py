@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellgauge.ml.anomaly import ANOMALY_MODEL
+from cellgauge.operators.history import keyed_reports
 from cellgauge.plans.modelling import registry_at
 from cellgauge.sources.loader import LoadTarget
 from cellgauge.sources.schemas import AREA_PROFILES, NETWORK_QUALITY, STATION_WEATHER
@@ -47,7 +48,7 @@ def follow_reports(spark: SparkSession, feed_dir: str, output_dir: str) -> DataF
     """Upsert arriving reports into the history, which keeps one row per area and day."""
     table = StoredTable(spark, f"{output_dir}/quality_history")
     catch_up(keep_current_reports(table_feed(spark, feed_dir, NETWORK_QUALITY), table))
-    return plain_numbers(table.read())
+    return plain_numbers(keyed_reports(table).read())
 
 
 def follow_area_features(spark: SparkSession, feed_dir: str, output_dir: str) -> DataFrame:

@@ -11,13 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.operators.combine import stack
-from cellgauge.operators.current import (
-    AREA,
-    AREA_DAY,
-    current_equipment,
-    current_reports,
-    latest_per_key,
-)
+from cellgauge.operators.current import AREA, current_equipment, current_reports, latest_per_key
+from cellgauge.operators.history import merge_reports
 from cellgauge.operators.merge import merge_into
 from cellgauge.plans.inputs import Inputs
 from cellgauge.session import new_folder, side_by_side
@@ -27,9 +22,11 @@ from cellgauge.sources.schemas import AREA_MASTER, EQUIPMENT_STATUS, NETWORK_QUA
 from cellgauge.sources.tables import BY_MONTH, Partitioning, StoredTable, plain_numbers
 
 
-def stage_manifest(spark: SparkSession, delivery: str, pattern: str = CSV_FILES) -> DataFrame:
+def stage_manifest(
+    spark: SparkSession, delivery: str, pattern: str = CSV_FILES, arrivals: DataFrame | None = None
+) -> DataFrame:
     """List the delivered files with their sizes, and show which ones a load takes."""
-    return open_delivery(spark, delivery).manifest(pattern)
+    return open_delivery(spark, delivery).manifest(pattern, arrivals)
 
 
 def load_area_master(
@@ -91,8 +88,7 @@ def merge_quality_delivery(
         partial(_start, history, current_reports(Inputs(spark, data_dir).reports()), BY_MONTH),
         partial(_load, spark, delivery or data_dir, f"{output_dir}/incoming", NETWORK_QUALITY),
     )
-    latest = latest_per_key(loaded.rows(), AREA_DAY, ORIGIN)
-    merged = merge_into(history, latest.withColumnRenamed("landed_at", "received_at"), AREA_DAY)
+    merged = merge_reports(history, loaded.rows())
     return plain_numbers(merged.select(*NETWORK_QUALITY.column_names, "action"))
 
 

@@ -53,6 +53,10 @@ CHECKED_LINES = rf"""rules(table_name, width, dated, lengths, numbers) AS (
         f[10]::DECIMAL(5, 2)::DOUBLE AS packet_loss_rate,
         f[11]::DECIMAL(10, 1)::DOUBLE AS total_traffic_gb, landed_at, file_path, line_no
     FROM checked WHERE table_name = 'NETWORK_QUALITY' AND reason IS NULL
+), delivered_areas AS (
+    SELECT f[1] AS area_id, f[2] AS area_name, f[3] AS region_name, f[4] AS region_code,
+        landed_at, file_path, line_no
+    FROM checked WHERE table_name = 'AREA_MASTER' AND reason IS NULL
 ), delivered_equipment AS (
     SELECT f[1]::DATE AS snapshot_date, f[2] AS area_id, f[3] AS area_name, f[4] AS region_name,
         f[5]::DECIMAL(10, 0)::BIGINT AS base_station_count,
@@ -87,11 +91,7 @@ SELECT file_path, count(*) AS line_count, sum(strlen(line_text) + 1)::BIGINT AS
 FROM stage_lines GROUP BY file_path
 """
 
-LOAD_AREA_MASTER = f"""
-WITH {CHECKED_LINES}
-SELECT f[1] AS area_id, f[2] AS area_name, f[3] AS region_name, f[4] AS region_code
-FROM checked WHERE table_name = 'AREA_MASTER' AND reason IS NULL
-"""
+LOAD_AREA_MASTER = f"WITH {CHECKED_LINES} SELECT {_WITHOUT_ORIGIN} FROM delivered_areas"
 
 LOAD_NETWORK_QUALITY = f"WITH {CHECKED_LINES} SELECT {_WITHOUT_ORIGIN} FROM delivered_reports"
 

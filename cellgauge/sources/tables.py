@@ -130,6 +130,10 @@ class StoredTable:
         """Add rows."""
         return self._add(self._versions.current(), rows, notes)
 
+    def clear(self) -> None:
+        """Publish a version without rows and notes."""
+        self._versions.publish({**self._versions.current(), "folders": {}, "notes": {}})
+
     def _paths(self, record: dict[str, Any], partitions: Collection[str] | None) -> list[str]:
         return [
             self._versions.path(folder)

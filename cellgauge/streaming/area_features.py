@@ -2,21 +2,22 @@
 
 A report changes its own day and the area's next seven rows, which in turn need the seven before.
 Gaps can put those rows in any month. A small side table records on which days of each month an area
-has reported, and so tells which months a batch has to read and rewrite. The rest of the history is
-not touched.
+has reported, and so tells which months of which areas a batch has to read. Only the rows whose
+features can have changed are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellgauge.operators.combine import stack
-from cellgauge.operators.current import AREA, AREA_DAY
+from cellgauge.operators.current import AREA, AREA_DAY, latest_per_key
 from cellgauge.operators.features import LAGS, WEEK_MEAN, traffic_history
+from cellgauge.operators.joins import broadcast_if_small
 from cellgauge.operators.kpis import TALLIES, TRAFFIC, roll_up, tally
-from cellgauge.operators.merge import fold_into
+from cellgauge.operators.merge import KeyedTable
 from cellgauge.operators.series import in_date_order
 from cellgauge.session import checkpointed, spread
 from cellgauge.sources.tables import BY_MONTH, StoredTable
@@ -27,30 +28,55 @@ FEATURES = (*LAGS, WEEK_MEAN)
 # How many rows back the features look.
 REACH = max(LAGS.values())
 
+_MONTH = ("area_id", "month")
+
 
 def keep_area_features(reports: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Keep one row per area and day, with the tally of its traffic and its features."""
     no_features = {name: F.lit(None).cast("double") for name in FEATURES}
-    table.create(tally(reports, AREA_DAY, [TRAFFIC]).withColumns(no_features).schema, BY_MONTH)
-    coverage = StoredTable(table.spark, f"{table.path}/coverage")
+    layout = tally(reports, AREA_DAY, [TRAFFIC]).withColumns(no_features | _stamp(0))
+    days = _keyed_days(table).create(layout.schema, BY_MONTH)
+    coverage = KeyedTable(StoredTable(table.spark, f"{table.path}/coverage"), _MONTH, _merge_bits)
     coverage.create(_day_bits(reports, 0).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if is_applied(table, batch_id):
+        if is_applied(days.settled, batch_id) | is_applied(days.recent, batch_id):
             return
         arrivals = checkpointed(tally(batch, AREA_DAY, [TRAFFIC]))
         # Setting bits twice does no harm, so the side table is safe to update first.
-        fold_into(coverage, _day_bits(arrivals, batch_id), _merge_bits)
-        months = table.partitions_of(_months_in_reach(coverage.read(), batch_id))
-        revised = _revised(table.read(months), arrivals)
-        table.replace_partitions(revised, months, batch_note(batch_id))
+        bits = checkpointed(_merge_bits(_day_bits(arrivals, batch_id)))
+        coverage.upsert(bits)
+        areas = broadcast_if_small(bits.select("area_id"))
+        covered = coverage.read(only=lambda rows: rows.join(areas, "area_id", "semi"))
+        reach = checkpointed(_months_in_reach(covered, batch_id))
+        revised = _revised(_days_in(days, reach), arrivals).withColumns(_stamp(batch_id))
+        days.upsert(checkpointed(revised.select(layout.columns)), batch_note(batch_id))
 
     return for_each_batch(reports, table, apply)
 
 
 def area_features(table: StoredTable) -> DataFrame:
     """The daily mean traffic and the features that a kept table holds."""
-    return table.read().select(*AREA_DAY, TALLIES[TRAFFIC].mean().alias(TRAFFIC), *FEATURES)
+    days = _keyed_days(table).read()
+    return days.select(*AREA_DAY, TALLIES[TRAFFIC].mean().alias(TRAFFIC), *FEATURES)
+
+
+def _keyed_days(table: StoredTable) -> KeyedTable:
+    return KeyedTable(table, AREA_DAY, lambda rows: latest_per_key(rows, AREA_DAY, ["last_batch"]))
+
+
+def _stamp(batch_id: int) -> dict[str, Column]:
+    return {"last_batch": F.lit(batch_id).cast("bigint")}
+
+
+def _days_in(days: KeyedTable, area_months: DataFrame) -> DataFrame:
+    months = days.settled.partitions_of(area_months.select(F.col("month").alias("measure_date")))
+    wanted, month = broadcast_if_small(area_months), F.expr(BY_MONTH.expression)
+
+    def only(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", month).join(wanted, list(_MONTH), "semi").drop("month")
+
+    return days.read(months, only)
 
 
 def _day_bits(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -69,7 +95,7 @@ def _merge_bits(rows: DataFrame) -> DataFrame:
 
 
 def _months_in_reach(coverage: DataFrame, batch_id: int) -> DataFrame:
-    """The first day of each month that is within ``REACH`` rows of one with new reports."""
+    """Each area's months that are within ``REACH`` rows of one with new reports."""
     in_order = Window.partitionBy("area_id").orderBy("month")
     backwards = Window.partitionBy("area_id").orderBy(F.desc("month"))
     months = coverage.withColumn("rows_through", F.sum(F.bit_count("days")).over(in_order))
@@ -78,18 +104,13 @@ def _months_in_reach(coverage: DataFrame, batch_id: int) -> DataFrame:
     rows_since = before - F.max(F.when(is_touched, through)).over(in_order)
     rows_until = F.min(F.when(is_touched, before)).over(backwards) - through
     between = months.withColumn("rows_between", F.least(rows_since, rows_until))
-    return between.where(F.col("rows_between") < REACH).select(F.col("month").alias("measure_date"))
+    return between.where(F.col("rows_between") < REACH).select("area_id", "month")
 
 
 def _revised(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Add the arrivals' tallies to the stored rows, and recompute the features that they reach."""
-    both = stack([stored, arrivals.withColumn("touched", F.lit(True))])
-    carried = {name: F.max(name) for name in ("touched", *FEATURES)}
-    days = roll_up(spread(both, *AREA), AREA_DAY, [TRAFFIC], **carried)
+    """The rows that the arrivals reach, with their tallies added and their features recomputed."""
+    both = stack([stored.select(arrivals.columns), arrivals.withColumn("touched", F.lit(True))])
+    days = roll_up(spread(both, *AREA), AREA_DAY, [TRAFFIC], touched=F.max("touched"))
     is_reached = F.max("touched").over(in_date_order(AREA).rowsBetween(-REACH, 0))
-    return days.withColumn(TRAFFIC, TALLIES[TRAFFIC].mean()).withColumns(
-        {
-            name: F.when(is_reached, feature).otherwise(F.col(name))
-            for name, feature in traffic_history(AREA).items()
-        }
-    )
+    days = days.withColumn(TRAFFIC, TALLIES[TRAFFIC].mean())
+    return days.withColumns({**traffic_history(AREA), "is_reached": is_reached}).where("is_reached")

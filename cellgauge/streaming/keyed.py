@@ -6,48 +6,46 @@ one is seen, so late and repeated batches need no special care.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cellgauge.operators.current import current_reports, latest_revisions
-from cellgauge.operators.merge import fold_into
+from cellgauge.operators.current import AREA, latest_revisions
+from cellgauge.operators.history import keyed_reports
+from cellgauge.operators.merge import KeyedTable
 from cellgauge.search.corpus import ATTRIBUTES, search_text
 from cellgauge.sources.tables import BY_MONTH, Partitioning, StoredTable
 from cellgauge.streaming.sinks import for_each_batch
 
 
+def keyed_revisions(table: StoredTable) -> KeyedTable:
+    """Each area's newest revision, in the form that ``TextIndex.refresh`` takes."""
+    return KeyedTable(table, AREA, latest_revisions)
+
+
 def keep_current_reports(
     reports: DataFrame, table: StoredTable, partition_by: Partitioning = BY_MONTH
 ) -> DataStreamWriter:
-    """Keep the report received last for each area and day, rewriting only a batch's partitions."""
-    return _keep_winners(reports, table.create(reports.schema, partition_by), current_reports)
+    """Upsert a stream into ``keyed_reports``."""
+    return _upserting(reports, keyed_reports(table).create(reports.schema, partition_by))
 
 
-def keep_search_corpus(
-    revisions: DataFrame, table: StoredTable, buckets: int = 16
-) -> DataStreamWriter:
-    """Keep each area's newest revision, rewriting only the hash buckets that a batch falls into.
+def keep_search_corpus(revisions: DataFrame, table: StoredTable) -> DataStreamWriter:
+    """Upsert a stream into ``keyed_revisions``.
 
     Withdrawals stay in the table, or an older revision that arrives late would revive the area.
-    ``searchable_areas`` leaves them out, and ``TextIndex.refresh`` takes the table as it is.
     """
     texts = revisions.select("area_id", "revision_id", "is_deleted", *ATTRIBUTES)
-    table.create(texts.schema, Partitioning(f"pmod(xxhash64(area_id), {buckets})"))
-    return _keep_winners(texts, table, latest_revisions)
+    return _upserting(texts, keyed_revisions(table).create(texts.schema))
 
 
 def searchable_areas(table: StoredTable) -> DataFrame:
     """The areas of a kept corpus that are not withdrawn, with their ``search_text``."""
-    areas = table.read().where(~F.col("is_deleted")).withColumn("search_text", search_text())
-    return areas.select(
+    areas = keyed_revisions(table).read().where(~F.col("is_deleted"))
+    return areas.withColumn("search_text", search_text()).select(
         "area_id", "revision_id", "area_name", "region_name", "area_type", "search_text"
     )
 
 
-def _keep_winners(
-    stream: DataFrame, table: StoredTable, winners: Callable[[DataFrame], DataFrame]
-) -> DataStreamWriter:
-    return for_each_batch(stream, table, lambda batch, batch_id: fold_into(table, batch, winners))
+def _upserting(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    return for_each_batch(stream, table.settled, lambda batch, batch_id: table.upsert(batch))

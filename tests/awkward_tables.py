@@ -181,7 +181,9 @@ def _lines(dice):
     rows = []
     for table in DELIVERED_TABLES:
         endings = [".csv", "_late.csv", " 100%+.csv", ".CSV", ".csv.bak", "/other.csv"]
-        for path in [f"csv/{table.name}{ending}" for ending in endings]:
+        unusual = ("csv/_late/{}_2.csv", "csv/.{}.csv", "csv/_{}.txt", "csv/{}.csv.gz")
+        paths = [f"csv/{table.name}{ending}" for ending in endings]
+        for path in paths + [form.format(table.name) for form in unusual]:
             body = [",".join(map(field, table.columns)) for _ in range(120)]
             header = ",".join(table.column_names)
             texts = ["\ufeff" + header, *body, body[0], body[1] + ",", "short", "", "\r", header]

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from cellgauge.functions.csv import split_fields
 from cellgauge.plans import loading, metrics
+from cellgauge.plans.loading_sql import CHECKED_LINES
 from cellgauge.sources.delivery import FolderDelivery
 from cellgauge.sources.loader import check_lines
 from cellgauge.sources.schemas import EQUIPMENT_STATUS, STAGE_LINES
 from cellgauge.sources.tables import StoredTable
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, run_sql, tuples
 
 # Made-up equipment lines, most of them broken on purpose, and why each is rejected.
 LINES = {
@@ -142,9 +143,40 @@ def test_a_second_load_doubles_nothing_and_feeds_the_other_jobs(spark, awkward_d
     assert counted.first().reports == first[-1].row_count
 
 
-def test_previews_show_ten_rows_of_each_table(spark, awkward_data):
-    sizes = loading.load_previews(spark, awkward_data).groupBy("table_name").count()
-    assert tuples(sizes) == [("AREA_MASTER", 10), ("EQUIPMENT_STATUS", 10), ("NETWORK_QUALITY", 10)]
+def test_previews_show_the_first_ten_accepted_lines_of_each_table(spark, awkward_data):
+    first = f"""
+        WITH {CHECKED_LINES}
+        SELECT table_name, file_path, line_no, f[if(table_name = 'AREA_MASTER', 1, 2)] AS area_id
+        FROM checked WHERE reason IS NULL
+        QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY file_path, line_no) <= 10
+    """
+    previews = loading.load_previews(spark, awkward_data)
+    shown = previews.withColumn("area_id", F.get_json_object("row_json", "$.area_id"))
+    assert_same_rows(shown.drop("row_json"), run_sql(awkward_data, first))
+
+
+def test_no_line_is_lost_when_the_cores_change_during_a_load(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("".join(f"{number}\n" for number in range(1, 60_001)))
+    cores, open_cost = "spark.sql.leafNodeDefaultParallelism", "spark.sql.files.openCostInBytes"
+    try:
+        spark.conf.set(open_cost, 1)
+        spark.conf.set(cores, 4)
+        lines = FolderDelivery(spark, str(tmp_path)).lines(F.lit(True))
+        spark.conf.set(cores, 6)
+        assert lines.where("line_no = bigint(line_text)").count() == 60_000
+    finally:
+        spark.conf.unset(cores)
+        spark.conf.unset(open_cost)
+
+
+def test_empty_and_unfinished_files_are_listed(spark, tmp_path):
+    (tmp_path / "area_master.csv").write_text("")
+    (tmp_path / ".メモ 1%").write_text("one\ntwo")
+    logged = [("area_master.csv", datetime(2020, 1, 2))]
+    arrivals = spark.createDataFrame(logged, "file_path string, landed_at timestamp_ntz")
+    listed = loading.stage_manifest(spark, str(tmp_path), arrivals=arrivals)
+    sizes = tuples(listed, "file_path", "line_count", "size_bytes", F.year("landed_date") == 2020)
+    assert sizes == [(".メモ 1%", 2, 7, False), ("area_master.csv", 0, 0, True)]
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cellgauge.operators.merge import merge_into
+from cellgauge.operators import merge
+from cellgauge.operators.current import latest_per_key
+from cellgauge.operators.merge import KeyedTable, merge_into
 from cellgauge.plans.analyses import season_impact
 from cellgauge.session import (
     PARTITIONS_SETTING,
@@ -112,3 +114,17 @@ def test_side_by_side_keeps_the_order_and_passes_errors_on(spark):
     assert side_by_side(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_keyed_table_gathers_small_batches_and_compacts_large_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_RECENT_FOLDERS", 2)
+    stored = StoredTable(spark, str(tmp_path))
+    table = KeyedTable(stored, ["id"], lambda rows: latest_per_key(rows, ["id"], ["version"]))
+    expected, folders = {}, []
+    for keys, version in [(40, 5), (3, 6), (2, 1), (1, 7), (9, 6)]:
+        rows = spark.range(keys).withColumn("version", F.lit(version))
+        table.create(rows.schema).upsert(rows)
+        expected |= {key: max(version, expected.get(key, 0)) for key in range(keys)}
+        assert tuples(table.read()) == sorted(expected.items())
+        folders.append(len(table.recent.folders()))
+    assert folders == [0, 1, 2, 1, 0]

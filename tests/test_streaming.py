@@ -3,7 +3,10 @@
 import os
 import random
 import uuid
-from datetime import date
+from datetime import date, datetime, timedelta
+from fractions import Fraction
+from math import floor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,15 +18,15 @@ from cellgauge.ml.trees import Trees
 from cellgauge.operators.current import current_reports
 from cellgauge.operators.features import ANOMALY_FEATURES, DAILY_KPIS
 from cellgauge.plans import features, following, loading, searching
+from cellgauge.plans.following_sql import REGIONAL_DAYS
 from cellgauge.plans.inputs import Inputs
 from cellgauge.sources.loader import LoadTarget
 from cellgauge.sources.schemas import AREA_PROFILES, NETWORK_QUALITY, STATION_WEATHER
 from cellgauge.sources.tables import StoredTable, plain_numbers
 from cellgauge.sources.versions import Versions
-from cellgauge.streaming.daily import regional_days
 from cellgauge.streaming.sinks import batch_note, is_applied
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_same_rows, report, tuples
+from tests.support import arrow_table, assert_same_rows, report, revision, run_sql, tuples, write_tables
 
 
 class Feed:
@@ -56,7 +59,7 @@ class Feed:
 
 
 def regional_kpis(spark, data_dir):
-    return regional_days(Inputs(spark, data_dir).reports())
+    return spark.createDataFrame(run_sql(data_dir, REGIONAL_DAYS))
 
 
 def keyed_reports(spark, data_dir):
@@ -88,6 +91,50 @@ def test_a_stream_ends_at_the_batch_result_despite_a_crash(spark, awkward_data,
     assert_same_rows(result, batch_job(spark, awkward_data).select(result.columns))
 
 
+@pytest.mark.parametrize(
+    "name, rows_per_row", [("quality_history", 1), ("search_corpus", 1), ("area_features", 9)]
+)
+def test_a_small_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, name, rows_per_row):
+    job, source, batch_job = STREAMS[name]
+    chosen = random.Random(5).sample(range(6000), 50)
+    if source is AREA_PROFILES:
+        history = [revision(10_000 + n, f"A{n}", "old") for n in range(6000)]
+        batch = [revision(n + n % 2 * 20_000, f"A{n}", "new", is_deleted=n % 3 == 0) for n in chosen]
+    else:
+        history = [report(f"A{n % 50}", n // 50, n % 97) for n in range(6000)]
+        batch = [report(f"A{n % 51}", n // 50, 500, late_days=n % 3) for n in chosen]
+    feed = Feed(spark, tmp_path, job)
+
+    def rows_written():
+        return sum(pq.read_metadata(f).num_rows for f in Path(feed.output_dir).rglob("*.parquet"))
+
+    feed.land(source, history).catch_up()
+    before = rows_written()
+    feed.land(source, batch).crash_after_storing(f"{name}/recent")
+    result = feed.catch_up().drop("revision_id")
+    # The batch is delivered twice, once before the crash and once after it.
+    assert rows_written() - before <= 2 * rows_per_row * len(batch)
+    everything = write_tables(tmp_path / "all", {source.name: history + batch})
+    assert_same_rows(result, batch_job(spark, everything).select(result.columns))
+
+
+def test_exact_halves_of_converted_means_round_up_in_batch_and_stream(spark, tmp_path):
+    # Over 127 stations, each of these totals in inches gives a mean of exactly x.x5 mm.
+    totals = {date(2025, 1, 1) + timedelta(n): Fraction(2 * n + 1, 4) for n in range(100)}
+    station = {"country": "JP", "received_at": datetime(2026, 1, 1)}
+    rows = [
+        {**station, "station_id": n, "date_valid_std": day, "tot_precipitation_in": share}
+        for day, total in totals.items()
+        for n, share in enumerate([float(total), *[0] * 126])
+    ]
+    tenths = {day: floor(total * 254 / 127 + Fraction(1, 2)) for day, total in totals.items()}
+    streamed = Feed(spark, tmp_path, following.follow_weather).land(STATION_WEATHER, rows).catch_up()
+    folder = write_tables(tmp_path / "all", {"station_weather": rows})
+    for weather in (streamed, features.daily_weather(spark, folder)):
+        found = dict(tuples(weather, "weather_date", "avg_rainfall"))
+        assert found == {day: count / 10 for day, count in tenths.items()}
+
+
 def test_a_stream_that_has_lost_its_checkpoint_is_stopped(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path)).replace(spark.range(1), notes=batch_note(5))
     assert is_applied(table, 5) and not is_applied(table, 6)
@@ -129,7 +176,7 @@ def test_files_are_loaded_once_however_late_and_despite_a_crash(spark, awkward_d
     feed.crash_after_storing("network_quality")
     land(*files)
     os.utime(feed.folder / "csv/network_quality_late.csv", (1e9, 1e9))
-    assert feed.catch_up().count() == 3
+    assert feed.catch_up().count() == 4
 
     target = LoadTarget(spark, feed.output_dir, NETWORK_QUALITY)
     rows = plain_numbers(target.rows().select(NETWORK_QUALITY.column_names))
