@@ -57,6 +57,14 @@ class Inputs:
         """Analysts' searches and questions."""
         return self._read(schemas.SEARCH_REQUESTS)
 
+    def questions(self) -> DataFrame:
+        """Analysts' free-text questions."""
+        return self._read(schemas.ANALYST_QUESTIONS)
+
+    def question_terms(self) -> DataFrame:
+        """The phrases that analysts use in questions, and what each means."""
+        return self._read(schemas.QUESTION_TERMS)
+
     def special_days(self) -> DataFrame:
         """Holidays and events."""
         return self._read(schemas.SPECIAL_DAYS)

@@ -7,6 +7,7 @@ argument it builds one first.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from cellgauge.operators.analyses import metrics_of_hits
 from cellgauge.operators.combine import stack
 from cellgauge.operators.current import current_profiles
+from cellgauge.plans import analyses
+from cellgauge.plans.areas import region_profile
 from cellgauge.plans.inputs import Inputs
 from cellgauge.search.corpus import ATTRIBUTES, REQUEST_FILTERS, TEXT_COLUMNS, search_text
+from cellgauge.search.glossary import Glossary, read_glossary, standard_glossary
 from cellgauge.search.questions import answer
 from cellgauge.search.text_index import TextIndex, index_at
 from cellgauge.search.vector_index import VectorIndex
@@ -27,6 +31,19 @@ from cellgauge.text.offline import hashing_embedder
 
 HIT_METRICS = ("avg_download_speed", "avg_latency", "avg_call_drop", "total_traffic")
 
+# The jobs that a glossary can name as the answer to a question.
+PREPARED_ANALYSES = (
+    analyses.traffic_growth_topk,
+    analyses.peak_traffic_month,
+    analyses.rain_impact,
+    analyses.season_impact,
+    analyses.areas_by_status,
+    analyses.congested_area_history,
+    analyses.area_type_trend,
+    analyses.monthly_speed_trend,
+    region_profile,
+)
+
 
 def build_search_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -85,9 +102,24 @@ def search_then_metrics(
 
 
 def answer_questions(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
-    """Answer free-text questions by routing each to area search, named metrics or both."""
-    inputs = Inputs(spark, data_dir)
-    return answer(inputs.requests(), _ready_index(spark, data_dir, index_dir), inputs.metrics())
+    """Answer the search requests as questions: by area search, metrics, both or a prepared analysis."""
+    inputs, index = Inputs(spark, data_dir), _ready_index(spark, data_dir, index_dir)
+    glossary = standard_glossary(inputs.metrics().model, index.documents())
+    return _answer(spark, data_dir, inputs.requests(), glossary, index)
+
+
+def answer_analyst_questions(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
+    """Answer ``analyst_questions`` in the same way, by the team's own glossary ``question_terms``."""
+    inputs, index = Inputs(spark, data_dir), _ready_index(spark, data_dir, index_dir)
+    questions = inputs.questions().select(
+        F.col("question_id").alias("request_id"),
+        F.col("question_text").alias("query_text"),
+        *[F.lit(None).cast("string").alias(name) for name in REQUEST_FILTERS.values()],
+    )
+    answers = _answer(spark, data_dir, questions, read_glossary(inputs.question_terms()), index)
+    return answers.withColumnRenamed("request_id", "question_id")
 
 
 def search_vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +129,67 @@ def search_vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_vector_approx(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cells: int | None = None,
+    probes: int | None = None,
 ) -> DataFrame:
     """Build and store a vector index, and answer each request from a few of its cells."""
-    inputs = Inputs(spark, data_dir)
-    index = VectorIndex(spark, output_path(spark, output_dir, "vector_index"))
-    return index.build(current_profiles(inputs.profiles(), ["embedding"])).search(inputs.requests())
+    inputs, index = Inputs(spark, data_dir), _vector_index(spark, output_dir)
+    index.build(_indexed_columns(inputs.profiles()), cells=cells)
+    return index.search(inputs.requests(), probes=probes)
+
+
+def search_vector_filtered(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
+    """Find each request's ten nearest areas, exactly, within the region and type that it asks for."""
+    inputs, index = Inputs(spark, data_dir), _vector_index(spark, index_dir)
+    if not index.exists():
+        index.build(_indexed_columns(inputs.profiles()))
+    return index.exact_search(inputs.requests(), filters=REQUEST_FILTERS).select(
+        "request_id", "hit_rank", "area_id", "score", "area_name", "region_name", "area_type"
+    )
+
+
+def refresh_vector_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    indexed_until: date = date(2026, 1, 1),
+    embedder: Embedder | None = None,
+    dimensions: int = DIMENSIONS,
+) -> DataFrame:
+    """Update the stored vector index, embedding only new texts, and count each area's hits in it.
+
+    Where there is no index yet, it is first built from the revisions before ``indexed_until``.
+    Without ``embedder``, profiles and requests bring their own embeddings.
+    """
+    inputs, index = Inputs(spark, data_dir), _vector_index(spark, output_dir)
+    profiles, requests = inputs.profiles(), inputs.requests()
+
+    def by_model(areas: DataFrame) -> DataFrame:
+        return embed(areas.withColumn("text", search_text()), "text", embedder).drop("text")
+
+    embed_areas = by_model if embedder else None
+    if not index.exists():
+        earlier = profiles.where(F.to_date("created_at") < indexed_until)
+        index.build(_indexed_columns(earlier), dimensions, embed=embed_areas)
+    changes = index.refresh(_indexed_columns(profiles), embed_areas)
+    if embedder:
+        requests = embed(requests.drop("embedding"), "query_text", embedder)
+    hits = index.exact_search(requests, filters=REQUEST_FILTERS).groupBy("area_id")
+    hits = hits.agg(F.count("*").alias("hit_count"), F.max("score").alias("best_score"))
+    return changes.join(index.members(), "area_id", "left").join(hits, "area_id", "left").select(
+        "area_id",
+        "change",
+        "revision_id",
+        "embedded_revision_id",
+        F.isnotnull("cell").alias("is_searchable"),
+        F.zeroifnull("hit_count").alias("hit_count"),
+        "best_score",
+    )
 
 
 def embed_search_texts(
@@ -135,6 +222,21 @@ def search_by_model(
     return nearest_areas(requests, areas, dimensions=dimensions)
 
 
+def _vector_index(spark: SparkSession, output_dir: str | None) -> VectorIndex:
+    return VectorIndex(spark, output_path(spark, output_dir, "vector_index"))
+
+
+def _indexed_columns(profiles: DataFrame) -> DataFrame:
+    return current_profiles(profiles, [*ATTRIBUTES, "embedding"])
+
+
+def _answer(
+    spark: SparkSession, data_dir: str, questions: DataFrame, glossary: Glossary, index: TextIndex
+) -> DataFrame:
+    prepared = {job.__name__: partial(job, spark, data_dir) for job in PREPARED_ANALYSES}
+    return answer(questions, glossary, index, Inputs(spark, data_dir).metrics(), prepared)
+
+
 def _ready_index(spark: SparkSession, data_dir: str, index_dir: str | None) -> TextIndex:
     index = index_at(spark, index_dir)
     return index if index_dir else index.build(Inputs(spark, data_dir).profiles())

@@ -109,3 +109,37 @@ WITH {PROFILES}, areas AS MATERIALIZED (
 )
 SELECT request_id, {_HIT_RANK}, area_id, score FROM scored QUALIFY hit_rank <= 10
 """
+
+
+def _filtered_vector_hits(areas: str) -> str:
+    return f"""areas AS MATERIALIZED (FROM {areas} WHERE {_USABLE}),
+requests AS MATERIALIZED (FROM search_requests WHERE {_USABLE}), scored AS (
+    SELECT request_id, area_id, area_name, region_name, area_type,
+        list_cosine_similarity(r.embedding::DOUBLE[], a.embedding::DOUBLE[]) AS score
+    FROM requests r, areas a
+    WHERE (region_filter IS NULL OR region_filter = region_name)
+        AND (type_filter IS NULL OR type_filter = area_type)
+), hits AS (
+    SELECT request_id, {_HIT_RANK}, area_id, score, area_name, region_name, area_type
+    FROM scored QUALIFY hit_rank <= 10
+)"""
+
+
+SEARCH_VECTOR_FILTERED = f"WITH {PROFILES}, {_filtered_vector_hits('profiles')} FROM hits"
+
+REFRESH_VECTOR_INDEX = f"""
+WITH {PROFILES}, changes AS (SELECT area_id, change, revision_id FROM ({REFRESH_SEARCH_INDEX})),
+earlier AS (
+    SELECT area_id, max(revision_id) AS old_id FROM area_profiles
+    WHERE created_at < DATE '2026-01-01' GROUP BY 1
+), embedded AS (
+    SELECT changes.*, if(change = 'unchanged', old_id, revision_id) AS embedded_revision_id
+    FROM changes LEFT JOIN earlier USING (area_id)
+), indexed AS (
+    SELECT p.* FROM area_profiles p JOIN embedded e ON p.revision_id = e.embedded_revision_id
+), {_filtered_vector_hits("indexed")}
+SELECT e.*, e.area_id IN (SELECT area_id FROM areas) AS is_searchable,
+    (SELECT count(*) FROM hits WHERE hits.area_id = e.area_id) AS hit_count,
+    (SELECT max(score) FROM hits WHERE hits.area_id = e.area_id) AS best_score
+FROM embedded e
+"""

@@ -15,6 +15,8 @@ ATTRIBUTES = ("area_name", "region_name", "region_code", "area_type", "area_desc
 # The attributes that a request can ask for, and its columns that do so.
 REQUEST_FILTERS = {"region_name": "region_filter", "area_type": "type_filter"}
 
+ADDED, REMOVED, CHANGED, UNCHANGED = "added", "removed", "changed", "unchanged"
+
 # Scores that agree to this many places are tied, so the order of a sum cannot change a ranking.
 SCORE_PLACES = 9
 
@@ -42,3 +44,16 @@ def best_hits(scored: DataFrame, hits: int) -> DataFrame:
     ranked = top_per_group(scored, ["request_id"], order, hits, "hit_rank")
     first = ["request_id", "hit_rank", "area_id", "score"]
     return ranked.select(*first, *[name for name in scored.columns if name not in first])
+
+
+def text_changes(indexed: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Every area of an index or of its new corpus, with the ``change`` of its searched text."""
+    old = indexed.select("area_id", F.struct(*TEXT_COLUMNS).alias("old"))
+    new = corpus.select("area_id", F.struct(*TEXT_COLUMNS).alias("new"))
+    change = (
+        F.when(F.isnull("old"), ADDED)
+        .when(F.isnull("new"), REMOVED)
+        .when(F.col("old") == F.col("new"), UNCHANGED)
+        .otherwise(CHANGED)
+    )
+    return old.join(new, "area_id", "full").select("area_id", change.alias("change"))

@@ -1,52 +1,83 @@
-"""Answering a batch of free-text questions from area search, named metrics or both."""
+"""Answering a batch of free-text questions from area search, metrics and prepared analyses."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from functools import reduce
 from itertools import product
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.metrics.network import EQUIPMENT, QUALITY
+from cellgauge.metrics.model import Metric
+from cellgauge.metrics.network import EQUIPMENT, WEATHER
 from cellgauge.metrics.view import SemanticView
 from cellgauge.operators.combine import stack
-from cellgauge.operators.joins import probe_join
+from cellgauge.operators.joins import lookup, probe_join
 from cellgauge.search.corpus import REQUEST_FILTERS
-from cellgauge.search.routing import BOTH, BREAKDOWNS, BY_FILTERS, BY_TEXT, route
+from cellgauge.search.glossary import DIMENSIONS, Glossary
+from cellgauge.search.routing import BOTH, BY_FILTERS, BY_TEXT, route
 from cellgauge.search.text_index import TextIndex
 from cellgauge.session import checkpointed
 
-_AREA_COLUMNS = ("hit_rank", "area_id", "area_name", "area_type", "score")
-_LISTING_FILTERS = {**REQUEST_FILTERS, "equipment_status": "status_filter"}
-
-
-def answer(requests: DataFrame, index: TextIndex, view: SemanticView) -> DataFrame:
+# The dimensions that equipment and weather have themselves. By others they go through the reports.
+_OWN_DIMENSIONS = {
+    EQUIPMENT: {name: name for name in ("area_id", "region_name", "equipment_status")},
+    WEATHER: {"measure_year": "weather_year", "measure_month": "weather_month"},
+}
+_RESULT_TYPES = {name: kind for name, (_, kind) in DIMENSIONS.items()}
+_RESULT_TYPES |= {"value": "double", "row_json": "string"}
+
+
+def answer(
+    requests: DataFrame,
+    glossary: Glossary,
+    index: TextIndex,
+    view: SemanticView,
+    analyses: Mapping[str, Callable[[], DataFrame]],
+) -> DataFrame:
     """Answer every question, with one row per area found, breakdown and metric.
 
-    A search gives areas; a metrics question gives national values; a question that needs both gives
-    the values of each area found. Columns that do not apply are null, and a question without an
-    answer keeps one row.
+    A search gives areas, a metrics question gives values, and one that needs both gives the values
+    of each area found. A prepared analysis gives its rows as ``row_json``. Columns that do not
+    apply are null, and a question without an answer keeps one row.
 
-    Questions with the same route and breakdown share one metrics request, so there are at most 32
-    such requests however many questions there are.
+    Questions with the same breakdown share one metrics request for each table, so the number of
+    those requests is bounded however many questions there are.
     """
-    questions = checkpointed(route(requests, view.model))
-    areas = checkpointed(_areas_asked_about(questions, index, view))
-    subjects = questions.join(areas, "request_id", "left")
-    wanted = subjects.withColumn("metric", F.explode_outer("metrics"))
+    metrics = [metric.name for metric in view.model.all(Metric)]
+    questions = checkpointed(route(requests, glossary, metrics, analyses))
+    areas = _areas_asked_about(questions, index, view).withColumnRenamed("area_id", "found_id")
+    wanted = questions.join(areas, "request_id", "left")
+    wanted = wanted.withColumn("metric", F.explode_outer("metrics"))
+    wanted = checkpointed(wanted.withColumn("key", F.struct("request_id", "found_id", "metric")))
+
+    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in _RESULT_TYPES.items()]
+    results, shapes = [wanted.limit(0).select("key", *nulls)], defaultdict(list)
+    for row in wanted.select("route", "breakdown", "metric", "analysis").distinct().collect():
+        if row.metric:
+            table = view.model.find(Metric, row.metric).table
+            shapes[row.route, tuple(row.breakdown), table].append(row.metric)
+        elif row.analysis:
+            own = (F.col("analysis") == row.analysis) & (F.col("breakdown") == F.lit(row.breakdown))
+            results.append(_analysis_rows(wanted.where(own), row.analysis, analyses[row.analysis]()))
+    results += [_metric_values(wanted, view, *shape, names) for shape, names in shapes.items()]
+
+    answered = wanted.join(stack(results), "key", "left")
+    answered = answered.withColumn("area_id", F.coalesce("area_id", "found_id"))
+    names = index.documents().select("area_id", "area_name", "area_type")
+    return lookup(answered, names, "area_id").select(
+        *("request_id", "route", "hit_rank", "area_id", "area_name", "area_type", "score"),
+        *[name for name in DIMENSIONS if name != "area_id"],
+        *("metric", "value", "analysis", "row_json"),
+    )
 
-    shapes = questions.withColumn("metric", F.explode("metrics")).groupBy("route", "breakdown")
-    answers = [_no_values(wanted)]
-    for way, breakdown, metrics in shapes.agg(F.collect_set("metric")).collect():
-        own = wanted.where((F.col("route") == way) & (F.col("breakdown") == F.lit(breakdown)))
-        values = _metric_values(view, sorted(metrics), breakdown, areas if way == BOTH else None)
-        answers.append(own.join(values, ["metric", "area_id"] if way == BOTH else "metric"))
 
-    in_years = (F.size("years") == 0) | F.array_contains("years", F.col("measure_year"))
-    key = F.struct("request_id", "area_id", "metric").alias("key")
-    results = stack(answers).where(in_years).select(key, *BREAKDOWNS, "value")
-    answered = wanted.select("*", key).join(results, "key", "left")
-    return answered.select("request_id", "route", *_AREA_COLUMNS, *BREAKDOWNS, "metric", "value")
+def _is_wanted(dimension: str) -> Column:
+    values = F.col("wanted")[dimension]
+    return (F.size(values) == 0) | F.array_contains(values, F.col(dimension).cast("string"))
 
 
 def _areas_asked_about(questions: DataFrame, index: TextIndex, view: SemanticView) -> DataFrame:
@@ -56,8 +87,7 @@ def _areas_asked_about(questions: DataFrame, index: TextIndex, view: SemanticVie
     if not listings.isEmpty():
         statuses = view.rows(EQUIPMENT, ["area_id", "equipment_status"])
         found.append(_allowed_areas(listings, index.documents().join(statuses, "area_id", "full")))
-    names = index.documents().select("area_id", "area_name", "area_type")
-    return stack(found).join(names, "area_id", "left")
+    return stack(found)
 
 
 def _allowed_areas(questions: DataFrame, areas: DataFrame) -> DataFrame:
@@ -66,23 +96,46 @@ def _allowed_areas(questions: DataFrame, areas: DataFrame) -> DataFrame:
     Each area is listed under every combination of filters that allows it, which makes this an
     equi-join.
     """
-    choices = [(F.col(attribute), F.lit(None)) for attribute in _LISTING_FILTERS]
+    choices = [(F.col(name), F.lit(None)) for name in (*REQUEST_FILTERS, "equipment_status")]
     allowed_by = F.array_distinct(F.array(*[F.array(*chosen) for chosen in product(*choices)]))
-    listed = areas.select("area_id", F.explode(allowed_by).alias("filters"))
-    asked = questions.select("request_id", F.array(*_LISTING_FILTERS.values()).alias("filters"))
-    return probe_join(listed, asked, "filters", spread_by="area_id").drop("filters")
+    listed = areas.select("area_id", "region_name", F.explode(allowed_by).alias("filters"))
+    asked = questions.withColumn("status", F.explode_outer("wanted.equipment_status")).select(
+        "request_id", "wanted", F.array(*REQUEST_FILTERS.values(), "status").alias("filters")
+    )
+    pairs = probe_join(listed, asked, "filters", spread_by="area_id")
+    return pairs.where(_is_wanted("region_name")).select("request_id", "area_id")
+
+
+def _analysis_rows(wanted: DataFrame, name: str, rows: DataFrame) -> DataFrame:
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    named = rows.select(F.lit(name).alias("analysis"), as_json.alias("row_json"))
+    asked = wanted.select("analysis", "key")
+    return probe_join(checkpointed(named), asked, "analysis", "row_json").drop("analysis")
 
 
 def _metric_values(
-    view: SemanticView, metrics: list[str], breakdown: list[str], areas: DataFrame | None
+    wanted: DataFrame,
+    view: SemanticView,
+    way: str,
+    breakdown: tuple[str, ...],
+    table: str,
+    metrics: list[str],
 ) -> DataFrame:
-    by = [f"{BREAKDOWNS[name][0]}.{name}" for name in breakdown]
-    where = {} if areas is None else {f"{QUALITY}.area_id": areas.select("area_id")}
-    wide = view.query(metrics, [*where, *by], where)
+    """The values of one table's metrics for the questions of one route and breakdown."""
+    is_own = (F.col("route") == way) & (F.col("breakdown") == F.lit(list(breakdown)))
+    asked = wanted.where(is_own).select("key", "metric", "wanted", "found_id")
+    own = _OWN_DIMENSIONS.get(table, {})
+    if own.keys() >= set(breakdown):
+        by = {name: f"{table}.{own[name]}" for name in breakdown}
+    else:
+        by = {name: f"{DIMENSIONS[name][0]}.{name}" for name in breakdown}
+    where = {by["area_id"]: asked.select("found_id")} if way == BOTH else {}
+    wide = view.query(metrics, list(by.values()), where).toDF(*breakdown, *metrics)
     doubles = wide.withColumns({name: F.col(name).cast("double") for name in metrics})
-    return doubles.unpivot(wide.columns[: -len(metrics)], metrics, "metric", "value")
-
-
-def _no_values(wanted: DataFrame) -> DataFrame:
-    nulls = {name: F.lit(None).cast(kind) for name, (_, kind) in BREAKDOWNS.items()}
-    return wanted.limit(0).withColumns({**nulls, "value": F.lit(None).cast("double")})
+    values = doubles.unpivot(list(breakdown), metrics, "metric", "value")
+    if way == BOTH:
+        pairs = values.join(asked.withColumnRenamed("found_id", "area_id"), ["metric", "area_id"])
+    else:
+        pairs = probe_join(values, asked, "metric", spread_by=F.struct("*"))
+    is_asked = reduce(and_, map(_is_wanted, breakdown), F.lit(True))
+    return pairs.where(is_asked).select("key", *breakdown, "value")

@@ -1,135 +1,151 @@
 """Deciding what a free-text question asks for.
 
-This goes by vocabulary and does not parse a sentence. The words of the metrics model that a
-question holds say what to compute, and whatever else it mentions says which areas to look for.
+This goes by a glossary and does not parse a sentence, so it cannot tell what an unknown word would
+change. A question therefore gets figures only if the glossary accounts for every word of it.
+Areas are described in corner brackets, as in 「旅館街」の通信量, or by a question that asks for no figures.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellgauge.metrics.model import Dimension, Metric, SemanticModel, Table
-from cellgauge.metrics.network import EQUIPMENT, QUALITY
-from cellgauge.operators.analyses import CAUTION, CONGESTED
+from cellgauge.operators.kpis import MEAN_METRICS
+from cellgauge.search.glossary import (
+    ANALYSIS,
+    BREAKDOWN,
+    DIMENSIONS,
+    FILLER,
+    FILTER,
+    METRIC,
+    PLACE,
+    Glossary,
+    Meaning,
+)
 
 SEARCH, METRICS, BOTH, UNANSWERED = "search", "metrics", "search_then_metrics", "unanswered"
 
 # How a question's areas are found: the best matches of its text, or all that its filters allow.
 BY_TEXT, BY_FILTERS = "text", "filters"
 
-# How people name a metric in passing, beside the model's own synonyms.
-EVERYDAY_WORDS = {
-    "avg_download_speed": ("下り速度", "下り通信速度", "ダウンロード速度", "通信速度", "速度低下"),
-    "avg_upload_speed": ("上り速度", "上り通信速度", "アップロード速度", "上りの詰まり"),
-    "avg_latency": ("遅延", "レイテンシ"),
-    "avg_connection_success": ("接続成功率", "接続の失敗"),
-    "avg_call_drop": ("切断率", "切断"),
-    "avg_packet_loss": ("パケットロス率", "パケットロス", "パケロス"),
-    "total_traffic": ("トラフィック量", "トラフィック", "通信量"),
-    "total_base_stations": ("基地局数",),
-    "total_capacity": ("最大容量",),
-    "avg_load": ("設備負荷率", "負荷率"),
-    "period_avg_temperature": ("気温",),
-    "period_avg_rainfall": ("降水量",),
-    "period_avg_humidity": ("湿度",),
-    "period_total_snowfall": ("降雪量",),
-    "period_avg_wind_speed": ("風速",),
-}
-
-# What an answer can be broken down by, with table and type.
-BREAKDOWNS = {
-    "measure_year": (QUALITY, "int"),
-    "measure_month": (QUALITY, "int"),
-    "region_name": (QUALITY, "string"),
-    "equipment_status": (EQUIPMENT, "string"),
-}
-
-_PER = "(?:別|ごと|毎)"
-_OVER_TIME = "推移|傾向|トレンド"
-_YEAR = "([0-9]{4})年"
-_STATUS = f"({CONGESTED}|{CAUTION}(?=レベル|状態))"
-_REGION = r"(\p{IsHan}{2,})地方"
-_ALL = "一覧|すべて|全て"
-_FILLER = "全国|全体|エリア|可視化|表示|分析|集計|比較|現在|過去"
-# Two letters in a row that are not hiragana: a noun, and not just particles and politeness.
-_SUBJECT = r"[\p{L}\p{N}&&[^\p{IsHiragana}]]{2}"
-
-
-class _Glossary:
-    """Words and the model names that each stands for. The longest word at a place wins."""
-
-    def __init__(self, meanings: Mapping[str, list[str]], followed_by: str = ""):
-        self._meanings = {word.lower(): names for word, names in meanings.items()}
-        words = sorted(self._meanings, key=len, reverse=True)
-        self.pattern = f"({'|'.join(map(re.escape, words))}){followed_by}"
-
-    def names_in(self, text: Column) -> Column:
-        meanings = F.from_json(F.lit(json.dumps(self._meanings)), "map<string, array<string>>")
-        words = F.regexp_extract_all(text, F.lit(self.pattern), 1)
-        return F.array_distinct(F.flatten(F.transform(words, lambda word: meanings[word])))
-
-
-def route(requests: DataFrame, model: SemanticModel) -> DataFrame:
-    """Add what each request names, and its ``route``.
-
-    ``metrics``, ``breakdown`` and ``years`` say what to compute. ``areas_by`` says how to find the
-    areas, and is null for a national question. ``status_filter`` joins the request's own filters.
-    """
-    metrics, breakdowns = _metric_words(model), _breakdown_words(model)
-    text = F.lower(F.coalesce("query_text", F.lit("")))
+# These analyses report every mean of the quality table, so a question may name any beside them.
+_COMPARISONS = ("rain_impact", "season_impact")
+
+_UNSUPPORTED = "unsupported"
+_FULL_WIDTH, _ASCII = ("".join(map(chr, range(first, first + 94))) for first in (0xFF01, 0x21))
+_BRACKETS = "「([^「」]*)」"
+_LETTER = r"[\p{L}\p{N}]"
+_ENDS_IN_NOUN = r"[\p{L}&&[^\p{IsHiragana}]]\z"
+_PLACE_NOUNS = "エリア|場所|地区"
+_SENTENCE = "[?]|ですか|ますか|ください|見せて|知りたい"
+_RANKING = "最も|一番|トップ|上位|下位|ワースト"
+
 
-    def mentioned(pattern: str) -> Column:
-        return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+def route(
+    requests: DataFrame, glossary: Glossary, metrics: Collection[str], analyses: Collection[str]
+) -> DataFrame:
+    """Add each request's ``route``, and what it names of the known ``metrics`` and ``analyses``.
 
-    years = F.regexp_extract_all(text, F.lit(_YEAR), 1).cast("array<int>")
-    implied = F.array(
-        F.when(text.rlike(_OVER_TIME) | (F.size(years) > 0), "measure_year"),
-        F.when(text.rlike(_OVER_TIME), "measure_month"),
+    ``metrics``, ``breakdown`` and ``wanted`` (the values asked for of each dimension) say what to
+    compute; an answer is broken down by whatever it is filtered by. ``areas_by`` says how to find
+    the areas, and is null for a question about all of them.
+    """
+    read = _read(requests, glossary, metrics, analyses)
+    text, rest, described = F.col("text"), F.col("rest"), F.col("described")
+    has_metrics, is_described = F.size("metrics") > 0, F.size(described) > 0
+    has_own_filter = F.coalesce("region_filter", "type_filter").isNotNull()
+    dimensions = F.array_union(_targets(BREAKDOWN), _targets(FILTER))
+    is_well_formed = (F.size(described) <= 1) & F.forall(described, lambda d: d.rlike(_LETTER))
+    is_well_formed &= ~rest.rlike("[「」]") & ~_has(_UNSUPPORTED)
+    is_understood = is_well_formed & ~rest.rlike(_LETTER)
+
+    analysis = F.get(_targets(ANALYSIS), 0)
+    reported = F.when(analysis.isin(*_COMPARISONS), F.lit(list(MEAN_METRICS))).otherwise(F.array())
+    extras = F.concat(F.array_except("metrics", reported), dimensions, described)
+    is_prepared = is_understood & (F.size(_targets(ANALYSIS)) == 1) & (F.size(extras) == 0)
+
+    # Japanese puts the head of a phrase last: what ends in an unknown noun is about a place.
+    is_phrase = rest.rlike(_ENDS_IN_NOUN) | text.rlike(rf"({_PLACE_NOUNS})\z")
+    is_phrase &= ~text.rlike(_SENTENCE)
+    asks_for_places = ~has_metrics & (_has(PLACE) | rest.rlike(_PLACE_NOUNS) | is_described)
+    is_search = is_well_formed & ~text.rlike(_RANKING) & (F.size(_targets(BREAKDOWN)) == 0)
+    is_search &= ~F.arrays_overlap(dimensions, F.lit(["measure_year", "measure_month", "area_id"]))
+    is_search &= is_phrase | asks_for_places | (~has_metrics & ~text.rlike(_SENTENCE))
+    is_search &= ~is_understood | is_described | has_own_filter | (F.size(dimensions) > 0)
+
+    chosen = (
+        F.when(_has(ANALYSIS), F.when(is_prepared & ~has_own_filter, ANALYSIS))
+        .when(has_metrics & is_understood & (is_described | has_own_filter), BOTH)
+        .when(has_metrics & is_understood, METRICS)
+        .when(is_search & text.rlike(_LETTER), SEARCH)
     )
-    breakdown = F.sort_array(F.array_union(breakdowns.names_in(text), F.array_compact(implied)))
-    listed_region = F.when(text.rlike(_ALL), mentioned(_REGION))
-    understood = requests.select(
+    way = F.col("route")
+    areas_by = F.when(is_understood & ~is_described, BY_FILTERS).otherwise(BY_TEXT)
+    by_area = F.array_compact(F.array(F.when((way == BOTH) | _has(PLACE), "area_id")))
+    regions = F.col("wanted.region_name")
+    return read.withColumn("route", F.coalesce(chosen, F.lit(UNANSWERED))).select(
         "request_id",
-        "query_text",
-        F.coalesce("region_filter", listed_region).alias("region_filter"),
+        "route",
+        F.coalesce(F.get(described, 0), "query_text").alias("query_text"),
+        F.coalesce("region_filter", F.when(F.size(regions) == 1, regions[0])).alias("region_filter"),
         "type_filter",
-        mentioned(_STATUS).alias("status_filter"),
-        metrics.names_in(text).alias("metrics"),
-        breakdown.alias("breakdown"),
-        years.alias("years"),
+        F.when(way.isin(SEARCH, BOTH), areas_by).alias("areas_by"),
+        F.when(way.isin(METRICS, BOTH), F.col("metrics")).alias("metrics"),
+        F.sort_array(F.array_union(dimensions, by_area)).alias("breakdown"),
+        "wanted",
+        F.when(way == ANALYSIS, analysis).alias("analysis"),
     )
 
-    known = "|".join([metrics.pattern, _YEAR, breakdowns.pattern, _OVER_TIME, _ALL, _FILLER])
-    has_subject = F.regexp_replace(text, known, " ").rlike(_SUBJECT)
-    has_filter = F.coalesce("region_filter", "type_filter").isNotNull()
-    wants_all = F.isnotnull("status_filter") | (has_filter & (text.rlike(_ALL) | ~has_subject))
-    areas_by = F.when(wants_all, BY_FILTERS).when(has_subject, BY_TEXT)
-    is_local = areas_by.isNotNull()
-    chosen = F.when(F.size("metrics") == 0, F.when(is_local, SEARCH).otherwise(UNANSWERED))
-    return understood.withColumns(
-        {"areas_by": areas_by, "route": chosen.when(is_local, BOTH).otherwise(METRICS)}
+
+def _read(
+    requests: DataFrame, glossary: Glossary, metrics: Collection[str], analyses: Collection[str]
+) -> DataFrame:
+    """Add the ``meanings`` of each text's phrases, the longest at each place, and its ``rest``."""
+    targets = {METRIC: metrics, BREAKDOWN: DIMENSIONS, FILTER: DIMENSIONS, ANALYSIS: analyses}
+
+    def checked(meaning: Meaning) -> dict:
+        kind, target, _ = meaning
+        is_known = kind in (PLACE, FILLER) or target in targets.get(kind, ())
+        return (meaning if is_known else Meaning(_UNSUPPORTED))._asdict()
+
+    narrow = str.maketrans(_FULL_WIDTH, _ASCII)
+    entries = {p.translate(narrow).lower(): [*map(checked, m)] for p, m in glossary.items() if p}
+    pattern = F.lit("|".join(map(re.escape, sorted(entries, key=len, reverse=True))) or "(?!)")
+    layout = "map<string, array<struct<kind: string, target: string, value: string>>>"
+    table = F.from_json(F.lit(json.dumps(entries)), layout)
+
+    asked = F.coalesce("query_text", F.lit(""))
+    text = F.trim(F.lower(F.translate(asked, _FULL_WIDTH, _ASCII)))
+    outside = F.regexp_replace(text, _BRACKETS, " ")
+    phrases = F.regexp_extract_all(outside, pattern, 0)
+    read = requests.withColumns(
+        {
+            "text": outside,
+            "described": F.regexp_extract_all(asked, F.lit(_BRACKETS), 1),
+            "meanings": F.flatten(F.transform(phrases, lambda phrase: table[phrase])),
+            "rest": F.regexp_replace(outside, pattern, " "),
+        }
     )
+    wanted = F.struct(*[_filter_values(name).alias(name) for name in DIMENSIONS])
+    return read.withColumns({"metrics": _targets(METRIC), "wanted": wanted})
+
+
+def _of_kind(kind: str) -> Column:
+    return F.filter("meanings", lambda meaning: meaning["kind"] == kind)
+
+
+def _has(kind: str) -> Column:
+    return F.size(_of_kind(kind)) > 0
 
 
-def _metric_words(model: SemanticModel) -> _Glossary:
-    """A metric's words stand for it, and those for network quality as such for all its metrics."""
-    quality = [metric.name for metric in model.all(Metric, QUALITY)]
-    words = dict.fromkeys(model.find(Table, QUALITY).synonyms, quality)
-    for metric in model.all(Metric):
-        own = (metric.name, *metric.synonyms, *EVERYDAY_WORDS.get(metric.name, ()))
-        words.update(dict.fromkeys(own, [metric.name]))
-    return _Glossary(words)
+def _targets(kind: str) -> Column:
+    return F.array_distinct(_of_kind(kind)["target"])
 
 
-def _breakdown_words(model: SemanticModel) -> _Glossary:
-    words = {
-        word: [name]
-        for name, (table, _) in BREAKDOWNS.items()
-        for word in (name, *model.find(Dimension, f"{table}.{name}").synonyms)
-    }
-    return _Glossary(words, followed_by=_PER)
+def _filter_values(dimension: str) -> Column:
+    own = F.filter(_of_kind(FILTER), lambda meaning: meaning["target"] == dimension)
+    return F.array_distinct(own["value"])

@@ -20,13 +20,11 @@ from pyspark.sql.types import StructType
 
 from cellgauge.functions.text import search_terms
 from cellgauge.operators.joins import broadcast_if_small, lookup, probe_join
-from cellgauge.search.corpus import TEXT_COLUMNS, best_hits, search_corpus, search_text
+from cellgauge.search.corpus import UNCHANGED, best_hits, search_corpus, search_text, text_changes
 from cellgauge.session import checkpointed, output_path, spread
 from cellgauge.settings import SEARCH_HITS
 from cellgauge.sources.versions import Versions
 
-ADDED, REMOVED, CHANGED, UNCHANGED = "added", "removed", "changed", "unchanged"
-
 
 class TextIndex:
     """The index at one location."""
@@ -57,7 +55,7 @@ class TextIndex:
         """
         old = self._versions.current()
         corpus = checkpointed(search_corpus(source))
-        changes = checkpointed(_changes(self._read(old, "documents"), corpus))
+        changes = checkpointed(text_changes(self._read(old, "documents"), corpus))
         stale = broadcast_if_small(changes.where(F.col("change") != UNCHANGED).select("area_id"))
         kept = self._read(old, "postings").join(stale, "area_id", "anti")
         self._publish(corpus, kept.unionByName(_postings_of(corpus.join(stale, "area_id", "semi"))))
@@ -153,15 +151,3 @@ def _query_weights(requests: DataFrame, terms: DataFrame, filters: dict[str, str
     own = F.col("count") * F.col("idf")
     length = F.sqrt(F.sum(own * own).over(Window.partitionBy("request_id")))
     return counted.withColumn("weight", own / length * F.col("idf")).drop("count", "idf")
-
-
-def _changes(indexed: DataFrame, corpus: DataFrame) -> DataFrame:
-    old = indexed.select("area_id", F.struct(*TEXT_COLUMNS).alias("old"))
-    new = corpus.select("area_id", F.struct(*TEXT_COLUMNS).alias("new"))
-    change = (
-        F.when(F.isnull("old"), ADDED)
-        .when(F.isnull("new"), REMOVED)
-        .when(F.col("old") == F.col("new"), UNCHANGED)
-        .otherwise(CHANGED)
-    )
-    return old.join(new, "area_id", "full").select("area_id", change.alias("change"))

@@ -1,4 +1,4 @@
-"""A stored inverted-file index of the area embeddings.
+"""A stored inverted-file index of the area embeddings, with their filter attributes.
 
 k-means parts the areas into cells. A request is compared with the centres and then, exactly, with
 the areas of its nearest cells only. Scores are true cosines; what is approximate is that a near
@@ -8,138 +8,206 @@ area in a cell that was not probed is missed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellgauge.functions.vectors import is_usable
+from cellgauge.operators.joins import broadcast_if_small
+from cellgauge.search.corpus import UNCHANGED, text_changes
 from cellgauge.search.vectors import (
     BLOCK_REQUESTS,
     DIMENSIONS,
     TILE_AREAS,
+    nearest_areas,
     tiled_hits,
     unit_vectors,
     usable_vectors,
 )
-from cellgauge.session import checkpointed
+from cellgauge.session import checkpointed, written
 from cellgauge.settings import SEARCH_HITS
 from cellgauge.sources.versions import Versions
 
-# The cap on cells bounds the table of centres, which every task holds. A cell that outgrows a tile
-# is searched in several.
-MAX_CELLS = 4096
-TRAINING_AREAS_PER_CELL = 256
-
-# A request probes this share of the cells, and never fewer cells or areas per hit than these.
-PROBE_SHARE = 0.1
-MIN_PROBES = 3
+# A request probes further cells until they hold this many areas for each hit that it wants.
 MIN_AREAS_PER_HIT = 4
 
-_ROWS_AT_ONCE = 1000
+_SCORES_AT_ONCE = 4_000_000
+_STORED = ("embedding", "embedded_revision_id", "cell")
+
+# Gives areas their ``embedding``. Without one, they must bring that column themselves.
+Embed = Callable[[DataFrame], DataFrame]
 
 
 class VectorIndex:
-    """The index at one location."""
+    """The index at one location.
+
+    The ``areas`` that it takes have one row per ``area_id``, a ``revision_id``, and any attributes.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._versions = Versions(spark, path)
 
-    def build(self, areas: DataFrame, dimensions: int = DIMENSIONS, seed: int = 42) -> VectorIndex:
-        """Index every area that has a usable embedding, replacing any earlier index."""
-        vectors = checkpointed(usable_vectors(areas, "area_id", dimensions))
-        centres = _fit_centres(vectors, dimensions, seed)
+    def exists(self) -> bool:
+        """Whether an index has been built here."""
+        return self._versions.current_file() is not None
 
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, closeness in _closeness(batches, centres):
-                yield batch.append_column("cell", pa.array(closeness.argmax(axis=1), pa.int32()))
+    def members(self) -> DataFrame:
+        """The indexed areas; ``cell`` is null for those whose embedding is not usable."""
+        return self._members(self._versions.current())
 
-        folder = self._versions.new_folder()
-        members = vectors.mapInArrow(assign, _with_cell("area_id string"))
-        by_cell = members.hint("rebalance", "cell").sortWithinPartitions("cell")
-        by_cell.write.parquet(self._versions.path(folder))
-        sizes = dict(self._members(folder).groupBy("cell").count().collect())
-        cells = [
-            {"cell": cell, "size": size, "centre": centres[cell].tolist()}
-            for cell, size in sorted(sizes.items())
-        ]
-        self._versions.publish({"folder": folder, "dimensions": dimensions, "cells": cells})
+    def build(
+        self,
+        areas: DataFrame,
+        dimensions: int = DIMENSIONS,
+        cells: int | None = None,
+        embed: Embed | None = None,
+        seed: int = 42,
+    ) -> VectorIndex:
+        """Index all areas, replacing any earlier index.
+
+        The centres are fitted on all vectors. By default there are as many as the root of their
+        number, so a billion areas make 16 MB of centres for each task to hold.
+        """
+        embedded = written(_embedded(areas, embed), "embedded_areas")
+        usable = usable_vectors(embedded, "area_id", dimensions)
+        centres = _fit_centres(usable, dimensions, cells, seed)
+        self._publish(_in_cells(embedded, centres), centres)
         return self
 
+    def refresh(self, areas: DataFrame, embed: Embed | None = None) -> DataFrame:
+        """Bring the index up to date, embedding only the areas whose text is new or changed.
+
+        Returns each area of the old or the new index with its ``change``. The centres stay, so a
+        corpus that has drifted far should be built anew. A refresh that stops changes nothing.
+        """
+        index = self._versions.current()
+        old, centres = self._members(index), np.array(index["centres"])
+        areas = written(areas, "current_areas")
+        changes = checkpointed(text_changes(old, areas))
+        stale = broadcast_if_small(changes.where(F.col("change") != UNCHANGED).select("area_id"))
+        fresh = _in_cells(_embedded(areas.join(stale, "area_id", "semi"), embed), centres)
+        vectors = old.select("area_id", *_STORED).join(stale, "area_id", "anti")
+        self._publish(areas.drop("embedding").join(vectors, "area_id").unionByName(fresh), centres)
+        return changes
+
+    def exact_search(
+        self,
+        requests: DataFrame,
+        hits: int = SEARCH_HITS,
+        filters: Mapping[str, str] | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        """Each request's nearest areas among all that pass its filters, with their attributes.
+
+        ``filters`` is as in ``nearest_areas``; ``where`` is a condition for all requests.
+        """
+        index = self._versions.current()
+        areas = self._members(index) if where is None else self._members(index).where(where)
+        found = nearest_areas(requests, areas, hits, index["dimensions"], filters=filters)
+        found = broadcast_if_small(checkpointed(found))
+        return found.join(areas.drop(*_STORED), "area_id")
+
     def probes(
-        self, requests: DataFrame, hits: int = SEARCH_HITS, probe_share: float = PROBE_SHARE
+        self, requests: DataFrame, hits: int = SEARCH_HITS, probes: int | None = None
     ) -> DataFrame:
         """One row per request and cell that a search looks into."""
-        return _probes(self._versions.current(), requests, hits, probe_share)
+        return _probes(self._versions.current(), requests, hits, probes)
 
     def search(
         self,
         requests: DataFrame,
         hits: int = SEARCH_HITS,
-        probe_share: float = PROBE_SHARE,
+        probes: int | None = None,
         tile_areas: int = TILE_AREAS,
     ) -> DataFrame:
-        """Each request's nearest areas in the cells that it probes; a share of 1 is exact."""
+        """Each request's nearest areas in its ``probes`` nearest cells; with all, that is exact.
+
+        By default a request probes the root of the number of cells, an ever smaller share of them.
+        """
         index = self._versions.current()
-        probes = checkpointed(_probes(index, requests, hits, probe_share))
-        asked = dict(probes.groupBy("cell").count().collect())
-        probed = [cell for cell in index["cells"] if cell["cell"] in asked]
+        visits = checkpointed(_probes(index, requests, hits, probes))
+        asked = dict(visits.groupBy("cell").count().collect())
         tiling = {
-            "cell": [cell["cell"] for cell in probed],
-            "blocks": [math.ceil(asked[cell["cell"]] / BLOCK_REQUESTS) for cell in probed],
-            "shards": [math.ceil(cell["size"] / tile_areas) for cell in probed],
+            "cell": list(asked),
+            "blocks": [math.ceil(count / BLOCK_REQUESTS) for count in asked.values()],
+            "shards": [math.ceil(index["sizes"][cell] / tile_areas) for cell in asked],
         }
         layout = pa.schema([(name, pa.int32()) for name in tiling])
         tiles = F.broadcast(self._spark.createDataFrame(pa.table(tiling, layout)))
-        members = self._members(index["folder"]).where(F.col("cell").isin(tiling["cell"]))
-        return tiled_hits(probes.join(tiles, "cell"), members.join(tiles, "cell"), ["cell"], hits)
+        members = self._members(index).where(F.col("cell").isin(tiling["cell"]))
+        return tiled_hits(visits.join(tiles, "cell"), members.join(tiles, "cell"), ["cell"], hits)
+
+    def _members(self, index: dict[str, Any]) -> DataFrame:
+        return self._spark.read.parquet(self._versions.path(index["folder"]))
 
-    def _members(self, folder: str) -> DataFrame:
-        reader = self._spark.read.schema(_with_cell("area_id string"))
-        return reader.parquet(self._versions.path(folder))
+    def _publish(self, members: DataFrame, centres: np.ndarray) -> None:
+        index = {"folder": self._versions.new_folder(), "dimensions": centres.shape[1]}
+        by_cell = members.hint("rebalance", "cell").sortWithinPartitions("cell")
+        by_cell.write.parquet(self._versions.path(index["folder"]))
+        counted = dict(self._members(index).groupBy("cell").count().collect())
+        sizes = [counted.get(cell, 0) for cell in range(len(centres))]
+        self._versions.publish({**index, "centres": centres.tolist(), "sizes": sizes})
 
 
-def _with_cell(key: str) -> str:
-    return f"{key}, embedding array<float>, cell int"
+def _embedded(areas: DataFrame, embed: Embed | None) -> DataFrame:
+    embedded = areas if embed is None else embed(areas.drop("embedding"))
+    return embedded.withColumn("embedded_revision_id", F.col("revision_id"))
 
 
-def _fit_centres(vectors: DataFrame, dimensions: int, seed: int) -> np.ndarray:
-    """As many centres as the root of the number of areas, from a sample of their directions."""
+def _fit_centres(vectors: DataFrame, dimensions: int, cells: int | None, seed: int) -> np.ndarray:
     count = vectors.count()
-    cells = min(MAX_CELLS, math.isqrt(count))
+    cells = min(count, cells or math.isqrt(count))
     if cells < 2:
         return np.zeros((1, dimensions))
-    share = min(1.0, cells * TRAINING_AREAS_PER_CELL / count)
-    sample = vectors.sample(share, seed).select(array_to_vector("embedding").alias("raw"))
-    directions = Normalizer(inputCol="raw", outputCol="features").transform(sample)
+    raw = vectors.select(array_to_vector("embedding").alias("raw"))
+    directions = Normalizer(inputCol="raw", outputCol="features").transform(raw)
     model = KMeans(k=cells, initMode="random", maxIter=5, seed=seed).fit(directions)
     return np.array(model.clusterCenters())
 
 
+def _in_cells(areas: DataFrame, centres: np.ndarray) -> DataFrame:
+    shared = areas.sparkSession.sparkContext.broadcast(centres)
+
+    def nearest(embeddings: pa.Array) -> pa.Array:
+        is_given = embeddings.is_valid().to_numpy(zero_copy_only=False)
+        given = pa.record_batch({"embedding": embeddings.drop_null()})
+        found = [closeness.argmax(axis=1) for _, closeness in _closeness([given], shared.value)]
+        cells = np.zeros(len(embeddings), np.int32)
+        cells[is_given] = np.concatenate([[], *found])
+        return pa.array(cells, mask=~is_given)
+
+    usable = F.when(is_usable(F.col("embedding"), centres.shape[1]), F.col("embedding"))
+    return areas.withColumn("cell", F.arrow_udf(nearest, "int")(usable))
+
+
 def _closeness(
-    batches: Iterator[pa.RecordBatch], centres: np.ndarray
+    batches: Iterable[pa.RecordBatch], centres: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Slices of the rows, each with a matrix that is higher the nearer a row is to a centre."""
     half_squares = (centres * centres).sum(axis=-1) / 2
+    step = 1 + _SCORES_AT_ONCE // max(1, len(centres))
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            rows = batch.slice(start, _ROWS_AT_ONCE)
+        for start in range(0, batch.num_rows, step):
+            rows = batch.slice(start, step)
             yield rows, unit_vectors(rows["embedding"]) @ centres.T - half_squares
 
 
-def _probes(index: dict, requests: DataFrame, hits: int, probe_share: float) -> DataFrame:
-    cells = np.array([cell["cell"] for cell in index["cells"]], np.int32)
-    sizes = np.array([cell["size"] for cell in index["cells"]], np.int64)
-    centres = np.array([cell["centre"] for cell in index["cells"]]).reshape(-1, index["dimensions"])
-    always = np.arange(len(cells)) < max(MIN_PROBES, math.ceil(probe_share * len(cells)))
+def _probes(index: dict, requests: DataFrame, hits: int, probes: int | None) -> DataFrame:
+    cells = np.flatnonzero(index["sizes"]).astype(np.int32)
+    sizes = np.array(index["sizes"])[cells]
+    centres = requests.sparkSession.sparkContext.broadcast(np.array(index["centres"])[cells])
+    always = np.arange(len(cells)) < (probes or math.sqrt(len(cells)))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, closeness in _closeness(batches, centres):
+        for batch, closeness in _closeness(batches, centres.value):
             nearest_first = np.argsort(-closeness, axis=1)
             areas_before = sizes[nearest_first].cumsum(axis=1) - sizes[nearest_first]
             request, place = np.nonzero(always | (areas_before < MIN_AREAS_PER_HIT * hits))
@@ -147,4 +215,4 @@ def _probes(index: dict, requests: DataFrame, hits: int, probe_share: float) ->
             yield batch.take(request).append_column("cell", probed)
 
     usable = usable_vectors(requests, "request_id", index["dimensions"])
-    return usable.mapInArrow(probe, _with_cell("request_id bigint"))
+    return usable.mapInArrow(probe, "request_id bigint, embedding array<float>, cell int")

@@ -7,10 +7,11 @@ batch of area vectors that streams by and keeps the best few per request; Spark
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +25,21 @@ DIMENSIONS = 64
 BLOCK_REQUESTS = 10_000
 TILE_AREAS = 200_000
 
+_MATCH = "match_"
 _SCORES_AT_ONCE = 4_000_000
 _HITS = pa.schema([("request_id", pa.int64()), ("area_id", pa.string()), ("score", pa.float64())])
 _HIT_COLUMNS = "request_id bigint, area_id string, score double"
 
 
-def usable_vectors(rows: DataFrame, key: str, dimensions: int = DIMENSIONS) -> DataFrame:
-    """The key and ``embedding`` of the rows whose embedding has a direction."""
-    return rows.where(is_usable(F.col("embedding"), dimensions)).select(key, "embedding")
+def usable_vectors(
+    rows: DataFrame, key: str, dimensions: int = DIMENSIONS, matched: Iterable[str] = ()
+) -> DataFrame:
+    """The key and ``embedding`` of the rows whose embedding has a direction.
+
+    The ``matched`` columns come along, numbered, for requests and areas to be compared in.
+    """
+    numbered = [F.col(name).alias(f"{_MATCH}{number}") for number, name in enumerate(matched)]
+    return rows.where(is_usable(F.col("embedding"), dimensions)).select(key, "embedding", *numbered)
 
 
 def nearest_areas(
@@ -41,14 +49,19 @@ def nearest_areas(
     dimensions: int = DIMENSIONS,
     block_requests: int = BLOCK_REQUESTS,
     tile_areas: int = TILE_AREAS,
+    filters: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Each request's nearest areas, exactly. Rows without a usable embedding are skipped.
 
+    ``filters`` maps a column of the areas to the request column that it must equal unless that is
+    null. They apply before ranking and change no score.
+
     Requests that are counted to fit one block are broadcast, and the areas are not shuffled at all.
     More requests are cut into blocks and meet the areas tile by tile.
     """
-    requests = usable_vectors(requests, "request_id", dimensions)
-    areas = usable_vectors(areas, "area_id", dimensions)
+    filters = filters or {}
+    requests = usable_vectors(requests, "request_id", dimensions, filters.values())
+    areas = usable_vectors(areas, "area_id", dimensions, filters.keys())
     request_count = requests.count()
     if request_count > block_requests:
         sizes = {
@@ -79,6 +92,7 @@ def tiled_hits(
             *within,
             key,
             "embedding",
+            *[name for name in rows.columns if name.startswith(_MATCH)],
             F.pmod(F.xxhash64(key), F.col(f"{own}s")).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s").cast("int") - 1)).alias(other),
         ).groupBy(*within, "block", "shard")
@@ -111,15 +125,25 @@ def _batch_hits(
         for start in range(0, batch.num_rows, step):
             areas = batch.slice(start, step).sort_by("area_id")
             scores = asked @ unit_vectors(areas["embedding"]).T
+            for name in areas.schema.names:
+                if name.startswith(_MATCH):
+                    scores[_mismatches(requests[name], areas[name])] = -np.inf
             request, area = _best_cells(scores.round(SCORE_PLACES), hits)
             columns = [request_ids[request], areas["area_id"].take(area), scores[request, area]]
             yield pa.record_batch(columns, schema=_HITS)
 
 
+def _mismatches(wanted: pa.ChunkedArray, values: pa.Array) -> np.ndarray:
+    """For each request and area, whether the request wants a value and the area has another."""
+    known = values.unique()
+    asked, held = (pc.index_in(side, known).fill_null(-1).to_numpy() for side in (wanted, values))
+    return wanted.is_valid().to_numpy()[:, None] & (asked[:, None] != held)
+
+
 def _best_cells(scores: np.ndarray, hits: int) -> tuple[np.ndarray, ...]:
-    """Rows and columns of each row's ``hits`` highest scores; ties go to the first columns."""
+    """Rows and columns of each row's ``hits`` highest finite scores; ties go to the first."""
     last = min(hits, scores.shape[1])
     bar = np.partition(scores, -last, axis=1)[:, [-last]]
-    above, level = scores > bar, scores == bar
+    above, level = scores > bar, (scores == bar) & np.isfinite(bar)
     room = last - above.sum(axis=1, keepdims=True)
     return np.nonzero(above | (level & (level.cumsum(axis=1) <= room)))

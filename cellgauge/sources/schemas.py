@@ -163,5 +163,25 @@ SPECIAL_DAYS = TableSpec(
     ),
 )
 
+QUESTION_TERMS = TableSpec(
+    "question_terms",
+    (
+        ColumnSpec("term_id", LongType(), required=True),
+        ColumnSpec("phrase", required=True),
+        ColumnSpec("term_kind", required=True),
+        ColumnSpec("target"),
+        ColumnSpec("filter_value"),
+    ),
+)
+
+ANALYST_QUESTIONS = TableSpec(
+    "analyst_questions",
+    (
+        ColumnSpec("question_id", LongType(), required=True),
+        ColumnSpec("asked_at", TimestampNTZType(), required=True),
+        ColumnSpec("question_text"),
+    ),
+)
+
 # The tables that arrive as CSV files.
 DELIVERED_TABLES = (AREA_MASTER, EQUIPMENT_STATUS, NETWORK_QUALITY)

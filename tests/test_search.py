@@ -2,18 +2,28 @@
 
 from datetime import date, datetime
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cellgauge.operators.current import current_profiles
-from cellgauge.plans import searching
+from cellgauge.plans import analyses, searching
 from cellgauge.plans.inputs import Inputs
-from cellgauge.plans.searching_sql import SEARCH_FILTERED, SEARCH_TEXT_TOPK, SEARCH_VECTOR_TOPK
+from cellgauge.plans.searching_sql import (
+    SEARCH_FILTERED,
+    SEARCH_TEXT_TOPK,
+    SEARCH_VECTOR_FILTERED,
+    SEARCH_VECTOR_TOPK,
+)
+from cellgauge.search.corpus import ATTRIBUTES, REQUEST_FILTERS
 from cellgauge.search.text_index import TextIndex
 from cellgauge.search.vector_index import VectorIndex
 from cellgauge.search.vectors import nearest_areas
+from cellgauge.session import checkpointed
 from cellgauge.sources.schemas import AREA_PROFILES, SEARCH_REQUESTS
 from cellgauge.sources.versions import Versions
+from cellgauge.text.offline import hashing_embedder
 from tests.support import (
     assert_same_rows,
     frame,
@@ -86,7 +96,7 @@ def test_many_requests_are_searched_in_tiles_with_the_same_result(spark, awkward
 def test_probing_every_cell_is_exact_even_if_cells_are_split(spark, awkward_data, tmp_path):
     requests, areas = vectors_of(spark, awkward_data)
     VectorIndex(spark, str(tmp_path)).build(areas)
-    hits = VectorIndex(spark, str(tmp_path)).search(requests, probe_share=1, tile_areas=3)
+    hits = VectorIndex(spark, str(tmp_path)).search(requests, probes=1000, tile_areas=3)
     assert_same_rows(hits, run_sql(awkward_data, SEARCH_VECTOR_TOPK))
 
 
@@ -108,6 +118,26 @@ def test_a_request_probes_a_small_share_of_the_cells(spark, large_data, tmp_path
     assert probes.groupby("request_id").size().mean() < probes.cell.nunique() / 5
 
 
+PREPARED = {
+    "2024年から2025年に通信量が最も増えた上位5エリアを見せて": analyses.traffic_growth_topk,
+    "通信量が最も多い月はいつですか？": analyses.peak_traffic_month,
+    "雨の日と晴れの日で下り速度に違いがありますか？": analyses.rain_impact,
+    "台風シーズン（8-9月）の影響を教えてください。": analyses.season_impact,
+}
+NOT_UNDERSTOOD = [
+    "濃霧の日の下り速度を教えてください。",
+    "旅館街の通信量",
+    "2025年13月の通信量",
+    "2024年から2026年の通信量",
+    "切断率が最も悪いエリア",
+    "逼迫していないエリアの通信量",
+    "2023年の雨の影響",
+    "雨の影響と台風シーズンの影響",
+    "「林道」と「旅館街」の通信量",
+    "きのうの障害のニュースはありますか？",
+]
+
+
 @pytest.fixture(scope="module")
 def carrier(tmp_path_factory):
     """Two areas, and made-up questions about them."""
@@ -140,21 +170,74 @@ def carrier(tmp_path_factory):
             request(2, "全国の総通信量と最高気温を教えてください。"),
             request(3, "2025年のトラフィックの推移は？"),
             request(4, "地方別の総通信量"),
-            request(5, "旅館街の通信量と基地局数"),
+            request(5, "「旅館街」の通信量と基地局数"),
             request(6, "通信量は？", region_filter="北"),
             request(7, None),
             request(8, "1999年の通信量"),
-            request(9, "宇宙港の遅延"),
+            request(9, "「宇宙港」の遅延"),
             request(10, "いま設備が逼迫している所の通信量の推移"),
             request(11, "南海地方の一覧と特徴"),
+            request(12, "２０２５年6月の総通信量"),
+            *[request(100 + n, text) for n, text in enumerate(PREPARED)],
+            *[request(200 + n, text) for n, text in enumerate(NOT_UNDERSTOOD)],
+        ],
+        "question_terms": [
+            dict(zip(("term_id", "phrase", "term_kind", "target", "filter_value"), term))
+            for term in [
+                (2, "量", "metric", "avg_latency"),
+                (1, "量", "metric", "total_traffic"),
+                (3, "の", "filler"),
+                (4, "去年", "filter", "measure_year", "2025"),
+                (5, "南", "filter", "region_name", "南"),
+                (6, "北", "filter", "region_name", "北"),
+                (7, "BY AREA", "breakdown", "area_id"),
+                (8, "解約率", "metric", "churn"),
+                (9, "図", "chart"),
+            ]
+        ],
+        "analyst_questions": [
+            {"question_id": n, "asked_at": datetime(2026, 2, 1), "question_text": text}
+            for n, text in enumerate(["去年の南北の量", "量 by area", "解約率", "量の図", "「林道の量"])
         ],
     }
     return write_tables(tmp_path_factory.mktemp("carrier"), tables)
 
 
-def test_questions_are_routed_and_answered(spark, carrier):
-    answers = searching.answer_questions(spark, carrier).drop("hit_rank", "score")
-    assert [tuple(value for value in row if value is not None) for row in tuples(answers)] == [
+@pytest.fixture(scope="module")
+def answers(spark, carrier):
+    return checkpointed(searching.answer_questions(spark, carrier).drop("hit_rank", "score"))
+
+
+def filled(rows):
+    return [tuple(value for value in row if value is not None) for row in tuples(rows)]
+
+
+def test_a_prepared_analysis_returns_its_jobs_rows(spark, carrier, answers):
+    for number, job in enumerate(PREPARED.values(), 100):
+        own = answers.where(f"request_id = {number}")
+        assert set(tuples(own, "route", "analysis")) == {("analysis", job.__name__)}
+        expected = job(spark, carrier)
+        found = own.dropna(subset="row_json").select(F.from_json("row_json", expected.schema))
+        assert_same_rows(found.toDF("row").select("row.*"), expected)
+
+
+def test_a_question_with_an_unknown_qualifier_gets_no_figures(answers):
+    expected = [(200 + n, "unanswered") for n in range(len(NOT_UNDERSTOOD))]
+    assert filled(answers.where("request_id >= 200")) == expected
+
+
+def test_a_team_can_keep_its_own_glossary(spark, carrier):
+    assert filled(searching.answer_analyst_questions(spark, carrier)) == [
+        (0, "metrics", 2025, "北", "total_traffic", 8),
+        (0, "metrics", 2025, "南", "total_traffic", 6),
+        (1, "metrics", "HILL", "total_traffic", 8),
+        (1, "metrics", "SEA", "total_traffic", 7),
+        *[(n, "unanswered") for n in (2, 3, 4)],
+    ]
+
+
+def test_questions_are_routed_and_answered(answers):
+    assert filled(answers.where("request_id < 100")) == [
         (1, "search", "SEA"),
         (2, "metrics", "period_max_temperature", 30),
         (2, "metrics", "total_traffic", 15),
@@ -168,22 +251,77 @@ def test_questions_are_routed_and_answered(spark, carrier):
         (7, "unanswered"),
         (8, "metrics", "total_traffic"),
         (9, "search_then_metrics", "avg_latency"),
-        (10, "search_then_metrics", "HILL", 2025, 6, "total_traffic", 8),
+        (10, "metrics", "HILL", 2025, 6, "逼迫", "total_traffic", 8),
         (11, "search", "SEA"),
+        (12, "metrics", 2025, 6, "total_traffic", 12),
     ]
 
 
-def test_every_request_is_answered_from_its_own_hits_and_their_reports(spark, sample_data):
-    answers = searching.answer_questions(spark, sample_data).toPandas()
-    assert answers.request_id.nunique() == run_sql(sample_data, "FROM search_requests").num_rows
-    key = ["request_id", "hit_rank", "area_id"]
-    found = answers[key].dropna().drop_duplicates()
-    assert len(found.merge(run_sql(sample_data, SEARCH_FILTERED).to_pandas(), on=key)) == len(found)
-    means = "SELECT area_id, avg(avg_latency_ms) AS latency FROM network_quality GROUP BY 1"
-    asked = answers[answers.metric == "avg_latency"].merge(run_sql(sample_data, means).to_pandas())
-    assert len(asked) > 0 and list(asked.value) == pytest.approx(list(asked.latency))
-
-
-def test_texts_alone_are_enough_to_search_by_embedding(spark, carrier):
-    best = searching.search_by_model(spark, carrier).where("request_id = 1 AND hit_rank = 1")
-    assert tuples(best, "area_id") == [("SEA",)]
+def test_every_description_of_a_place_is_answered_with_its_own_hits(spark, sample_data):
+    found = searching.answer_questions(spark, sample_data).toPandas()
+    assert found.request_id.nunique() == run_sql(sample_data, "FROM search_requests").num_rows
+    assert found.value.isna().all() and (found.route == "search").mean() > 0.95
+    naming_a_region = "SELECT request_id FROM search_requests WHERE query_text LIKE '%地方%'"
+    hits = f"FROM ({SEARCH_FILTERED}) WHERE request_id NOT IN ({naming_a_region})"
+    expected = run_sql(sample_data, hits).to_pandas()
+    assert len(found.merge(expected, on=["request_id", "hit_rank", "area_id"])) == len(expected)
+
+
+def test_texts_alone_are_enough_to_search_by_embedding(spark, sample_data):
+    texts = searching.embed_search_texts(spark, sample_data).dropna(subset="text").toPandas()
+    vectors = np.array(hashing_embedder(list(texts.text)), float)
+    texts, vectors = texts[vectors.any(axis=1)], vectors[vectors.any(axis=1)]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    is_area = (texts.kind == "area").to_numpy()
+    hits = searching.search_by_model(spark, sample_data).orderBy("hit_rank").toPandas()
+    for number, asked in zip(texts.request_id[~is_area], vectors[~is_area]):
+        cosines = dict(zip(texts.area_id[is_area], vectors[is_area] @ asked))
+        found = [cosines[area] for area in hits.area_id[hits.request_id == number]]
+        assert found == pytest.approx(sorted(cosines.values())[:-11:-1], abs=1e-6)
+
+
+def test_filters_apply_before_ranking_in_tiles_too(spark, awkward_data):
+    inputs = Inputs(spark, awkward_data)
+    areas = current_profiles(inputs.profiles(), [*ATTRIBUTES, "embedding"])
+    sizes = {"block_requests": 2, "tile_areas": 5}
+    hits = nearest_areas(inputs.requests(), areas, filters=REQUEST_FILTERS, **sizes)
+    assert_same_rows(hits, run_sql(awkward_data, SEARCH_VECTOR_FILTERED).select(hits.columns))
+
+
+def test_a_refresh_embeds_only_changed_texts_and_equals_a_rebuild(spark, tmp_path):
+    def refreshed(name, revisions, index_dir, embedder=hashing_embedder):
+        tables = {"area_profiles": revisions, "search_requests": [request(1, "海辺の温泉")]}
+        folder, index_dir = write_tables(tmp_path / name, tables), f"{tmp_path}/{index_dir}"
+        return searching.refresh_vector_index(spark, folder, index_dir, embedder=embedder)
+
+    def strict_embedder(texts):
+        assert not any("海辺の宿" in text for text in texts)
+        return hashing_embedder(texts)
+
+    later = [*OLD, revision(7, "edited", "温泉"), revision(8, "gone", is_deleted=True)]
+    refreshed("old", OLD, "kept")
+    updated, rebuilt = refreshed("new", later, "kept", strict_embedder), refreshed("all", later, "anew")
+    columns = ("area_id", "hit_count", "best_score")
+    assert tuples(updated, "change") == [("changed",), ("removed",), ("unchanged",)]
+    assert_same_rows(updated.where("is_searchable").select(*columns), rebuilt.select(*columns))
+
+
+def test_recall_holds_on_a_large_index(spark, tmp_path):
+    random = np.random.default_rng(1)
+    topics = random.normal(size=(60, 64))
+
+    def vectors(count, **columns):
+        values = topics[random.integers(60, size=count)] + 0.7 * random.normal(size=(count, 64))
+        lists = pa.ListArray.from_arrays(np.arange(count + 1) * 64, values.astype("f4").ravel())
+        return spark.createDataFrame(pa.table({**columns, "embedding": lists})).coalesce(8)
+
+    numbers = np.arange(70_000)
+    areas = vectors(len(numbers), area_id=numbers.astype(str), revision_id=numbers)
+    requests = vectors(50, request_id=numbers[:50])
+    index = VectorIndex(spark, str(tmp_path)).build(areas)
+    found, exact = (
+        set(tuples(search(requests), "request_id", "area_id"))
+        for search in (index.search, index.exact_search)
+    )
+    assert len(found & exact) >= 0.9 * len(exact) == 450
+    assert index.probes(requests).count() == 50 * 17
