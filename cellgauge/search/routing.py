@@ -39,7 +39,7 @@ _UNSUPPORTED = "unsupported"
 _FULL_WIDTH, _ASCII = ("".join(map(chr, range(first, first + 94))) for first in (0xFF01, 0x21))
 _BRACKETS = "「([^「」]*)」"
 _LETTER = r"[\p{L}\p{N}]"
-_ENDS_IN_NOUN = r"[\p{L}&&[^\p{IsHiragana}]]\z"
+_ENDS_IN_NOUN = r"[\p{L}&&[^\p{IsHiragana}]]\p{IsHiragana}?\z"
 _PLACE_NOUNS = "エリア|場所|地区"
 _SENTENCE = "[?]|ですか|ますか|ください|見せて|知りたい"
 _RANKING = "最も|一番|トップ|上位|下位|ワースト"

@@ -261,10 +261,10 @@ def test_every_description_of_a_place_is_answered_with_its_own_hits(spark, sampl
     found = searching.answer_questions(spark, sample_data).toPandas()
     assert found.request_id.nunique() == run_sql(sample_data, "FROM search_requests").num_rows
     assert found.value.isna().all() and (found.route == "search").mean() > 0.95
-    naming_a_region = "SELECT request_id FROM search_requests WHERE query_text LIKE '%地方%'"
-    hits = f"FROM ({SEARCH_FILTERED}) WHERE request_id NOT IN ({naming_a_region})"
-    expected = run_sql(sample_data, hits).to_pandas()
-    assert len(found.merge(expected, on=["request_id", "hit_rank", "area_id"])) == len(expected)
+    hits = f"FROM ({SEARCH_FILTERED}) JOIN search_requests USING (request_id)"
+    expected = run_sql(sample_data, f"{hits} WHERE query_text NOT LIKE '%地方%'").to_pandas()
+    both = expected.merge(found, "left", ["request_id", "hit_rank", "area_id"])
+    assert set(both.query_text[both.route.isna()]) == set()
 
 
 def test_texts_alone_are_enough_to_search_by_embedding(spark, sample_data):
