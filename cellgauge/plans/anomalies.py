@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.dates import TEST, TRAIN
 from cellgauge.ml import anomaly
 from cellgauge.ml.anomaly import AREA_ANOMALY_MODEL, FOREST
+from cellgauge.ml.explain import explain_scores
 from cellgauge.ml.registry import FIRST_VERSION
 from cellgauge.operators.current import AREA, AREA_DAY
 from cellgauge.operators.features import ANOMALY_FEATURES, ANOMALY_KPIS, complete_days
@@ -81,6 +82,14 @@ def anomaly_weather_patterns(
     return anomaly.by_weather_pattern(_held_out(spark, data_dir, output_dir))
 
 
+def explain_anomaly_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = FIRST_VERSION
+) -> DataFrame:
+    """Name the causes of each held-out day's anomaly score, feature by feature."""
+    job = Modelling(spark, data_dir, output_dir)
+    return explain_scores(job.stored_anomaly(version).model, job.days)
+
+
 def area_anomaly_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

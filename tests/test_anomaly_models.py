@@ -13,6 +13,7 @@ from cellgauge.ml.registry import ModelRegistry
 from cellgauge.operators.features import ANOMALY_FEATURES
 from cellgauge.plans import anomalies
 from cellgauge.plans.features_sql import DAILY_KPIS, TRAINING_DAYS
+from cellgauge.plans.inputs_sql import WEATHER
 from tests.support import assert_same_rows, run_sql
 
 FEATURES = list(ANOMALY_FEATURES)
@@ -145,9 +146,46 @@ def test_reports_on_the_held_out_days(spark, sample_data, output_dir, held_out):
     )
 
     patterns = anomalies.anomaly_weather_patterns(spark, sample_data, output_dir).toPandas()
-    calm = held_out.query("wind_speed_kmh <= 20 and precipitation_mm < 10")
-    assert (patterns.day_count.sum(), patterns.anomaly_days.sum()) == (len(held_out), len(flagged))
-    assert patterns.set_index("pattern").day_count["neither"] == len(calm)
+    is_windy, is_rainy = held_out.wind_speed_kmh > 20, held_out.precipitation_mm >= 10
+    names = dict(enumerate(["neither", "wind", "rain", "wind_and_rain"]))
+    kinds = (is_windy + 2 * is_rainy).map(names)
+    expected = held_out.groupby(kinds).is_anomaly.agg(["size", "sum"])
+    found = patterns[patterns.day_count > 0].set_index("pattern").sort_index()
+    assert expected["size"]["wind"] != expected["size"]["rain"]
+    assert found.day_count.to_dict() == expected["size"].to_dict()
+    assert found.anomaly_days.to_dict() == expected["sum"].to_dict()
+
+
+def test_causes_follow_from_putting_one_feature_at_its_median(
+    spark, sample_data, output_dir, held_out
+):
+    causes = anomalies.explain_anomaly_scores(spark, sample_data, output_dir).toPandas()
+    model = ModelRegistry(spark, f"{output_dir}/models").load("nq_anomaly").model
+    train = run_sql(sample_data, f"{TRAINING_DAYS} WHERE split = 'train'").to_pandas()
+    assert len(causes) == 6 * len(held_out) and causes.notna().all(axis=None)
+    for name in FEATURES:
+        own = causes[causes.feature == name].set_index("measure_date").loc[held_out.measure_date]
+        typical = held_out[FEATURES].assign(**{name: train[name].median()}).to_numpy()
+        shares = [(train[name].round(9) <= value).mean() for value in held_out[name].round(9)]
+        assert list(own.anomaly_score) == list(held_out.anomaly_score)
+        assert list(own.feature_value) == list(held_out[name])
+        assert list(own.train_share) == pytest.approx(shares)
+        assert np.allclose(own.score_gain, model.decision(typical) - own.anomaly_score)
+    ranked = causes.sort_values("cause_rank").groupby("measure_date")
+    assert ranked.score_gain.is_monotonic_decreasing.all()
+
+
+def assert_are_the_complete_area_days(scored, data_dir):
+    means = ", ".join(f"avg({name}) AS {name}" for name in FEATURES)
+    statement = f"""
+        WITH {WEATHER} SELECT area_id, measure_date, {means}
+        FROM network_quality JOIN day_weather USING (measure_date) GROUP BY 1, 2
+    """
+    key = ["area_id", "measure_date"]
+    expected = run_sql(data_dir, statement).to_pandas().dropna().set_index(key).sort_index()
+    found = scored.set_index(key).sort_index()
+    assert found.index.equals(expected.index) and np.allclose(found[FEATURES], expected)
+    assert list(scored.split == "train") == list(scored.measure_date < date(2025, 1, 1))
 
 
 @pytest.mark.parametrize("as_of", [date(2026, 2, 24), date(2025, 9, 20)])
@@ -172,7 +210,7 @@ def test_recent_days_score_as_in_the_holdout_and_in_sql(
 def test_one_forest_scores_all_area_days(spark, sample_data, output_dir):
     scored = anomalies.area_anomaly_scores(spark, sample_data, output_dir).toPandas()
     train = scored[scored.split == "train"]
-    assert not scored.duplicated(["area_id", "measure_date"]).any()
+    assert_are_the_complete_area_days(scored, sample_data)
     assert scored.notna().all(axis=None)
     assert agreement(scored, train) >= 0.97
     metrics = ModelRegistry(spark, f"{output_dir}/models").load("area_anomaly").metrics
@@ -182,6 +220,7 @@ def test_one_forest_scores_all_area_days(spark, sample_data, output_dir):
 
 def test_each_area_is_judged_against_its_own_normal(spark, sample_data):
     scored = anomalies.per_area_anomaly_models(spark, sample_data).toPandas()
+    assert_are_the_complete_area_days(scored, sample_data)
     judged = []
     for _, own in scored.groupby("area_id"):
         train = own[own.split == "train"]
@@ -203,6 +242,9 @@ def test_other_series_do_not_change_a_series_scores(days):
     assert_same_rows(scores(series), scores(series.where("area = 3").repartition(3)))
 
 
-@pytest.mark.parametrize("job", [anomalies.train_anomaly_model, anomalies.recent_anomalies])
+@pytest.mark.parametrize(
+    "job",
+    [anomalies.train_anomaly_model, anomalies.recent_anomalies, anomalies.explain_anomaly_scores],
+)
 def test_without_train_days_nothing_is_scored(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []
