@@ -1,6 +1,6 @@
 """DuckDB SQL for the daily tables and the time-series features."""
 
-from cellgauge.plans.inputs_sql import WEATHER
+from cellgauge.plans.inputs_sql import WEATHER, mean, rounded_mean
 
 _SPLIT = "if(measure_date < DATE '2025-01-01', 'train', 'test') AS split"
 
@@ -102,3 +102,45 @@ WITH {_AREA_TRAFFIC}, errors AS (
 SELECT area_id, split, count(*) AS day_count, avg(abs(miss)) AS mae, sqrt(avg(miss ^ 2)) AS rmse
 FROM errors WHERE miss IS NOT NULL GROUP BY 1, 2
 """
+
+_KPIS = (
+    "call_drop_rate",
+    "total_traffic_gb",
+    "avg_download_mbps",
+    "avg_latency_ms",
+    "packet_loss_rate",
+)
+_WEATHER_VALUES = ("avg_temperature_c", "precipitation_mm", "wind_speed_kmh")
+_DRIFT_VALUES = ", ".join(
+    f"{{feature: '{name}', value: {value}, level: {level}}}"
+    for name, value, level in [
+        *[(kpi, mean(kpi), rounded_mean(kpi, places=6)) for kpi in _KPIS],
+        *[(name, f"max({name})", f"max({name})") for name in _WEATHER_VALUES],
+    ]
+)
+
+FEATURE_DRIFT = f"""
+WITH {WEATHER}, series_days AS (
+    SELECT area_id, measure_date, [{_DRIFT_VALUES}] AS own
+    FROM network_quality JOIN day_weather USING (measure_date)
+    GROUP BY GROUPING SETS ((area_id, measure_date), (measure_date))
+), marked AS (
+    SELECT area_id, period, unnest(own, recursive := true),
+        measure_date < DATE '2025-01-01' AS is_train,
+        measure_date BETWEEN first_date::DATE AND last_date::DATE AS is_own
+    FROM series_days, (
+        VALUES ('test', '2025-01-01', '9999-12-31'), ('recent', '2026-01-25', '2026-02-24')
+    ) periods(period, first_date, last_date)
+    WHERE len([v FOR v IN own IF v.value IS NULL]) = 0
+), shares AS (
+    SELECT *, sum(is_train::INT) OVER up_to / sum(is_train::INT) OVER whole
+        - sum(is_own::INT) OVER up_to / sum(is_own::INT) OVER whole AS gap
+    FROM marked
+    WINDOW whole AS (PARTITION BY area_id, feature, period),
+        up_to AS (PARTITION BY area_id, feature, period ORDER BY level)
+)
+SELECT area_id, feature, period, count(*) FILTER (is_train) AS train_days,
+    count(*) FILTER (is_own) AS period_days, avg(value) FILTER (is_train) AS train_mean,
+    avg(value) FILTER (is_own) AS period_mean, max(abs(gap)) AS ks_distance
+FROM shares GROUP BY 1, 2, 3 HAVING train_days > 0 AND period_days > 0
+"""

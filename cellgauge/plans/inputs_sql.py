@@ -13,7 +13,8 @@ def _rounded(numerator: str, denominator: str, places: int = 1) -> str:
     return f"(sign({top}) * ((2 * abs({top}) + {bottom}) // (2 * {bottom})))::DOUBLE / {10**places}"
 
 
-def _rounded_mean(column: str, factor: str = "1", places: int = 1) -> str:
+def rounded_mean(column: str, factor: str = "1", places: int = 1) -> str:
+    """The mean of a decimal column times a factor, rounded in the same way."""
     return _rounded(f"sum({column}) * {factor}", f"count({column})", places)
 
 
@@ -23,11 +24,11 @@ WEATHER = f"""weather AS (
             AS avg_temperature,
         {_rounded("max(max_temperature_air_2m_f - 32) * 5", "9")} AS max_temperature,
         {_rounded("min(min_temperature_air_2m_f - 32) * 5", "9")} AS min_temperature,
-        {_rounded_mean("tot_precipitation_in", "25.4")} AS avg_rainfall,
-        {_rounded_mean("avg_humidity_relative_2m_pct")} AS avg_humidity,
-        {_rounded_mean("avg_radiation_solar_total_wpm2", places=2)} AS avg_sunlight_hours,
+        {rounded_mean("tot_precipitation_in", "25.4")} AS avg_rainfall,
+        {rounded_mean("avg_humidity_relative_2m_pct")} AS avg_humidity,
+        {rounded_mean("avg_radiation_solar_total_wpm2", places=2)} AS avg_sunlight_hours,
         {_rounded("sum(tot_snowfall_in) * 25.4", "1")} AS total_snowfall,
-        {_rounded_mean("avg_wind_speed_10m_mph", "1.60934")} AS avg_wind_speed
+        {rounded_mean("avg_wind_speed_10m_mph", "1.60934")} AS avg_wind_speed
     FROM station_weather WHERE country = 'JP' GROUP BY 1
 ), day_weather AS (
     SELECT weather_date AS measure_date, avg_temperature AS avg_temperature_c,

@@ -14,7 +14,9 @@ from cellgauge.ml.anomaly import ANOMALY_MODEL, score_split, train_anomaly
 from cellgauge.ml.registry import DEFAULT, FIRST_VERSION, ModelRegistry
 from cellgauge.ml.traffic import TRAFFIC_MODEL
 from cellgauge.ml.trees import TreeModel
+from cellgauge.operators.drift import input_drift
 from cellgauge.operators.features import HOLIDAY, TRAFFIC_FEATURES, of_split, with_holidays
+from cellgauge.plans.inputs import Inputs
 from cellgauge.plans.modelling import Modelling, registry_at
 from cellgauge.session import checkpointed, side_by_side
 from cellgauge.settings import REPORTING_DATE
@@ -92,6 +94,12 @@ def model_drift(
     return monitoring.drift(forest.transform(days), traffic.with_forecast(boosted, features), as_of)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Show which model inputs have left their training distribution, nationally and in each area."""
+    inputs = Inputs(spark, data_dir)
+    return input_drift(inputs.reports(), inputs.weather(), as_of)
+
+
 def error_vs_anomaly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
