@@ -25,7 +25,9 @@ from cellgauge.plans import (
     metrics,
     model_ops,
     profiling,
+    publishing,
     searching,
+    updates,
     workflow,
 )
 from cellgauge.session import build_session
@@ -42,6 +44,8 @@ _MODULES = (
     forecasts,
     model_ops,
     workflow,
+    updates,
+    publishing,
     following,
 )
 
@@ -60,6 +64,7 @@ _READERS = {
     str: {"type": str},
     str | None: {"type": str},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     Decimal: {"type": Decimal},
     date: {"type": date.fromisoformat},

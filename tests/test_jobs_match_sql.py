@@ -16,10 +16,13 @@ from cellgauge.plans import (
     loading_sql,
     metrics,
     metrics_sql,
+    model_ops,
     profiling,
     profiling_sql,
     searching,
     searching_sql,
+    updates,
+    updates_sql,
 )
 from tests.support import assert_same_rows, run_sql
 
@@ -77,6 +80,10 @@ STATEMENTS = {
     features.area_traffic_windows: features_sql.AREA_TRAFFIC_WINDOWS,
     features.area_latest_days: features_sql.AREA_LATEST_DAYS,
     features.baseline_forecast_errors: features_sql.BASELINE_FORECAST_ERRORS,
+    searching.search_vector_filtered: searching_sql.SEARCH_VECTOR_FILTERED,
+    searching.refresh_vector_index: searching_sql.REFRESH_VECTOR_INDEX,
+    updates.refresh_enriched_areas: updates_sql.REFRESH_ENRICHED_AREAS,
+    model_ops.feature_drift: features_sql.FEATURE_DRIFT,
 }
 
 # These broadcast something only after measuring it, and so have a second way to the result.
