@@ -1,6 +1,7 @@
 """The registry, calling models from SQL, monitoring, and the flow that ties the jobs together."""
 
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from cellgauge.operators.features import ANOMALY_FEATURES, TRAFFIC_FEATURES
 from cellgauge.plans import anomalies, features, forecasts, model_ops
 from cellgauge.plans.workflow import Workflow, run_all_analytics
 from cellgauge.search.text_index import index_at
+from cellgauge.session import side_by_side
 from cellgauge.sources.schemas import AREA_MASTER
 from cellgauge.text.labels import TOURIST
 from tests.support import arrow_table, assert_same_rows, tuples
@@ -129,8 +131,20 @@ def test_without_profiles_the_flow_indexes_the_enriched_areas(spark, tmp_path):
     assert tuples(indexed, "area_id", "area_type") == [("A", TOURIST)]
 
 
-def test_the_catalog_records_what_training_measured(spark, sample_data, flow):
-    catalog, results = model_ops.model_catalog(spark, sample_data).toPandas(), flow[1]
+@pytest.fixture(scope="module")
+def retrained(spark, sample_data, awkward_data):
+    """The results of the jobs that fit traffic models of their own, which takes a while."""
+    folders = {
+        model_ops.model_catalog: sample_data,
+        model_ops.stored_model_parity: awkward_data,
+        model_ops.switch_default_version: sample_data,
+    }
+    results = side_by_side(spark, *[partial(job, spark, data) for job, data in folders.items()])
+    return {job: rows.toPandas() for job, rows in zip(folders, results)}
+
+
+def test_the_catalog_records_what_training_measured(retrained, flow):
+    catalog, results = retrained[model_ops.model_catalog], flow[1]
     assert len(catalog) == 5 and catalog.is_default.all() and set(catalog.version) == {"v1"}
     assert set(catalog.features) == {",".join(ANOMALY_FEATURES), ",".join(TRAFFIC_FEATURES)}
     assert dict(zip(catalog.metric_name, catalog.metric_value)) == pytest.approx(
@@ -167,14 +181,14 @@ def test_large_errors_are_matched_with_flags(spark, sample_data, flow):
     assert list(days.group_days) == list(sizes)
 
 
-def test_fresh_stored_and_sql_models_agree(spark, awkward_data):
-    outputs = model_ops.stored_model_parity(spark, awkward_data).toPandas()
+def test_fresh_stored_and_sql_models_agree(retrained):
+    outputs = retrained[model_ops.stored_model_parity]
     assert set(outputs.model_name) == {"nq_anomaly", "nq_traffic"} and outputs.agrees.all()
     assert list(outputs.fresh_output) == list(outputs.stored_output) == list(outputs.sql_output)
 
 
-def test_the_holiday_version_takes_over_and_does_better_on_holidays(spark, sample_data, flow):
-    scored = model_ops.switch_default_version(spark, sample_data).toPandas()
+def test_the_holiday_version_takes_over_and_does_better_on_holidays(retrained, flow):
+    scored = retrained[model_ops.switch_default_version]
     assert set(zip(scored.phase, scored.version)) == {("before", "v1"), ("after", "v2")}
     before = scored[scored.phase == "before"]
     both = before.merge(flow[1]["train_traffic_model"], on="measure_date")
