@@ -33,6 +33,7 @@ from cellgauge.session import written
 
 SHORTEST_GRAM, LONGEST_GRAM = 2, 4
 BUCKET_BITS, DIMENSIONS = 17, 8
+_PARAMETERS = (DIMENSIONS << BUCKET_BITS) + 2 * DIMENSIONS + 2
 
 # The most labelled documents that a model is fitted on.
 MAX_EXAMPLES = 20_000
@@ -51,6 +52,12 @@ class SubwordModel(NamedTuple):
     output: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def over(cls, parameters: np.ndarray) -> SubwordModel:
+        """A model whose parts are views of one flat array."""
+        vectors, output, bias = np.split(parameters, [DIMENSIONS << BUCKET_BITS, -2])
+        return cls(vectors.reshape(-1, DIMENSIONS), output.reshape(DIMENSIONS, 2), bias)
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_column: str, max_examples: int = MAX_EXAMPLES
@@ -80,18 +87,18 @@ def fit_classifier(
     context = examples.sparkSession.sparkContext
     examples = examples.where(F.col("label").isin(0, 1))
     examples = written(examples.select(whole_text("text").alias("text"), "label"), "examples")
-    shards = min(_MAX_SHARDS, max(1, examples.count() // _SHARD_EXAMPLES))
+    count = examples.count()
+    shards = min(_MAX_SHARDS, max(1, count // _SHARD_EXAMPLES))
     examples = examples.withColumn("shard", F.pmod(F.hash("text"), shards))
-    output = np.random.default_rng(seed).normal(0, DIMENSIONS**-0.5, (DIMENSIONS, 2))
-    model = SubwordModel(np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32), output, np.zeros(2))
+    parameters = np.zeros(_PARAMETERS, np.float32)
+    output = SubwordModel.over(parameters).output
+    output[:] = np.random.default_rng(seed).normal(0, DIMENSIONS**-0.5, output.shape)
     rates = np.linspace(rate, 0, passes * steps, endpoint=False).reshape(passes, steps)
-    for number in range(passes):
-        start = context.broadcast(tuple(model))
-        fitted = _descend_by_shard(examples, shards, start, rates[number], [seed, number])
+    for number in range(passes if count else 0):
+        start = context.broadcast(parameters)
+        parameters = _averaged_descent(examples, shards, start, rates[number], [seed, number])
         start.destroy()
-        if fitted:
-            model = SubwordModel(*(np.mean(part, axis=0) for part in zip(*fitted)))
-    return model
+    return SubwordModel.over(parameters)
 
 
 def score_texts(
@@ -152,24 +159,27 @@ def _bags(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
-def _descend_by_shard(
+def _averaged_descent(
     examples: DataFrame, shards: int, start: Broadcast, rates: np.ndarray, seed: list[int]
-) -> list[SubwordModel]:
-    """The model that each shard reaches from ``start``, in the order of the shards."""
+) -> np.ndarray:
+    """The mean of the parameters that the shards reach from ``start``, taken in tasks by parts."""
 
     def descend(rows: pa.Table) -> pa.Table:
-        shard = rows["shard"][0].as_py()
+        shard, parameters = rows["shard"][0].as_py(), start.value.copy()
         rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
-        model = SubwordModel(*(part.copy() for part in start.value))
-        _descend(model, rows, rates, np.random.default_rng([*seed, shard]))
-        return pa.table({"shard": [shard], "parts": [[part.tobytes() for part in model]]})
+        _descend(SubwordModel.over(parameters), rows, rates, np.random.default_rng([*seed, shard]))
+        parts = [part.tobytes() for part in np.array_split(parameters, shards)]
+        return pa.table({"shard": [shard] * shards, "part": range(shards), "values": parts})
+
+    def average(copies: pa.Table) -> pa.Table:
+        raws = copies.sort_by("shard")["values"].to_pylist()
+        mean = np.mean([np.frombuffer(raw, np.float32) for raw in raws], axis=0)
+        return pa.table({"part": copies["part"][:1], "values": [mean.tobytes()]})
 
     by_shard = examples.repartitionById(shards, "shard").groupBy("shard")
-    fitted = sorted(by_shard.applyInArrow(descend, "shard long, parts array<binary>").collect())
-    return [
-        SubwordModel(*(np.ndarray(p.shape, p.dtype, raw) for p, raw in zip(start.value, row.parts)))
-        for row in fitted
-    ]
+    fitted = by_shard.applyInArrow(descend, "shard long, part long, values binary")
+    means = fitted.groupBy("part").applyInArrow(average, "part long, values binary").collect()
+    return np.concatenate([np.frombuffer(raw, np.float32) for _, raw in sorted(means)])
 
 
 def _descend(
