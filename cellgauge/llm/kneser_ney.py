@@ -106,13 +106,16 @@ def perplexities(
 def log_probabilities(grams: DataFrame, model: NgramModel) -> DataFrame:
     """The ``log_probability`` of the last byte of each distinct ``gram``, given those before it."""
     suffixes = [_suffix(F.col("gram"), order) for order in range(1, model.order + 1)]
-    keys = F.array(*[key for suffix in suffixes for key in (suffix, _context(suffix))])
-    wanted = grams.select("gram", F.posexplode(keys).alias("place", "key"))
+    keys = [key for suffix in suffixes for key in (suffix, _context(suffix))]
+    wanted = grams.select("gram", F.explode(F.array(*keys)).alias("key"))
+    # Short n-grams are few and wanted by very many. Long ones are many, and none of them is hot.
+    is_short = F.shiftright("key", _ORDER_SHIFT) % 8 <= model.order - 2
+    found = lookup(wanted.where(is_short), model.weights.where(is_short), "key")
+    found = found.unionByName(wanted.where(~is_short).join(model.weights, "key", "left"))
+    weights = [F.max(F.when(F.col("key") == key, F.col("weight"))) for key in keys]
     probability = F.lit(1 / _SYMBOLS)
-    for place in range(0, 2 * model.order, 2):
-        own, left = (F.max(F.when(F.col("place") == n, F.col("weight"))) for n in (place, place + 1))
+    for own, left in zip(weights[::2], weights[1::2]):
         probability = F.zeroifnull(own) + F.coalesce(left, F.lit(1.0)) * probability
-    found = lookup(wanted, model.weights, "key")
     return found.groupBy("gram").agg(F.log(probability).alias("log_probability"))
 
 
