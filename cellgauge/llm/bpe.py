@@ -40,7 +40,7 @@ _CAREFUL_PATTERN = "(?V1)" + regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_LATE}]", PIE
 # Pieces up to this length are merged side by side, as rows of one array of trees.
 _BATCHED_BYTES = 64
 # Larger slices of text repeat more of their pieces, and each distinct piece is merged once.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 class Vocabulary(NamedTuple):
