@@ -2,7 +2,7 @@
 
 Each piece of text gets a segment tree whose leaves are its adjacent pairs, keyed by merge rank and
 then position. The root is the leftmost pair of lowest rank. Merging it changes three leaves, and
-each change climbs the tree in logarithmic time, so even a piece of a million bytes is not quadratic.
+each change climbs the tree in logarithmic time, so the cost of a long piece is not quadratic.
 """
 
 from __future__ import annotations

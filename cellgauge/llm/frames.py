@@ -77,7 +77,7 @@ def one_text_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFr
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, also where a lambda uses it for each element."""
+    """``body(value)`` with ``value`` computed once, even if a lambda uses it for each element."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 

@@ -134,7 +134,7 @@ def parse_page(html: str) -> Page:
 def parse_attributes(attributes: str) -> dict[str, str]:
     """Attribute values by lower-case name; of a repeated name, the first."""
     found = reversed(_ATTRIBUTE.findall(attributes))
-    return {name.lower(): _decoded(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): _decoded("".join(spellings)) for name, *spellings in found}
 
 
 def _decoded(text: str) -> str:

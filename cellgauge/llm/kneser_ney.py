@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import Texts, equal_runs, find_sorted, mix, offsets_of, run_sums, slices
@@ -37,7 +37,7 @@ _HELD_COUNTS = 2_000_000
 
 
 class NgramModel(NamedTuple):
-    """``counts`` has the ``n`` of each full-length ``gram``; ``weights`` has ``key`` and ``weight``.
+    """``counts`` has each full-length ``gram`` and its ``n``; ``weights`` is by ``key``.
 
     The weight of an n-gram is its discounted share of its context. The weight of a context, whose
     key ends in the start byte, is the share that it leaves to the next lower order.

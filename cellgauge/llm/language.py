@@ -100,7 +100,7 @@ def identify_languages(
 
 
 def _letters(strings: pa.Array) -> Texts:
-    """Lower-case letters between blanks, with enough blanks that no n-gram reaches the next text."""
+    """Lower-case letters between blanks, so many that no n-gram reaches the next text."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(strings), " " * (LONGEST_GRAM - 1), "")
     data, offsets = Texts.of(padded)
     return Texts(_LETTER_BYTES.take(data), offsets)

@@ -84,7 +84,7 @@ class _Layout:
         return self.part("header", name + motto + self.maybe(0.5, self.menu()))
 
     def menu(self) -> str:
-        item = self.random.choice(["<li>{}</li>", "<li>{}</li>", "{} | ", "<div>{}</div>", "{}<br>"])
+        item = self.random.choice(["<li>{}</li>"] * 2 + ["{} | ", "<div>{}</div>", "{}<br>"])
         items = self.repeated(2, 8, lambda: item.format(self.link(1, 2)))
         return self.part("menu", f"<ul>{items}</ul>")
 

@@ -101,7 +101,8 @@ def redact_secrets(
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         found = _spans(texts.fill_null(""), thresholds)
-        redacted = [_redacted(text.as_py(), s, mark) if s else None for text, s in zip(texts, found)]
+        pairs = zip(texts, found)
+        redacted = [_redacted(text.as_py(), own, mark) if own else None for text, own in pairs]
         return [pc.coalesce(pa.array(redacted, texts.type), texts)]
 
     return with_results(docs, [F.make_valid_utf8(text_column)], f"`{text_column}` string", compute)

@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets with a mark and count ``n_chars`` anew. Every row stays, null texts as null."""
+    """Replace secrets with a mark and count ``n_chars`` anew. All rows and null texts stay."""
     redacted = secret_scan.redact_secrets(docs, secret_scan.fit_thresholds(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -62,7 +62,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def run_stages(
     spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
 ) -> DataFrame:
-    """Apply named stages to ``documents``; each result is written to the shared folder and reread."""
+    """Apply named stages to ``documents``, writing each result to the shared folder."""
     docs = jobs.read_table(spark, data_dir, "documents")
     for name, stage in stages:
         docs = written(stage(spark, docs, data_dir), name)

@@ -44,7 +44,7 @@ def derive_records(
 ) -> DataFrame:
     """Add the derivatives of each record, replacing columns of the same names.
 
-    They are ``response_id``, ``target_uri``, ``digests_match`` (null without a digest), ``problem``,
+    They are ``response_id``, ``target_uri``, ``digests_match`` (null without any), ``problem``,
     ``metadata_record`` and ``conversion_record``. New ids follow from the response's, and the date
     is ``created`` or else the response's, so repeated rows and reruns give the same bytes.
 

@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 from cellgauge.llm import bpe, jobs
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "'s", "'ll", "'", "a", "aa", "the", "é", "7", "=", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", *"'s 'll ' a aa the é 7 = <|endoftext|>".split()]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -29,21 +30,24 @@ def expected_ids(tokenizer, texts):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_any_text_gets_the_ids_of_the_library(vocabulary, tokenizer, texts):
     assert bpe.encode_texts(texts, vocabulary).to_pylist() == expected_ids(tokenizer, texts)
 
 
 def test_code_points_are_classed_as_in_the_library(vocabulary, tokenizer):
-    points = [*range(0x3400), *range(0xA000, 0xAC00), *range(0xF900, 0x20000), *range(0x20000, 0x34000, 61)]
-    texts = ["".join(f"{chr(n)}'s " for n in points[at : at + 64]) for at in range(0, len(points), 64)]
-    found, expected = bpe.encode_texts(texts, vocabulary).to_pylist(), expected_ids(tokenizer, texts)
+    points = [*range(0x3400), *range(0xA000, 0xAC00), *range(0xF900, 0x20000)]
+    pieces = [f"{chr(n)}'s " for n in (*points, *range(0x20000, 0x40000, 61))]
+    texts = ["".join(pieces[at : at + 64]) for at in range(0, len(pieces), 64)]
+    found = bpe.encode_texts(texts, vocabulary).to_pylist()
+    expected = expected_ids(tokenizer, texts)
     assert [hex(ord(text[0])) for text, a, b in zip(texts, found, expected) if a != b] == []
 
 
 def test_odd_long_and_tied_texts_make_the_round_trip(spark, vocabulary, tokenizer):
     ties = [letter * n for letter in "a =0" for n in (3, 5, 33, 64, 65, 1001)]
-    texts = [*ODD_TEXTS * 2, *ties, prose(1, 50_000), prose(2, 8000).replace(".", "").replace(" ", "")]
+    one_piece = prose(2, 8000).replace(".", "").replace(" ", "")
+    texts = [*ODD_TEXTS * 2, *ties, prose(1, 50_000), one_piece]
     docs = documents(spark, texts).withColumns(dict.fromkeys(["token_ids", "results"], F.lit(7)))
     found = by_id(bpe.decode(bpe.encode(docs, vocabulary), vocabulary))
     assert [found[n].token_ids for n in range(len(texts))] == expected_ids(tokenizer, texts)
@@ -54,7 +58,8 @@ def test_broken_lists_of_ids_still_decode(spark, vocabulary, tokenizer):
     half = tokenizer.encode("😀").ids[:1]
     lists = [(None,), ([],), ([64, None, -1, 99_999, 65],), (half,), ([50256],)]
     decoded = bpe.decode(table(spark, lists, "token_ids array<int>"), vocabulary).collect()
-    assert [row.decoded for row in decoded] == ["", "", "ab", tokenizer.decode(half), "<|endoftext|>"]
+    expected = ["", "", "ab", tokenizer.decode(half), "<|endoftext|>"]
+    assert [row.decoded for row in decoded] == expected
 
 
 def test_another_kind_of_tokenizer_is_refused():

@@ -52,4 +52,5 @@ def test_the_sample_is_bounded_and_has_only_usable_labels(spark):
 
 
 def test_without_examples_every_score_is_a_half(spark, examples):
-    assert score_texts(documents(spark, ["a"]), fit_classifier(examples.limit(0))).first().score == 0.5
+    blank = fit_classifier(examples.limit(0))
+    assert score_texts(documents(spark, ["a"]), blank).first().score == 0.5

@@ -38,7 +38,8 @@ def test_copies_chains_ties_and_odd_texts(spark):
     base, passage, long = prose(0, 150), prose(1, 60), prose(2, 150_000)
     texts = [
         *ODD_TEXTS * 2,
-        *["Too Few words", "too\tfew  WORDS", "É", "é", "a b c d", "a b c d e", "go " * 9, "GO " * 5],
+        *["Too Few words", "too\tfew  WORDS", "É", "é", "a b c d", "a b c d e"],
+        *["go " * 9, "GO " * 5],
         *[base] * 20,
         *[edited(base, n % 6, n) for n in range(60)],
         *[f"{base} page{n}" for n in range(12)],

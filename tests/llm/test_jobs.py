@@ -18,14 +18,16 @@ def empty_corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     table(spark, [], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    table(spark, [], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    pages = table(spark, [], "page_id long, url string, html string")
+    pages.write.parquet(f"{folder}/pages.parquet")
     return str(folder)
 
 
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     """Odd texts, a near copy, repeated rows and ids, null ids, and a made-up password."""
-    texts = [*ODD_TEXTS, prose(1), edited(prose(1), 1, 1), *[prose(2)] * 2, "a", "b", *[prose(3)] * 2]
+    texts = [*ODD_TEXTS, prose(1), edited(prose(1), 1, 1)]
+    texts += [prose(2), prose(2), "a", "b", prose(3), prose(3)]
     texts.append(f"{prose(4, 30_000)} password=made-up-1")
     ids = [*range(8), 8, 8, 9, 9, None, None, 10]
     docs = documents(spark, texts, ids, [None] * 15, [None, "a", "b"] * 5)
@@ -63,7 +65,8 @@ def test_held_out_languages_and_quality_are_predicted(spark, sample_data):
 
 
 def test_the_quality_stage_only_drops_rows(spark, odd_docs, tiny_data, empty_corpus):
-    good = jobs.read_table(spark, tiny_data, "documents").withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
+    extras = dict.fromkeys(CLASHING, F.lit("mine"))
+    good = jobs.read_table(spark, tiny_data, "documents").withColumns(extras)
     docs = odd_docs.union(good)
     kept = stages.keep_good_quality(spark, docs, tiny_data)
     assert_keeps_columns(kept, docs)

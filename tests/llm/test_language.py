@@ -18,7 +18,8 @@ def model(spark):
 def test_new_texts_get_their_one_language(spark, model):
     langs = [*SYLLABLES] * 10
     texts = [prose(f"new{n}", 4 + n**3, lang) for n, lang in enumerate(langs)]
-    found = by_id(identify_languages(documents(spark, texts).withColumn("score", F.lit("x")), model))
+    docs = documents(spark, texts).withColumn("score", F.lit("clash"))
+    found = by_id(identify_languages(docs, model))
     assert model.languages == sorted(SYLLABLES)
     assert [found[n].languages for n in range(30)] == [[(lang, 1)] for lang in langs]
     assert [found[n].lang_pred for n in range(30)] == langs
@@ -42,7 +43,8 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, ["same words"] * 2, langs=["b", "a"])
-    assert tuples(identify_languages(docs, fit_languages(docs)), "lang_pred", "score") == [("a", 0.5)] * 2
+    found = identify_languages(docs, fit_languages(docs))
+    assert tuples(found, "lang_pred", "score") == [("a", 0.5)] * 2
 
 
 def test_a_model_of_no_rows_determines_nothing(spark):

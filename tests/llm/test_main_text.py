@@ -13,9 +13,11 @@ LINKS = "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(5))
 LAYOUTS = [
     "<header><h1><a href=/>Site</a></h1><nav><ul>{links}</ul></nav></header><main><article>"
     "<h1>{title}</h1>{body}</article><section id=comments><h2>Replies</h2><article><b>Ann</b>"
-    "<p>{other}</p></article></section></main><aside><p>{other}</p></aside><footer>{short}</footer>",
+    "<p>{other}</p></article></section></main><aside><p>{other}</p></aside>"
+    "<footer>{short}</footer>",
     '<div class="cookieBanner"><p>{other}</p><button>OK</button></div><div id="topNav"><ul>{links}'
-    '</ul></div><div class="wrap"><div class="post-body"><h1>{title}</h1>{body}<div class="ad-slot">'
+    '</ul></div><div class="wrap"><div class="post-body"><h1>{title}</h1>{body}'
+    '<div class="ad-slot">'
     '{short}</div></div><div class="sidebar"><p>{other}</p></div><div class="comment"><div '
     'class="content"><p>{other}</p></div></div></div><form><p>{short}</p><input></form>',
     '<div class="x1"><ul>{links}</ul></div><div class="x2"><div class="x3"><h1>{title}</h1>{body}'
@@ -45,7 +47,7 @@ def labeller(spark):
     [
         ("<p>a <b>b</b>c\n d<p>e<br>f</P>g", ["a bc d", "e", "f", "g"]),
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no -->a<svg/>b', ["ab"]),
-        ('<title>t</title><a title="x>y">1 < 2 &amp;lt; &#233;&nbsp;&#x41;</a>', ["1 < 2 &lt; é A"]),
+        ('<title>t</title><a id="x>y">1 < 2 &amp;lt; &#233;&nbsp;&#x41;</a>', ["1 < 2 &lt; é A"]),
         ("</div></b>a<div", ["a"]),
         ("a<!-- never closed <p>b", ["a"]),
         pytest.param("<div>" * 50_000 + "deep" + "</i>" * 50_000, ["deep"], id="deep"),
@@ -68,7 +70,8 @@ def test_gradients_match_finite_differences():
 
     for name, slope in lstm.gradients(network, inputs, lengths, labels)._asdict().items():
         step = 1e-6 * random.normal(size=slope.shape)
-        assert (slope * step).sum() == pytest.approx((loss(name, step) - loss(name, -step)) / 2, 1e-4)
+        change = (loss(name, step) - loss(name, -step)) / 2
+        assert (slope * step).sum() == pytest.approx(change, 1e-4)
     alone = lstm.predict(network, inputs[3:8], np.array([5]))
     assert alone == pytest.approx(lstm.predict(network, inputs, lengths)[3:8])
 
@@ -82,4 +85,5 @@ def test_articles_are_extracted_from_new_layouts(spark, labeller):
 def test_empty_long_and_repeated_pages(spark, labeller):
     pages = [(None, ""), ("", ""), ("<script>a</script>", ""), *[page_of(LAYOUTS[0], 1, 4000)] * 2]
     rows = table(spark, pages, "html string, wanted string").withColumn("text", F.lit(0))
-    assert [row.text == row.wanted for row in extract_main_text(rows, labeller).collect()] == [True] * 5
+    found = extract_main_text(rows, labeller).collect()
+    assert [row.text == row.wanted for row in found] == [True] * 5

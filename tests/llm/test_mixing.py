@@ -21,7 +21,8 @@ def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above():
 
 def test_every_stretch_of_the_schedule_is_near_the_weights(spark):
     blocks = [3000, 0, 1201, 599, 1]
-    slots, numbers, ranks = np.array(tuples(ranked_slots(spark, blocks), "slot", "number", "rank")).T
+    schedule = tuples(ranked_slots(spark, blocks), "slot", "number", "rank")
+    slots, numbers, ranks = np.array(schedule).T
     assert list(slots) == list(range(sum(blocks)))
     for number, count in enumerate(blocks):
         assert list(ranks[numbers == number]) == list(range(count))
@@ -29,7 +30,8 @@ def test_every_stretch_of_the_schedule_is_near_the_weights(spark):
 
 
 def test_blocks_are_full_and_every_source_meets_its_target(spark):
-    texts = [*ODD_TEXTS, *["word " * (n % 37) for n in range(150)], "long " * 2000, "a b", "a b", "c"]
+    ordinary = ["word " * (n % 37) for n in range(150)]
+    texts = [*ODD_TEXTS, *ordinary, "long " * 2000, "a b", "a b", "c"]
     sources = [["big", "big", "big", "mid", None][n % 5] for n in range(157)] + ["tiny"] * 3
     ids = [*range(157), 900, 900, None]
     docs = documents(spark, texts, ids, sources=sources).withColumn("size", F.lit("clash"))

@@ -19,9 +19,11 @@ def plain_measures(text):
     words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeated = len({at + n for at in starts for n in range(5)})
     counts = (len(words), len("".join(words)), sum(map(text.count, SYMBOLS)))
-    return *counts, len(lines) - len(set(lines)), repeated, len(words) < 10 or 5 * repeated > len(words)
+    has_failed = len(words) < 10 or 5 * repeated > len(words)
+    return *counts, len(lines) - len(set(lines)), repeated, has_failed
 
 
 def grams_of(text):
@@ -46,7 +48,8 @@ def plain_model(counts):
         if not (others := followers[gram[:-1]]):
             return lower(gram[1:])
         left = sum(discounts[min(count, 3)] for count in others)
-        return (counts[gram] - discounts[min(counts[gram], 3)] + left * lower(gram[1:])) / sum(others)
+        own = counts[gram] - discounts[min(counts[gram], 3)]
+        return (own + left * lower(gram[1:])) / sum(others)
 
     return probability
 

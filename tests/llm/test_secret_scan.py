@@ -27,7 +27,8 @@ def test_chi_squared_tails_match_the_tables():
 
 
 def test_each_test_catches_its_own_fault():
-    assert randomness.uniformity_p((0, 1) * 16, [1] * 16) < 1e-6 < randomness.runs_p((0, 0, 1, 1) * 8)
+    assert randomness.uniformity_p((0, 1) * 16, [1] * 16) < 1e-6
+    assert randomness.runs_p((0, 0, 1, 1) * 8) > 0.5
     assert max(randomness.runs_p((0, 1) * 16), randomness.runs_p((0,) * 16 + (1,) * 16)) < 1e-6
     assert randomness.serial_correlation_p(tuple(range(32))) < 1e-5
 

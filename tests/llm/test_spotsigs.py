@@ -51,5 +51,7 @@ def test_the_pruned_search_finds_every_pair(spark):
     sets = [chains(text) for text in texts]
     assert tuples(members) == [(n, sets.index(spots)) for n, spots in enumerate(sets)]
     classes = sorted({sets.index(spots) for spots in sets if spots})
-    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(classes, 2)]
+    pairs = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(classes, 2)
+    ]
     assert tuples(links) == [pair for pair in pairs if pair[2] >= 0.5] != []

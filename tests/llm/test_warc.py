@@ -11,7 +11,9 @@ from cellgauge.llm.warc_derivatives import derive_records
 from tests.llm.support import table
 from tests.support import tuples
 
-PAGE = '<title>Café</title><p>Café &amp; <a href="/tea?a=1&amp;b=2">tea</a></p><script>x</script>Bye'
+PAGE = (
+    '<title>Café</title><p>Café &amp; <a href="/tea?a=1&amp;b=2">tea</a></p><script>x</script>Bye'
+)
 
 
 def response(payload, http_headers="", **warc_headers):
@@ -34,7 +36,8 @@ def derived(spark, records):
 def test_derivatives_point_at_their_response_and_keep_its_headers(spark):
     raw = response(PAGE.encode(), "Set-Cookie: a\r\nSet-Cookie: b\r\n c\r\n")
     row, repeat = derived(spark, [raw, raw])
-    source, metadata, text = map(warc.parse_record, (raw, row.metadata_record, row.conversion_record))
+    records = (raw, row.metadata_record, row.conversion_record)
+    source, metadata, text = map(warc.parse_record, records)
     assert row == repeat and row.digests_match and row.problem is None
     assert len({record.named["warc-record-id"] for record in (source, metadata, text)}) == 3
     for record, kind in ((metadata, "metadata"), (text, "conversion")):
@@ -64,13 +67,16 @@ def test_payloads_are_unpacked_and_decoded(spark):
         response(b""): "",
         response(b"<p>long" * 100_000): "\n".join(["long"] * 100_000),
     }
-    texts = [warc.parse_record(row.conversion_record).body.decode() for row in derived(spark, cases)]
+    rows = derived(spark, cases)
+    texts = [warc.parse_record(row.conversion_record).body.decode() for row in rows]
     assert texts == list(cases.values())
 
 
 def test_every_unusable_record_is_reported(spark):
-    unusable = [None, b"", b"WARC/1.1\r\n", response(b"cut")[:-9], response(b"", **{"WARC-Type": "request"})]
-    no_text = [response(b"x", "Content-Type: image/png\r\n"), response(b"xx", "Content-Encoding: gzip\r\n")]
+    request = response(b"", **{"WARC-Type": "request"})
+    unusable = [None, b"", b"WARC/1.1\r\n", response(b"cut")[:-9], request]
+    headers = ("Content-Type: image/png\r\n", "Content-Encoding: gzip\r\n")
+    no_text = [response(b"xx", header) for header in headers]
     *rows, altered = derived(spark, [*unusable, *no_text, response(b"old").replace(b"old", b"new")])
     assert all(row.problem and row.conversion_record is None for row in rows)
     assert [row.metadata_record is None for row in rows] == [True] * 5 + [False] * 2
