@@ -59,14 +59,15 @@ def input_drift(reports: DataFrame, weather: DataFrame, as_of: date) -> DataFram
 
 
 def _daily_values(reports: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row per series, complete day and ``feature``, with its ``value`` and rounded ``level``."""
+    """One row per series, complete day and ``feature``: its ``value`` and rounded ``level``."""
     areas = tally(reports, AREA_DAY, DAILY_KPIS)
-    nation = roll_up(areas, [F.lit(None).cast("string").alias("area_id"), "measure_date"], DAILY_KPIS)
+    no_area = F.lit(None).cast("string").alias("area_id")
+    nation = roll_up(areas, [no_area, "measure_date"], DAILY_KPIS)
     days = with_weather(areas.unionByName(nation), weather)
     days = days.withColumns({kpi: TALLIES[kpi].mean() for kpi in DAILY_KPIS})
 
     def described(name: str) -> Column:
-        exact = F.round(TALLIES[name].exact_mean(), VALUE_PLACES) if name in TALLIES else F.col(name)
+        exact = F.round(TALLIES[name].exact_mean() if name in TALLIES else name, VALUE_PLACES)
         value, level = F.col(name).alias("value"), exact.cast("double").alias("level")
         return F.struct(F.lit(name).alias("feature"), value, level)
 

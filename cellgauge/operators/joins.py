@@ -32,7 +32,8 @@ def _bytes_of(value: Column, data_type: DataType) -> Column | int:
         return _WORD_BYTES + sum(_bytes_of(value[f.name], f.dataType) for f in data_type)
     if isinstance(data_type, ArrayType):
         start = F.lit(_WORD_BYTES).cast("bigint")
-        total = F.aggregate(value, start, lambda n, item: n + _bytes_of(item, data_type.elementType))
+        items = data_type.elementType
+        total = F.aggregate(value, start, lambda size, item: size + _bytes_of(item, items))
         return F.coalesce(total, start)
     return _WORD_BYTES
 

@@ -16,7 +16,7 @@ from cellgauge.sources.tables import Partitioning, StoredTable
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 # A keyed table takes in its recent rows once they are this share of it, which spreads the cost of
-# rewriting it over that many rows. Before that, they are gathered whenever they fill this many folders.
+# rewriting it over that many rows. Until then they are gathered whenever they fill so many folders.
 COMPACTION_SHARE = 0.25
 MAX_RECENT_FOLDERS = 64
 
@@ -83,7 +83,7 @@ class KeyedTable:
         partitions: Collection[str] | None = None,
         only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """The winning rows, or those of the keys that ``only`` keeps, which lie in ``partitions``."""
+        """The winning rows, or those of the keys in ``partitions`` that ``only`` keeps."""
         if not self._waiting():
             return only(self.settled.read(partitions))
         # In this order, a compaction in between can only show a row twice and never hide it.
@@ -104,8 +104,10 @@ class KeyedTable:
         else:
             self.recent.replace(self._winners(self.recent.read().unionByName(rows)), notes=notes)
 
-    def compact(self, rows: DataFrame | None = None, notes: Mapping[str, Any] | None = None) -> None:
-        """Move the recent rows and ``rows`` into ``settled``, rewriting the partitions they touch."""
+    def compact(
+        self, rows: DataFrame | None = None, notes: Mapping[str, Any] | None = None
+    ) -> None:
+        """Move the recent rows and ``rows`` into ``settled``, rewriting only their partitions."""
         is_waiting = self._waiting() > 0
         if is_waiting:
             rows = self.recent.read() if rows is None else self.recent.read().unionByName(rows)

@@ -95,7 +95,7 @@ def model_drift(
 
 
 def feature_drift(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Show which model inputs have left their training distribution, nationally and in each area."""
+    """Show which model inputs have left their training distribution, nationally and by area."""
     inputs = Inputs(spark, data_dir)
     return input_drift(inputs.reports(), inputs.weather(), as_of)
 

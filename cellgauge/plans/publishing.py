@@ -22,7 +22,8 @@ from cellgauge.text.enrich import enrich
 SCORE_RECENT_DAYS = f"""
 WITH days AS (
     SELECT measure_date, count(*) AS report_count,
-        try_divide(double(sum(call_drop_rate) * 100), count(call_drop_rate) * 100) AS call_drop_rate,
+        try_divide(double(sum(call_drop_rate) * 100), count(call_drop_rate) * 100)
+            AS call_drop_rate,
         try_divide(double(sum(packet_loss_rate) * 100), count(packet_loss_rate) * 100) AS loss,
         try_divide(double(sum(avg_download_mbps) * 10), count(avg_download_mbps) * 10) AS download,
         try_divide(double(sum(avg_latency_ms) * 10), count(avg_latency_ms) * 10) AS latency,
@@ -71,7 +72,7 @@ def publish_loaded_tables(spark: SparkSession, data_dir: str, output_dir: str) -
 
 
 def publish_derived_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Compute the enriched areas and the daily weather, and publish them in place of any earlier."""
+    """Compute the enriched areas and the daily weather, and publish them over any earlier."""
     inputs = Inputs(spark, data_dir)
     tables = {
         "analytics.enriched_areas": enrich(inputs.areas()).drop("created_at"),

@@ -102,7 +102,7 @@ def search_then_metrics(
 
 
 def answer_questions(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
-    """Answer the search requests as questions: by area search, metrics, both or a prepared analysis."""
+    """Answer the requests as questions: by area search, metrics, both or a prepared analysis."""
     inputs, index = Inputs(spark, data_dir), _ready_index(spark, data_dir, index_dir)
     glossary = standard_glossary(inputs.metrics().model, index.documents())
     return _answer(spark, data_dir, inputs.requests(), glossary, index)
@@ -111,7 +111,7 @@ def answer_questions(spark: SparkSession, data_dir: str, index_dir: str | None =
 def answer_analyst_questions(
     spark: SparkSession, data_dir: str, index_dir: str | None = None
 ) -> DataFrame:
-    """Answer ``analyst_questions`` in the same way, by the team's own glossary ``question_terms``."""
+    """Answer ``analyst_questions`` in the same way, by the team's glossary ``question_terms``."""
     inputs, index = Inputs(spark, data_dir), _ready_index(spark, data_dir, index_dir)
     questions = inputs.questions().select(
         F.col("question_id").alias("request_id"),
@@ -144,7 +144,7 @@ def search_vector_approx(
 def search_vector_filtered(
     spark: SparkSession, data_dir: str, index_dir: str | None = None
 ) -> DataFrame:
-    """Find each request's ten nearest areas, exactly, within the region and type that it asks for."""
+    """Find each request's ten nearest areas, exactly, within the region and type it asks for."""
     inputs, index = Inputs(spark, data_dir), _vector_index(spark, index_dir)
     if not index.exists():
         index.build(_indexed_columns(inputs.profiles()))

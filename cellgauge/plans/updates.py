@@ -128,7 +128,7 @@ class _DailyState:
             self._store(self._scored(days))
 
     def apply(self, delivered: DataFrame, touched: DataFrame) -> None:
-        """Merge reports and redo their dates, which the calendar bounds, from those months alone."""
+        """Merge reports, and redo their dates from those months alone; the calendar bounds both."""
         merge_reports(self.history, delivered)
         dates = [row.measure_date for row in touched.collect()]
         is_touched = F.col("measure_date").isin(dates)

@@ -96,7 +96,10 @@ Glossary = Mapping[str, Sequence[Meaning]]
 def read_glossary(terms: DataFrame) -> Glossary:
     """The glossary in a ``question_terms`` table; of a phrase entered twice, the first entry."""
     latest_first = sorted(_few_rows(terms), key=lambda term: -term.term_id)
-    return {t.phrase.lower(): [Meaning(t.term_kind, t.target, t.filter_value)] for t in latest_first}
+    return {
+        term.phrase.lower(): [Meaning(term.term_kind, term.target, term.filter_value)]
+        for term in latest_first
+    }
 
 
 def standard_glossary(model: SemanticModel, areas: DataFrame) -> Glossary:

@@ -62,7 +62,8 @@ def answer(
             shapes[row.route, tuple(row.breakdown), table].append(row.metric)
         elif row.analysis:
             own = (F.col("analysis") == row.analysis) & (F.col("breakdown") == F.lit(row.breakdown))
-            results.append(_analysis_rows(wanted.where(own), row.analysis, analyses[row.analysis]()))
+            rows = analyses[row.analysis]()
+            results.append(_analysis_rows(wanted.where(own), row.analysis, rows))
     results += [_metric_values(wanted, view, *shape, names) for shape, names in shapes.items()]
 
     answered = wanted.join(stack(results), "key", "left")

@@ -87,11 +87,12 @@ def route(
     areas_by = F.when(is_understood & ~is_described, BY_FILTERS).otherwise(BY_TEXT)
     by_area = F.array_compact(F.array(F.when((way == BOTH) | _has(PLACE), "area_id")))
     regions = F.col("wanted.region_name")
+    only_region = F.when(F.size(regions) == 1, regions[0])
     return read.withColumn("route", F.coalesce(chosen, F.lit(UNANSWERED))).select(
         "request_id",
         "route",
         F.coalesce(F.get(described, 0), "query_text").alias("query_text"),
-        F.coalesce("region_filter", F.when(F.size(regions) == 1, regions[0])).alias("region_filter"),
+        F.coalesce("region_filter", only_region).alias("region_filter"),
         "type_filter",
         F.when(way.isin(SEARCH, BOTH), areas_by).alias("areas_by"),
         F.when(way.isin(METRICS, BOTH), F.col("metrics")).alias("metrics"),

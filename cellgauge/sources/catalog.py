@@ -48,4 +48,5 @@ class PublishedTables:
         home = f"{self._root}/{database}".replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
         verb = "ALTER" if self._spark.catalog.tableExists(name) else "CREATE"
-        self._spark.sql(f"{verb} VIEW {name} AS SELECT * FROM parquet.`{folder.replace('`', '``')}`")
+        quoted = folder.replace("`", "``")
+        self._spark.sql(f"{verb} VIEW {name} AS SELECT * FROM parquet.`{quoted}`")

@@ -119,7 +119,7 @@ class FolderDelivery(Delivery):
         return number_lines(self._text.where(selected))
 
     def files(self) -> DataFrame:
-        """Every file of the listing. Lines are counted in the bytes as they are, also in archives."""
+        """Every file of the listing. Lines are counted in the raw bytes, also those of archives."""
         plain = self._text.where(~F.col("file_path").rlike(_ARCHIVES))
         counts = plain.groupBy("file_path", "size_bytes", "landed_at").count()
         scanned = checkpointed(counts.withColumnRenamed("count", "line_count"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, takewhile
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,8 +29,10 @@ class FileTree:
         self._spark = spark
         self._address = Location(spark, folder).address().rstrip("/") + "/"
         self._root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.rstrip("/"))
-        levels = takewhile(lambda n: Location(spark, self._root + "/*" * n).count_matches(), count(1))
-        self._hidden = [f"{'/*' * n}/[_.]*" for n in range(max(levels, default=1) + spare_levels)]
+        depth = 1
+        while Location(spark, self._root + "/*" * (depth + 1)).count_matches():
+            depth += 1
+        self._hidden = [f"{'/*' * n}/[_.]*" for n in range(depth + spare_levels)]
 
     def pattern(self) -> str:
         """A path under which a recursive reader also enters the hidden folders."""
@@ -44,7 +45,7 @@ class FileTree:
         return F.when(uri.contains("%"), unescaped).otherwise(relative)
 
     def listing(self, scan: DataFrame) -> DataFrame:
-        """``uri`` and ``file_path`` of the files that a scan of ``pattern`` found, and the hidden."""
+        """``uri`` and ``file_path`` of the hidden files and of those in a scan of ``pattern``."""
         hidden = Location(self._spark, self.pattern()).matching_files()
         uris = pa.array(sorted({*scan.inputFiles(), *hidden}), pa.string())
         listed = self._spark.createDataFrame(pa.table({"uri": uris}))

@@ -124,7 +124,8 @@ def test_a_salted_probe_join_finds_each_pair_once(spark, skewed, without_broadca
 def test_a_quantile_is_exact_however_few_the_bins(spark, share):
     values = pd.Series([0.25] * 300 + [random.Random(n).random() ** 3 for n in range(700)])
     rows = spark.createDataFrame(values.to_frame("score"))
-    assert exact_quantile(rows, "score", share, bins=8) == pytest.approx(values.quantile(share), 1e-12)
+    found = exact_quantile(rows, "score", share, bins=8)
+    assert found == pytest.approx(values.quantile(share), 1e-12)
 
 
 def test_hot_rows_that_measure_too_large_are_salted_instead_of_broadcast(spark, without_broadcasts):

@@ -300,7 +300,8 @@ def test_a_refresh_embeds_only_changed_texts_and_equals_a_rebuild(spark, tmp_pat
 
     later = [*OLD, revision(7, "edited", "温泉"), revision(8, "gone", is_deleted=True)]
     refreshed("old", OLD, "kept")
-    updated, rebuilt = refreshed("new", later, "kept", strict_embedder), refreshed("all", later, "anew")
+    updated = refreshed("new", later, "kept", strict_embedder)
+    rebuilt = refreshed("all", later, "anew")
     columns = ("area_id", "hit_count", "best_score")
     assert tuples(updated, "change") == [("changed",), ("removed",), ("unchanged",)]
     assert_same_rows(updated.where("is_searchable").select(*columns), rebuilt.select(*columns))

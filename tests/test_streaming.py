@@ -26,7 +26,15 @@ from cellgauge.sources.tables import StoredTable, plain_numbers
 from cellgauge.sources.versions import Versions
 from cellgauge.streaming.sinks import batch_note, is_applied
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_same_rows, report, revision, run_sql, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    report,
+    revision,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 class Feed:
@@ -99,7 +107,7 @@ def test_a_small_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, nam
     chosen = random.Random(5).sample(range(6000), 50)
     if source is AREA_PROFILES:
         history = [revision(10_000 + n, f"A{n}", "old") for n in range(6000)]
-        batch = [revision(n + n % 2 * 20_000, f"A{n}", "new", is_deleted=n % 3 == 0) for n in chosen]
+        batch = [revision(n + n % 2 * 20_000, f"A{n}", "new", is_deleted=n % 3 < 1) for n in chosen]
     else:
         history = [report(f"A{n % 50}", n // 50, n % 97) for n in range(6000)]
         batch = [report(f"A{n % 51}", n // 50, 500, late_days=n % 3) for n in chosen]
@@ -128,7 +136,8 @@ def test_exact_halves_of_converted_means_round_up_in_batch_and_stream(spark, tmp
         for n, share in enumerate([float(total), *[0] * 126])
     ]
     tenths = {day: floor(total * 254 / 127 + Fraction(1, 2)) for day, total in totals.items()}
-    streamed = Feed(spark, tmp_path, following.follow_weather).land(STATION_WEATHER, rows).catch_up()
+    feed = Feed(spark, tmp_path, following.follow_weather)
+    streamed = feed.land(STATION_WEATHER, rows).catch_up()
     folder = write_tables(tmp_path / "all", {"station_weather": rows})
     for weather in (streamed, features.daily_weather(spark, folder)):
         found = dict(tuples(weather, "weather_date", "avg_rainfall"))

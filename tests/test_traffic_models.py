@@ -50,12 +50,14 @@ def features(sample_data):
 
 
 def with_traffic_scaled(data_dir, folder, since, times=3):
-    """A copy of the reports and the weather in which traffic is some times as high from a date."""
+    """A copy of the tables in which traffic is some times as high from a date."""
     factor = f"if(measure_date >= DATE '{since}', {times}, 1)"
     changed = f"(total_traffic_gb * {factor})::DECIMAL(10, 1) AS total_traffic_gb"
     reports = run_sql(data_dir, f"SELECT * REPLACE ({changed}) FROM network_quality")
     pq.write_table(reports, folder / "network_quality.parquet")
-    (folder / "station_weather.parquet").symlink_to(Path(data_dir, "station_weather.parquet"))
+    for table in Path(data_dir).iterdir():
+        if not (folder / table.name).exists():
+            (folder / table.name).symlink_to(table)
     return str(folder)
 
 
@@ -141,7 +143,7 @@ def test_the_loss_falls_and_ends_at_the_models_error(spark, sample_data, analyti
     assert losses.test_rmse[300] == pytest.approx(held_out.rmse[0])
 
 
-def test_test_days_do_not_influence_the_model(spark, sample_data, analytics_dir, held_out, tmp_path):
+def test_test_days_do_not_shape_the_model(spark, sample_data, analytics_dir, held_out, tmp_path):
     ranking = forecasts.traffic_feature_importance(spark, sample_data, analytics_dir)
     altered = with_traffic_scaled(sample_data, tmp_path, "2025-01-01")
     assert forecasts.train_traffic_model(spark, altered, altered).count() == len(held_out)

@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from cellgauge.plans import anomalies, forecasts, publishing, updates
 from cellgauge.plans.modelling import registry_at
@@ -18,7 +17,7 @@ def test_a_name_gives_its_latest_completed_publication(spark, tmp_path):
     for size in (2, 3):
         tables.publish("trial.numbers", spark.range(size))
     with pytest.raises(SparkRuntimeException):
-        tables.publish("trial.numbers", spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
+        tables.publish("trial.numbers", spark.range(9).where("assert_true(id < 8) IS NULL"))
     assert spark.sql("FROM trial.numbers").count() == 3
     spark.sql("DROP VIEW trial.numbers")
     assert PublishedTables(spark, str(tmp_path)).attach() == ["trial.numbers"]
