@@ -1,7 +1,7 @@
 """Boosted regression trees with squared error, fitted by MLlib on all rows at every size.
 
 MLlib cuts each feature at its quantiles and runs one Spark job for each level of every tree, so a
-fit takes about a minute for 300 trees of depth 6 even on a thousand rows.
+fit takes a minute or more for 300 trees of depth 6 even on a thousand rows.
 """
 
 from __future__ import annotations

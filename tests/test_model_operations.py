@@ -110,7 +110,11 @@ def test_the_flow_stores_what_each_job_gives_alone(spark, sample_data, flow, job
     assert_same_rows(stored, job(spark, sample_data))
 
 
-def test_a_stopped_flow_resumes_and_a_repeated_one_doubles_nothing(spark, awkward_data, tmp_path):
+def test_a_stopped_flow_resumes_and_a_repeated_one_doubles_nothing(
+    spark, awkward_data, analytics_dir, tmp_path, monkeypatch
+):
+    shared = ModelRegistry(spark, f"{analytics_dir}/models").load("nq_traffic").model
+    monkeypatch.setattr("cellgauge.ml.traffic.fit_traffic", lambda rows: shared)
     stopped = Workflow(spark, awkward_data, str(tmp_path), run_id="night")
     stopped.jobs["train_traffic_model"] = lambda: 1 / 0
     with pytest.raises(ZeroDivisionError):
