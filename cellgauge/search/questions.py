@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from operator import and_
 
@@ -20,7 +20,7 @@ from cellgauge.search.corpus import REQUEST_FILTERS
 from cellgauge.search.glossary import DIMENSIONS, Glossary
 from cellgauge.search.routing import BOTH, BY_FILTERS, BY_TEXT, route
 from cellgauge.search.text_index import TextIndex
-from cellgauge.session import checkpointed
+from cellgauge.session import checkpointed, side_by_side
 
 # The dimensions that equipment and weather have themselves. By others they go through the reports.
 _OWN_DIMENSIONS = {
@@ -54,19 +54,20 @@ def answer(
     wanted = wanted.withColumn("metric", F.explode_outer("metrics"))
     wanted = checkpointed(wanted.withColumn("key", F.struct("request_id", "found_id", "metric")))
 
-    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in _RESULT_TYPES.items()]
-    results, shapes = [wanted.limit(0).select("key", *nulls)], defaultdict(list)
+    shapes, prepared = defaultdict(list), set()
     for row in wanted.select("route", "breakdown", "metric", "analysis").distinct().collect():
         if row.metric:
             table = view.model.find(Metric, row.metric).table
             shapes[row.route, tuple(row.breakdown), table].append(row.metric)
         elif row.analysis:
-            own = (F.col("analysis") == row.analysis) & (F.col("breakdown") == F.lit(row.breakdown))
-            rows = analyses[row.analysis]()
-            results.append(_analysis_rows(wanted.where(own), row.analysis, rows))
-    results += [_metric_values(wanted, view, *shape, names) for shape, names in shapes.items()]
-
-    answered = wanted.join(stack(results), "key", "left")
+            prepared.add(row.analysis)
+    # Each part is stored by itself: in one plan, Spark would replan them all after every stage.
+    parts = [partial(_no_results, wanted)]
+    parts += [partial(_analysis_rows, wanted, name, analyses[name]) for name in prepared]
+    parts += [partial(_metric_values, wanted, view, *shape, own) for shape, own in shapes.items()]
+    results = stack(side_by_side(requests.sparkSession, *parts))
+
+    answered = wanted.join(results, "key", "left")
     answered = answered.withColumn("area_id", F.coalesce("area_id", "found_id"))
     names = index.documents().select("area_id", "area_name", "area_type")
     return lookup(answered, names, "area_id").select(
@@ -107,11 +108,16 @@ def _allowed_areas(questions: DataFrame, areas: DataFrame) -> DataFrame:
     return pairs.where(_is_wanted("region_name")).select("request_id", "area_id")
 
 
-def _analysis_rows(wanted: DataFrame, name: str, rows: DataFrame) -> DataFrame:
+def _no_results(wanted: DataFrame) -> DataFrame:
+    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in _RESULT_TYPES.items()]
+    return wanted.limit(0).select("key", *nulls)
+
+
+def _analysis_rows(wanted: DataFrame, name: str, job: Callable[[], DataFrame]) -> DataFrame:
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    named = rows.select(F.lit(name).alias("analysis"), as_json.alias("row_json"))
+    rows = job().select(F.lit(name).alias("analysis"), as_json.alias("row_json"))
     asked = wanted.select("analysis", "key")
-    return probe_join(checkpointed(named), asked, "analysis", "row_json").drop("analysis")
+    return probe_join(checkpointed(rows), asked, "analysis", "row_json").drop("analysis")
 
 
 def _metric_values(
@@ -139,4 +145,4 @@ def _metric_values(
     else:
         pairs = probe_join(values, asked, "metric", spread_by=F.struct("*"))
     is_asked = reduce(and_, map(_is_wanted, breakdown), F.lit(True))
-    return pairs.where(is_asked).select("key", *breakdown, "value")
+    return checkpointed(pairs.where(is_asked).select("key", *breakdown, "value"))

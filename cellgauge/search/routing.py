@@ -81,7 +81,7 @@ def route(
         F.when(_has(ANALYSIS), F.when(is_prepared & ~has_own_filter, ANALYSIS))
         .when(has_metrics & is_understood & (is_described | has_own_filter), BOTH)
         .when(has_metrics & is_understood, METRICS)
-        .when(is_search & text.rlike(_LETTER), SEARCH)
+        .when(is_search & (is_described | text.rlike(_LETTER)), SEARCH)
     )
     way = F.col("route")
     areas_by = F.when(is_understood & ~is_described, BY_FILTERS).otherwise(BY_TEXT)
