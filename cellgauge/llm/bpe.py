@@ -8,39 +8,26 @@ each change climbs the tree in logarithmic time, so the cost of a long piece is
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.llm.arrays import Texts, mix, offsets_of, ranges, run_sums
 from cellgauge.llm.frames import whole_text, with_results
-
-# How byte-level tokenizers cut text into the pieces that merges stay within.
-PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The letters and digits that Unicode has added since version 16. The tokenizers library does not
-# know them yet and cuts them as symbols, whereas the regex module does.
-LATE_ADDITIONS = (
-    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D "
-    "107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F "
-    "12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA "
-    "18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 "
-    "1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED "
-    "1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
-)
-_LATE = "[" + regex.sub(r"(\w+) ?", lambda point: chr(int(point[1], 16)), LATE_ADDITIONS) + "]"
-_CAREFUL_PATTERN = "(?V1)" + regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_LATE}]", PIECE_PATTERN)
+from cellgauge.llm.pieces import character_classes, cut_into_pieces
 
 # Pieces up to this length are merged side by side, as rows of one array of trees.
 _BATCHED_BYTES = 64
+# The trees of one batch have this many leaves together, so that they stay in the processor's cache.
+_BATCH_LEAVES = 1 << 16
 # Larger slices of text repeat more of their pieces, and each distinct piece is merged once.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -48,6 +35,7 @@ class Vocabulary(NamedTuple):
 
     A pair is ``left * tokens + right``. ``pairs`` and ``merged`` are in rank order and end with an
     entry for "no merge"; ``slots`` is an open-addressing hash table from pair to rank.
+    ``classes`` tells letters, digits and white space apart, by code point.
     """
 
     byte_ids: np.ndarray
@@ -56,6 +44,7 @@ class Vocabulary(NamedTuple):
     slots: np.ndarray
     spellings: pa.Array
     added: dict[str, int]
+    classes: np.ndarray
 
     @property
     def no_merge(self) -> int:
@@ -98,7 +87,8 @@ def load_vocabulary(path: str) -> Vocabulary:
         slots[place] = rank
     merged = np.array([ids[left + right] for left, right in merges] + [-1])
     byte_ids = np.array([ids[letter] for letter in letters])
-    return Vocabulary(byte_ids, pairs, merged, slots, pa.array(spellings, pa.binary()), added)
+    spellings = pa.array(spellings, pa.binary())
+    return Vocabulary(byte_ids, pairs, merged, slots, spellings, added, character_classes())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
@@ -110,7 +100,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        return [encode_texts(texts.to_pylist(), Vocabulary(*shared.value))]
+        return [encode_texts(texts, Vocabulary(*shared.value))]
 
     inputs = [whole_text(text_column)]
     return with_results(docs, inputs, "token_ids array<int>", compute, _SLICE_BYTES)
@@ -134,9 +124,9 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     return with_results(rows, [F.col(ids_column)], "decoded string", compute)
 
 
-def encode_texts(texts: list[str], vocabulary: Vocabulary) -> pa.ListArray:
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each text."""
-    pieces, counts = _cut_into_pieces(texts, vocabulary.added)
+    pieces, counts = cut_into_pieces(texts, vocabulary.classes, vocabulary.added)
     numbered = pieces.dictionary_encode()
     tokens, starts, lengths = _encode_pieces(numbered.dictionary, vocabulary)
     used = numbered.indices.to_numpy()
@@ -144,22 +134,6 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, tokens[ranges(starts[used], lengths[used])])
 
 
-def _cut_into_pieces(texts: list[str], added: dict[str, int]) -> tuple[pa.Array, np.ndarray]:
-    """All pieces in order, and how many each text has. An added token is a piece of its own."""
-    has_late = pc.any(pc.match_substring_regex(pa.array(texts), _LATE)).as_py()
-    cut = regex.compile(_CAREFUL_PATTERN if has_late else PIECE_PATTERN).findall
-    longest_first = sorted(added, key=len, reverse=True)
-    isolate = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split
-    per_text = []
-    for text in texts:
-        if any(token in text for token in added):
-            found = [p for part in isolate(text) for p in ([part] if part in added else cut(part))]
-        else:
-            found = cut(text)
-        per_text.append(pa.array(found, pa.string()))
-    return pa.concat_arrays(per_text), np.array([len(pieces) for pieces in per_text])
-
-
 def _encode_pieces(
     pieces: pa.Array, vocabulary: Vocabulary
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,8 +146,7 @@ def _encode_pieces(
     tokens = [np.array(list(vocabulary.added.values()), np.int64)]
 
     widths = np.where(added < 0, 1 << np.ceil(np.log2(sizes)).astype(np.int64), 0)
-    for width in np.unique(widths[widths > 0]).tolist():
-        rows = np.flatnonzero(widths == width)
+    for width, rows in _batches(widths):
         merge = _merge_side_by_side if width <= _BATCHED_BYTES else _merge_one_by_one
         ids = symbols[ranges(offsets[rows], sizes[rows])]
         ids, lengths[rows] = merge(ids, sizes[rows], width, vocabulary)
@@ -182,6 +155,14 @@ def _encode_pieces(
     return np.concatenate(tokens).astype(np.int32), starts, lengths
 
 
+def _batches(widths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The numbers of the pieces that need a tree, in batches of one width."""
+    for width in np.unique(widths[widths > 0]).tolist():
+        rows, step = np.flatnonzero(widths == width), max(1, _BATCH_LEAVES // width)
+        for start in range(0, len(rows), step):
+            yield width, rows[start : start + step]
+
+
 def _plant_trees(
     ids: np.ndarray, sizes: np.ndarray, width: int, vocabulary: Vocabulary
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -244,10 +225,10 @@ def _merge_one_by_one(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The same steps for long pieces, which are too few to share the cost of an array call."""
     rank_of = dict(zip(vocabulary.pairs[:-1].tolist(), range(vocabulary.no_merge)))
-    tokens, no_merge, results = len(vocabulary.spellings), vocabulary.no_merge, []
-    for symbols, tree in zip(*_plant_trees(ids, sizes, width, vocabulary)):
-        symbols, tree = symbols.tolist(), tree.tolist()
-        previous, following = (links.tolist() for links in _neighbours(width))
+    tokens, no_merge = len(vocabulary.spellings), vocabulary.no_merge
+    pieces, trees = _plant_trees(ids, sizes, width, vocabulary)
+    for symbols, tree in zip(map(memoryview, pieces), map(memoryview, trees)):
+        previous, following = map(memoryview, _neighbours(width))
         while tree[1] < no_merge * width:
             rank, left = tree[1] // width, tree[1] % width + width
             right = following[left]
@@ -260,8 +241,7 @@ def _merge_one_by_one(
                 while node > 1 and tree[node >> 1] != (key := min(tree[node], tree[node ^ 1])):
                     node >>= 1
                     tree[node] = key
-        results.append([symbol for symbol in symbols if symbol >= 0])
-    return np.fromiter(chain(*results), np.int64), np.array([len(result) for result in results])
+    return pieces[pieces >= 0], (pieces >= 0).sum(axis=1)
 
 
 def _first_slots(pairs: np.ndarray, slots: int) -> np.ndarray:

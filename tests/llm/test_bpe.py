@@ -1,14 +1,18 @@
 """Encoding and decoding, against the tokenizers library."""
 
 import os
+from itertools import product
 
+import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellgauge.llm import bpe, jobs
+from cellgauge.llm.pieces import cut_into_pieces
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
 
 FRAGMENTS = [" ", "  ", "\n", "\t", *"'s 'll ' a aa the é 7 = <|endoftext|>".split()]
@@ -32,14 +36,31 @@ def expected_ids(tokenizer, texts):
 @settings(deadline=None, max_examples=60)
 @given(st.lists(TEXTS, min_size=1))
 def test_any_text_gets_the_ids_of_the_library(vocabulary, tokenizer, texts):
-    assert bpe.encode_texts(texts, vocabulary).to_pylist() == expected_ids(tokenizer, texts)
+    found = bpe.encode_texts(pa.array(texts), vocabulary)
+    assert found.to_pylist() == expected_ids(tokenizer, texts)
+
+
+def test_every_short_text_is_cut_as_by_the_pattern(vocabulary):
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    texts = ["".join(letters) for n in range(6) for letters in product(" 　'sl7é!", repeat=n)]
+    expected = list(map(regex.compile(pattern).findall, texts))
+    pieces, counts = cut_into_pieces(pa.array(texts), vocabulary.classes, ())
+    assert counts.tolist() == list(map(len, expected))
+    assert pieces.to_pylist() == [piece for own in expected for piece in own]
+
+
+def test_an_added_token_is_the_longest_that_fits_within_one_text(vocabulary):
+    texts = pa.array(["a <x>>'s <", "x>", None, "  <x><x>"])
+    pieces, counts = cut_into_pieces(texts, vocabulary.classes, ["<x>", "<x>>"])
+    assert pieces.to_pylist() == ["a", " ", "<x>>", "'s", " <", "x", ">", "  ", "<x>", "<x>"]
+    assert counts.tolist() == [5, 2, 0, 3]
 
 
 def test_code_points_are_classed_as_in_the_library(vocabulary, tokenizer):
     points = [*range(0x3400), *range(0xA000, 0xAC00), *range(0xF900, 0x20000)]
     pieces = [f"{chr(n)}'s " for n in (*points, *range(0x20000, 0x40000, 61))]
     texts = ["".join(pieces[at : at + 64]) for at in range(0, len(pieces), 64)]
-    found = bpe.encode_texts(texts, vocabulary).to_pylist()
+    found = bpe.encode_texts(pa.array(texts), vocabulary).to_pylist()
     expected = expected_ids(tokenizer, texts)
     assert [hex(ord(text[0])) for text, a, b in zip(texts, found, expected) if a != b] == []
 
