@@ -1,7 +1,8 @@
 """Quality rules: counts of words, symbols and repetition, and bands of n-gram perplexity.
 
 Text that its language's model finds far harder than usual is noise or in another language; text
-that it finds far easier is a template or a loop.
+that it finds far easier is a template or a loop. Perplexity is taken per byte and per word, because
+padding that is easy to predict hides an odd text from the first measure, but not from the second.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ FEWEST_BAND_TEXTS = 20
 # Chance moves the log-perplexity of a text of this many words as much as its style does.
 _NOISE_WORDS = 300
 # No language's deviation of log-perplexity is taken to be less, however alike its texts are.
-_LEAST_DEVIATION = 0.01
+_LEAST_DEVIATIONS = {"byte_entropy": 0.01, "word_entropy": 0.06}
 _MAD_TO_DEVIATION = 1.4826
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
@@ -51,50 +52,77 @@ def quality_report(
 ) -> DataFrame:
     """Judge each row of ``doc_id``, ``text`` and ``lang``, by ``model`` or one fitted on them.
 
-    Returns ``doc_id``, ``MEASURES``, ``base_failed``, ``kept``, ``perplexity``, ``lower_bound`` and
-    ``upper_bound``. A band lies ``deviations`` robust deviations around the median log-perplexity
-    of the language's distinct texts that pass the base rules, and is wider for short texts.
+    Returns ``doc_id``, ``MEASURES``, ``base_failed``, ``kept``, the ``perplexity`` per byte with
+    its ``lower_bound`` and ``upper_bound``, and ``word_entropy``, the log-perplexity per word, with
+    its ``word_lower_bound`` and ``word_upper_bound``. A text must lie in both bands. Each lies
+    ``deviations`` robust deviations around the median log-perplexity of the language's distinct
+    texts that pass the base rules, and is wider for short texts.
 
     A text on a bound is kept. Null and empty texts fail the base rules, long texts count whole, a
     null language is a language, and one with too few texts has null bounds and rejects nothing.
     Each row gives one row, also repeats and null ids. Other columns are ignored.
     """
     docs = docs.select("doc_id", whole_text("text").alias("text"), F.col("lang").cast("string"))
-    measured = with_text_measures(docs.withColumn("digest", F.xxhash64("text")))
-    scored = perplexities(measured, model or fit_ngram_model(docs))
-    scored = scored.withColumn("language", F.struct("lang"))
-    reach = F.exp(deviations * F.col("deviation") * _widening())
-    bounds = {"lower_bound": F.exp("median") / reach, "upper_bound": F.exp("median") * reach}
-    is_inside = F.coalesce(F.col("perplexity").between(*bounds.values()), F.lit(True))
+    sized = docs.withColumns({"digest": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
+    scored = perplexities(with_text_measures(sized), model or fit_ngram_model(docs))
+    # The model predicts every byte and the end of the text.
+    per_word = (F.col("n_bytes") + 1) / F.greatest("n_words", F.lit(1))
+    scored = scored.withColumns(
+        {
+            "language": F.struct("lang"),
+            "byte_entropy": F.log("perplexity"),
+            "word_entropy": F.log("perplexity") * per_word,
+        }
+    )
+    lower, upper = map(F.exp, _bounds("byte_entropy", deviations))
+    word_lower, word_upper = _bounds("word_entropy", deviations)
+    is_inside = F.col("perplexity").between(lower, upper)
+    is_inside &= F.col("word_entropy").between(word_lower, word_upper)
     return scored.join(F.broadcast(_bands(scored)), "language", "left").select(
         "doc_id",
         *MEASURES,
         "base_failed",
-        (~F.col("base_failed") & is_inside).alias("kept"),
+        (~F.col("base_failed") & F.coalesce(is_inside, F.lit(True))).alias("kept"),
         "perplexity",
-        *[bound.alias(name) for name, bound in bounds.items()],
+        lower.alias("lower_bound"),
+        upper.alias("upper_bound"),
+        "word_entropy",
+        word_lower.alias("word_lower_bound"),
+        word_upper.alias("word_upper_bound"),
     )
 
 
+def _bounds(entropy: str, deviations: float) -> tuple[Column, Column]:
+    reach = deviations * F.col(f"{entropy}_deviation") * _widening()
+    return F.col(f"{entropy}_median") - reach, F.col(f"{entropy}_median") + reach
+
+
 def _widening() -> Column:
     return F.sqrt(1 + _NOISE_WORDS / F.greatest("n_words", F.lit(1)))
 
 
 def _bands(scored: DataFrame) -> DataFrame:
-    """One row for each language: the ``median`` and ``deviation`` of its log-perplexities.
+    """One row for each language, with the median and the deviation of either entropy.
 
     The medians are exact over values rounded to three places, which bounds their state.
     """
+
+    def median(values: Column | str) -> Column:
+        return F.median(F.round(values, 3))
+
+    def deviation(entropy: str) -> Column:
+        distance = F.abs(F.col(entropy) - F.col(f"{entropy}_median")) / _widening()
+        return F.greatest(_MAD_TO_DEVIATION * median(distance), F.lit(_LEAST_DEVIATIONS[entropy]))
+
+    entropies = list(_LEAST_DEVIATIONS)
     texts = scored.where(~F.col("base_failed")).groupBy("language", "digest", "n_words")
-    texts = written(texts.agg(F.log(F.min("perplexity")).alias("level")), "distinct_texts")
+    texts = written(texts.agg(*[F.min(name).alias(name) for name in entropies]), "distinct_texts")
     medians = texts.groupBy("language").agg(
-        F.median(F.round("level", 3)).alias("median"), F.count("*").alias("texts")
+        F.count("*").alias("texts"), *[median(name).alias(f"{name}_median") for name in entropies]
     )
     medians = F.broadcast(medians.where(F.col("texts") >= FEWEST_BAND_TEXTS))
-    distance = F.round(F.abs(F.col("level") - F.col("median")) / _widening(), 3)
-    deviation = F.greatest(_MAD_TO_DEVIATION * F.median(distance), F.lit(_LEAST_DEVIATION))
-    bands = texts.join(medians, "language").groupBy("language", "median")
-    return bands.agg(deviation.alias("deviation"))
+    bands = texts.join(medians, "language").groupBy(medians.columns)
+    return bands.agg(*[deviation(name).alias(f"{name}_deviation") for name in entropies])
 
 
 def _measure(strings: pa.Array) -> list[np.ndarray]:

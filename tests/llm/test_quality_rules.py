@@ -94,3 +94,16 @@ def test_bands_reject_texts_that_are_too_hard_or_too_easy_for_their_language(spa
     assert [found[n].kept for n in range(300, 305)] == [False] * 4 + [True]
     assert found[300].perplexity > found[300].upper_bound and found[304].upper_bound is None
     assert found[301].perplexity < found[301].lower_bound and not found[301].base_failed
+
+
+def test_padding_that_the_model_has_learned_is_rejected_per_word(spark):
+    random = Random(3)
+    texts = [prose(n, 150 + n) for n in range(120)]
+    # Corrupted on purpose: a tenth of the corpus has symbols after every word.
+    for n in range(12):
+        texts[n] = " ".join(word + 3 * random.choice("#*$%&") for word in texts[n].split())
+    found = by_id(quality_report(documents(spark, texts)))
+    assert [found[n].kept for n in range(120)] == [False] * 12 + [True] * 108
+    assert all(found[n].word_entropy > found[n].word_upper_bound for n in range(12))
+    total = math.log(found[0].perplexity) * (len(texts[0].encode()) + 1)
+    assert found[0].word_entropy == pytest.approx(total / 150)
