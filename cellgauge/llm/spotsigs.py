@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.llm.frames import bind, one_text_per_id, whole_text
 from cellgauge.operators.joins import lookup
-from cellgauge.session import written
+from cellgauge.session import spread, written
 
 # Articles, forms of "to be" and "to have", and the most frequent prepositions and conjunctions.
 COMMON_WORDS = {
@@ -26,6 +26,9 @@ COMMON_WORDS = {
 }
 ANCHORS = frozenset(" ".join(COMMON_WORDS.values()).split())
 
+# About this many sets meet as many others under one join key.
+TILE_ROWS = 512
+
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Keeps a bound from excluding a pair that lies exactly on the threshold.
 _SLACK = 1e-9
@@ -111,7 +114,11 @@ def compare_texts(
 
 
 def similar_documents(
-    docs: DataFrame, threshold: float = 0.44, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    threshold: float = 0.44,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    tile_rows: int = TILE_ROWS,
 ) -> tuple[DataFrame, DataFrame]:
     """Find all documents whose signatures are at least ``threshold`` alike.
 
@@ -130,25 +137,53 @@ def similar_documents(
     classes = classes.join(firsts, "class_id", "semi")
 
     index = written(_rarest_spots(classes, threshold), "spot_index")
+    candidates = _candidates(index, threshold, tile_rows)
+    pairs = candidates.join(classes, "class_id").join(classes.toDF("other_id", "other"), "other_id")
+    pairs = compare_texts(pairs, "spots", {"likeness": "other"}, threshold)
+    links = pairs.where(F.col("likeness") >= threshold)
+    return members, links.select("class_id", "other_id", "likeness")
+
+
+def _candidates(index: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """The pairs of classes that share an indexed signature and that no bound rules out.
+
+    The sets under one signature are dealt into bands of about ``tile_rows``, and each pair of bands
+    is a join key of its own, so no task meets all of a large group of near copies.
+    """
+    bands = index.groupBy("spot").agg(F.ceil(F.count("*") / tile_rows).alias("bands"))
+    index = written(lookup(index, written(bands, "spot_bands"), "spot"), "banded_index")
+    own_band = F.pmod(F.xxhash64("class_id"), F.col("bands"))
+    every_band = F.explode(F.sequence(F.lit(0), F.col("bands") - 1))
     nearby = F.explode(F.array(F.col("partition"), F.col("partition") + 1))
-    probes = index.select(F.col("class_id").alias("other_id"), "spot", nearby.alias("partition"))
-    ids = ("class_id", "other_id")
-    candidates = (
-        index.join(probes, ["spot", "partition"])
-        .where("class_id <> other_id")
+    rows = index.withColumn("row", own_band).withColumn("column", every_band)
+    probes = (
+        index.withColumn("row", every_band)
+        .withColumn("column", own_band)
+        .withColumn("partition", nearby)
+        .withColumnsRenamed({"class_id": "other_id", "size": "other_size", "rest": "other_rest"})
+    )
+    # At the rarest signature that two sets share, their overlap lies in what is left of both.
+    needed = threshold / (1 + threshold) * (F.col("size") + F.col("other_size"))
+    may_link = F.least("rest", "other_rest") >= needed * (1 - _SLACK)
+    ids, tile = ("class_id", "other_id"), ["spot", "partition", "row", "column"]
+    return (
+        spread(rows, *tile)
+        .join(spread(probes, *tile), tile)
+        .where((F.col("class_id") != F.col("other_id")) & may_link)
         .select(F.least(*ids).alias("class_id"), F.greatest(*ids).alias("other_id"))
         .distinct()
     )
-    pairs = candidates.join(classes, "class_id").join(classes.toDF("other_id", "other"), "other_id")
-    pairs = compare_texts(pairs, "spots", {"likeness": "other"}, threshold)
-    return members, pairs.where(F.col("likeness") >= threshold).select(*ids, "likeness")
 
 
 def _rarest_spots(classes: DataFrame, threshold: float) -> DataFrame:
-    """As many of each set's rarest signatures that a set alike enough must hold one of them."""
+    """As many of each set's rarest signatures that a set alike enough must hold one of them.
+
+    ``rest`` counts the signatures of the set from this one on, in order of rarity.
+    """
     size = F.size("spots")
     postings = classes.select(
         "class_id",
+        size.alias("size"),
         length_partition(F.col("spots"), threshold).alias("partition"),
         (size - F.ceil(threshold * size - _SLACK) + 1).alias("needed"),
         F.explode("spots").alias("spot"),
@@ -156,4 +191,6 @@ def _rarest_spots(classes: DataFrame, threshold: float) -> DataFrame:
     frequencies = written(postings.groupBy("spot").count(), "spot_frequencies")
     rarity = F.row_number().over(Window.partitionBy("class_id").orderBy("count", "spot"))
     ranked = lookup(postings, frequencies, "spot").withColumn("rarity", rarity)
-    return ranked.where("rarity <= needed AND count > 1").select("class_id", "partition", "spot")
+    rest = (F.col("size") - F.col("rarity") + 1).alias("rest")
+    indexed = ranked.where("rarity <= needed AND count > 1")
+    return indexed.select("class_id", "partition", "spot", "size", rest)

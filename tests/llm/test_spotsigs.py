@@ -43,11 +43,13 @@ def test_likeness_is_exact_unless_the_lengths_rule_the_threshold_out(spark):
     assert [row[0] for row in found] == [1, 0, 0.5, 0, 1 / 3]
 
 
-def test_the_pruned_search_finds_every_pair(spark):
+@pytest.mark.parametrize("tile_rows", [2, spotsigs.TILE_ROWS])
+def test_the_pruned_search_finds_every_pair(spark, tile_rows):
     texts = [edited(prose(n % 5, 40 + 3 * n), n % 7, n) for n in range(45)] + ODD_TEXTS
     texts += texts[:4]
     ids = [*range(len(texts)), None, 0]
-    members, links = spotsigs.similar_documents(documents(spark, [*texts, texts[1], ""], ids), 0.5)
+    docs = documents(spark, [*texts, texts[1], ""], ids)
+    members, links = spotsigs.similar_documents(docs, 0.5, tile_rows=tile_rows)
     sets = [chains(text) for text in texts]
     assert tuples(members) == [(n, sets.index(spots)) for n, spots in enumerate(sets)]
     classes = sorted({sets.index(spots) for spots in sets if spots})
