@@ -40,21 +40,12 @@ def fit_block_labeller(
     layouts: int = LAYOUTS,
     seed: int = 0,
 ) -> BiLstm:
-    """Fit without hand-made labels, on the ``sample_pages`` pages with the lowest hashes.
+    """Fit without hand-made labels, on a sample of ``sample_pages`` distinct pages.
 
     Pages whose markup names their article are labelled by it. The sample's words are also set in
     random ``layouts``, which teach the labeller to do without such names.
     """
-    html = F.col("html")
-    tags = F.octet_length(html) - F.octet_length(F.replace(html, F.lit("<")))
-    sample = (
-        pages.select(whole_text(html_column).alias("html"))
-        .where((F.octet_length(html) <= SAMPLE_BYTES) & (tags <= SAMPLE_TAGS))
-        .withColumn("draw", F.xxhash64(html, F.lit(seed)))
-        .orderBy("draw")
-        .limit(sample_pages)
-    )
-    parsed = [parse_page(row.html).blocks for row in sample.collect()]
+    parsed = [parse_page(html).blocks for html in sample_of(pages, html_column, sample_pages, seed)]
     words = [word for blocks in parsed for block in blocks for word in block.text.split()]
     random = Random(seed)
     made = [random_page(words or _FILLER, random) for _ in range(layouts)]
@@ -63,6 +54,22 @@ def fit_block_labeller(
     return train(list(zip(inputs, map(np.array, labels))), seed=seed)
 
 
+def sample_of(pages: DataFrame, html_column: str, size: int, seed: int) -> list[str]:
+    """The ``size`` distinct pages of bounded length that have the lowest hashes, in that order.
+
+    The first pass compares hashes only, so what is collected does not grow with the number of
+    tasks. Copies of a page count once, and cannot crowd out the others.
+    """
+    html = F.col("html")
+    tags = F.octet_length(html) - F.octet_length(F.replace(html, F.lit("<")))
+    is_bounded = (F.octet_length(html) <= SAMPLE_BYTES) & (tags <= SAMPLE_TAGS)
+    drawn = pages.select(whole_text(html_column).alias("html"))
+    drawn = drawn.withColumn("draw", F.xxhash64(html, F.lit(seed)))
+    lowest = drawn.where(is_bounded).select("draw").distinct().orderBy("draw").limit(size)
+    chosen = drawn.where(F.col("draw").isin([row.draw for row in lowest.collect()]))
+    return [page for _, page in sorted(chosen.groupBy("draw").agg(F.min(html)).collect())]
+
+
 def extract_main_text(pages: DataFrame, labeller: BiLstm, html_column: str = "html") -> DataFrame:
     """Add ``text``, ``n_blocks`` and ``n_kept_blocks``, replacing columns of those names.
 

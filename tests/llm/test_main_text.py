@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cellgauge.llm import lstm
 from cellgauge.llm.html_blocks import parse_page
-from cellgauge.llm.main_text import extract_main_text, fit_block_labeller
+from cellgauge.llm.main_text import SAMPLE_TAGS, extract_main_text, fit_block_labeller, sample_of
 from tests.llm.support import prose, table
 
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(5))
@@ -76,6 +76,14 @@ def test_gradients_match_finite_differences():
     assert alone == pytest.approx(lstm.predict(network, inputs, lengths)[3:8])
 
 
+def test_copies_and_oversized_pages_do_not_crowd_the_sample(spark):
+    small = [f"<p>{n}" for n in range(8)]
+    pages = table(spark, zip([*small * 50, "<p>" * (SAMPLE_TAGS + 1)]), "draw string")
+    whole = sample_of(pages, "draw", 20, seed=0)
+    assert sorted(whole) == small
+    assert sample_of(pages.repartition(5), "draw", 3, seed=0) == whole[:3]
+
+
 def test_articles_are_extracted_from_new_layouts(spark, labeller):
     pages = [page_of(layout, 100 + n, 2 + 3 * n) for layout in LAYOUTS for n in range(6)]
     found = extract_main_text(table(spark, pages, "html string, wanted string"), labeller).collect()
