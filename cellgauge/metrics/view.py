@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -26,6 +26,7 @@ from cellgauge.metrics.model import (
 )
 from cellgauge.operators.combine import line_up, stack
 from cellgauge.operators.joins import broadcast_if_small, lookup
+from cellgauge.session import checkpointed
 from cellgauge.sources.tables import plain_numbers
 
 
@@ -104,21 +105,22 @@ class SemanticView:
 
         Every table is aggregated at its own grain, so an area's equipment or a day's weather counts
         once in a group however many reports point at it. Only the tables that the request needs are
-        read, and reports without a parent row stay, with nulls.
+        read, and reports without a parent row stay, with nulls. The reports are read once: if
+        several grains are needed, this call computes them together and stores them.
         """
         if not metrics:
             raise ModelError("A request needs at least one metric")
         wanted = list(dict.fromkeys(self.model.find(Metric, name) for name in metrics))
         owners = list(dict.fromkeys(metric.table for metric in wanted))
         request = self._request(by, where or {}, owners)
+        stars = defaultdict(list)
+        for metric in wanted:
+            centre, _ = self.model.centre(request.tables | {metric.table})
+            stars[centre].append(metric)
         results = [
-            self._table_metrics(
-                owner,
-                [metric for metric in wanted if metric.table == owner],
-                request,
-                count_as if owner == owners[0] else None,
-            )
-            for owner in owners
+            result
+            for centre, own in stars.items()
+            for result in self._star_metrics(centre, own, request, {owners[0]: count_as})
         ]
         return line_up(results, request.groups).select(
             *_outputs(request.dimensions), *([count_as] if count_as else []), *_outputs(wanted)
@@ -179,28 +181,39 @@ class SemanticView:
                 filters.append((field, _condition(F.col(_column_of(field)), test)))
         return _Request(list(dimensions), filters, value_tables)
 
-    def _table_metrics(
-        self, table: str, metrics: Sequence[Metric], request: _Request, count_as: str | None
-    ) -> DataFrame:
-        """The metrics of one table for each group of the request."""
-        facts = {metric: self.model.find(Fact, f"{table}.{metric.fact}") for metric in metrics}
-        inputs = {_column_of(metric): F.col(_column_of(fact)) for metric, fact in facts.items()}
-        centre, links = self.model.centre(request.tables | {table})
+    def _star_metrics(
+        self,
+        centre: str,
+        metrics: Sequence[Metric],
+        request: _Request,
+        count_as: Mapping[str, str | None],
+    ) -> Iterator[DataFrame]:
+        """Each table's metrics for the groups of the request, from one pass over the centre."""
+        facts = {m: self.model.find(Fact, f"{m.table}.{m.fact}") for m in metrics}
+
+        def measured(rows: DataFrame, table: str) -> tuple[DataFrame, _Aggregates]:
+            own = [metric for metric in metrics if metric.table == table]
+            inputs = [F.col(_column_of(facts[metric])).alias(_column_of(metric)) for metric in own]
+            rows = rows.select("*", *inputs)
+            return rows, _Aggregates(rows, own, count_as.get(table) if own else None)
+
+        owners = list(dict.fromkeys(metric.table for metric in metrics))
+        _, links = self.model.centre({centre, *owners, *request.tables})
         followed = [link for link in links if link.parent in request.tables]
-        if centre == table:
-            rows = self._fields(table).withColumns(inputs)
-            aggregates = _Aggregates(rows, metrics, count_as)
-            grouped = self._grouped(rows, centre, followed, request, aggregates)
-        else:
-            # Find the parent keys that occur in each group, and take each of their rows once.
-            link = next(link for link in links if link.parent == table)
-            rows = self._fields(centre)
-            keys = self._grouped(rows, centre, followed, request, _Aggregates(rows, []), link.name)
-            parent = self._parent(link, facts.values())
-            rows = keys.join(parent, link.name, "left").withColumns(inputs)
-            aggregates = _Aggregates(rows, metrics, count_as)
-            grouped = _group(rows, request.groups, aggregates.start)
-        return grouped.select(*request.groups, *aggregates.values)
+        link_to = {link.parent: link for link in links}
+        keys = [[] if owner == centre else [link_to[owner].name] for owner in owners]
+        rows, central = measured(self._fields(centre), centre)
+        groupings = self._grouped(rows, centre, followed, request, central, keys)
+        for owner, grouped in zip(owners, groupings):
+            aggregates = central
+            if owner != centre:
+                # Find the parent keys that occur in each group, and take each of their rows once.
+                link = link_to[owner]
+                found = grouped.select(*request.groups, link.name)
+                found = found.join(self._parent(link, facts.values()), link.name, "left")
+                found, aggregates = measured(found, owner)
+                grouped = _group(found, request.groups, aggregates.start)
+            yield grouped.select(*request.groups, *aggregates.values)
 
     def _grouped(
         self,
@@ -209,14 +222,13 @@ class SemanticView:
         links: Sequence[Relationship],
         request: _Request,
         aggregates: _Aggregates,
-        keep: str | None = None,
-    ) -> DataFrame:
-        """Join, filter and group the central table's rows by the request's groups and ``keep``.
+        keys: Sequence[Sequence[str]],
+    ) -> Iterator[DataFrame]:
+        """Join and filter the central table, and group it by the request's groups and each key.
 
         Daily parents are broadcast to the rows. Before the rows meet another parent or a table of
         values they are grouped by the join key, so that the join is small and no key is hot.
         """
-        kept = [keep] if keep else []
         large = [link for link in links if not self._is_daily(link.parent)]
         rows = request.filtered(rows, centre)
         for link in links:
@@ -225,16 +237,16 @@ class SemanticView:
                 rows = request.filtered(rows, link.parent)
         listed = [_column_of(field) for field, _ in request.value_tables]
         at_hand = [name for name in (*request.groups, *listed) if name in rows.columns]
-        grain = [*at_hand, *kept, *(link.name for link in large)]
-        rows = _group(rows, grain, aggregates.start)
-        if not large and not listed:
-            return rows
-        for link in large:
-            rows = rows.join(self._parent(link, request.fields), link.name, "left")
-            rows = request.filtered(rows, link.parent)
-        for field, values in request.value_tables:
-            rows = rows.join(values, _column_of(field), "semi")
-        return _group(rows, [*request.groups, *kept], aggregates.merge)
+        grains = [[*at_hand, *key, *(link.name for link in large)] for key in keys]
+        for key, part in zip(keys, _group_by_each(rows, grains, aggregates.start)):
+            for link in large:
+                part = part.join(self._parent(link, request.fields), link.name, "left")
+                part = request.filtered(part, link.parent)
+            for field, values in request.value_tables:
+                part = part.join(values, _column_of(field), "semi")
+            if large or listed:
+                part = _group(part, [*request.groups, *key], aggregates.merge)
+            yield part
 
     def _fields(self, table: str) -> DataFrame:
         """A table's fields under names that are unique in the model, and its join keys."""
@@ -285,3 +297,18 @@ def _condition(column: Column, test: Any) -> Column:
 def _group(rows: DataFrame, grain: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     grain = list(dict.fromkeys(grain))
     return rows.groupBy(grain).agg(*aggregates) if aggregates else rows.select(grain).distinct()
+
+
+def _group_by_each(
+    rows: DataFrame, grains: Sequence[Sequence[str]], aggregates: Sequence[Column]
+) -> list[DataFrame]:
+    """The rows grouped by each of the grains; different grains are grouping sets of one pass."""
+    names = list(dict.fromkeys(name for grain in grains for name in grain))
+    # A grouping id has one bit for each column that its set leaves out, the last column lowest.
+    ids = [sum(1 << n for n, name in enumerate(names[::-1]) if name not in own) for own in grains]
+    sets = {n: [name for name in names if name in grain] for n, grain in zip(ids, grains)}
+    if len(sets) == 1:
+        return [_group(rows, names, aggregates)] * len(grains)
+    together = rows.groupingSets(list(sets.values()), *names)
+    together = checkpointed(together.agg(F.grouping_id().alias("grain"), *aggregates))
+    return [together.where(F.col("grain") == n).drop("grain", *{*names} - {*sets[n]}) for n in ids]

@@ -1,4 +1,7 @@
-"""Checks of declared keys and relationships."""
+"""Checks of declared keys and relationships.
+
+All checks of a table start from its ``key_counts``, so Spark scans and shuffles it only once.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def repeated_keys(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key with the ``count`` of its rows."""
+    return rows.groupBy(*key).count()
+
+
+def repeated_keys(name: str, counts: DataFrame) -> DataFrame:
     """One row that counts the keys on more than one row, and all the rows that hold them."""
-    return _verdict(name, rows.groupBy(*key).count(), F.col("count") > 1)
+    return _verdict(name, counts, F.col("count") > 1)
 
 
-def orphans(name: str, rows: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
-    """One row that counts the keys that no parent row has, and the rows that hold them.
+def orphans(
+    name: str, counts: DataFrame, column: str, parents: DataFrame, parent_key: str
+) -> DataFrame:
+    """One row that counts the values of a key column that no parent has, and the rows with them.
 
-    Both sides come down to one row per key before they are joined.
+    Both sides come down to one row per value before they are joined.
     """
     known = parents.select(F.col(parent_key).alias("parent_key")).distinct()
-    keys = rows.groupBy(key).count().join(known, F.col(key) == F.col("parent_key"), "left")
-    return _verdict(name, keys, F.isnull("parent_key"))
+    values = counts.groupBy(column).agg(F.sum("count").alias("count"))
+    matched = values.join(known, F.col(column) == F.col("parent_key"), "left")
+    return _verdict(name, matched, F.isnull("parent_key"))
 
 
 def _verdict(name: str, keys: DataFrame, is_bad: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.functions.dates import year_and_month
-from cellgauge.operators.audit import orphans, repeated_keys
+from cellgauge.operators.audit import key_counts, orphans, repeated_keys
 from cellgauge.operators.combine import stack
 from cellgauge.operators.current import AREA, AREA_DAY
 from cellgauge.operators.kpis import KPIS
@@ -25,13 +25,13 @@ QUANTILE_SKETCH_SIZE = 2000
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated keys, and reports without an area, equipment or weather."""
     inputs = Inputs(spark, data_dir)
-    reports, areas = inputs.reports(), inputs.areas()
+    reports, areas = key_counts(inputs.reports(), AREA_DAY), inputs.areas()
     snapshots, weather = inputs.snapshots(), inputs.weather()
     return stack(
         [
-            repeated_keys("area_master_repeated", areas, AREA),
-            repeated_keys("equipment_repeated", snapshots, AREA),
-            repeated_keys("network_repeated", reports, AREA_DAY),
+            repeated_keys("area_master_repeated", key_counts(areas, AREA)),
+            repeated_keys("equipment_repeated", key_counts(snapshots, AREA)),
+            repeated_keys("network_repeated", reports),
             orphans("network_without_area", reports, "area_id", areas, "area_id"),
             orphans("network_without_equipment", reports, "area_id", snapshots, "area_id"),
             orphans("network_without_weather", reports, "measure_date", weather, "weather_date"),

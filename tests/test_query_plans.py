@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cellgauge.plans import analyses, areas, features, metrics, profiling, searching
+from cellgauge.session import checkpointed
 from tests.support import plan_of
 
 
@@ -19,6 +20,27 @@ def test_the_look_back_reaches_both_scans_which_read_only_what_is_used(spark, ti
     assert sorted(map(len, read_columns(plan))) == [2, 5]
 
 
+def test_all_checks_of_the_reports_share_one_scan(spark, tiny_data):
+    audit = profiling.key_audit(spark, tiny_data)
+    audit.collect()
+    executed = audit._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[measure_date", executed)) == 1
+
+
+@pytest.mark.parametrize("job", [metrics.metrics_mixed_grain, metrics.metrics_filtered_by_facts])
+def test_metrics_of_three_tables_share_one_scan(spark, tiny_data, monkeypatch, job):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr("cellgauge.metrics.view.checkpointed", recorded)
+    plans.append(plan_of(job(spark, tiny_data)))
+    assert [plan.count("network_quality.parquet") for plan in plans] == [1, 0]
+    assert not re.search("SinglePartition|Python|Join", plans[0])
+
+
 def test_listing_a_region_does_not_read_embeddings(spark, tiny_data):
     [columns] = read_columns(plan_of(areas.region_profile(spark, tiny_data)))
     assert "embedding" not in columns
