@@ -2,7 +2,8 @@
 
 k-means parts the areas into cells. A request is compared with the centres and then, exactly, with
 the areas of its nearest cells only. Scores are true cosines; what is approximate is that a near
-area in a cell that was not probed is missed.
+area in a cell that was not probed is missed. How many cells it takes to miss hardly any depends on
+how many a topic spans, so that number is measured for each cell against the exact search.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.functions.vectors import is_usable
@@ -37,6 +38,8 @@ from cellgauge.sources.versions import Versions
 
 # A request probes further cells until they hold this many areas for each hit that it wants.
 MIN_AREAS_PER_HIT = 4
+# This many areas of each cell are tried as requests, and must find this share of their neighbours.
+TRIALS_PER_CELL, TRIAL_RECALL = 10, 0.98
 
 _SCORES_AT_ONCE = 4_000_000
 _STORED = ("embedding", "embedded_revision_id", "cell")
@@ -119,7 +122,7 @@ class VectorIndex:
         self, requests: DataFrame, hits: int = SEARCH_HITS, probes: int | None = None
     ) -> DataFrame:
         """One row per request and cell that a search looks into."""
-        return _probes(self._versions.current(), requests, hits, probes)
+        return self._visits(self._versions.current(), requests, hits, probes)
 
     def search(
         self,
@@ -130,10 +133,12 @@ class VectorIndex:
     ) -> DataFrame:
         """Each request's nearest areas in its ``probes`` nearest cells; with all, that is exact.
 
-        By default a request probes the root of the number of cells, an ever smaller share of them.
+        By default a request probes as many cells as the areas of its nearest cell were measured to
+        need, and at least the root of their number. Builds and refreshes store that measure for
+        ``SEARCH_HITS`` hits; a search for more takes it anew.
         """
         index = self._versions.current()
-        visits = checkpointed(_probes(index, requests, hits, probes))
+        visits = checkpointed(self._visits(index, requests, hits, probes))
         asked = dict(visits.groupBy("cell").count().collect())
         tiling = {
             "cell": list(asked),
@@ -148,13 +153,26 @@ class VectorIndex:
     def _members(self, index: dict[str, Any]) -> DataFrame:
         return self._spark.read.parquet(self._versions.path(index["folder"]))
 
+    def _visits(
+        self, index: dict[str, Any], requests: DataFrame, hits: int, probes: int | None
+    ) -> DataFrame:
+        if probes:
+            needed = [probes] * len(index["sizes"])
+        elif "probes" in index and hits <= index["probed_hits"]:
+            needed = index["probes"]
+        else:
+            needed = _needed_probes(index, self._members(index), hits)
+        return _probes(index, requests, hits, needed)
+
     def _publish(self, members: DataFrame, centres: np.ndarray) -> None:
         index = {"folder": self._versions.new_folder(), "dimensions": centres.shape[1]}
         by_cell = members.hint("rebalance", "cell").sortWithinPartitions("cell")
         by_cell.write.parquet(self._versions.path(index["folder"]))
         counted = dict(self._members(index).groupBy("cell").count().collect())
         sizes = [counted.get(cell, 0) for cell in range(len(centres))]
-        self._versions.publish({**index, "centres": centres.tolist(), "sizes": sizes})
+        index |= {"centres": centres.tolist(), "sizes": sizes}
+        probes = _needed_probes(index, self._members(index), SEARCH_HITS)
+        self._versions.publish({**index, "probes": probes, "probed_hits": SEARCH_HITS})
 
 
 def _embedded(areas: DataFrame, embed: Embed | None) -> DataFrame:
@@ -200,15 +218,53 @@ def _closeness(
             yield rows, unit_vectors(rows["embedding"]) @ centres.T - half_squares
 
 
-def _probes(index: dict, requests: DataFrame, hits: int, probes: int | None) -> DataFrame:
+def _trial_neighbours(members: DataFrame, hits: int, dimensions: int) -> DataFrame:
+    """Some areas of each ``home`` cell, once for the ``cell`` of each of their exact neighbours."""
+    place = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("area_id")))
+    drawn = members.dropna(subset="cell").withColumn("place", place)
+    trials = drawn.where(F.col("place") <= TRIALS_PER_CELL).select(
+        (F.col("cell").cast("long") * TRIALS_PER_CELL + F.col("place")).alias("request_id"),
+        F.col("area_id").alias("own_id"),
+        F.col("cell").alias("home"),
+        "embedding",
+    )
+    trials = checkpointed(trials)
+    # An area always finds itself, which must not count as a success.
+    found = nearest_areas(trials, members, hits + 1, dimensions).join(trials, "request_id")
+    found = broadcast_if_small(checkpointed(found.where(F.col("area_id") != F.col("own_id"))))
+    return found.join(members.select("area_id", "cell"), "area_id")["home", "cell", "embedding"]
+
+
+def _needed_probes(index: dict, members: DataFrame, hits: int) -> list[int]:
+    """For each cell, the probes with which requests that lie in it reach ``TRIAL_RECALL``."""
+    is_filled = np.array(index["sizes"]) > 0
+    fewest = math.ceil(math.sqrt(is_filled.sum()))
+    if fewest == is_filled.sum():
+        return [fewest] * len(is_filled)
+    centres = members.sparkSession.sparkContext.broadcast(np.array(index["centres"]))
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, closeness in _closeness(batches, centres.value):
+            wanted = np.take_along_axis(closeness, batch["cell"].to_numpy()[:, None], axis=1)
+            probes = ((closeness >= wanted) & is_filled).sum(axis=1)
+            yield pa.record_batch({"home": batch["home"], "probes": probes})
+
+    neighbours = _trial_neighbours(members, hits, index["dimensions"])
+    reached = neighbours.mapInArrow(reach, "home int, probes bigint").groupBy("home")
+    needed = dict(reached.agg(F.ceil(F.percentile("probes", TRIAL_RECALL))).collect())
+    return [max(fewest, needed.get(cell, 0)) for cell in range(len(is_filled))]
+
+
+def _probes(index: dict, requests: DataFrame, hits: int, needed: list[int]) -> DataFrame:
     cells = np.flatnonzero(index["sizes"]).astype(np.int32)
     sizes = np.array(index["sizes"])[cells]
     centres = requests.sparkSession.sparkContext.broadcast(np.array(index["centres"])[cells])
-    always = np.arange(len(cells)) < (probes or math.sqrt(len(cells)))
+    probes = np.array(needed)[cells]
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, closeness in _closeness(batches, centres.value):
             nearest_first = np.argsort(-closeness, axis=1)
+            always = np.arange(len(cells)) < probes[nearest_first[:, :1]]
             areas_before = sizes[nearest_first].cumsum(axis=1) - sizes[nearest_first]
             request, place = np.nonzero(always | (areas_before < MIN_AREAS_PER_HIT * hits))
             probed = pa.array(cells[nearest_first[request, place]])

@@ -326,3 +326,28 @@ def test_recall_holds_on_a_large_index(spark, tmp_path):
     )
     assert len(found & exact) >= 0.9 * len(exact) == 450
     assert index.probes(requests).count() == 50 * 17
+
+
+def test_recall_holds_when_one_topic_has_a_third_of_the_areas(spark, tmp_path):
+    random = np.random.default_rng(1)
+    topics = random.normal(size=(60, 64))
+
+    def vectors(count, **columns):
+        topic = np.where(np.arange(count) % 3, random.integers(1, 60, size=count), 0)
+        values = topics[topic] + 0.7 * random.normal(size=(count, 64))
+        lists = pa.ListArray.from_arrays(np.arange(count + 1) * 64, values.astype("f4").ravel())
+        return spark.createDataFrame(pa.table({**columns, "embedding": lists})).coalesce(8)
+
+    numbers = np.arange(70_000)
+    areas = vectors(len(numbers), area_id=numbers.astype(str), revision_id=numbers)
+    requests = vectors(300, request_id=numbers[:300])
+    index = VectorIndex(spark, str(tmp_path)).build(areas)
+    for hits in (10, 20):
+        found, exact = (
+            set(tuples(search(requests, hits), "request_id", "area_id"))
+            for search in (index.search, index.exact_search)
+        )
+        of_large_topic = {hit for hit in exact if hit[0] % 3 == 0}
+        recalls = [len(found & wanted) / len(wanted) for wanted in (exact, of_large_topic)]
+        assert recalls[0] >= 0.95 and recalls[1] >= 0.93
+    assert index.probes(requests).where("request_id % 3 > 0").count() < 200 * 20
