@@ -22,7 +22,7 @@ FEWEST_WORDS = 10
 REPEAT_WINDOW, MOST_REPEATED_PERCENT = 5, 20
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# A language with fewer distinct texts than this has no band.
+# A language with fewer distinct texts than this takes the deviation pooled over all languages.
 FEWEST_BAND_TEXTS = 20
 # Chance moves the log-perplexity of a text of this many words as much as its style does.
 _NOISE_WORDS = 300
@@ -56,10 +56,11 @@ def quality_report(
     its ``lower_bound`` and ``upper_bound``, and ``word_entropy``, the log-perplexity per word, with
     its ``word_lower_bound`` and ``word_upper_bound``. A text must lie in both bands. Each lies
     ``deviations`` robust deviations around the median log-perplexity of the language's distinct
-    texts that pass the base rules, and is wider for short texts.
+    texts that pass the base rules, and is wider for short texts. A language with fewer than
+    ``FEWEST_BAND_TEXTS`` such texts has its own median, and the deviation of all languages pooled.
 
     A text on a bound is kept. Null and empty texts fail the base rules, long texts count whole, a
-    null language is a language, and one with too few texts has null bounds and rejects nothing.
+    null language is a language, and bounds are null only if all its texts fail the base rules.
     Each row gives one row, also repeats and null ids. Other columns are ignored.
     """
     docs = docs.select("doc_id", whole_text("text").alias("text"), F.col("lang").cast("string"))
@@ -120,9 +121,18 @@ def _bands(scored: DataFrame) -> DataFrame:
     medians = texts.groupBy("language").agg(
         F.count("*").alias("texts"), *[median(name).alias(f"{name}_median") for name in entropies]
     )
-    medians = F.broadcast(medians.where(F.col("texts") >= FEWEST_BAND_TEXTS))
-    bands = texts.join(medians, "language").groupBy(medians.columns)
-    return bands.agg(*[deviation(name).alias(f"{name}_deviation") for name in entropies])
+    centred = texts.join(F.broadcast(medians), "language")
+    own = centred.groupBy(medians.columns).agg(*[deviation(name).alias(name) for name in entropies])
+    # A language's only text is its median, and says nothing about how far texts stray.
+    pooled = centred.where(F.col("texts") > 1).agg(
+        *[deviation(name).alias(f"pooled_{name}") for name in entropies]
+    )
+    has_enough = F.col("texts") >= FEWEST_BAND_TEXTS
+    chosen = {
+        f"{name}_deviation": F.when(has_enough, F.col(name)).otherwise(F.col(f"pooled_{name}"))
+        for name in entropies
+    }
+    return own.crossJoin(F.broadcast(pooled)).withColumns(chosen).select(*medians.columns, *chosen)
 
 
 def _measure(strings: pa.Array) -> list[np.ndarray]:

@@ -92,7 +92,8 @@ def test_bands_reject_texts_that_are_too_hard_or_too_easy_for_their_language(spa
     found = by_id(report)
     assert report.count() == len(texts) and all(found[n].kept for n in [*range(300), None])
     assert [found[n].kept for n in range(300, 305)] == [False] * 4 + [True]
-    assert found[300].perplexity > found[300].upper_bound and found[304].upper_bound is None
+    assert found[300].perplexity > found[300].upper_bound
+    assert found[304].lower_bound < found[304].perplexity < found[304].upper_bound
     assert found[301].perplexity < found[301].lower_bound and not found[301].base_failed
 
 
@@ -107,3 +108,15 @@ def test_padding_that_the_model_has_learned_is_rejected_per_word(spark):
     assert all(found[n].word_entropy > found[n].word_upper_bound for n in range(12))
     total = math.log(found[0].perplexity) * (len(texts[0].encode()) + 1)
     assert found[0].word_entropy == pytest.approx(total / 150)
+
+
+@pytest.mark.parametrize("english", [0, 60])
+def test_languages_with_few_texts_are_judged_by_the_pooled_deviation(spark, english):
+    langs, random = ["fr"] * 15 + [None] * 13 + ["en"] * english, Random(4)
+    texts = [prose(n, 150 + n, lang or "de") for n, lang in enumerate(langs)]
+    # Made up for the test: one text of either rare language has symbols after every word.
+    for n in (0, 15):
+        texts[n] = " ".join(w + "".join(random.choices("#*$%&", k=4)) for w in texts[n].split())
+    found = by_id(quality_report(documents(spark, texts, langs=langs)))
+    assert not any(row.base_failed for row in found.values())
+    assert [n for n in range(len(texts)) if not found[n].kept] == [0, 15]
