@@ -39,9 +39,13 @@ RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
 # Tokens that are tested, and the p-values that can be their threshold.
-TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+SHORTEST_TOKEN = 16
+TOKEN = rf"[A-Za-z0-9+/_-]{{{SHORTEST_TOKEN},}}"
 THRESHOLDS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1)
 
+# Either pair of signs may belong to a key while the other pair sets it off from its surroundings.
+_PARTS = [re.compile(rf"[A-Za-z0-9{signs}]{{{SHORTEST_TOKEN},}}") for signs in ("+/", "_-")]
+
 Thresholds = Mapping[tuple[str, int], float]
 _SPANS = "secrets array<struct<kind: string, start: int, end: int>>"
 _TOKENS = "tokens array<struct<encoding: string, band: int, level: int, digest: binary>>"
@@ -86,6 +90,9 @@ def find_secrets(docs: DataFrame, thresholds: Thresholds, text_column: str = "te
     are ordered by start and then as in ``KINDS``. An assignment's span includes its name. Tokens of
     a kind that ``thresholds`` has not seen take the strictest one. A null or empty text has no
     spans, long texts are scanned whole, every row stays, and nothing is shuffled.
+
+    A run that is not clearly random as a whole, such as a path, is also tested in its parts between
+    separators. Random parts that overlap make one span.
     """
 
     def compute(texts: pa.Array) -> list[list]:
@@ -125,13 +132,23 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
 
 def _tested_tokens(texts: pa.Array) -> Iterator[tuple[int, re.Match, tuple[str, int], float]]:
     """Each token that could reach a threshold: its row, match, stratum and p-value."""
-    for row, match in _matches(texts, TOKEN):
-        token = match.group()
-        is_word = token.isalpha() and (token[1:].islower() or token.isupper())
-        if not is_word and (encoding := infer_encoding(token)):
-            p_value = randomness(token, encoding)
-            if p_value >= THRESHOLDS[0]:
-                yield row, match, (encoding, (len(token) ** 2).bit_length()), p_value
+    for row, run in _matches(texts, TOKEN):
+        waiting, seen = [run], {run.span()}
+        while waiting:
+            match = waiting.pop()
+            token, p_value = match.group(), 0.0
+            is_word = token.isalpha() and (token[1:].islower() or token.isupper())
+            if not is_word and (encoding := infer_encoding(token)):
+                p_value = randomness(token, encoding)
+                if p_value >= THRESHOLDS[0]:
+                    yield row, match, (encoding, (len(token) ** 2).bit_length()), p_value
+            # A token that passes the strictest threshold is reported whole in any case.
+            if p_value < THRESHOLDS[-1]:
+                for pattern in _PARTS:
+                    for part in pattern.finditer(match.string, *match.span()):
+                        if part.span() not in seen:
+                            seen.add(part.span())
+                            waiting.append(part)
 
 
 def _spans(texts: pa.Array, thresholds: Thresholds) -> list[list[tuple[str, int, int]]]:
@@ -140,9 +157,16 @@ def _spans(texts: pa.Array, thresholds: Thresholds) -> list[list[tuple[str, int,
         for row, match in _matches(texts, pattern):
             if len(match.group(group)) >= shortest:
                 spans[row].append((kind, *match.span()))
-    for row, match, stratum, p_value in _tested_tokens(texts):
-        if p_value >= thresholds.get(stratum, THRESHOLDS[-1]):
-            spans[row].append((RANDOM, *match.span()))
+    passed = sorted(
+        (row, *match.span())
+        for row, match, stratum, p_value in _tested_tokens(texts)
+        if p_value >= thresholds.get(stratum, THRESHOLDS[-1])
+    )
+    for row, start, end in passed:
+        if spans[row] and spans[row][-1][0] == RANDOM and start < spans[row][-1][2]:
+            _, start, reached = spans[row].pop()
+            end = max(end, reached)
+        spans[row].append((RANDOM, start, end))
     return [sorted(found, key=lambda span: span[1]) for found in spans]
 
 

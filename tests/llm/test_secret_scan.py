@@ -75,3 +75,30 @@ def test_overlapping_secrets_are_redacted_as_one(spark):
     texts = [f"token={'0' * 30} and {'a' * 24}.", "clean", "", None]
     found = by_id(redact_secrets(documents(spark, texts), {}))
     assert [found[n].text for n in range(4)] == ["[SECRET] and [SECRET].", *texts[1:]]
+
+
+def test_keys_of_16_to_19_characters_are_found(spark):
+    random = Random(3)
+    tokens = [random_token(random, "base62", 16 + n % 4) for n in range(200)]
+    docs = documents(spark, [f"{prose(n, 20)} {t} {IDENTIFIERS}" for n, t in enumerate(tokens)])
+    rows = find_secrets(docs, fit_thresholds(docs)).collect()
+    found = [row.text[start:end] for row in rows for _, start, end in row.secrets]
+    assert set(found) <= set(tokens) and len(found) >= 0.95 * len(tokens)
+
+
+@pytest.mark.parametrize(
+    "setting, encoding",
+    [
+        ("https://host/api-v2/{}", "base62"),
+        ("https://host/api-v2/{}/status", "base64url"),
+        ("backup_of_the-signing-key_{}", "base64"),
+        ("https://host/documentation/downloads/attachments/{}", "base62"),
+    ],
+)
+def test_a_key_inside_a_longer_run_is_covered_by_one_span(spark, setting, encoding):
+    random, first = Random(4), setting.index("{")
+    texts = [setting.format(random_token(random, encoding, 40)) for _ in range(200)]
+    docs = documents(spark, texts)
+    found = [row.secrets for row in find_secrets(docs, fit_thresholds(docs)).collect()]
+    single = [spans[0] for spans in found if len(spans) == 1]
+    assert sum(span.start <= first and first + 40 <= span.end for span in single) >= 190
