@@ -7,6 +7,7 @@ words, and a bidirectional LSTM labels every block in the light of the whole pag
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from random import Random
@@ -24,9 +25,9 @@ from cellgauge.llm.page_layouts import random_page
 
 WORD_BUCKETS = 32
 
-# The labeller is fitted on this many pages of the corpus, each of no more tags and bytes than this,
-# and on this many generated layouts.
-SAMPLE_PAGES, SAMPLE_TAGS, SAMPLE_BYTES = 200, 1000, 250_000
+# By default the labeller is fitted on this many pages of the corpus, of no more tags and bytes than
+# this in total, and on this many generated layouts.
+SAMPLE_PAGES, SAMPLE_TAGS, SAMPLE_BYTES = 200, 200_000, 50_000_000
 LAYOUTS = 1600
 
 _HEADER, _TITLE = mark_bits("header"), mark_bits("title")
@@ -39,14 +40,20 @@ def fit_block_labeller(
     sample_pages: int = SAMPLE_PAGES,
     layouts: int = LAYOUTS,
     seed: int = 0,
+    sample_tags: int = SAMPLE_TAGS,
+    sample_bytes: int = SAMPLE_BYTES,
 ) -> BiLstm:
     """Fit without hand-made labels, on a sample of ``sample_pages`` distinct pages.
 
     Pages whose markup names their article are labelled by it. The sample's words are also set in
-    random ``layouts``, which teach the labeller to do without such names.
+    random ``layouts``, which teach the labeller to do without such names. ``sample_tags`` and
+    ``sample_bytes`` bound the sample's total, and with it the memory and time of the fit.
     """
-    parsed = [parse_page(html).blocks for html in sample_of(pages, html_column, sample_pages, seed)]
+    sample = sample_of(pages, html_column, sample_pages, seed, sample_tags, sample_bytes)
+    parsed = [parse_page(html).blocks for html in sample]
     words = [word for blocks in parsed for block in blocks for word in block.text.split()]
+    if not words:
+        warnings.warn("No sampled page has text; fitting on generated layouts alone", stacklevel=2)
     random = Random(seed)
     made = [random_page(words or _FILLER, random) for _ in range(layouts)]
     blocks, labels = zip(*[page for page in chain(_labelled_by_markup(parsed), made) if page[0]])
@@ -54,19 +61,35 @@ def fit_block_labeller(
     return train(list(zip(inputs, map(np.array, labels))), seed=seed)
 
 
-def sample_of(pages: DataFrame, html_column: str, size: int, seed: int) -> list[str]:
-    """The ``size`` distinct pages of bounded length that have the lowest hashes, in that order.
-
-    The first pass compares hashes only, so what is collected does not grow with the number of
-    tasks. Copies of a page count once, and cannot crowd out the others.
+def sample_of(
+    pages: DataFrame,
+    html_column: str,
+    size: int,
+    seed: int,
+    total_tags: int = SAMPLE_TAGS,
+    total_bytes: int = SAMPLE_BYTES,
+) -> list[str]:
+    """The ``size`` distinct pages that have the lowest hashes, whole and in that order.
+
+    Pages are drawn whatever their length, and each is taken if ``total_tags`` and ``total_bytes``
+    still have room for it. If they have room for none, the shortest is taken all the same.
+
+    The first pass compares hashes and lengths only, so what is collected does not grow with the
+    number of tasks. Copies of a page count once, and cannot crowd out the others.
     """
     html = F.col("html")
     tags = F.octet_length(html) - F.octet_length(F.replace(html, F.lit("<")))
-    is_bounded = (F.octet_length(html) <= SAMPLE_BYTES) & (tags <= SAMPLE_TAGS)
     drawn = pages.select(whole_text(html_column).alias("html"))
     drawn = drawn.withColumn("draw", F.xxhash64(html, F.lit(seed)))
-    lowest = drawn.where(is_bounded).select("draw").distinct().orderBy("draw").limit(size)
-    chosen = drawn.where(F.col("draw").isin([row.draw for row in lowest.collect()]))
+    sized = drawn.select("draw", tags.alias("tags"), F.octet_length(html).alias("bytes"))
+    lowest = [page for page in sized.distinct().orderBy("draw").limit(size).collect() if page.bytes]
+    taken = []
+    for page in lowest:
+        if page.tags <= total_tags and page.bytes <= total_bytes:
+            taken.append(page)
+            total_tags, total_bytes = total_tags - page.tags, total_bytes - page.bytes
+    taken = taken or sorted(lowest, key=lambda page: page.bytes)[:1]
+    chosen = drawn.where(F.col("draw").isin([page.draw for page in taken]))
     return [page for _, page in sorted(chosen.groupBy("draw").agg(F.min(html)).collect())]
 
 

@@ -84,6 +84,21 @@ def test_copies_and_oversized_pages_do_not_crowd_the_sample(spark):
     assert sample_of(pages.repartition(5), "draw", 3, seed=0) == whole[:3]
 
 
+def test_pages_of_many_tags_or_bytes_are_sampled_whole(spark):
+    htmls = ["<p>small", "<p>many" * 5000, "<p>" + "long " * 100_000]
+    pages = table(spark, zip(htmls), "html string")
+    assert sorted(sample_of(pages, "html", 20, seed=0)) == sorted(htmls)
+
+
+def test_the_sample_is_bounded_by_its_totals_but_never_emptied(spark):
+    pages = table(spark, zip([None, *[f"<p>{n}" * 2000 for n in range(10)]]), "html string")
+    whole = sample_of(pages, "html", 20, seed=0)
+    assert len(whole) == 10
+    assert sample_of(pages, "html", 20, seed=0, total_tags=6000) == whole[:3]
+    assert sample_of(pages, "html", 20, seed=0, total_bytes=39_999) == whole[:4]
+    assert sample_of(pages, "html", 20, seed=0, total_bytes=10) == whole[:1]
+
+
 def test_articles_are_extracted_from_new_layouts(spark, labeller):
     pages = [page_of(layout, 100 + n, 2 + 3 * n) for layout in LAYOUTS for n in range(6)]
     found = extract_main_text(table(spark, pages, "html string, wanted string"), labeller).collect()
