@@ -2,17 +2,22 @@
 
 A delivery is either a folder of files or a table that holds their lines. Both give the columns
 ``file_path``, ``line_no``, ``line_text`` and ``landed_at``, so one loader serves both.
+
+A large file may lie in a folder as parts of whole lines, so that many writers can deliver it at
+once: ``a.csv.from-line-500`` holds the lines of ``a.csv`` from number 500 on. Parts are listed and
+loaded as the one file that they make up.
 """
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellgauge.operators.joins import broadcast_if_small
-from cellgauge.session import checkpointed, written
+from cellgauge.session import checkpointed, spread, written
 from cellgauge.sources.file_tree import FileTree, inspect_files
 from cellgauge.sources.schemas import DELIVERED_TABLES, STAGE_LINES, TableSpec
 from cellgauge.sources.tables import read_table
@@ -26,6 +31,25 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # The endings by which Spark's text reader decides to decompress a file.
 _ARCHIVES = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
+_PART_MARK = ".from-line-"
+_PART_ENDING = rf"{re.escape(_PART_MARK)}([0-9]{{1,18}})"
+
+
+def part_path(file_path: str, first_line: int) -> str:
+    """Where the part of a file belongs that begins with the line of that number."""
+    keeps_name = first_line == 1 and not re.search(rf"{_PART_ENDING}\Z", file_path)
+    return file_path if keeps_name else f"{file_path}{_PART_MARK}{first_line}"
+
+
+def _whole_path(part: Column) -> Column:
+    whole = F.regexp_replace(part, rf"{_PART_ENDING}\z", "")
+    return F.when(part.contains(_PART_MARK), whole).otherwise(part)
+
+
+def _first_line() -> Column:
+    number = F.regexp_extract("part_path", rf"{_PART_ENDING}\z", 1)
+    return F.coalesce(number.try_cast("bigint"), F.lit(1))
+
 
 def carries(table: TableSpec, pattern: str = CSV_FILES) -> Column:
     """True where ``file_path`` matches the pattern and the file's name starts with the table's."""
@@ -120,18 +144,26 @@ class FolderDelivery(Delivery):
 
     def files(self) -> DataFrame:
         """Every file of the listing. Lines are counted in the raw bytes, also those of archives."""
-        plain = self._text.where(~F.col("file_path").rlike(_ARCHIVES))
-        counts = plain.groupBy("file_path", "size_bytes", "landed_at").count()
+        part = F.col("part_path")
+        plain = self._text.where(~part.rlike(_ARCHIVES))
+        counts = plain.groupBy(part.alias("file_path"), "size_bytes", "landed_at").count()
         scanned = checkpointed(counts.withColumnRenamed("count", "line_count"))
         others = self._tree.listing(self._scan).join(scanned, "file_path", "anti")
-        return scanned.unionByName(inspect_files(others))
+        parts = scanned.unionByName(inspect_files(spread(others, "file_path")))
+        return parts.groupBy(_whole_path(F.col("file_path")).alias("file_path")).agg(
+            F.sum("size_bytes").alias("size_bytes"),
+            F.max("landed_at").alias("landed_at"),
+            F.sum("line_count").alias("line_count"),
+        )
 
     def record_counts(self, selected: Column) -> DataFrame:
         # The header is the first line of the first block, so the lines need not be numbered.
         rows = self._text.where(selected).withColumn("row_id", F.monotonically_increasing_id())
         is_filled = (~is_blank()).cast("int")
         header = F.min_by(is_filled, F.when(F.col("block_start") == 0, F.col("row_id")))
-        return rows.groupBy("file_path").agg((F.sum(is_filled) - header).alias("records"))
+        records = F.sum(is_filled) - F.when(_first_line() == 1, header).otherwise(0)
+        parts = rows.groupBy("file_path", "part_path").agg(records.alias("records"))
+        return parts.groupBy("file_path").agg(F.sum("records").alias("records"))
 
 
 def open_delivery(spark: SparkSession, location: str) -> Delivery:
@@ -144,8 +176,10 @@ def open_delivery(spark: SparkSession, location: str) -> Delivery:
 def with_origin(text: DataFrame, tree: FileTree) -> DataFrame:
     """Give each line of a batch or streaming text scan its file, relative to the tree's folder."""
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    part = tree.relative_path(F.col("_metadata.file_path"))
     return text.select(
-        tree.relative_path(F.col("_metadata.file_path")).alias("file_path"),
+        _whole_path(part).alias("file_path"),
+        part.alias("part_path"),
         F.col("value").alias("line_text"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
         F.col("_metadata.file_size").alias("size_bytes"),
@@ -159,14 +193,27 @@ def number_lines(text: DataFrame) -> DataFrame:
     A task reads a block of a file in order, so its row ids count the block's lines, and a running
     sum over the blocks' counts says where each begins. Spark cuts the blocks anew for every scan,
     by the cores it has just then. The files are therefore scanned once, into the shared folder.
+    A part counts on from the number in its name, so it needs none of the other parts.
     """
     rows = written(text.withColumn("row_id", F.monotonically_increasing_id()), "lines")
-    block = ["file_path", "block_start"]
-    counts = rows.groupBy(block).agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
-    so_far = Window.partitionBy("file_path").orderBy("block_start")
-    first_line = F.sum("lines").over(so_far) - F.col("lines") + 1
-    shifts = checkpointed(counts.select(*block, (first_line - F.col("first_id")).alias("shift")))
+    block = ["part_path", "block_start"]
+    counts = rows.groupBy(*block, "size_bytes").agg(
+        F.min("row_id").alias("first_id"),
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("line_text") + len("\n")).alias("read_bytes"),
+    )
+    part = Window.partitionBy("part_path")
+    so_far = part.orderBy("block_start")
+    first_line = F.sum("lines").over(so_far) - F.col("lines") + _first_line()
+    # Spark drops a byte-order mark that opens a part, but in the middle of a file it is data.
+    lost_mark = (F.sum("read_bytes").over(part) < F.col("size_bytes")) & (_first_line() > 1)
+    marked = F.when(lost_mark & (F.col("block_start") == 0), F.col("first_id")).alias("marked_id")
+    shifts = counts.select(*block, (first_line - F.col("first_id")).alias("shift"), marked)
+    mark = F.when(F.col("row_id") == F.col("marked_id"), "\ufeff").otherwise("")
     shift = F.coalesce("shift", F.raise_error(F.lit("A stored line belongs to no counted block")))
-    return rows.join(broadcast_if_small(shifts), block, "left").select(
-        "file_path", (F.col("row_id") + shift).alias("line_no"), "line_text", "landed_at"
+    return rows.join(broadcast_if_small(checkpointed(shifts)), block, "left").select(
+        "file_path",
+        (F.col("row_id") + shift).alias("line_no"),
+        F.concat(mark, "line_text").alias("line_text"),
+        "landed_at",
     )

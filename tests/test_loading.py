@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellgauge.functions.csv import split_fields
-from cellgauge.plans import loading, metrics
+from cellgauge.plans import following, loading, metrics
 from cellgauge.plans.loading_sql import CHECKED_LINES
 from cellgauge.sources.delivery import FolderDelivery
 from cellgauge.sources.loader import check_lines
@@ -194,3 +194,13 @@ def test_merging_a_delivery_again_changes_no_value(spark, awkward_data, tmp_path
     assert_same_rows(stored.read(), before)
     assert before.count() == merged.count()
     assert again.where("action = 'inserted'").isEmpty()
+
+
+def test_parts_that_land_apart_are_loaded_as_one_file(spark, tmp_path):
+    feed, line = tmp_path / "feed", "2026-03-03,A,name,region,1,1,1,1,1,1,1\n"
+    feed.mkdir()
+    for ending, content in ((".from-line-3", line * 2), ("", f"header\n{line}")):
+        (feed / f"network_quality.csv{ending}").write_text(content)
+        files = following.follow_delivery(spark, str(feed), f"{tmp_path}/out")
+    counts = tuples(files, "file_path", "loaded_rows", "rejected_rows")
+    assert counts == [("network_quality.csv", 3, 0)]
