@@ -22,7 +22,11 @@ from cellgauge.ml.trees import TreeModel, Trees, as_doubles
 from cellgauge.session import checkpointed, new_folder, side_by_side
 
 # The number of tasks follows from the rows alone, so a model does not depend on the cluster.
+# Every task reports to the driver at each level of each tree. Once there are enough tasks they
+# therefore grow in size instead, as far as a cached partition comfortably can.
 _ROWS_PER_TASK = 50_000
+_ENOUGH_TASKS = 24
+_MOST_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -79,6 +83,12 @@ class BoostedModel(TreeModel):
         return sums if self.level is None else np.sinh(self._level_of(rows) + sums)
 
 
+def training_tasks(size: int) -> int:
+    """Over how many tasks a fit spreads ``size`` rows."""
+    small_tasks = min(math.ceil(size / _ROWS_PER_TASK), _ENOUGH_TASKS)
+    return max(small_tasks, math.ceil(size / _MOST_ROWS_PER_TASK))
+
+
 def fit_boosted(
     rows: DataFrame, features: Sequence[str], target: str, candidates: Sequence[BoostSettings]
 ) -> list[BoostedModel]:
@@ -89,7 +99,7 @@ def fit_boosted(
     """
     spark, columns = rows.sparkSession, [*features, target]
     rows = rows.select(as_doubles(columns)).dropna()
-    tasks = math.ceil(rows.count() / _ROWS_PER_TASK)
+    tasks = training_tasks(rows.count())
     if tasks == 0:
         blank = BoostedModel(tuple(features), Trees.unsplit(0, 0), (0.0,) * len(features))
         return [blank] * len(candidates)

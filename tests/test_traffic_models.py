@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
+from cellgauge.ml import boosting
 from cellgauge.ml.area_traffic import features_for_origin, fit_area_model, forecast_ahead
 from cellgauge.ml.boosting import BoostedModel, BoostSettings, fit_boosted, fit_relative, trees_of
 from cellgauge.ml.traffic import rounded_report
@@ -91,6 +92,21 @@ def test_fewer_trees_are_a_prefix_of_more_whatever_the_row_order(weekly):
     assert [stages[4] for stages in both.predictions] == pytest.approx(list(both.prediction))
 
 
+def test_a_long_table_is_fitted_whole_in_few_tasks(weekly, monkeypatch):
+    seen = []
+
+    def fit(examples, settings):
+        seen.append((examples.count(), examples.rdd.getNumPartitions()))
+        return Trees.unsplit(1, 1), np.zeros((1, len(FEATURES)))
+
+    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(boosting, "_fit", fit)
+    fit_boosted(weekly, FEATURES, "traffic", [STUMP])
+    assert seen == [(730, 24)]
+    sizes = (0, 730, 40_000_000, 300_000_000)
+    assert [boosting.training_tasks(size) for size in sizes] == [0, 24, 24, 150]
+
+
 def test_a_constant_target_needs_no_split(weekly):
     [model] = fit_boosted(weekly, FEATURES[:3], "constant", [QUICK])
     assert model.importances == (0, 0, 0)
