@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 AREA = ("area_id",)
 AREA_DAY = ("area_id", "measure_date")
 
+# The same key in the order of the tables that are stored by month.
+DAY_AREA = ("measure_date", "area_id")
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``recency`` columns.

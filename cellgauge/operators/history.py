@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cellgauge.operators.current import AREA_DAY, current_reports, latest_per_key
+from cellgauge.operators.current import AREA_DAY, DAY_AREA, current_reports, latest_per_key
 from cellgauge.operators.merge import KeyedTable, merge_into
 from cellgauge.sources.loader import ORIGIN
 from cellgauge.sources.tables import StoredTable
@@ -12,7 +12,7 @@ from cellgauge.sources.tables import StoredTable
 
 def keyed_reports(history: StoredTable) -> KeyedTable:
     """The report received last for each area and day."""
-    return KeyedTable(history, AREA_DAY, current_reports)
+    return KeyedTable(history, DAY_AREA, current_reports)
 
 
 def merge_reports(history: StoredTable, delivered: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellgauge.operators.joins import broadcast_if_small
+from cellgauge.operators.joins import is_small
+from cellgauge.operators.ranges import reduce_in_ranges
 from cellgauge.session import written
 from cellgauge.sources.tables import Partitioning, StoredTable
 
@@ -61,7 +62,8 @@ class KeyedTable:
 
     New rows wait in the side table ``recent``, and a read settles only the keys that have any.
     ``winners`` reduces rows to one per key. It must not depend on their order or on repeats, which
-    makes it safe to stop between any two writes.
+    makes it safe to stop between any two writes. A table that is stored by month saves a shuffle if
+    its key begins with the date.
     """
 
     def __init__(
@@ -88,9 +90,17 @@ class KeyedTable:
             return only(self.settled.read(partitions))
         # In this order, a compaction in between can only show a row twice and never hide it.
         recent, settled = only(self.recent.read()), only(self.settled.read(partitions))
-        keys = broadcast_if_small(recent.select(self._key))
-        contested = self._winners(settled.join(keys, self._key, "semi").unionByName(recent))
-        return settled.join(keys, self._key, "anti").unionByName(contested).select(settled.columns)
+        if is_small(recent.select(self._key)):
+            keys = F.broadcast(recent.select(self._key))
+            standing = settled.join(keys, self._key, "anti")
+            contested = self._winners(settled.join(keys, self._key, "semi").unionByName(recent))
+        else:
+            # Those joins would now shuffle the whole table, so settle the touched partitions whole.
+            wanted = set(self.settled.partitions() if partitions is None else partitions)
+            touched = wanted.intersection(self.settled.partitions_of(recent))
+            standing = only(self.settled.read(wanted - touched))
+            contested = self._ranged_winners(only(self.settled.read(touched)).unionByName(recent))
+        return standing.unionByName(contested).select(settled.columns)
 
     def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Add rows. ``notes`` are published with them, in either ``recent`` or ``settled``."""
@@ -100,9 +110,10 @@ class KeyedTable:
             return
         notes = {**(notes or {}), "rows": waiting}
         if len(self.recent.folders()) < MAX_RECENT_FOLDERS:
-            self.recent.append(self._winners(rows), notes)
+            self.recent.append(self._ranged_winners(rows), notes)
         else:
-            self.recent.replace(self._winners(self.recent.read().unionByName(rows)), notes=notes)
+            gathered = self._ranged_winners(self.recent.read().unionByName(rows))
+            self.recent.replace(gathered, notes=notes)
 
     def compact(
         self, rows: DataFrame | None = None, notes: Mapping[str, Any] | None = None
@@ -113,11 +124,14 @@ class KeyedTable:
             rows = self.recent.read() if rows is None else self.recent.read().unionByName(rows)
         if rows is not None:
             touched = self.settled.partitions_of(rows)
-            winners = self._winners(self.settled.read(touched).unionByName(rows))
-            self.settled.replace_partitions(winners, touched, notes)
+            winners = self._ranged_winners(self.settled.read(touched).unionByName(rows))
+            self.settled.replace_partitions(winners, touched, notes, ranged_by=self._key[0])
         if is_waiting:
             self.recent.clear()
 
+    def _ranged_winners(self, rows: DataFrame) -> DataFrame:
+        return reduce_in_ranges(rows, self._key, self._winners)
+
     def _waiting(self) -> int:
         return self.recent.notes().get("rows", 0)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -16,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# About the most rows that a task should sort or group, and the session setting that changes that.
+TASK_ROWS = 500_000
+TASK_ROWS_SETTING = "spark.cellgauge.taskRows"
+
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -89,6 +94,17 @@ def written(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many rows make a full task in this session."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """Enough tasks for ``size`` rows; idle cores share them down to a tenth of a task each."""
+    full = size / task_rows(spark)
+    return max(2, math.ceil(full), min(spark.sparkContext.defaultParallelism, math.ceil(10 * full)))
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Hash rows over a fixed number of partitions, ahead of work that is heavy for its size.
 

@@ -64,6 +64,9 @@ class StoredTable:
 
     Each change can carry ``notes``, such as the number of the stream batch that made it. They are
     published with the rows, so a restarted job can tell whether it has already made that change.
+
+    ``ranged_by`` names a column in whose ranges the rows already lie. Ranges of dates give each
+    month few files as they are, and are not shuffled again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -114,17 +117,22 @@ class StoredTable:
         rows: DataFrame,
         partition_by: Partitioning | None = None,
         notes: Mapping[str, Any] | None = None,
+        ranged_by: str | None = None,
     ) -> StoredTable:
         """Replace the whole table."""
-        return self._add(_empty_record(rows.schema, partition_by), rows, notes)
+        return self._add(_empty_record(rows.schema, partition_by), rows, notes, ranged_by)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], notes: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        notes: Mapping[str, Any] | None = None,
+        ranged_by: str | None = None,
     ) -> StoredTable:
         """Put ``rows`` in the place of the given partitions and leave the others' files alone."""
         record = self._versions.current()
         kept = {name: held for name, held in record["folders"].items() if name not in partitions}
-        return self._add({**record, "folders": kept}, rows, notes)
+        return self._add({**record, "folders": kept}, rows, notes, ranged_by)
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> StoredTable:
         """Add rows."""
@@ -143,10 +151,17 @@ class StoredTable:
         ]
 
     def _add(
-        self, record: dict[str, Any], rows: DataFrame, notes: Mapping[str, Any] | None
+        self,
+        record: dict[str, Any],
+        rows: DataFrame,
+        notes: Mapping[str, Any] | None,
+        ranged_by: str | None = None,
     ) -> StoredTable:
         columns = StructType.fromJson(record["schema"]).names
-        for name, folder in self._write(rows.select(columns), _partitioning(record)).items():
+        partition_by = _partitioning(record)
+        if partition_by == BY_MONTH and ranged_by == "measure_date":
+            partition_by = BY_MONTH._replace(shuffle=False)
+        for name, folder in self._write(rows.select(columns), partition_by).items():
             record["folders"].setdefault(name, []).append(folder)
         record["notes"].update(notes or {})
         self._versions.publish(record)
