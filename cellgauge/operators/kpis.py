@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellgauge.functions.aggregates import Tally
+from cellgauge.operators.ranges import reduce_in_ranges
 from cellgauge.sources.schemas import KPI_COLUMNS
 
 TALLIES = {column.name: Tally.of(column.name, column.data_type) for column in KPI_COLUMNS}
@@ -48,6 +49,14 @@ def tally(reports: DataFrame, by: Grain, kpis: Sequence[str] = KPIS, **more: Col
     return reports.groupBy(*by).agg(F.count("*").alias("report_count"), *_named(more), *parts)
 
 
+def daily_tallies(reports: DataFrame, kpis: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Tally each series and date. Many series have nearly as many days as there are reports."""
+    grain = [*by, "measure_date"]
+    if not by or reports.isStreaming:
+        return tally(reports, grain, kpis)
+    return reduce_in_ranges(reports, grain, lambda rows: tally(rows, grain, kpis))
+
+
 def roll_up(tallies: DataFrame, by: Grain, kpis: Sequence[str] = KPIS, **more: Column) -> DataFrame:
     """Add tallies up to a coarser grain. Means still weigh every report the same."""
     parts = [part for kpi in kpis for part in TALLIES[kpi].merge()]

@@ -105,15 +105,16 @@ def tasks_for(spark: SparkSession, size: int) -> int:
     return max(2, math.ceil(full), min(spark.sparkContext.defaultParallelism, math.ceil(10 * full)))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str, size: int = 0) -> DataFrame:
     """Hash rows over a fixed number of partitions, ahead of work that is heavy for its size.
 
     Adaptive execution sizes partitions by bytes alone and would leave most cores idle. The number
-    is the session's shuffle partitions if they have been set, and else its cores.
+    is the session's shuffle partitions if they have been set, and else its cores. It is raised if
+    the work has ``size`` rows and that many would overfill the tasks.
     """
     spark = rows.sparkSession
     partitions = spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism
-    return rows.repartition(int(partitions), *key)
+    return rows.repartition(max(int(partitions), math.ceil(size / task_rows(spark))), *key)
 
 
 def on_all_cores(scan: DataFrame, *key: str) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cellgauge.operators.combine import stack
-from cellgauge.operators.current import AREA, AREA_DAY, latest_per_key
+from cellgauge.operators.current import AREA, AREA_DAY, DAY_AREA, latest_per_key
 from cellgauge.operators.features import LAGS, WEEK_MEAN, traffic_history
 from cellgauge.operators.joins import broadcast_if_small
-from cellgauge.operators.kpis import TALLIES, TRAFFIC, roll_up, tally
+from cellgauge.operators.kpis import TALLIES, TRAFFIC, daily_tallies, roll_up, tally
 from cellgauge.operators.merge import KeyedTable
 from cellgauge.operators.series import in_date_order
 from cellgauge.session import checkpointed, spread
@@ -29,6 +29,7 @@ FEATURES = (*LAGS, WEEK_MEAN)
 REACH = max(LAGS.values())
 
 _MONTH = ("area_id", "month")
+_LONGEST_MONTH = 31
 
 
 def keep_area_features(reports: DataFrame, table: StoredTable) -> DataStreamWriter:
@@ -42,14 +43,15 @@ def keep_area_features(reports: DataFrame, table: StoredTable) -> DataStreamWrit
     def apply(batch: DataFrame, batch_id: int) -> None:
         if is_applied(days.settled, batch_id) | is_applied(days.recent, batch_id):
             return
-        arrivals = checkpointed(tally(batch, AREA_DAY, [TRAFFIC]))
+        arrivals = checkpointed(daily_tallies(batch, [TRAFFIC], AREA))
         # Setting bits twice does no harm, so the side table is safe to update first.
         bits = checkpointed(_merge_bits(_day_bits(arrivals, batch_id)))
         coverage.upsert(bits)
         areas = broadcast_if_small(bits.select("area_id"))
         covered = coverage.read(only=lambda rows: rows.join(areas, "area_id", "semi"))
         reach = checkpointed(_months_in_reach(covered, batch_id))
-        revised = _revised(_days_in(days, reach), arrivals).withColumns(_stamp(batch_id))
+        size = reach.count() * _LONGEST_MONTH
+        revised = _revised(_days_in(days, reach), arrivals, size).withColumns(_stamp(batch_id))
         days.upsert(checkpointed(revised.select(layout.columns)), batch_note(batch_id))
 
     return for_each_batch(reports, table, apply)
@@ -62,7 +64,7 @@ def area_features(table: StoredTable) -> DataFrame:
 
 
 def _keyed_days(table: StoredTable) -> KeyedTable:
-    return KeyedTable(table, AREA_DAY, lambda rows: latest_per_key(rows, AREA_DAY, ["last_batch"]))
+    return KeyedTable(table, DAY_AREA, lambda rows: latest_per_key(rows, AREA_DAY, ["last_batch"]))
 
 
 def _stamp(batch_id: int) -> dict[str, Column]:
@@ -107,10 +109,10 @@ def _months_in_reach(coverage: DataFrame, batch_id: int) -> DataFrame:
     return between.where(F.col("rows_between") < REACH).select("area_id", "month")
 
 
-def _revised(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _revised(stored: DataFrame, arrivals: DataFrame, size: int) -> DataFrame:
     """The rows that the arrivals reach, with their tallies added and their features recomputed."""
     both = stack([stored.select(arrivals.columns), arrivals.withColumn("touched", F.lit(True))])
-    days = roll_up(spread(both, *AREA), AREA_DAY, [TRAFFIC], touched=F.max("touched"))
+    days = roll_up(spread(both, *AREA, size=size), AREA_DAY, [TRAFFIC], touched=F.max("touched"))
     is_reached = F.max("touched").over(in_date_order(AREA).rowsBetween(-REACH, 0))
     days = days.withColumn(TRAFFIC, TALLIES[TRAFFIC].mean())
     return days.withColumns({**traffic_history(AREA), "is_reached": is_reached}).where("is_reached")

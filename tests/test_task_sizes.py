@@ -11,9 +11,11 @@ from cellgauge.operators.current import AREA_DAY, current_reports
 from cellgauge.operators.history import keyed_reports
 from cellgauge.operators.kpis import KPIS
 from cellgauge.operators.ranges import reduce_in_ranges
+from cellgauge.plans import features_sql, following
+from cellgauge.session import checkpointed
 from cellgauge.sources.schemas import NETWORK_QUALITY, STATION_WEATHER
 from cellgauge.sources.tables import BY_MONTH, StoredTable
-from tests.support import assert_same_rows, frame, plan_of, report, write_tables
+from tests.support import assert_same_rows, frame, plan_of, report, run_sql, write_tables
 
 DAYS = [date(2024, 11, 1) + timedelta(n) for n in range(100)]
 REPORTS = [report(f"A{n % 30}", DAYS[n // 30], **dict.fromkeys(KPIS, n % 97)) for n in range(3000)]
@@ -83,3 +85,21 @@ def test_an_upsert_shuffles_once_and_a_read_only_the_touched_months(
     current = table.read()
     assert len(shuffles(plan_of(current))) == 1 and "Join" not in plan_of(current)
     assert_same_rows(current, current_reports(frame(spark, NETWORK_QUALITY, REPORTS + late)))
+
+
+def test_a_large_batch_of_features_is_tallied_and_revised_in_small_tasks(
+    spark, data, tmp_path, monkeypatch, monthly_writes
+):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr("cellgauge.streaming.area_features.checkpointed", recorded)
+    frame(spark, NETWORK_QUALITY, REPORTS).write.parquet(f"{tmp_path}/feed")
+    result = following.follow_area_features(spark, f"{tmp_path}/feed", f"{tmp_path}/output")
+    assert shuffles(plans[0]) == [("range", True)] and shuffles(plans[-1]) == [("hash", True)]
+    assert [shuffles(plan) for _, plan in monthly_writes] == [[("range", True)]]
+    expected = run_sql(data, features_sql.AREA_TRAFFIC_WINDOWS)
+    assert_same_rows(result, expected.select(result.columns))
