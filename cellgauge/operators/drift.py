@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellgauge.functions.dates import TEST, TRAIN, split_name, trailing_days
 from cellgauge.operators.current import AREA, AREA_DAY
 from cellgauge.operators.features import DAILY_KPIS, DAILY_VALUES
-from cellgauge.operators.kpis import TALLIES, roll_up, tally
+from cellgauge.operators.kpis import TALLIES, daily_tallies
 from cellgauge.operators.weather import with_weather
 from cellgauge.session import spread
 from cellgauge.settings import RECENT_DAYS
@@ -60,10 +60,11 @@ def input_drift(reports: DataFrame, weather: DataFrame, as_of: date) -> DataFram
 
 def _daily_values(reports: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per series, complete day and ``feature``: its ``value`` and rounded ``level``."""
-    areas = tally(reports, AREA_DAY, DAILY_KPIS)
-    no_area = F.lit(None).cast("string").alias("area_id")
-    nation = roll_up(areas, [no_area, "measure_date"], DAILY_KPIS)
-    days = with_weather(areas.unionByName(nation), weather)
+    areas = daily_tallies(reports, DAILY_KPIS, AREA)
+    nation = daily_tallies(reports, DAILY_KPIS).withColumn("area_id", F.lit(None).cast("string"))
+    # Only the tallies are shuffled, but a task must have room to sort a row for each of the values.
+    size = reports.count() * len(DAILY_VALUES)
+    days = with_weather(spread(areas.unionByName(nation), *AREA, size=size), weather)
     days = days.withColumns({kpi: TALLIES[kpi].mean() for kpi in DAILY_KPIS})
 
     def described(name: str) -> Column:
@@ -71,5 +72,5 @@ def _daily_values(reports: DataFrame, weather: DataFrame) -> DataFrame:
         value, level = F.col(name).alias("value"), exact.cast("double").alias("level")
         return F.struct(F.lit(name).alias("feature"), value, level)
 
-    complete = spread(days.dropna(subset=list(DAILY_VALUES)), *AREA)
+    complete = days.dropna(subset=list(DAILY_VALUES))
     return complete.select(*AREA_DAY, F.inline(F.array(*map(described, DAILY_VALUES))))

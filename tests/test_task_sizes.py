@@ -11,7 +11,7 @@ from cellgauge.operators.current import AREA_DAY, current_reports
 from cellgauge.operators.history import keyed_reports
 from cellgauge.operators.kpis import KPIS
 from cellgauge.operators.ranges import reduce_in_ranges
-from cellgauge.plans import features_sql, following
+from cellgauge.plans import features_sql, following, model_ops
 from cellgauge.session import checkpointed
 from cellgauge.sources.schemas import NETWORK_QUALITY, STATION_WEATHER
 from cellgauge.sources.tables import BY_MONTH, StoredTable
@@ -103,3 +103,10 @@ def test_a_large_batch_of_features_is_tallied_and_revised_in_small_tasks(
     assert [shuffles(plan) for _, plan in monthly_writes] == [[("range", True)]]
     expected = run_sql(data, features_sql.AREA_TRAFFIC_WINDOWS)
     assert_same_rows(result, expected.select(result.columns))
+
+
+def test_drift_has_room_to_sort_all_eight_values_of_each_day(spark, data):
+    drift = model_ops.feature_drift(spark, data)
+    assert re.search(r"hashpartitioning\(area_id#\d+, 240\)", plan_of(drift))
+    assert shuffles(plan_of(drift)) == [("range", True), ("hash", True)]
+    assert_same_rows(drift, run_sql(data, features_sql.FEATURE_DRIFT))
