@@ -180,8 +180,8 @@ def national_weather_sensitivity(reports: DataFrame, weather: DataFrame) -> Data
 
 def area_weather_sensitivity(reports: DataFrame, weather: DataFrame) -> DataFrame:
     """Per area, the correlation of temperature, rain and wind with each of its daily KPIs."""
-    days = with_weather(spread(daily_means(reports, KPIS, AREA), *AREA), weather)
-    return correlate(days, _with_kpis(WEATHER_FEATURES), AREA)
+    days = spread(daily_means(reports, KPIS, AREA), *AREA, size=reports.count())
+    return correlate(with_weather(days, weather), _with_kpis(WEATHER_FEATURES), AREA)
 
 
 def _with_kpis(measures: Iterable[str]) -> list[Pair]:
@@ -200,5 +200,5 @@ def kpi_cycles(reports: DataFrame, kpis: Sequence[str], longest: int = WEEK) ->
         for days in range(1, longest + 1)
     ]
     earlier = {pair.right: days_earlier(pair.left, pair.labels["lag_days"], AREA) for pair in pairs}
-    days = spread(daily_means(reports, kpis, AREA), *AREA)
+    days = spread(daily_means(reports, kpis, AREA), *AREA, size=reports.count())
     return correlate(days.withColumns(earlier), pairs, AREA)

@@ -83,6 +83,5 @@ def daily_means(reports: DataFrame, kpis: Sequence[str], by: Sequence[str] = ())
 
     Without ``by`` there is one national series. Traffic too is a mean over reports, not a sum.
     """
-    grain = [*by, "measure_date"]
     means = [TALLIES[kpi].mean().alias(kpi) for kpi in kpis]
-    return tally(reports, grain, kpis).select(*grain, "report_count", *means)
+    return daily_tallies(reports, kpis, by).select(*by, "measure_date", "report_count", *means)

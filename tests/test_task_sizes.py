@@ -11,7 +11,7 @@ from cellgauge.operators.current import AREA_DAY, current_reports
 from cellgauge.operators.history import keyed_reports
 from cellgauge.operators.kpis import KPIS
 from cellgauge.operators.ranges import reduce_in_ranges
-from cellgauge.plans import features_sql, following, model_ops
+from cellgauge.plans import analyses, analyses_sql, features_sql, following, model_ops
 from cellgauge.session import checkpointed
 from cellgauge.sources.schemas import NETWORK_QUALITY, STATION_WEATHER
 from cellgauge.sources.tables import BY_MONTH, StoredTable
@@ -110,3 +110,9 @@ def test_drift_has_room_to_sort_all_eight_values_of_each_day(spark, data):
     assert re.search(r"hashpartitioning\(area_id#\d+, 240\)", plan_of(drift))
     assert shuffles(plan_of(drift)) == [("range", True), ("hash", True)]
     assert_same_rows(drift, run_sql(data, features_sql.FEATURE_DRIFT))
+
+
+def test_areas_are_tallied_and_correlated_in_small_tasks(spark, data):
+    correlations = analyses.area_weather_correlations(spark, data)
+    assert shuffles(plan_of(correlations)) == [("range", True), ("hash", True)]
+    assert_same_rows(correlations, run_sql(data, analyses_sql.AREA_WEATHER_CORRELATIONS))
