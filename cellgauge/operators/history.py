@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from cellgauge.operators.current import AREA_DAY, DAY_AREA, current_reports, latest_per_key
 from cellgauge.operators.merge import KeyedTable, merge_into
+from cellgauge.operators.ranges import reduce_in_ranges
 from cellgauge.sources.loader import ORIGIN
-from cellgauge.sources.tables import StoredTable
+from cellgauge.sources.tables import BY_MONTH, StoredTable
 
 
 def keyed_reports(history: StoredTable) -> KeyedTable:
@@ -15,6 +16,13 @@ def keyed_reports(history: StoredTable) -> KeyedTable:
     return KeyedTable(history, DAY_AREA, current_reports)
 
 
+def start_history(history: StoredTable, reports: DataFrame) -> None:
+    """Store each area's and day's current report by month, unless there is a history already."""
+    if not history.exists():
+        current = reduce_in_ranges(reports, DAY_AREA, current_reports)
+        history.replace(current, BY_MONTH, ranged_by="measure_date")
+
+
 def merge_reports(history: StoredTable, delivered: DataFrame) -> DataFrame:
     """Merge each area's and day's last delivered row into the history, as ``merge_into`` does."""
     keyed_reports(history).compact()

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.operators.combine import stack
-from cellgauge.operators.current import AREA, current_equipment, current_reports, latest_per_key
-from cellgauge.operators.history import merge_reports
+from cellgauge.operators.current import AREA, current_equipment, latest_per_key
+from cellgauge.operators.history import merge_reports, start_history
 from cellgauge.operators.merge import merge_into
 from cellgauge.plans.inputs import Inputs
 from cellgauge.session import new_folder, side_by_side
 from cellgauge.sources.delivery import CSV_FILES, open_delivery
 from cellgauge.sources.loader import ORIGIN, LoadTarget, load_counts, load_tables
 from cellgauge.sources.schemas import AREA_MASTER, EQUIPMENT_STATUS, NETWORK_QUALITY, TableSpec
-from cellgauge.sources.tables import BY_MONTH, Partitioning, StoredTable, plain_numbers
+from cellgauge.sources.tables import StoredTable, plain_numbers
 
 
 def stage_manifest(
@@ -85,7 +85,7 @@ def merge_quality_delivery(
     history = StoredTable(spark, f"{output_dir}/quality_history")
     _, loaded = side_by_side(
         spark,
-        partial(_start, history, current_reports(Inputs(spark, data_dir).reports()), BY_MONTH),
+        partial(start_history, history, Inputs(spark, data_dir).reports()),
         partial(_load, spark, delivery or data_dir, f"{output_dir}/incoming", NETWORK_QUALITY),
     )
     merged = merge_reports(history, loaded.rows())
@@ -141,6 +141,6 @@ def _previews(targets: list[LoadTarget]) -> DataFrame:
     )
 
 
-def _start(table: StoredTable, rows: DataFrame, partition_by: Partitioning | None = None) -> None:
+def _start(table: StoredTable, rows: DataFrame) -> None:
     if not table.exists():
-        table.replace(rows, partition_by)
+        table.replace(rows)
