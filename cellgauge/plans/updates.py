@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellgauge.ml.anomaly import ANOMALY_MODEL, DAY_SUMMARY, train_anomaly
-from cellgauge.operators.current import AREA, current_reports, latest_per_key
+from cellgauge.operators.current import AREA, latest_per_key
 from cellgauge.operators.features import DAILY_VALUES, complete_days, daily_table
-from cellgauge.operators.history import keyed_reports, merge_reports
+from cellgauge.operators.history import keyed_reports, merge_reports, start_history
 from cellgauge.operators.joins import join_by_day
 from cellgauge.operators.merge import INSERTED, KEPT, merge_into
 from cellgauge.plans.inputs import Inputs
@@ -24,7 +24,7 @@ from cellgauge.session import checkpointed, new_folder, side_by_side
 from cellgauge.sources.delivery import open_delivery
 from cellgauge.sources.loader import ORIGIN, LoadTarget
 from cellgauge.sources.schemas import AREA_MASTER, NETWORK_QUALITY, TableSpec
-from cellgauge.sources.tables import BY_MONTH, StoredTable
+from cellgauge.sources.tables import StoredTable
 from cellgauge.text.enrich import enrich
 from cellgauge.text.models import Classifier, TextModel
 
@@ -119,7 +119,7 @@ class _DailyState:
     def start(self) -> None:
         """Store whatever is missing, before any delivery is merged."""
         if not self.history.exists():
-            self.history.replace(current_reports(self._inputs.reports()), BY_MONTH)
+            start_history(self.history, self._inputs.reports())
         if not self.days.exists():
             reports = keyed_reports(self.history).read()
             days = checkpointed(daily_table(reports, self._inputs.weather()))

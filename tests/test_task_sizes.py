@@ -11,7 +11,15 @@ from cellgauge.operators.current import AREA_DAY, current_reports
 from cellgauge.operators.history import keyed_reports
 from cellgauge.operators.kpis import KPIS
 from cellgauge.operators.ranges import reduce_in_ranges
-from cellgauge.plans import analyses, analyses_sql, features_sql, following, loading, model_ops
+from cellgauge.plans import (
+    analyses,
+    analyses_sql,
+    features_sql,
+    following,
+    loading,
+    model_ops,
+    updates,
+)
 from cellgauge.session import checkpointed
 from cellgauge.sources.schemas import NETWORK_QUALITY, STATION_WEATHER
 from cellgauge.sources.tables import BY_MONTH, StoredTable
@@ -118,7 +126,7 @@ def test_areas_are_tallied_and_correlated_in_small_tasks(spark, data):
     assert_same_rows(correlations, run_sql(data, analyses_sql.AREA_WEATHER_CORRELATIONS))
 
 
-@pytest.mark.parametrize("job", [loading.merge_quality_delivery])
+@pytest.mark.parametrize("job", [loading.merge_quality_delivery, updates.run_daily_update])
 def test_the_history_is_started_in_small_tasks(spark, data, tmp_path, monthly_writes, job):
     job(spark, data, str(tmp_path))
     history = StoredTable(spark, f"{tmp_path}/quality_history")
