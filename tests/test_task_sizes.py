@@ -14,6 +14,7 @@ from cellgauge.operators.ranges import reduce_in_ranges
 from cellgauge.plans import (
     analyses,
     analyses_sql,
+    features,
     features_sql,
     following,
     loading,
@@ -133,3 +134,10 @@ def test_the_history_is_started_in_small_tasks(spark, data, tmp_path, monthly_wr
     first, *_ = (plan for path, plan in monthly_writes if "quality_history" in path)
     assert shuffles(first) == [("range", True)]
     assert_same_rows(history.read(), frame(spark, NETWORK_QUALITY, REPORTS))
+
+
+def test_latest_days_are_picked_from_small_ranges_of_areas(spark, data):
+    latest = features.area_latest_days(spark, data)
+    assert shuffles(plan_of(latest))[0] == ("range", True)
+    assert "rangepartitioning(area_id" in plan_of(latest)
+    assert_same_rows(latest, run_sql(data, features_sql.AREA_LATEST_DAYS))
