@@ -46,6 +46,9 @@ THRESHOLDS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1)
 # Either pair of signs may belong to a key while the other pair sets it off from its surroundings.
 _PARTS = [re.compile(rf"[A-Za-z0-9{signs}]{{{SHORTEST_TOKEN},}}") for signs in ("+/", "_-")]
 
+# The decimals of a printed floating-point number look random, and are no secret.
+_DECIMALS = re.compile(r"(?<=[0-9]\.)0{0,3}[0-9]{1,17}")
+
 Thresholds = Mapping[tuple[str, int], float]
 _SPANS = "secrets array<struct<kind: string, start: int, end: int>>"
 _TOKENS = "tokens array<struct<encoding: string, band: int, level: int, digest: binary>>"
@@ -133,6 +136,8 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
 def _tested_tokens(texts: pa.Array) -> Iterator[tuple[int, re.Match, tuple[str, int], float]]:
     """Each token that could reach a threshold: its row, match, stratum and p-value."""
     for row, run in _matches(texts, TOKEN):
+        if _DECIMALS.fullmatch(run.string, *run.span()):
+            continue
         waiting, seen = [run], {run.span()}
         while waiting:
             match = waiting.pop()

@@ -102,3 +102,10 @@ def test_a_key_inside_a_longer_run_is_covered_by_one_span(spark, setting, encodi
     found = [row.secrets for row in find_secrets(docs, fit_thresholds(docs)).collect()]
     single = [spans[0] for spans in found if len(spans) == 1]
     assert sum(span.start <= first and first + 40 <= span.end for span in single) >= 190
+
+
+def test_random_digits_are_a_secret_unless_they_are_the_decimals_of_a_number(spark):
+    digits = "8474337369372327"
+    docs = documents(spark, [f"pin {digits}", f"pin.{digits}", f"share 0.{digits}"])
+    found = by_id(find_secrets(docs, {("decimal", 9): 0.001}))
+    assert [found[n].secrets for n in range(3)] == [[("random", 4, 20)]] * 2 + [[]]
