@@ -1,7 +1,8 @@
-"""Boosted regression trees with squared error, fitted by MLlib on all rows at every size.
+"""Boosted regression trees with squared error, fitted on all rows at every size.
 
 MLlib cuts each feature at its quantiles and runs one Spark job for each level of every tree, so a
-fit takes a minute or more for 300 trees of depth 6 even on a thousand rows.
+fit takes a minute or more for 300 trees of depth 6 even on a thousand rows. Tables of many series
+get the same trees from packed rows, which need far less memory.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellgauge.ml.packed_fit import fit_packed
 from cellgauge.ml.trees import TreeModel, Trees, as_doubles
 from cellgauge.session import checkpointed, new_folder, side_by_side
 
@@ -90,26 +92,36 @@ def training_tasks(size: int) -> int:
 
 
 def fit_boosted(
-    rows: DataFrame, features: Sequence[str], target: str, candidates: Sequence[BoostSettings]
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    candidates: Sequence[BoostSettings],
+    *,
+    packed: bool = False,
 ) -> list[BoostedModel]:
     """Fit one model for each of the settings, on the rows that have all features and the target.
 
     Candidates that differ only in their number of trees share one fit, and the fits run side by
     side. Rows are put in a fixed order first, so that they meet the same random draws on every run.
+    ``packed`` gives the same models in a time that grows only in step with a long table.
     """
     spark, columns = rows.sparkSession, [*features, target]
     rows = rows.select(as_doubles(columns)).dropna()
-    tasks = training_tasks(rows.count())
+    size = rows.count()
+    tasks = training_tasks(size)
     if tasks == 0:
         blank = BoostedModel(tuple(features), Trees.unsplit(0, 0), (0.0,) * len(features))
         return [blank] * len(candidates)
     ordered = rows.repartition(tasks, *columns).sortWithinPartitions(columns)
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(ordered)
-    examples = checkpointed(assembled.select("features", F.col(target).alias("label")))
+    if packed:
+        fit = partial(fit_packed, ordered, size)
+    else:
+        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(ordered)
+        fit = partial(_fit, checkpointed(vectors.select("features", F.col(target).alias("label"))))
 
     by_length = sorted(candidates, key=lambda settings: settings.trees)
     longest = {replace(settings, trees=0): settings for settings in by_length}
-    fits = side_by_side(spark, *[partial(_fit, examples, full) for full in longest.values()])
+    fits = side_by_side(spark, *[partial(fit, full) for full in longest.values()])
     fitted, models = dict(zip(longest, fits)), []
     for settings in candidates:
         trees, gains = fitted[replace(settings, trees=0)]
@@ -129,7 +141,7 @@ def fit_relative(
 ) -> BoostedModel:
     """Fit one model to the complete rows of many series, each relative to its own ``level``."""
     differences = {name: F.asinh(name) - F.asinh(level) for name in (*relative, target)}
-    [model] = fit_boosted(rows.withColumns(differences), features, target, [settings])
+    [model] = fit_boosted(rows.withColumns(differences), features, target, [settings], packed=True)
     return replace(model, level=level, relative=tuple(relative))
 
 
